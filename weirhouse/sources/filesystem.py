@@ -1,0 +1,60 @@
+"""Single-path operations through Hadoop, which reaches every store that Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds ``path``. For work on many files, see ``sources.files``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, as Spark names the files that it reads."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._hadoop.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def entry_count(self, folder: str) -> int:
+        """The number of entries in a folder; 0 if it does not exist."""
+        return len(self._hadoop.listStatus(self._path(folder))) if self.exists(folder) else 0
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match a glob, relative to it and sorted."""
+        prefix = self.qualified(folder) + "/"
+        matches = self._hadoop.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return sorted(match.getPath().toString().removeprefix(prefix) for match in matches)
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._hadoop.mkdirs(self._path(folder))
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a path that is still free."""
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot move {source} to {target}.")
+
+    def read_text(self, path: str) -> str:
+        """The contents of a small UTF-8 file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str, *, draft: str) -> None:
+        """Create a small file that appears whole or not at all, by writing it at ``draft`` and renaming it."""
+        stream = self._hadoop.create(self._path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.make_folder(path.rpartition("/")[0])
+        self.rename(draft, path)
