@@ -38,6 +38,8 @@ def import_routes(spark: SparkSession, database: str, json_files: str, delimited
     log.info("Publishing %s with the columns %s and the partitions %s.", routes, columns, partitions)
 
     spark.sql(f"ALTER TABLE {draft} RENAME TO {routes}")
+    # The rename moves the table's folder, but a catalog may go on looking for some partitions in the old one.
+    spark.sql(f"MSCK REPAIR TABLE {routes} SYNC PARTITIONS")
     spark.sql(
         f"""
         CREATE OR REPLACE VIEW {totals} AS

@@ -56,14 +56,14 @@ def with_group_row_number(
 ) -> DataFrame:
     """Number the rows of each key from 1 in ``order``. Null keys form a group."""
     blocks = _group_blocks(rows, keys, order)
-    earlier = Window.partitionBy("_group").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
+    in_earlier_blocks = F.sum("_size").over(Window.partitionBy("_group").orderBy(BLOCK)) - F.col("_size")
+    offsets = (
         blocks.groupBy("_group", BLOCK)
-        .count()
-        .select("_group", BLOCK, (F.coalesce(F.sum("count").over(earlier), F.lit(0)) + 1).alias("_start"))
+        .agg(F.count("*").alias("_size"), F.min(PLACE).alias("_first_place"))
+        .select("_group", BLOCK, (in_earlier_blocks - F.col("_first_place") + 1).alias("_offset"))
     )
-    number = (F.col("_start") + F.col(PLACE)).alias(name)
-    return blocks.join(starts, ["_group", BLOCK]).select(*rows.columns, number)
+    number = (F.col("_offset") + F.col(PLACE)).alias(name)
+    return blocks.join(offsets, ["_group", BLOCK]).select(*rows.columns, number)
 
 
 def backfill(
