@@ -1,16 +1,21 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from weirhouse.functions.columns import Schema, as_struct_type
+from weirhouse.sources.filesystem import FileSystem
+from weirhouse.sources.formats import PARQUET
 from weirhouse.sources.tables import literal_table
 
 
@@ -62,6 +67,48 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_writing(table_name: str) -> Iterator[None]:
+    """The enclosed job must fail, which it does just as it is about to publish a write to the named stored table."""
+    publish = FileSystem.create_text
+
+    def publish_or_stop(files: FileSystem, path: str, text: str, *, draft: str) -> None:
+        if f"/{table_name}/_published/" in path:
+            raise OSError("stopped by the test")
+        publish(files, path, text, draft=draft)
+
+    with mock.patch.object(FileSystem, "create_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def forget_last_commit(folder: str) -> None:
+    """Make a stream replay its last batch, as if it had stopped after writing it but before noting that."""
+    commits = Path(folder, "_checkpoint", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+class Inbox:
+    """A folder to which a test delivers Parquet files, and the stream that reads them."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema) -> None:
+        self._spark, self._schema, self.folder = spark, schema, f"{folder}/inbox"
+        Path(self.folder).mkdir()
+        self.stream = PARQUET.read_stream(spark, self.folder, schema)
+
+    def deliver(self, *rows: Mapping[str, Any]) -> None:
+        PARQUET.write(records(self._spark, self._schema, *rows).coalesce(2), self.folder, mode="append")
+
+
+def message(topic: str, offset: int, value: Any, **columns: Any) -> dict[str, Any]:
+    """A topic message in partition 0 whose value is the given text, or the JSON of a dict."""
+    text = json.dumps(value) if isinstance(value, dict) else value
+    defaults = {"partition_no": 0, "arrived_at": at("2024-03-01") + dt.timedelta(seconds=offset)}
+    return {"topic": topic, "msg_offset": offset, "msg_value": text, **defaults, **columns}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets. Doubles may differ by the rounding of a different order of summation."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -30,7 +30,7 @@ def start_ingest(
 
     def ingest(files: DataFrame, batch: int) -> None:
         if not ledger.has_batch(batch):
-            playlists = materialise(decode_playlists(files), "playlists")
+            playlists = materialise(decode_playlists(files.union(_empty_files(files.sparkSession, inbox))), "playlists")
             day = _date_of_run(spark, output, batch, run_date)
             run_for_each(spark, lambda table: store_table(playlists, table, output, day, batch), TABLES)
             ledger.append(_ledger_rows(playlists, batch), batch)
@@ -55,6 +55,11 @@ def file_outcomes(spark: SparkSession, inbox: str, output: str, archive: str) ->
     return stack([waiting, moved.join(counts, "file_path", "left")])
 
 
+def _empty_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A file of no bytes starts a batch but gives no row, so it would never be set aside."""
+    return list_files(spark, inbox).where(F.col("file_size") == 0).select("file_path", F.lit("").alias("file_text"))
+
+
 def _ledger(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/processed_files")
 

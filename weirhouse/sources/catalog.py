@@ -1,4 +1,4 @@
-"""Catalog tables over files that already lie in the lake."""
+"""Catalog tables over files that already lie in the lake. Tables are named as in SQL, quoted where needed."""
 
 import itertools
 from collections.abc import Iterable, Mapping, Sequence
@@ -31,7 +31,7 @@ def declare_external_table(
     options = ", ".join(f"{_literal(name)} {_literal(value)}" for name, value in file_format.read_options.items())
     partitions = ", ".join(f"{quoted(name)} string" for name in partition_by)
     clauses = [
-        f"CREATE TABLE IDENTIFIER({_literal(table)}) ({as_struct_type(schema).toDDL()}) USING {file_format.source}",
+        f"CREATE TABLE {table} ({as_struct_type(schema).toDDL()}) USING {file_format.source}",
         f"OPTIONS ({options})" if options else "",
         f"PARTITIONED BY ({partitions})" if partitions else "",
         f"LOCATION {_literal(FileSystem(spark, folder).qualified(folder))}",
@@ -47,16 +47,23 @@ def add_partitions(spark: SparkSession, table: str, partitions: Iterable[tuple[M
         for values, folder in partitions
     )
     while some := list(itertools.islice(clauses, _PARTITIONS_PER_STATEMENT)):
-        spark.sql(f"ALTER TABLE IDENTIFIER({_literal(table)}) ADD IF NOT EXISTS {' '.join(some)}")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(some)}")
+
+
+def declare_view_of_files(spark: SparkSession, view: str, table: str, name_pattern: str) -> None:
+    """Create or redefine a view of those files of a table whose names match a regular expression."""
+    drop_external_table(spark, view)
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table} WHERE _metadata.file_name RLIKE {_literal(name_pattern)}")
 
 
 def drop_external_table(spark: SparkSession, table: str) -> None:
-    """Forget a table and leave its files. A managed table is refused, since dropping it would delete them."""
+    """Forget a table or view and leave its files. A managed table is refused, since dropping it deletes them."""
     if not spark.catalog.tableExists(table):
         return
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(table).tableType)
+    if kind is None:
         raise ValueError(f"{table} is not an external table.")
-    spark.sql(f"DROP TABLE IDENTIFIER({_literal(table)})")
+    spark.sql(f"DROP {kind} {table}")
 
 
 def _literal(value: object) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.columns import quoted
 from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import materialise
-from weirhouse.sources.catalog import add_partitions, declare_external_table
+from weirhouse.sources.catalog import add_partitions, declare_external_table, declare_view_of_files
 from weirhouse.sources.files import list_files
 from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import FORMATS, JSON_DOCUMENTS, JSON_LINES, QUOTED_CSV, TEXT, UNREADABLE, FileFormat
@@ -21,7 +21,7 @@ _DATA_FILE = r"(?:\A|/)[^_./][^/]*\.(csv|tsv|txt|json|jsonl|parquet|orc|avro)(?:
 _DELIMITERS = (",", "\t", "|", ";", " ")
 
 _REPORT_SCHEMA = """
-    table_name string, folder string, file_format string, columns string, partition_columns string,
+    database string, table_name string, folder string, file_format string, columns string, partition_columns string,
     partitions bigint, data_files bigint, skipped_files bigint, row_count bigint, action string
 """
 
@@ -46,8 +46,10 @@ def crawl(spark: SparkSession, lake: str, database: str) -> DataFrame:
     """Register or update an external table in ``database`` for each folder with data, and report on each.
 
     Subfolders become partitions: ``name=value`` gives the column's name, and other levels are called
-    ``partition_0``, ``partition_1`` and so on. ``action`` is ``created``, ``updated`` if the columns have changed
-    since the last crawl, or ``refreshed``.
+    ``partition_0``, ``partition_1`` and so on. Spark reads every file of a partition, unfinished uploads too, so such
+    a table gets the suffix ``_files`` and the plain name goes to a view of its data files.
+
+    ``action`` is ``created``, ``updated`` if the columns have changed since the last crawl, or ``refreshed``.
     """
     lake = FileSystem(spark, lake).qualified(lake)
     files = materialise(_classified(list_files(spark, lake)), "lake-files")
@@ -98,15 +100,19 @@ def _register(files: DataFrame, lake: str, database: str, layout: _Layout) -> tu
         return None
 
     name = re.sub(r"\W", "_", layout.folder.lower(), flags=re.ASCII)
-    table = f"{quoted(database)}.{quoted(name)}"
+    table, all_files = (f"{quoted(database)}.{quoted(name + suffix)}" for suffix in ("", "_files"))
     known_columns = spark.table(table).dtypes if spark.catalog.tableExists(table) else None
-    declare_external_table(spark, table, path, file_format, schema, layout.partition_columns)
     if layout.partition_columns:
-        _register_partitions(files, table, path, layout)
+        declare_external_table(spark, all_files, path, file_format, schema, layout.partition_columns)
+        _register_partitions(files, all_files, path, layout)
+        declare_view_of_files(spark, table, all_files, rf"\.{layout.extension}(\.gz)?$")
+    else:
+        declare_external_table(spark, table, path, file_format, schema)
 
     registered = spark.table(table)
     action = "created" if known_columns is None else "refreshed" if known_columns == registered.dtypes else "updated"
     return (
+        database,
         name,
         layout.folder,
         label,
