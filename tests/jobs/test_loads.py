@@ -11,6 +11,7 @@ from weirhouse.operators.quality import DataCheckError
 from weirhouse.sources.formats import CSV
 from weirhouse.sources.jdbc import configured_url
 from weirhouse.sources.tables import literal_table
+from weirhouse.streaming.topics import read_published
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -92,6 +93,10 @@ def test_database_reload_append_and_query_export(spark, folder):
     query = 'SELECT "id", "s" FROM things WHERE "id" IS NULL'
     assert rows_of(database.export(spark, url, f"{folder}/query", "id", query=query)) == [(None, "é")] * 2
 
+    database.publish_table(spark, url, "things", "id", f"{folder}/messages")
+    published = rows_of(read_published(spark, f"{folder}/messages"), "topic", "msg_key", "msg_value")
+    assert len(published) == 6 and ("things", "1", '{"id":1,"x":0.1}') in published
+
 
 def test_staff_documents_are_kept_whole_and_typed_by_path(spark, folder):
     lines = [

@@ -2,8 +2,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 from weirhouse.operators import combine, merge
+from weirhouse.operators.shaping import conform
 from weirhouse.sources.tables import literal_table
 
 
@@ -43,6 +44,20 @@ def test_incomplete_updates_are_refused(table, assignments, condition):
         merge.update_where(table(), assignments, condition)
 
 
+def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS value")
+    too_large_to_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_settings(spark, too_large_to_broadcast):
+        joined = combine.join_skewed(rows, rows.groupBy("key").count(), ["key"]).selectExpr("count(*)", "max(value)")
+        assert joined.collect()[0][0] == 200_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_skew_proof_full_join_equals_the_plain_one(spark):
     left = literal_table(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "id int, l string")
     right = literal_table(spark, [(1, "x"), (1, "y"), (3, "z"), (3, "z"), (None, "w")], "id int, r string")
@@ -67,3 +82,11 @@ def test_grid_has_every_combination(spark):
     assert rows_of(cells) == [(letter, number) for letter in "ab" for number in range(3)]
     assert "NestedLoop" not in plan_of(cells) and "Cartesian" not in plan_of(cells)
     assert combine.grid(spark.range(0), letters).count() == 0
+
+
+def test_defaults_fill_omitted_columns_but_not_given_nulls(spark):
+    rows = spark.sql("SELECT 'extra' AS note, CAST(NULL AS boolean) AS active, '7' AS id")
+    schema, defaults = "id int NOT NULL, active boolean, tier int, city string", {"active": "true", "tier": "1"}
+    assert rows_of(conform(rows, schema, defaults)) == [(7, None, 1, None)]
+    with pytest.raises(ValueError, match="id"):
+        conform(rows.drop("id"), schema, defaults)

@@ -32,6 +32,14 @@ def test_profile_compares_numbers_by_value_and_text_exactly(spark):
     assert {row[2:] for row in rows_of(profiling.profile_columns(table.where("false")))} == {(0, 0, 0)}
 
 
+@pytest.mark.parametrize(
+    ("values", "counts"), [([0.0, 1.0, 4.0, None, float("nan")], [1, 1, 0, 1]), ([2.0, 2.0], [2, 0, 0, 0]), ([], [0] * 4)]
+)
+def test_histogram_has_every_bin(spark, values, counts):
+    bins = profiling.histogram(literal_table(spark, zip(values), "x double"), "x", 4)
+    assert rows_of(bins, "bin_no", "value_count") == list(enumerate(counts))
+
+
 def test_composite_keys_tell_redelivery_from_conflict(spark):
     rows = [(1, None, "x"), (1, None, "x"), (1, 2, "x"), (1, 2, None), (1, 2, None), (3, 3, "x")]
     table = literal_table(spark, rows, "a int, b int, v string")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from weirhouse.plans.concurrency import run_for_each, run_together
-from weirhouse.plans.workspace import materialise, shared_folder
+from weirhouse.plans.workspace import materialise, shared_folder, temporary_steps
+from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.jdbc import configured_url
 
 
@@ -28,6 +29,17 @@ def test_materialised_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_the_steps_made_inside_a_temporary_block_are_removed(spark):
+    def is_stored(rows) -> bool:
+        return all(FileSystem(spark, path).exists(path) for path in rows.inputFiles())
+
+    earlier = materialise(spark.range(1))
+    with temporary_steps():
+        inside = run_for_each(spark, materialise, [spark.range(1), earlier])
+        assert all(map(is_stored, inside))
+    assert is_stored(earlier) and not any(map(is_stored, inside))
+
+
 def test_concurrent_actions_keep_their_order_and_all_end_before_a_failure_is_raised(spark):
     assert run_for_each(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     finished = []

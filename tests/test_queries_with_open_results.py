@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_keys_match, assert_matches_sql, assert_same_rows, rows_of
 from weirhouse.jobs.analysis import queries as analysis
+from weirhouse.jobs.customers import queries as customers
 from weirhouse.jobs.food import expected_sql as food_sql
 from weirhouse.jobs.food import queries as food
 from weirhouse.jobs.loans import expected_sql as loans_sql
@@ -44,6 +45,10 @@ def test_audit_trail_of_the_food_load(spark, data_dir, sql):
     assert all(start <= end for start, end in rows_of(audit, *times))
 
 
+def test_the_stored_customer_history_passes_its_data_tests(spark, data_dir):
+    assert rows_of(customers.customer_history_check(spark, data_dir), "failures", "passed") == [(0, True)] * 5
+
+
 def test_fraud_rings_equal_a_graph_search(spark, data_dir, sql):
     neighbours = defaultdict(set)
     sightings = sql.sql("SELECT e.customer.customer_id, device.device_id, device.ip_address FROM loan_events e")

@@ -80,3 +80,20 @@ def test_a_restore_is_a_new_change_and_earlier_states_stay(spark, folder):
     assert rows_of(table.as_of(day(2))) == [(1, "new"), (3, "old"), (4, "new")]
     assert rows_of(table.as_of(day(2), inclusive=False)) == [(1, "old"), (2, "old"), (3, "old")]
     assert rows_of(table.as_of(day(1), inclusive=False)) == []
+
+
+def test_each_kind_of_broken_history_is_found(spark):
+    versions = [
+        *[(1, "a", day(1), END_OF_TIME, True), (1, "b", day(2), END_OF_TIME, True)],
+        *[(2, None, day(1), day(2), False), (2, None, day(2), END_OF_TIME, False)],
+        *[(3, "a", day(1), day(1), False), (3, "a", day(5), END_OF_TIME, True)],
+    ]
+    schema = "id int, city string, start_time timestamp_ntz, end_time timestamp_ntz, is_current boolean"
+    faults = TRACKING.faults(literal_table(spark, versions, schema))
+    assert {name: rows_of(rows, "id") for name, rows in faults.items()} == {
+        "one_current_version": [(1,)],
+        "no_overlap": [(1,)],
+        "current_means_open": [(2,)],
+        "no_version_without_change": [(2,)],
+        "starts_before_end": [(3,)],
+    }

@@ -49,6 +49,22 @@ VALUE_FREQUENCIES = """
     GROUP BY column_name, column_value
 """
 
+FARE_HISTOGRAM = """
+    WITH fares AS (
+        SELECT fare_amount, min(fare_amount) OVER () AS lowest, (max(fare_amount) OVER () - lowest) / 20 AS width
+        FROM ride_trips WHERE fare_amount IS NOT NULL
+    )
+    SELECT bin_no, lowest + bin_no * width AS low, lowest + (bin_no + 1) * width AS high,
+        (SELECT count(*) FROM fares WHERE least(floor((fare_amount - lowest) / width), 19) = bin_no) AS value_count
+    FROM (SELECT min(lowest) AS lowest, min(width) AS width, unnest(range(20)) AS bin_no FROM fares)
+"""
+
+RIDE_MONTHLY_MEANS = """
+    SELECT date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(*) AS row_count,
+        avg(COLUMNS('_count$|_distance$|_amount$|_surcharge$|_fee$'))
+    FROM ride_trips GROUP BY 1
+"""
+
 REVENUE_PIVOT = """
     SELECT pickup_location,
         sum(total_amount) FILTER (payment_type = 'Credit card') AS credit_card,

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.combine import join_skewed
+
 
 @dataclass(frozen=True)
 class OrderSearch:
@@ -23,13 +25,13 @@ class OrderSearch:
         text_matches = F.lower("delivery_instructions").contains(self.instructions_contain.lower())
         text_matches |= F.col("delivery_address").startswith(self.address_starts_with)
         active = restaurants.where("is_active").select("restaurant_id").distinct()
-        return (
+        matching = (
             orders.where(F.col("payment_method").isin(list(self.payment_methods)))
             .where(F.col("order_status") != self.excluded_status)
             .where(F.col("total_amount").between(self.least_amount, self.greatest_amount))
             .where(text_matches)
-            .join(active, "restaurant_id", "left_semi")
         )
+        return join_skewed(matching, active, ["restaurant_id"], "left_semi")
 
 
 def totals_by_selection(orders: DataFrame, selections: Mapping[str, Column]) -> DataFrame:

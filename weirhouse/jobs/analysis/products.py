@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from weirhouse.functions.columns import is_true
 from weirhouse.operators.ordering import with_row_number
 from weirhouse.sources.formats import PARQUET
-from weirhouse.sources.layout import gathered_by
+from weirhouse.sources.layout import write_by_value
 
 
-def store_by_name(products: DataFrame, folder: str) -> DataFrame:
-    """Write the products into folders by name and return them from there.
-
-    The name also stays in the rows, because a folder's name cannot tell null from empty text.
-    """
-    named = products.withColumn("product", F.col("p_name"))
-    return PARQUET.store(gathered_by(named, "product"), folder, partition_by=["product"]).drop("product")
+def store_by_name(products: DataFrame, folder: str, name_folders: int = 1_000) -> DataFrame:
+    """Write the products into folders by name and return them from there."""
+    write_by_value(products, folder, "p_name", name_folders)
+    return PARQUET.read(products.sparkSession, folder, products.schema).select(*products.columns)
 
 
 def price_report(products: DataFrame, discount_rate: float = 0.1) -> DataFrame:

@@ -18,7 +18,7 @@ from weirhouse.operators.ordering import slice_rows
 from weirhouse.operators.routing import keys_per_bucket, route_hot_keys
 from weirhouse.operators.sampling import estimate_row_count
 from weirhouse.plans.workspace import materialise, new_run_folder
-from weirhouse.sources.tables import read_table, read_table_on_all_cores
+from weirhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +72,17 @@ def approx_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartiles.withColumnRenamed("value_count", "fares")
 
 
+def fare_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The number of trips in even ranges of fare."""
+    return profiling.histogram(read_table(spark, data_dir, "ride_trips"), "fare_amount", bins)
+
+
+def ride_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of every trip figure per month of pickup."""
+    figures = read_table(spark, data_dir, "ride_trips").drop("vendor_id")
+    return profiling.numeric_means(figures, {"pickup_month": F.trunc("pickup_datetime", "month")})
+
+
 def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by pickup location and payment type, as a cross-table."""
     return trips.revenue_by_place_and_payment(read_table(spark, data_dir, "ride_trips"))
@@ -146,7 +157,7 @@ def range_join_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of every word and character in the documents."""
-    return vocabulary.count_tokens(read_table_on_all_cores(spark, data_dir, "documents"), "text")
+    return vocabulary.count_tokens(read_table(spark, data_dir, "documents", all_cores=True), "text")
 
 
 def keyed_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from weirhouse.jobs.loans import fraud
 from weirhouse.jobs.loans.staging import start_staging
 from weirhouse.jobs.loans.star import load_loans
 from weirhouse.jobs.marketplace import layers
-from weirhouse.jobs.messaging import bike_feeds, clicks, consumers, purchases
+from weirhouse.jobs.messaging import archive, bike_feeds, clicks, consumers, purchases
 from weirhouse.jobs.playlists.inbox import start_ingest
 from weirhouse.jobs.prices import bars, coins, tick_metrics, ticks
 from weirhouse.jobs.rides import codes, fare_model, models, refine, star, upkeep
@@ -62,9 +62,12 @@ COMMANDS = {
     "purchases-high-value": purchases.start_high_value,
     "clicks-archive": clicks.archive_clicks,
     "bikes-route": bike_feeds.route_feeds,
+    "topic-archive": archive.start_archiving,
+    "topic-fields": archive.field_history,
     "topic-replay": consumers.start_replay,
     "topic-progress": consumers.run_progress_tracker,
     "customers-load": master.start_customer_loads,
+    "customers-load-summary": master.load_summary,
     "customers-as-of": master.customers_as_of,
     "customers-restore": master.restore_customers,
     "customers-release": release.release_customers,
@@ -80,6 +83,7 @@ COMMANDS = {
     "routes-import": route_catalog.import_routes,
     "database-load": database.load_table,
     "database-export": database.export,
+    "database-publish": database.publish_table,
     "lake-crawl": crawler.crawl,
     "table-update": edits.audited_update,
     "table-delete": edits.audited_delete,
@@ -89,6 +93,8 @@ COMMANDS = {
     "table-profile": profiling.profile_columns,
     "table-describe": profiling.describe,
     "table-frequencies": profiling.value_frequencies,
+    "table-histogram": profiling.histogram,
+    "table-check-rules": quality.count_violations,
     "table-repeated-keys": quality.repeated_key_versions,
     "table-orphans": quality.orphan_keys,
     "cluster-check": cluster_check,

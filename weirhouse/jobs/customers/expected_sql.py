@@ -101,3 +101,37 @@ DATE_PARSE_FEATURES = f"""
         12 * (2025 - year(birth_date)) + (1 - month(birth_date)) + (1 - day(birth_date)) / 31 AS age_months
     FROM (SELECT event_id, e.customer.date_of_birth AS raw_text FROM loan_events e)
 """
+
+CUSTOMER_LOAD_SUMMARY = f"""
+    SELECT loaded_at, lines, count(*) FILTER (action = 'INSERT' AND NOT is_update) AS inserted,
+        count(*) FILTER (action = 'INSERT' AND is_update) AS updated,
+        count(*) FILTER (action = 'DELETE' AND NOT is_update) AS deleted
+    FROM (SELECT loaded_at, count(*) AS lines FROM customer_feed GROUP BY 1)
+    LEFT JOIN ({CUSTOMER_CHANGE_FEED}) USING (loaded_at)
+    GROUP BY ALL
+"""
+
+CONTACT_DIRECTORY = """
+    SELECT printf('C%010d', customer_id) AS contact_id, concat_ws(' ', trim(first_name), trim(last_name)) AS name,
+        address, city, state, zip_code, true AS is_active, registration_date AS listed_on
+    FROM food_customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC) = 1
+    UNION ALL
+    SELECT printf('R%010d', restaurant_id), restaurant_name, address, city, state, zip_code, is_active,
+        DATE '2025-01-01'
+    FROM food_restaurants QUALIFY row_number() OVER (PARTITION BY restaurant_id ORDER BY load_timestamp DESC) = 1
+"""
+
+CONTACT_ANNIVERSARY_LABELS = f"""
+    SELECT contact_id, [day FOR day IN anniversaries IF day > DATE '2025-01-01'][1] AS next_anniversary,
+        array_to_string([rule] || ['|' || rpad(line, width, ' ') || '|' FOR line IN lines] || [rule], chr(10)) AS label
+    FROM (
+        SELECT *, greatest(32, list_max([length(line) FOR line IN lines]))::INTEGER AS width,
+            '+' || repeat('-', width) || '+' AS rule
+        FROM (
+            SELECT contact_id, [(listed_on + to_years(n::INTEGER))::DATE FOR n IN range(1, 200)] AS anniversaries,
+                array_to_string([trim(part) FOR part IN [city, state, zip_code] IF trim(part) <> ''], ' ') AS town,
+                [line FOR line IN [trim(name), trim(address), upper(town)] IF line <> ''] AS lines
+            FROM ({CONTACT_DIRECTORY}) WHERE is_active
+        )
+    )
+"""

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.history import Tracking
@@ -42,3 +43,18 @@ def customers_as_of(spark: SparkSession, folder: str, time: dt.datetime, inclusi
 def restore_customers(spark: SparkSession, folder: str, to: dt.datetime, loaded_at: dt.datetime) -> None:
     """Undo the customer loads after ``to`` by a new load at ``loaded_at``, keeping the whole history."""
     customer_table(spark, folder).restore(to, loaded_at=loaded_at)
+
+
+def load_summary(feed: DataFrame) -> DataFrame:
+    """Count per load of a customer feed its lines and the customers that it inserts, updates and deletes."""
+    before, after = F.col("before"), F.col("after")
+    effects = (
+        CUSTOMERS.changes(CUSTOMERS.final_lines(feed))
+        .groupBy("loaded_at")
+        .agg(
+            F.count_if(before.isNull()).alias("inserted"),
+            F.count_if(before.isNotNull() & after.isNotNull()).alias("updated"),
+            F.count_if(after.isNull()).alias("deleted"),
+        )
+    )
+    return feed.groupBy("loaded_at").agg(F.count("*").alias("lines")).join(effects, "loaded_at", "left").fillna(0)

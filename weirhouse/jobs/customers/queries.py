@@ -5,14 +5,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.jobs.customers.cleanup import contact_list, standardise, with_birth_features
-from weirhouse.jobs.customers.master import CUSTOMERS, customer_table
+from weirhouse.jobs.customers.cleanup import (
+    anniversary_labels,
+    contact_list,
+    directory,
+    standardise,
+    with_birth_features,
+)
+from weirhouse.jobs.customers.master import CUSTOMERS, customer_table, load_summary
 from weirhouse.jobs.customers.release import ROLES, release_customers
 from weirhouse.operators.combine import stack_labelled
+from weirhouse.operators.quality import run_checks
 from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.tables import read_table
 from weirhouse.warehouse.tracked import TrackedTable
 
+REPORTING_DATE = dt.date(2025, 1, 1)
+
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net inserts, updates and deletes that each load makes to the customer table."""
@@ -37,6 +46,16 @@ def customer_restore(spark: SparkSession, data_dir: str, to: dt.datetime = dt.da
     return table.history.read()
 
 
+def customer_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load did to the customer table, in numbers."""
+    return load_summary(read_table(spark, data_dir, "customer_feed"))
+
+
+def customer_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the data tests on the stored customer history."""
+    return run_checks(CUSTOMERS.faults(_loaded_table(spark, data_dir).history.read()))
+
+
 def customer_masked_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers as each role sees them, with dates as text."""
     customers = read_table(spark, data_dir, "food_customers")
@@ -54,8 +73,19 @@ def contact_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_list(read_table(spark, data_dir, "food_customers"), read_table(spark, data_dir, "food_restaurants"))
 
 
+def contact_directory(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DATE) -> DataFrame:
+    """Customers and restaurants in the columns of one directory, with defaults for what each lacks."""
+    customers, restaurants = (read_table(spark, data_dir, name) for name in ("food_customers", "food_restaurants"))
+    return directory(customers, restaurants, today)
+
+
+def contact_anniversary_labels(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DATE) -> DataFrame:
+    """An address label for each active contact, with the date of its next anniversary."""
+    return anniversary_labels(contact_directory(spark, data_dir, today), today)
+
+
 def date_parse_features(
-    spark: SparkSession, data_dir: str, today: dt.date = dt.date(2025, 1, 1), strict: bool = False
+    spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DATE, strict: bool = False
 ) -> DataFrame:
     """Each loan applicant's birth date with its calendar parts and their exact age."""
     births = read_table(spark, data_dir, "loan_events").select("event_id", F.col("customer.date_of_birth").alias("raw_text"))

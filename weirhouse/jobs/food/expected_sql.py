@@ -100,3 +100,11 @@ FOOD_RESTAURANT_PEAK = f"""
         max(total_spent) OVER (PARTITION BY restaurant_name) AS restaurant_peak
     FROM fact
 """
+
+FOOD_ROLLING_SALES = """
+    SELECT *, (sum(day_sales) OVER (ORDER BY sales_date RANGE INTERVAL 6 DAY PRECEDING))::DECIMAL(18,2) AS rolling_sales
+    FROM (
+        SELECT order_date::DATE AS sales_date, sum(total_amount)::DECIMAL(18,2) AS day_sales
+        FROM food_orders WHERE order_date IS NOT NULL GROUP BY 1
+    )
+"""

@@ -82,6 +82,11 @@ def food_restaurant_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.restaurant_peaks(_patterns(orders, customers, restaurants), latest_restaurants(restaurants))
 
 
+def food_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sales with the total of the week that ends on it."""
+    return reports.rolling_sales(read_table(spark, data_dir, "food_orders"))
+
+
 def _staging(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("food_orders", "food_customers", "food_restaurants")]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.jobs.food.tables import PATTERN_GRAIN
+from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.ordering import top_ranked
 
 _WEEKDAYS = 7
@@ -17,7 +18,7 @@ def cuisine_counts(patterns: DataFrame) -> DataFrame:
 def cuisine_customers(patterns: DataFrame, customers: DataFrame, cuisine: str) -> DataFrame:
     """The order patterns of one cuisine with the customers behind them."""
     chosen = patterns.where(F.col("preferred_cuisine") == cuisine).select(*PATTERN_GRAIN, "order_count", "total_spent")
-    return chosen.join(customers, "customer_id").select(*chosen.columns, "full_name", "email", "city")
+    return join_skewed(chosen, customers, ["customer_id"]).select(*chosen.columns, "full_name", "email", "city")
 
 
 def spend_by_weekday(patterns: DataFrame) -> DataFrame:
@@ -42,3 +43,24 @@ def orders_per_day(dates: DataFrame, orders: DataFrame) -> DataFrame:
     """Every day of the calendar with its number of orders."""
     counts = orders.groupBy(F.to_date("order_date").alias("full_date")).count()
     return dates.join(counts, "full_date", "left").select(*dates.columns, F.zeroifnull("count").alias("order_count"))
+
+
+def rolling_sales(orders: DataFrame, days: int = 7) -> DataFrame:
+    """For each day with orders, its own sales and those of the ``days`` days that end with it.
+
+    Each day's total is added to the later days that it counts for, so no single task has to see all days in order.
+    """
+    dated = orders.where(F.col("order_date").isNotNull())
+    daily = dated.groupBy(F.to_date("order_date").alias("sold_on")).agg(F.sum("total_amount").alias("sales"))
+    is_own_day = F.col("sold_on") == F.col("sales_date")
+    return (
+        daily.withColumn("sales_date", F.explode(F.sequence("sold_on", F.date_add("sold_on", days - 1))))
+        .groupBy("sales_date")
+        .agg(
+            F.bool_or(is_own_day).alias("has_orders"),
+            F.sum(F.when(is_own_day, F.col("sales"))).cast("decimal(18,2)").alias("day_sales"),
+            F.sum("sales").cast("decimal(18,2)").alias("rolling_sales"),
+        )
+        .where("has_orders")
+        .drop("has_orders")
+    )

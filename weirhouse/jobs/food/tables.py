@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import completed_years, date_key, day_name
+from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
 
 PATTERN_GRAIN = ["customer_id", "restaurant_id", "date_key", "preferred_order_hour"]
@@ -76,7 +77,7 @@ def order_patterns(orders: DataFrame, customers: DataFrame, restaurants: DataFra
         .when(hour.between(17, 21), "Dinner")
         .otherwise("Late Night")
     )
-    return (
+    totals = (
         orders.where(F.col("order_date").isNotNull())
         .withColumns({"order_day": F.to_date("order_date"), "preferred_order_hour": F.hour("order_date")})
         .groupBy("customer_id", "restaurant_id", "order_day", "preferred_order_hour")
@@ -86,16 +87,14 @@ def order_patterns(orders: DataFrame, customers: DataFrame, restaurants: DataFra
             F.try_divide(F.sum("total_amount"), F.count("total_amount")).cast("decimal(10,2)").alias("avg_basket_size"),
             F.max("delivery_address").alias("preferred_delivery_address"),
         )
-        .join(customers, "customer_id")
-        .join(restaurants.withColumnRenamed("cuisine_type", "preferred_cuisine"), "restaurant_id")
-        .withColumns(
-            {
-                "date_key": date_key("order_day"),
-                "preferred_order_day": day_name("order_day"),
-                "meal_period": meal_period,
-                # Orders carry no distance yet.
-                "avg_delivery_distance": F.lit(None).cast("decimal(8,2)"),
-            }
-        )
-        .drop("order_day")
     )
+    known = join_skewed(join_skewed(totals, restaurants, ["restaurant_id"]), customers, ["customer_id"])
+    derived = {
+        "date_key": date_key("order_day"),
+        "preferred_order_day": day_name("order_day"),
+        "preferred_cuisine": F.col("cuisine_type"),
+        "meal_period": meal_period,
+        # Orders carry no distance yet.
+        "avg_delivery_distance": F.lit(None).cast("decimal(8,2)"),
+    }
+    return known.withColumns(derived).drop("order_day", "cuisine_type")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.jobs.food.tables import PATTERN_GRAIN, customer_profiles, latest_restaurants, order_patterns
 from weirhouse.plans.concurrency import run_together
+from weirhouse.plans.workspace import temporary_steps
 from weirhouse.warehouse.audit import AuditLog
 from weirhouse.warehouse.dimensions import calendar, with_surrogate_keys
 from weirhouse.warehouse.stored import StoredTable
@@ -70,6 +71,7 @@ class FoodWarehouse:
         run_together(self._spark, self.load_dates, audited_dimensions)
         self.load_fact(orders)
 
+    @temporary_steps()
     def _load(self, source: str, target: StoredTable, build: Callable[[], DataFrame]) -> None:
         name = target.path.rpartition("/")[2]
         with self.audit.record(f"JOB_{source}_TO_{name}_LOAD", source, name) as counts:

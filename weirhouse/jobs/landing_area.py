@@ -4,10 +4,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.sources.files import WholeFiles
-from weirhouse.sources.tables import read_table_on_all_cores
+from weirhouse.sources.tables import read_table
 
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str) -> WholeFiles:
     """The files of one folder, in the shape that ``read_whole_files`` gives for a real one."""
-    files = read_table_on_all_cores(spark, data_dir, "landed_files")
+    files = read_table(spark, data_dir, "landed_files", all_cores=True)
     return files.where(F.col("folder") == folder).select("file_path", "landed_at", "file_text")

@@ -19,7 +19,7 @@ from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.formats import CSV
 from weirhouse.sources.jdbc import configured_url
 from weirhouse.sources.layout import CLUSTER_KEY, write_clustered
-from weirhouse.sources.tables import read_table, read_table_on_all_cores
+from weirhouse.sources.tables import read_table
 from weirhouse.warehouse.dimensions import extend_dimension
 from weirhouse.warehouse.stored import StoredTable
 
@@ -62,7 +62,7 @@ def daily_user_events(spark: SparkSession, data_dir: str, rerun_day: dt.date = d
 
 def format_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The food orders after a trip through CSV, JSON lines and ORC into Parquet folders by year."""
-    orders, folder = read_table_on_all_cores(spark, data_dir, "food_orders"), new_run_folder(spark, "formats")
+    orders, folder = read_table(spark, data_dir, "food_orders", all_cores=True), new_run_folder(spark, "formats")
     schema = orders.schema.toDDL()
     CSV.write(orders, f"{folder}/csv")
     for source, target in itertools.pairwise(["csv", "json", "orc"]):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import is_true
 from weirhouse.operators.quality import require_none
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.files import list_files
 from weirhouse.sources.tables import literal_table
 
@@ -48,6 +48,7 @@ def delivery_status(
     )
 
 
+@temporary_steps()
 def require_deliveries(
     spark: SparkSession, drops: str, first_day: dt.date, last_day: dt.date, stores: Sequence[str] | None = None
 ) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weirhouse.operators.quality import orphan_keys, require_none
 from weirhouse.operators.sampling import sample_rows
 from weirhouse.plans.concurrency import run_for_each
+from weirhouse.plans.workspace import temporary_steps
 from weirhouse.sources.formats import CSV, PARQUET
 
 SCHEMAS = {
@@ -24,6 +25,7 @@ SCHEMAS = {
 }
 
 
+@temporary_steps()
 def load_shop_sample(spark: SparkSession, source: str, target: str, orders: int = 10_000, seed: int = 1) -> DataFrame:
     """Load the shop's CSV folders with a random sample of orders and exactly their lines.
 

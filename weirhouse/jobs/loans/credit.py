@@ -1,8 +1,9 @@
 """Credit bureau reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import first_per_key, last_per_key
 from weirhouse.sources.formats import CSV
 
@@ -41,3 +42,21 @@ def latest_profiles(profiles: DataFrame, *columns: str) -> DataFrame:
     """These columns of each customer's newest profile, so that joining it cannot multiply applications."""
     narrow = profiles.select("customer_id", "report_date", *columns)
     return last_per_key(narrow, ["customer_id"], ["report_date"]).drop("report_date")
+
+
+def with_score_on_day(applications: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``report_date`` and ``credit_score`` of the customer's newest profile on or before ``applied_on``.
+
+    This is what a lender could have known then, which matters when past decisions are reviewed. The date comparison
+    is made once per customer and day, not per application.
+    """
+    replaced_on = F.lead("report_date").over(Window.partitionBy("customer_id").orderBy("report_date"))
+    in_force = profiles.select(
+        F.col("customer_id").alias("reported_id"), "report_date", "credit_score", replaced_on.alias("replaced_on")
+    )
+    applies = F.expr(
+        "customer_id = reported_id AND report_date <= applied_on AND (applied_on < replaced_on OR replaced_on IS NULL)"
+    )
+    key = ["customer_id", "applied_on"]
+    scores = applications.select(*key).distinct().join(in_force, applies, "left").drop("reported_id", "replaced_on")
+    return join_skewed(applications, scores, key, "left").select(*applications.columns, "report_date", "credit_score")

@@ -1,6 +1,6 @@
 """The results of the loan queries in DuckDB SQL. Surrogate keys are left out."""
 
-from weirhouse.jobs.sql_fragments import day_first_date, half_up
+from weirhouse.jobs.sql_fragments import day_first_date, half_up, parsed
 
 LOAN_TABLES = f"""
     WITH flat AS (
@@ -78,3 +78,10 @@ LOAN_FRAUD_ALERT_STREAM = f"""
     SELECT event_id, application_id, customer_id, credit_score, requested_amount, fraud_reason
     FROM judged WHERE fraud_reason IS NOT NULL OR (channel = 'WEB' AND device_type = 'UNKNOWN')
 """
+
+LOAN_SCORE_AT_APPLICATION = f"""
+    {LOAN_TABLES}
+    SELECT event_id, a.customer_id, applied_on, report_date, credit_score
+    FROM (SELECT *, ({parsed("event_ts", "TIMESTAMP")})::DATE AS applied_on FROM flat WHERE application_id NOTNULL) a
+    ASOF LEFT JOIN reports r ON a.customer_id = r.customer_id AND applied_on >= report_date
+"""

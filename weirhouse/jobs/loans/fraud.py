@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.columns import is_true
 from weirhouse.jobs.loans.credit import credit_profiles, latest_profiles
+from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.components import component_roots
 from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.workspace import materialise
@@ -73,11 +74,12 @@ def fraud_rings(events: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = uses.join(shared, ["kind", "value"]).select("customer_id", "first_user")
+    links = join_skewed(uses, shared, ["kind", "value"]).select("customer_id", "first_user")
 
     followers = component_roots(links).toDF("customer_id", "ring_id")
     rings = followers.groupBy("ring_id").agg((F.count("*") + 1).alias("ring_size"))
-    members = followers.join(rings, "ring_id").unionByName(rings.withColumn("customer_id", F.col("ring_id")))
+    founders = rings.withColumn("customer_id", F.col("ring_id"))
+    members = join_skewed(followers, rings, ["ring_id"]).unionByName(founders)
     return (
         sightings.select("customer_id")
         .distinct()

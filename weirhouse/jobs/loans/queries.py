@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.jobs.loans.credit import BUREAU_SCHEMA
+from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, with_score_on_day
 from weirhouse.jobs.loans.fraud import fraud_rings, start_alerts
 from weirhouse.jobs.loans.staging import split_events
 from weirhouse.jobs.loans.star import LoanStar
@@ -63,6 +63,13 @@ def loan_fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_rings(read_table(spark, data_dir, "loan_events"))
 
 
+def loan_score_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application with the credit score that was in force on its day."""
+    staged = split_events(read_table(spark, data_dir, "loan_events")).applications.dropna(subset=["application_id"])
+    applications = staged.select("event_id", "customer_id", F.to_date("application_ts").alias("applied_on")).distinct()
+    return with_score_on_day(applications, credit_profiles(read_table(spark, data_dir, "credit_reports")))
+
+
 def _backlog_then_latest_day(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The events as a new warehouse takes them: all earlier days in one catch-up, then the newest daily load."""
     events = read_table(spark, data_dir, "loan_events")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirhouse.functions.parsing import parse, parse_day_first_date
 from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.formats import JSON_LINES
 from weirhouse.streaming.sinks import start_batches
 from weirhouse.warehouse.stored import StoredTable
@@ -88,6 +88,7 @@ class StagingArea:
             devices.drop("ingestion_ts", "application_id"), "event_id"
         )
 
+    @temporary_steps()
     def stage(self, events: DataFrame) -> int:
         """Add the events that are not staged yet, however old, and return their number.
 

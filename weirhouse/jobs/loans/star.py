@@ -13,6 +13,7 @@ from weirhouse.functions.dates import calendar_years, date_key, in_interval
 from weirhouse.jobs.loans.credit import credit_profiles, latest_profiles, read_bureau_files
 from weirhouse.jobs.loans.fraud import with_fraud_verdict
 from weirhouse.jobs.loans.staging import Staged, StagingArea
+from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import first_per_key
 from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
@@ -98,11 +99,10 @@ class LoanStar:
         )
         if self.fact.exists():
             applications = missing_rows(self.fact.read(), applications, ["event_id"])
-        keyed = (
-            applications.join(self.customers.read().select("customer_id", "customer_key"), "customer_id", "left")
-            .join(self.devices.read().select("device_id", "device_key", "device_type"), "device_id", "left")
-            .join(latest_profiles(self.credit.read(), "credit_key", "credit_score"), "customer_id", "left")
-        )
+        customers = self.customers.read().select("customer_id", "customer_key")
+        applicants = customers.join(latest_profiles(self.credit.read(), "credit_key", "credit_score"), "customer_id", "left")
+        devices = self.devices.read().select("device_id", "device_key", "device_type")
+        keyed = join_skewed(join_skewed(applications, applicants, ["customer_id"], "left"), devices, ["device_id"], "left")
         keys = ["event_id", "application_id", "customer_key", "device_key", "credit_key"]
         return self.fact.append(with_fraud_verdict(keyed).select(*keys, *FACT_MEASURES))
 

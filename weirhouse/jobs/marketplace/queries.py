@@ -35,14 +35,15 @@ def market_silver_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_user_chunks(spark: SparkSession, data_dir: str, chunks: int = 5) -> DataFrame:
     """Where each user went when the export was cut into consecutive CSV chunks for a staged upload."""
-    written = write_chunks(read_extract(spark, data_dir, "users"), new_run_folder(spark, "chunks"), ["user_id"], chunks)
+    users = read_table(spark, data_dir, "market_users")
+    written = write_chunks(users, new_run_folder(spark, "chunks"), ["user_id"], chunks)
     return written.select("row_no", "chunk_no", "user_id", "country")
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the four raw extracts."""
     if name == "users":
-        return read_table(spark, data_dir, "market_users")
+        return read_table(spark, data_dir, "market_users", all_cores=True)
     return sheet(read_table(spark, data_dir, "market_sheets"), name)
 
 

@@ -59,3 +59,41 @@ TOPIC_PROGRESS = """
     SELECT topic, partition_no, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS next_offset
     FROM topic_messages GROUP BY ALL
 """
+
+TOPIC_HOURLY_ARCHIVE = """
+    SELECT *, year(arrived_at)::INTEGER AS year, month(arrived_at)::INTEGER AS month, day(arrived_at)::INTEGER AS day,
+        hour(arrived_at)::INTEGER AS hour
+    FROM topic_messages
+"""
+
+TOPIC_FIELD_DRIFT = f"""
+    SELECT topic, field,
+        CASE coalesce(json_type(value), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind,
+        count(*) AS messages, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+    FROM (
+        SELECT topic, arrived_at, unnest(map_keys(fields)) AS field, unnest(map_values(fields)) AS value
+        FROM (SELECT *, TRY_CAST({json_document("msg_value")} AS MAP(VARCHAR, JSON)) AS fields FROM topic_messages)
+    )
+    GROUP BY ALL
+"""
+
+CLICK_VISITOR_PROFILES = f"""
+    WITH entries AS (
+        SELECT *, unnest(map_keys(attributes)) AS label, unnest(map_values(attributes)) AS entry
+        FROM (
+            SELECT *, {json_field("doc", "email")} AS email,
+                TRY_CAST(json_extract(doc, '$.attributes') AS MAP(VARCHAR, JSON)) AS attributes
+            FROM {topic_documents("click_events")}
+        )
+    ), latest AS (
+        SELECT email, label, {json_field("entry", "element")} AS element, {json_field("entry", "content")} AS content
+        FROM entries WHERE email IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY email, label ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC
+        ) = 1
+    )
+    SELECT email, list(label ORDER BY label) AS labels, max(content) FILTER (label = 'cart') AS highlighted_content,
+        to_json(map(labels, list(struct_pack(element, content) ORDER BY label)))::VARCHAR AS attributes
+    FROM latest GROUP BY email
+"""

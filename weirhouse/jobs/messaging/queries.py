@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.jobs.landing_area import landed_files
-from weirhouse.jobs.messaging import bike_feeds, clicks, consumers, purchases
+from weirhouse.jobs.messaging import archive, bike_feeds, clicks, consumers, purchases
 from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.tables import read_table, stream_table
 
@@ -11,24 +11,30 @@ from weirhouse.sources.tables import read_table, stream_table
 def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every purchase message: accepted, or why it was set aside."""
     folder = new_run_folder(spark, "purchases")
-    purchases.start_quarantine(stream_table(spark, data_dir, "topic_messages"), folder).awaitTermination()
+    purchases.start_quarantine(_messages(spark, data_dir), folder).awaitTermination()
     return purchases.purchase_outcomes(spark, folder)
 
 
 def purchase_high_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived stream of purchases above 20."""
     folder = new_run_folder(spark, "purchases")
-    purchases.start_high_value(stream_table(spark, data_dir, "topic_messages"), folder).awaitTermination()
+    purchases.start_high_value(_messages(spark, data_dir), folder).awaitTermination()
     return purchases.read_high_value(spark, folder)
 
 
 def click_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived clicks, one row per attribute."""
     folder = new_run_folder(spark, "clicks")
-    clicks.archive_clicks(read_table(spark, data_dir, "topic_messages"), f"{folder}/archive", f"{folder}/rejects")
+    messages = read_table(spark, data_dir, "topic_messages", all_cores=True)
+    clicks.archive_clicks(messages, f"{folder}/archive", f"{folder}/rejects")
     return clicks.click_attributes(spark, f"{folder}/archive")
 
 
+def click_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value of every click attribute, per visitor."""
+    return clicks.visitor_profiles(read_table(spark, data_dir, "topic_messages", all_cores=True))
+
+
 def bike_feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station messages of both bike-share feeds."""
     return bike_feeds.route_feeds(landed_files(spark, data_dir, "bike_feeds"), new_run_folder(spark, "stations"))
@@ -47,3 +53,19 @@ def topic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "progress")
     consumers.run_progress_tracker(stream_table(spark, data_dir, "topic_messages"), folder)
     return consumers.positions(spark, folder).read()
+
+
+def topic_hourly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages as read back from their archive folders by topic and hour."""
+    folder = new_run_folder(spark, "message-archive")
+    archive.start_archiving(stream_table(spark, data_dir, "topic_messages"), folder).awaitTermination()
+    return archive.read_archive(spark, folder)
+
+
+def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields each topic has carried, with which kinds of value and when."""
+    return archive.field_history(read_table(spark, data_dir, "topic_messages", all_cores=True))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages", all_cores=True)

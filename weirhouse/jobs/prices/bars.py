@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
 from weirhouse.plans.concurrency import run_for_each, run_together
 from weirhouse.plans.workspace import cached
 from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import CSV, PARQUET
-from weirhouse.sources.layout import gathered_by, with_time_folders
+from weirhouse.sources.layout import with_time_folders, write_by_value
 from weirhouse.streaming.sinks import Stream, start_batches
 from weirhouse.streaming.topics import POSITION, decode_topic
 from weirhouse.warehouse.edits import upsert_rows
@@ -35,7 +36,7 @@ METRICS = ["daily_open", "daily_high", "daily_low", "daily_close", "daily_volume
 _LANDED_SCHEMA = f"partition_no int, msg_offset bigint, arrived_at timestamp_ntz, {BAR_SCHEMA}"
 _METRICS_SCHEMA = f"""
     {_LANDED_SCHEMA}, daily_open double, daily_high double, daily_low double, daily_close double,
-    daily_volume bigint, daily_change double, run_date date
+    daily_volume bigint, daily_change double, run_date date, symbol_folder string
 """
 _DAY_FOLDERS = ["year", "month", "day"]
 
@@ -86,16 +87,15 @@ def with_daily_metrics(bars: DataFrame) -> DataFrame:
         F.sum("volume").alias("daily_volume"),
     )
     change = F.try_divide(F.col("daily_close") - F.col("daily_open"), "daily_open") * 100
-    return bars.join(days.withColumn("daily_change", change), ["symbol", "date"])
+    return join_skewed(bars, days.withColumn("daily_change", change), ["symbol", "date"])
 
 
 def store_daily_metrics(
-    spark: SparkSession, landing: str, metrics: str, run_dates: Sequence[dt.date], symbol_folders: bool = True
+    spark: SparkSession, landing: str, metrics: str, run_dates: Sequence[dt.date], symbol_folders: int = 256
 ) -> list[dt.date]:
     """Add daily metrics to the landed bars of these run dates, replacing only those dates' output.
 
-    Returns the dates that had data. ``symbol_folders`` suits readers who look up single symbols; without it a run date
-    takes far fewer files.
+    Returns the dates that had data. Within a run date, up to ``symbol_folders`` symbols get a folder each.
     """
 
     def process(run_date: dt.date) -> bool:
@@ -104,10 +104,7 @@ def store_daily_metrics(
             log.warning("No bars have landed for the run date %s.", run_date)
             return False
         bars = with_daily_metrics(CSV.read(spark, source, _LANDED_SCHEMA, strict=True, recursiveFileLookup=True))
-        if symbol_folders:
-            PARQUET.write(gathered_by(bars, "symbol"), _run_folder(metrics, run_date), partition_by=["symbol"])
-        else:
-            PARQUET.write(bars, _run_folder(metrics, run_date))
+        write_by_value(bars, _run_folder(metrics, run_date), "symbol", symbol_folders)
         return True
 
     wanted = sorted(set(run_dates))
@@ -120,8 +117,7 @@ def read_daily_metrics(spark: SparkSession, metrics: str, run_dates: Sequence[dt
     files = FileSystem(spark, metrics)
     if unfinished := [folder for folder in folders if not files.exists(f"{folder}/_SUCCESS")]:
         raise FileNotFoundError(f"There are no finished metrics in {', '.join(unfinished)}.")
-    # An empty symbol comes back from its folder's name as null.
-    return PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics).fillna({"symbol": ""})
+    return PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics).drop("symbol_folder")
 
 
 def load_daily_prices(spark: SparkSession, metrics: str, table: str, run_dates: Sequence[dt.date]) -> None:
@@ -140,7 +136,7 @@ def run_price_job(messages: Stream, folder: str, run_dates: Sequence[dt.date] |
     landing, metrics, table = f"{folder}/landing", f"{folder}/metrics", f"{folder}/daily_prices"
     start_landing(messages, landing, f"{folder}/rejects").awaitTermination()
     due = landed_dates(spark, landing) if run_dates is None else run_dates
-    load_daily_prices(spark, metrics, table, store_daily_metrics(spark, landing, metrics, due, symbol_folders=False))
+    load_daily_prices(spark, metrics, table, store_daily_metrics(spark, landing, metrics, due, symbol_folders=0))
     return StoredTable(spark, table).read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.json_decoding import decode_array
 from weirhouse.operators.merge import missing_rows
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.files import WholeFiles
 from weirhouse.sources.formats import CSV
 from weirhouse.warehouse.stored import StoredTable
@@ -22,6 +22,7 @@ def coin_history(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/history")
 
 
+@temporary_steps()
 def load_snapshots(files: WholeFiles, folder: str, top: int = 10) -> int:
     """Append the largest coins of every snapshot that the history lacks, and return the number of rows added.
 

@@ -86,6 +86,16 @@ STOCK_STREAM_METRICS = f"""
         AND l.window_end <= (SELECT max(tick_time) - INTERVAL 5 MINUTE FROM ({STOCK_TICK_INGEST}))
 """
 
+STOCK_HOURLY_BARS = f"""
+    SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bar_start) AS previous_close
+    FROM (
+        SELECT symbol, date_trunc('hour', tick_time) AS bar_start, first(price ORDER BY tick_time, tick_id) AS open,
+            max(price) AS high, min(price) AS low, last(price ORDER BY tick_time, tick_id) AS close,
+            sum(volume)::BIGINT AS volume
+        FROM ({STOCK_TICK_INGEST}) WHERE tick_time IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2
+    )
+"""
+
 PRICE_BACKFILL = f"""
     SELECT tick_id, symbol, tick_time, price,
         first_value(price IGNORE NULLS) OVER (

@@ -63,6 +63,11 @@ def stock_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_metrics.read_running_metrics(spark, folder)
 
 
+def stock_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks condensed into one price bar per symbol and hour."""
+    return tick_metrics.hourly_bars(ticks.typed_ticks(read_table(spark, data_dir, "price_ticks")))
+
+
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's price series with its gaps filled by the next known price."""
     return ticks.fill_price_gaps(read_table(spark, data_dir, "price_ticks"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.functions.dates import hour_start
 from weirhouse.jobs.prices.ticks import stream_landed
 from weirhouse.operators.combine import stack
 from weirhouse.sources.formats import PARQUET
@@ -120,6 +121,20 @@ def read_running_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hourly_bars(ticks: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per symbol and hour with a price, and the close of its previous such hour."""
+    trade = F.struct("tick_time", "tick_id")
+    priced = ticks.dropna(subset=["tick_time", "price"])
+    bars = priced.groupBy("symbol", hour_start("tick_time").alias("bar_start")).agg(
+        F.min_by("price", trade).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", trade).alias("close"),
+        F.sum("volume").alias("volume"),
+    )
+    return bars.withColumn("previous_close", F.lag("close").over(Window.partitionBy("symbol").orderBy("bar_start")))
+
+
 def _panes(ticks: DataFrame) -> DataFrame:
     """Per pane: the numbers of ticks and prices, the mean price and the sum of squared distances from it."""
     return (

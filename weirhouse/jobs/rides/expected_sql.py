@@ -1,5 +1,7 @@
 """The results of the ride queries in DuckDB SQL, computed straight from the trips."""
 
+from weirhouse.jobs.rides.refine import TRIP_FAULTS
+
 _LOCATED = "(pickup_borough || pickup_location || dropoff_borough || dropoff_location) IS NOT NULL"
 
 DAILY_TRIP_TOTALS = f"""
@@ -71,3 +73,8 @@ RIDE_FARE_MODEL = """
         (SELECT base_fare + per_mile * d + per_minute * m FROM fit) AS predicted_fare
     FROM usable WHERE NOT is_earlier
 """
+
+RIDE_RULE_VIOLATIONS = " UNION ALL ".join(
+    f"SELECT '{name}' AS test_name, count(*) AS failures, count(*) = 0 AS passed FROM ride_trips WHERE {is_bad}"
+    for name, is_bad in TRIP_FAULTS.items()
+)

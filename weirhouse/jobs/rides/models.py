@@ -7,6 +7,7 @@ from weirhouse.jobs.rides.star import RideStar
 from weirhouse.operators.ordering import top_ranked, with_row_number
 from weirhouse.operators.quality import missing_values, repeated_keys, run_checks
 from weirhouse.plans.concurrency import run_for_each
+from weirhouse.plans.workspace import temporary_steps
 from weirhouse.sources.formats import PARQUET
 
 
@@ -41,6 +42,7 @@ def top_routes(star: RideStar, count: int = 10) -> DataFrame:
 MODELS = {model.__name__: model for model in (revenue_by_vendor, revenue_by_payment, daily_fare, top_routes)}
 
 
+@temporary_steps()
 def build_model(star: RideStar, name: str, models: str) -> DataFrame:
     """Replace one model's table in the folder ``models`` and return it."""
     return PARQUET.store(MODELS[name](star), f"{models}/{name}")

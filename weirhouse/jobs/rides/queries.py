@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse.jobs.rides.codes import publish_payment_codes, with_payment_code
 from weirhouse.jobs.rides.fare_model import score_later_trips
 from weirhouse.jobs.rides.models import build_model, check_models
+from weirhouse.jobs.rides.refine import TRIP_FAULTS
 from weirhouse.jobs.rides.star import load_star
+from weirhouse.operators.quality import count_violations
 from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.tables import read_table
 
@@ -51,6 +53,11 @@ def ride_fare_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.dat
     return score_later_trips(read_table(spark, data_dir, "ride_trips"), cutoff)
 
 
+def ride_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips break each plausibility rule. A trip that breaks several counts for each."""
+    return count_violations(read_table(spark, data_dir, "ride_trips"), TRIP_FAULTS)
+
+
 def _star_model(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     star = load_star(read_table(spark, data_dir, "ride_trips"), f"{folder}/star")
     return build_model(star, name, f"{folder}/models")

@@ -18,6 +18,16 @@ TRIP_SCHEMA = """
 
 REFINED_PATTERN = "run-*"
 
+# What makes a trip implausible. Such trips are reported but kept, since they were charged.
+TRIP_FAULTS = {
+    "vendor_known": "vendor_id IS NULL",
+    "places_known": "pickup_location IS NULL OR dropoff_location IS NULL",
+    "ends_after_start": "dropoff_datetime < pickup_datetime",
+    "distance_positive": "trip_distance <= 0",
+    "amount_not_negative": "total_amount < 0",
+    "sent_within_a_day": "event_time > dropoff_datetime + INTERVAL 1 DAY",
+}
+
 
 def land_trips(trips: DataFrame, raw: str) -> None:
     """Add a delivery of trip messages to the raw folder as JSON-line files."""

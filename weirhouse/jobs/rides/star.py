@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from weirhouse.jobs.rides.refine import REFINED_PATTERN, read_refined
 from weirhouse.plans.concurrency import run_for_each
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.formats import PARQUET
 from weirhouse.warehouse.dimensions import with_surrogate_keys
 
 LOCATION = ["pickup_borough", "pickup_location", "dropoff_borough", "dropoff_location"]
-MEASURES = ["total_trips", "total_revenue", "avg_distance", "avg_fare", "total_tips"]
+MEASURES = ["total_trips", "total_revenue", "avg_distance", "avg_fare", "total_tips", "total_tolls"]
 
 # Each dimension's surrogate key and natural key.
 DIMENSIONS = {
@@ -45,6 +45,7 @@ class RideStar:
         return fact.select(*keys, *(name for natural_key in natural_keys for name in natural_key), "trip_date", *MEASURES)
 
 
+@temporary_steps()
 def load_star(trips: DataFrame, folder: str) -> RideStar:
     """Replace the star in ``folder``. Every trip counts; one without a vendor, payment or place gets a null key.
 
@@ -83,4 +84,5 @@ def _daily_totals(trips: DataFrame) -> DataFrame:
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("fare_amount").alias("avg_fare"),
         F.sum("tip_amount").alias("total_tips"),
+        F.sum("tolls_amount").alias("total_tolls"),
     )

@@ -58,6 +58,22 @@ def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return JSON_LINES.read(spark, folder, schema, strict=True)
 
 
+def daily_levels(readings: DataFrame) -> DataFrame:
+    """The mean and peak per location, parameter, unit and UTC day. A measurement that was sent twice counts once."""
+    series = ["location_id", "parameter_of_aqi", "unit"]
+    measured = readings.select(*series, parse("datetimeutc", "timestamp_ntz").alias("measured_at"), "value_of_aqi")
+    return (
+        measured.dropna(subset=["measured_at", "value_of_aqi"])
+        .distinct()
+        .groupBy(*series, F.to_date("measured_at").alias("measured_on"))
+        .agg(
+            F.count("*").alias("measurements"),
+            F.avg("value_of_aqi").alias("mean_value"),
+            F.max("value_of_aqi").alias("peak_value"),
+        )
+    )
+
+
 def minute_counts(messages: DataFrame) -> DataFrame:
     """The number of readings per minute of arrival. On a stream, a minute closes five seconds after its end."""
     readings = decode_topic(messages, TOPIC, "struct<>").where("is_object")

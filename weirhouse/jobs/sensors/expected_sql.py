@@ -24,6 +24,17 @@ AIR_QUALITY_MINUTE_COUNTS = f"""
     GROUP BY 1
 """
 
+AIR_QUALITY_DAILY_LEVELS = f"""
+    SELECT location_id, parameter_of_aqi, unit, measured_at::DATE AS measured_on, count(*) AS measurements,
+        avg(value_of_aqi) AS mean_value, max(value_of_aqi) AS peak_value
+    FROM (
+        SELECT DISTINCT location_id, parameter_of_aqi, unit, value_of_aqi,
+            {parsed(json_field("doc", "datetimeUtc"), "TIMESTAMP")} AS measured_at
+        FROM ({AIR_QUALITY_ENRICH}) JOIN {_READINGS} USING (partition_no, msg_offset)
+    )
+    WHERE measured_at IS NOT NULL AND value_of_aqi IS NOT NULL GROUP BY ALL
+"""
+
 _ENTRIES = f"""(
     SELECT partition_no, msg_offset, arrived_at, try(decode(from_base64(msg_value))) AS payload,
         {json_document("payload")} AS doc

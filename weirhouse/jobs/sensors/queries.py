@@ -10,17 +10,23 @@ from weirhouse.sources.tables import read_table, stream_table
 def air_quality_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and enriched readings, without their two time texts."""
     folder = new_run_folder(spark, "readings")
-    air_quality.start_enriching(stream_table(spark, data_dir, "topic_messages"), folder).awaitTermination()
+    air_quality.start_enriching(_messages(spark, data_dir), folder).awaitTermination()
     return air_quality.read_enriched(spark, folder).drop("datetimeutc", "datetimelocal")
 
 
 def air_quality_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published number of readings of every closed minute."""
     folder = new_run_folder(spark, "reading-counts")
-    air_quality.start_minute_counts(stream_table(spark, data_dir, "topic_messages"), folder).awaitTermination()
+    air_quality.start_minute_counts(_messages(spark, data_dir), folder).awaitTermination()
     return air_quality.read_minute_counts(spark, folder)
 
 
+def air_quality_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mean and peak of every parameter at every location."""
+    messages = read_table(spark, data_dir, "topic_messages", all_cores=True)
+    return air_quality.daily_levels(air_quality.enriched_readings(messages))
+
+
 def log_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of decoded records."""
     folder = new_run_folder(spark, "sensor-log")
@@ -36,3 +42,7 @@ def log_recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_binned_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the logged record counts per five minutes."""
     return logs.binned_counts(logs.payloads(read_table(spark, data_dir, "topic_messages")))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages", all_cores=True)

@@ -8,10 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.dedup import first_per_key
 from weirhouse.operators.ordering import with_row_number
 from weirhouse.plans.concurrency import run_for_each
 
+_UNLIMITED_PARTITIONS = 2**31 - 1
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with columns matched by name; a column that a table lacks is null."""
@@ -31,6 +32,16 @@ def align(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return functools.reduce(lambda left, right: left.join(right, list(keys), "full"), tables)
 
 
+def join_skewed(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join whose left side has hot keys, typically with an aggregate by those keys.
+
+    Adaptive execution broadcasts ``other`` if it measures small and otherwise spreads each hot key over many tasks. But
+    it can only do the latter where both sides come straight from a shuffle, which an aggregate that is partitioned by
+    the keys already does not. A coalesce to more partitions than there are moves nothing and hides that partitioning.
+    """
+    return skewed.join(other.coalesce(_UNLIMITED_PARTITIONS), list(keys), how)
+
+
 def full_join_skewed(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join for a left side with hot keys.
 
@@ -38,13 +49,13 @@ def full_join_skewed(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -
     rows, which need only the left side's distinct keys.
     """
     unmatched = other.join(skewed.select(*keys).distinct(), list(keys), "left_anti")
-    return stack([skewed.join(other, list(keys), "left"), unmatched])
+    return stack([join_skewed(skewed, other, keys, "left"), unmatched])
 
 
 def look_up(rows: DataFrame, codes: DataFrame, key: str, value: str, default: Any = None) -> DataFrame:
     """Add ``value`` from a code table, neither dropping nor multiplying rows; of several, the least wins."""
-    one_per_key = first_per_key(codes.select(key, value), [key], [value])
-    return rows.join(one_per_key, key, "left").select(*rows.columns, F.coalesce(value, F.lit(default)).alias(value))
+    coded = join_skewed(rows, codes.groupBy(key).agg(F.min(value).alias(value)), [key], "left")
+    return coded.select(*rows.columns, F.coalesce(value, F.lit(default)).alias(value))
 
 
 def impute_mean(rows: DataFrame, column: str, *, places: int = 2) -> DataFrame:

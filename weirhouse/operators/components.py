@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.combine import join_skewed
 from weirhouse.plans.workspace import materialise
 
 # Tasks get this module's helpers with their closure, so executors need not have the package installed.
@@ -42,14 +43,15 @@ def component_roots(edges: DataFrame, *, edges_in_memory: int = 1_000_000) -> Da
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its smallest neighbour."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return links.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    repointed = join_skewed(links, smallest, ["root"], "left")
+    return repointed.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    neighbours = links.join(smallest, "node").where(F.col("root") != F.col("smallest")).select("root", "smallest")
-    return smallest.union(neighbours).toDF("node", "root").distinct()
+    neighbours = join_skewed(links, smallest, ["node"]).where(F.col("root") != F.col("smallest"))
+    return smallest.union(neighbours.select("root", "smallest")).toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

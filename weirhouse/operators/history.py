@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import moment
 from weirhouse.operators.dedup import last_per_key
+from weirhouse.operators.quality import repeated_keys
 
 END_OF_TIME = dt.datetime(9999, 12, 31)
 
@@ -113,6 +114,21 @@ class Tracking:
             )
         )
 
+    def faults(self, history: DataFrame) -> dict[str, DataFrame]:
+        """The data tests of a history, each with the rows that fail it; see ``quality.run_checks``."""
+        by_start = Window.partitionBy(self.key).orderBy("start_time")
+        values = F.struct(*self.attributes)
+        linked = history.withColumns(
+            {"previous_end": F.lag("end_time").over(by_start), "same_values": values == F.lag(values).over(by_start)}
+        )
+        return {
+            "one_current_version": repeated_keys(history.where("is_current"), [self.key]),
+            "current_means_open": history.where(F.col("is_current") != (F.col("end_time") == moment(END_OF_TIME))),
+            "starts_before_end": history.where("start_time >= end_time"),
+            "no_overlap": linked.where("start_time < previous_end"),
+            "no_version_without_change": linked.where("start_time = previous_end AND same_values"),
+        }
+
 
 def as_of(history: DataFrame, time: Column, *, inclusive: bool = True) -> DataFrame:
     """The table as it was at ``time``, or just before it if not ``inclusive``."""

@@ -64,6 +64,12 @@ def is_json_object(document: Column) -> Column:
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
 
 
+def json_kind(value: Column) -> Column:
+    """What a variant holds, in JSON's terms: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
+    name = F.lower(F.regexp_substr(F.schema_of_variant(value), F.lit("[A-Z]+")))
+    return F.when(name.isin("bigint", "decimal", "double"), "number").when(name == "void", "null").otherwise(name)
+
+
 def _parse(rows: DataFrame, column: str, declared: T.DataType, into: str) -> DataFrame:
     enclosed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f',"{_END_MARKER}"]')))
     is_whole = F.try_variant_get(into, "$[1]", "string") == _END_MARKER

@@ -45,10 +45,11 @@ def sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def with_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName], *, start: int = 1) -> DataFrame:
     """Number all rows consecutively in ``order``. Rows that tie get their numbers in any order."""
     blocks = sorted_blocks(rows, order)
-    sizes = dict(blocks.groupBy(BLOCK).count().collect())
+    sizes = dict(blocks.groupBy(BLOCK).count().collect()) if len(blocks.inputFiles()) > 1 else {}
     earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
     first_numbers = ", ".join(f"{number}L" for number in itertools.accumulate(earlier_sizes, initial=start))
-    return blocks.withColumn(name, F.expr(f"array({first_numbers})[{BLOCK}] + {PLACE}")).drop(BLOCK, PLACE)
+    first_number = F.expr(f"array({first_numbers})[{BLOCK}]") if sizes else F.lit(start)
+    return blocks.withColumn(name, first_number + F.col(PLACE)).drop(BLOCK, PLACE)
 
 
 def with_group_row_number(

@@ -1,10 +1,12 @@
 """Describing the contents of a table: counts, frequencies, moments and quantiles."""
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from weirhouse.operators.combine import stack
 from weirhouse.operators.ordering import BLOCK, PLACE, sorted_blocks, with_group_row_number
@@ -113,6 +115,33 @@ def approximate_quartiles(
     )
 
 
+def numeric_means(rows: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
+    """The number of rows and the mean of every numeric column, per combination of the named expressions."""
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    grouped = rows.groupBy(*(expression.alias(name) for name, expression in groups.items()))
+    return grouped.agg(F.count("*").alias("row_count"), *(F.avg(name).alias(name) for name in numbers))
+
+
+def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+    """The number of finite values in each of ``bins`` even ranges from the least to the greatest, empty ones too.
+
+    A range includes its ``low`` end, and the last one its ``high`` end as well.
+    """
+    if bins < 1:
+        raise ValueError("There must be at least one bin.")
+    values = rows.select(F.col(column).cast("double").alias("value")).where(F.abs("value") < math.inf)
+    least, greatest = (F.lit(end).cast("double") for end in values.agg(F.min("value"), F.max("value")).first())
+    width, bin_no = (greatest - least) / bins, F.col("bin_no")
+    position = F.zeroifnull(F.floor(F.try_divide(F.col("value") - least, width)))
+    counts = values.groupBy(F.least(position, F.lit(bins - 1)).alias("bin_no")).count()
+    return counts.join(rows.sparkSession.range(bins).toDF("bin_no"), "bin_no", "right").select(
+        bin_no,
+        (least + bin_no * width).alias("low"),
+        (least + (bin_no + 1) * width).alias("high"),
+        F.zeroifnull("count").alias("value_count"),
+    )
+
+
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.unpivot([], list(columns), "column_name", "column_value")
     return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("frequency"))

@@ -50,6 +50,16 @@ def orphan_keys(child: DataFrame, parent: DataFrame, keys: Mapping[str, str]) ->
     return used.join(known, list(keys), "left_anti")
 
 
+def count_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """One row per rule with its ``failures``, all counted in one pass. A rule is the SQL condition of a bad row."""
+    counts = [
+        F.struct(F.lit(name).alias("test_name"), F.count_if(F.expr(is_bad)).alias("failures"))
+        for name, is_bad in rules.items()
+    ]
+    failures = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return failures.withColumn("passed", F.col("failures") == 0)
+
+
 def run_checks(checks: Mapping[str, DataFrame], only: str | None = None) -> DataFrame:
     """One row per check, or for the ``only`` one named: its ``failures`` and whether it ``passed``."""
     if only is not None and only not in checks:

@@ -7,10 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.session import runs_on_one_machine, tune_for_one_machine
+from weirhouse.sources.filesystem import FileSystem
+
+_temporary_steps: ContextVar[list[tuple[FileSystem, str]] | None] = ContextVar("temporary_steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,10 +41,28 @@ def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark, purpose)
+    if (steps := _temporary_steps.get()) is not None:
+        steps.append((FileSystem(spark, folder), folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that ``materialise`` makes within this block or decorated function when it ends.
+
+    This is for work that stores its results, so that a stream or nightly job does not fill the shared folder.
+    """
+    steps = []
+    outer = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(outer)
+        for files, folder in steps:
+            files.remove(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep deterministic rows on the executors while several actions use them. Lost blocks are recomputed."""

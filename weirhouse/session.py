@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, so wide projections are faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON that repeats a field is still JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.

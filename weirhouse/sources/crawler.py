@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from weirhouse.functions.columns import quoted
 from weirhouse.plans.concurrency import run_for_each
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
+from weirhouse.sources import inference
 from weirhouse.sources.catalog import add_partitions, declare_external_table, declare_view_of_files
 from weirhouse.sources.files import list_files
 from weirhouse.sources.filesystem import FileSystem
@@ -18,7 +19,6 @@ from weirhouse.sources.tables import literal_table
 
 # Names of data files. Markers, hidden files and unfinished uploads such as x.json.tmp do not match.
 _DATA_FILE = r"(?:\A|/)[^_./][^/]*\.(csv|tsv|txt|json|jsonl|parquet|orc|avro)(?:\.gz)?\z"
-_DELIMITERS = (",", "\t", "|", ";", " ")
 
 _REPORT_SCHEMA = """
     database string, table_name string, folder string, file_format string, columns string, partition_columns string,
@@ -42,6 +42,7 @@ class _Layout:
         return f"*.{{{self.extension},{self.extension}.gz}}"
 
 
+@temporary_steps()
 def crawl(spark: SparkSession, lake: str, database: str) -> DataFrame:
     """Register or update an external table in ``database`` for each folder with data, and report on each.
 
@@ -92,9 +93,8 @@ def _layouts(files: DataFrame) -> list[_Layout]:
 def _register(files: DataFrame, lake: str, database: str, layout: _Layout) -> tuple | None:
     spark = files.sparkSession
     path = f"{lake}/{layout.folder}"
-    label, file_format = _detect_format(spark, path, layout)
+    label, file_format, inferred = _infer(spark, path, layout)
     file_format = file_format.with_options(pathGlobFilter=layout.name_pattern)
-    inferred = file_format.read(spark, path, None, recursiveFileLookup=True).schema
     schema = StructType([column for column in inferred if column.name not in (UNREADABLE, *layout.partition_columns)])
     if not schema.fields:
         return None
@@ -146,23 +146,22 @@ def _register_partitions(files: DataFrame, table: str, path: str, layout: _Layou
     )
 
 
-def _detect_format(spark: SparkSession, path: str, layout: _Layout) -> tuple[str, FileFormat]:
+def _infer(spark: SparkSession, path: str, layout: _Layout) -> tuple[str, FileFormat, StructType]:
+    """The name of a folder's format, its definition and the columns in its files."""
+    data_files = {"recursiveFileLookup": True, "pathGlobFilter": layout.name_pattern}
     if layout.extension in ("parquet", "orc", "avro"):
-        return layout.extension, FORMATS[layout.extension]
-    lines = TEXT.read(spark, path, "value string", recursiveFileLookup=True, pathGlobFilter=layout.name_pattern)
-    if layout.extension in ("json", "jsonl"):
-        is_record = F.col("value").rlike(r"\A[{\[]") & F.right(F.rtrim("value"), F.lit(1)).isin("}", "]")
-        share_of_records = lines.agg(F.avg(is_record.cast("int"))).first()[0] or 0
-        return ("json lines", JSON_LINES) if share_of_records > 0.5 else ("json documents", JSON_DOCUMENTS)
-    delimited = QUOTED_CSV.with_options(sep=_detect_delimiter(lines))
-    if layout.extension == "txt":
-        return "delimited text", delimited.with_options(header=False, multiLine=False, quote="")
-    return "csv", delimited
+        file_format = FORMATS[layout.extension]
+        return layout.extension, file_format, file_format.read(spark, path, None, mergeSchema=True, **data_files).schema
 
+    lines = TEXT.read(spark, path, "value string", **data_files)
+    if layout.extension in ("json", "jsonl"):
+        if inference.has_record_per_line(lines):
+            return "json lines", JSON_LINES, inference.json_record_schema(lines)
+        documents = TEXT.read(spark, path, "value string", wholetext=True, **data_files)
+        return "json documents", JSON_DOCUMENTS, inference.json_record_schema(documents)
 
-def _detect_delimiter(lines: DataFrame) -> str:
-    """The delimiter that cuts the most lines into the same number of fields."""
-    fields = F.array(*(F.size(F.split("value", re.escape(delimiter))) for delimiter in _DELIMITERS))
-    agreement = lines.select(F.posexplode(fields)).where(F.col("col") > 1).groupBy("pos", "col").count()
-    best = agreement.orderBy(F.desc("count"), "pos").first()
-    return _DELIMITERS[best["pos"] if best else 0]
+    label, file_format = "csv", QUOTED_CSV.with_options(sep=inference.likeliest_delimiter(lines))
+    if layout.extension == "txt":
+        label, file_format = "delimited text", file_format.with_options(header=False, multiLine=False, quote="")
+    first_line = file_format.read(spark, path, None, inferSchema=False, multiLine=False, **data_files)
+    return label, file_format, inference.narrowest_types(file_format.read(spark, path, first_line.schema, **data_files))

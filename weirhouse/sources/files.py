@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WholeFiles = Annotated[DataFrame, "one row per file: file_path, landed_at, file_text"]
 
-_ENTRY_SCHEMA = "file_path string, file_size bigint, is_folder boolean"
+_ENTRY_SCHEMA = "file_path string, file_size bigint, modified_second bigint, is_folder boolean"
 
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
@@ -45,12 +45,12 @@ def read_whole_files(spark: SparkSession, folder: str) -> WholeFiles:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``file_size`` of all files under the folder; its subfolders are walked in parallel.
+    """``file_path``, ``file_size`` and epoch ``modified_second`` of all files; subfolders are walked in parallel.
 
     Spark's own sources leave out empty files and names such as ``_SUCCESS``. This listing has them.
     """
     root = FileSystem(spark, folder).qualified(folder)
-    top = literal_table(spark, [("", 0, True)], _ENTRY_SCHEMA)
+    top = literal_table(spark, [("", None, None, True)], _ENTRY_SCHEMA)
     return (
         top.mapInArrow(lambda entries: _open_folders(entries, root, recursive=False), _ENTRY_SCHEMA)
         .repartition(spark.sparkContext.defaultParallelism, "file_path")
@@ -105,15 +105,20 @@ def _open_folders(entries: Iterator[pa.RecordBatch], root: str, *, recursive: bo
     store, base = _locate(root)
     for batch in entries:
         for entry in (row for row in batch.to_pylist() if row["is_folder"]):
-            selector = arrow_fs.FileSelector(_inside(base, entry["file_path"]), allow_not_found=True, recursive=recursive)
-            found = [
-                {"file_path": info.path.removeprefix(f"{base}/"), "file_size": info.size, "is_folder": not info.is_file}
-                for info in store.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+            folder = arrow_fs.FileSelector(_inside(base, entry["file_path"]), allow_not_found=True, recursive=recursive)
+            yield pa.RecordBatch.from_pylist([_entry(info, base) for info in store.get_file_info(folder)], batch.schema)
         yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
 
 
+def _entry(info: arrow_fs.FileInfo, base: str) -> dict[str, Any]:
+    return {
+        "file_path": info.path.removeprefix(f"{base}/"),
+        "file_size": info.size,
+        "modified_second": info.mtime_ns // 10**9 if info.is_file else None,
+        "is_folder": not info.is_file,
+    }
+
+
 def _locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = qualified_path.partition(":")
     if scheme == "file":

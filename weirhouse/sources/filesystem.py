@@ -36,6 +36,10 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(folder))
 
+    def remove(self, folder: str) -> None:
+        """Delete a working folder that this run has made, with its contents."""
+        self._hadoop.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):

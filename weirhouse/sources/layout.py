@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import ColumnOrName, as_expression
 from weirhouse.operators.ordering import with_row_number
+from weirhouse.plans.workspace import temporary_steps
 from weirhouse.sources.formats import CSV, PARQUET
 
 CLUSTER_KEY = "cluster_key"
@@ -22,6 +23,18 @@ def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def write_by_value(rows: DataFrame, folder: str, column: str, own_folders: int) -> None:
+    """Write Parquet into a folder ``<column>_folder=VALUE`` for each value of a text column.
+
+    A long tail of rare values would give countless tiny files, so only the ``own_folders`` most frequent values get
+    one; all others share the folder of null, sorted by value. The column itself stays in the rows.
+    """
+    name = f"{column}_folder"
+    frequent = rows.groupBy(column).count().orderBy(F.desc("count"), column).limit(own_folders)
+    placed = rows.join(frequent.select(column, F.col(column).alias(name)), column, "left").select(*rows.columns, name)
+    PARQUET.write(gathered_by(placed, name).sortWithinPartitions(name, column), folder, partition_by=[name])
+
+
 def with_time_folders(rows: DataFrame, time: ColumnOrName, folders: Sequence[str]) -> DataFrame:
     """Add the named ones of ``year``, ``month``, ``day`` and ``hour``, padded so that folders sort by time."""
     parts = {"year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour}
@@ -46,6 +59,7 @@ def write_clustered(rows: DataFrame, folder: str, key: Column | str, files: int
     return PARQUET.store(clustered, folder)
 
 
+@temporary_steps()
 def write_chunks(rows: DataFrame, folder: str, order: Sequence[str], chunks: int) -> DataFrame:
     """Store the sorted rows as consecutive CSV chunks of equal size; only the last may be shorter.
 

@@ -14,23 +14,21 @@ from weirhouse.sources.filesystem import FileSystem
 _BYTES_TO_FILL_A_CORE = 8 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *, all_cores: bool = False) -> DataFrame:
+    """The table stored as the file or folder ``<data_dir>/<name>.parquet``.
 
-
-def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table for work that is heavy per row: a small one is dealt out, a large one is read as it lies."""
+    For work that is heavy per row, ``all_cores`` deals out a table that is too small to keep them busy by itself.
+    """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(rows.inputFiles()) < cores and FileSystem(spark, path).size(path) < cores * _BYTES_TO_FILL_A_CORE
-    return rows.repartition(cores) if is_small else rows
+    return _dealt_out_if_small(rows, path) if all_cores else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, all_cores: bool = False) -> DataFrame:
     """The table as a stream of its files."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    rows = stream_parquet(spark, path)
+    return _dealt_out_if_small(rows, path) if all_cores else rows
 
 
 def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -45,3 +43,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Sc
     schema = as_struct_type(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _dealt_out_if_small(rows: DataFrame, path: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = FileSystem(rows.sparkSession, path).size(path) < cores * _BYTES_TO_FILL_A_CORE
+    return rows.repartition(cores) if is_small else rows

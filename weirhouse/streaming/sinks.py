@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.plans.concurrency import run_for_each
-from weirhouse.plans.workspace import cached
+from weirhouse.plans.workspace import cached, temporary_steps
 from weirhouse.sources.formats import PARQUET, FileFormat
 from weirhouse.warehouse.stored import StoredTable
 
@@ -35,7 +35,7 @@ def start_batches(
     rows: Stream, folder: str, handle: Callable[[DataFrame, int], object], *, every: str | None = None
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a stop, the last batch may come again."""
-    return _resumable(rows.writeStream.foreachBatch(handle), folder, every).start()
+    return _resumable(rows.writeStream.foreachBatch(temporary_steps()(handle)), folder, every).start()
 
 
 def start_table_split(

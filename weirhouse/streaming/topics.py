@@ -24,7 +24,13 @@ POSITION = ("partition_no", "msg_offset")
 
 def read_kafka(spark: SparkSession, servers: str, topics: str) -> Stream:
     """The comma-separated topics from their earliest offsets. This needs Spark's Kafka connector package."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topics,
+        "startingOffsets": "earliest",
+        # Cuts the offset range of a busy partition into pieces, which one task would otherwise read alone.
+        "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -10,8 +10,8 @@ from weirhouse.functions.columns import Schema, as_struct_type
 from weirhouse.functions.parsing import parse
 from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
-from weirhouse.plans.workspace import materialise
-from weirhouse.sources.files import relative_path
+from weirhouse.plans.workspace import materialise, temporary_steps
+from weirhouse.sources.files import list_files, relative_path
 from weirhouse.sources.formats import CSV, UNREADABLE, FileFormat, read_csv_fields
 from weirhouse.warehouse.stored import StoredTable
 
@@ -46,6 +46,7 @@ class CopyTarget:
         self._format = staged_format
         self._transform = transform
 
+    @temporary_steps()
     def copy_from(self, stage: str, *, files: Sequence[str] | None = None, pattern: str | None = None) -> int:
         """Load the new files under ``stage`` and return the number of rows added.
 
@@ -61,10 +62,7 @@ class CopyTarget:
         return added + self._load(stage, last_load + 1)
 
     def _new_files(self, stage: str, files: Sequence[str] | None, pattern: str | None) -> DataFrame:
-        listing = self._spark.read.format("binaryFile").load(stage, recursiveFileLookup=True)
-        staged = listing.select(
-            relative_path(self._spark, stage).alias("file_path"), F.col("modificationTime").alias("modified_at")
-        )
+        staged = list_files(self._spark, stage).where(F.col("file_size") > 0)
         if files is not None:
             staged = staged.where(F.col("file_path").isin(list(files)))
         if pattern is not None:
@@ -93,9 +91,9 @@ class CopyTarget:
             reason = reason.when(F.col(name).isNotNull() & value.isNull(), f"unreadable {name}")
         record = F.coalesce(UNREADABLE, F.to_json(F.struct(*schema.names)))
         # This filter is applied to the listing, so files from before the oldest new one are not even opened.
-        oldest = claimed.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+        oldest = claimed.agg(F.min("modified_second")).first()[0]
         return (
-            fields.where(F.unix_micros("_metadata.file_modification_time") >= oldest)
+            fields.where(F.unix_seconds("_metadata.file_modification_time") >= oldest)
             .select(
                 relative_path(self._spark, stage).alias("file_path"),
                 *(value.alias(name) for name, value in typed.items()),

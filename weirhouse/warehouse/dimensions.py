@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.dates import date_key, day_name
 from weirhouse.operators.merge import missing_rows, upsert
 from weirhouse.operators.ordering import with_row_number
+from weirhouse.plans.workspace import temporary_steps
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -21,11 +22,13 @@ def with_surrogate_keys(members: DataFrame, key: str, natural_key: Sequence[str]
     return with_row_number(members, key, natural_key, start=after + 1).select(key, *members.columns)
 
 
+@temporary_steps()
 def extend_dimension(table: StoredTable, members: DataFrame, key: str, natural_key: Sequence[str]) -> int:
     """Append the members that the dimension lacks and return their number. Stored rows are not rewritten."""
     return table.append(_keyed_newcomers(table, members, key, natural_key))
 
 
+@temporary_steps()
 def merge_dimension(
     table: StoredTable,
     members: DataFrame,

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from weirhouse.operators.merge import required_expression, update_where
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.warehouse.edits import delete_rows, update_rows
 from weirhouse.warehouse.stored import StoredTable
 
 
+@temporary_steps()
 def accumulate(table: StoredTable, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
     """Fold one batch's partial aggregates into a partitioned table of running ones.
 

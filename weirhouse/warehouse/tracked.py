@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import moment
 from weirhouse.operators.history import Tracking, as_of
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -27,6 +27,7 @@ class TrackedTable:
         self.history = StoredTable(spark, f"{folder}/history", partition_by="is_current")
         self._keep_history = keep_history or self.history.exists()
 
+    @temporary_steps()
     def apply(self, feed: DataFrame, batch: int | None = None) -> None:
         """Apply any number of loads. If a run stops half way, applying them again finishes it."""
         lines = materialise(self.tracking.final_lines(feed), "load")
