@@ -6,7 +6,9 @@ BIG = 2**62 + 1
 
 
 def test_value_function_skips_nulls(spark):
-    assert evaluate(spark, value_function(lambda n: f"<{n}>", "string")("x"), [BIG, None], "bigint") == [f"<{BIG}>", None]
+    assert evaluate(
+        spark, value_function(lambda n: f"<{n}>", "string")("x"), [BIG, None], "bigint"
+    ) == [f"<{BIG}>", None]
 
 
 def test_series_function_keeps_nulls_and_large_integers(spark):

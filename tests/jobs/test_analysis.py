@@ -10,7 +10,9 @@ def test_cluster_check_gives_its_known_answers(spark):
 
 
 def test_characters_are_code_points_within_words(spark):
-    counts = vocabulary.count_tokens(literal_table(spark, zip(["É\U0001f336  é\U0001f336", "é\n", "", None]), "t string"), "t")
+    counts = vocabulary.count_tokens(
+        literal_table(spark, zip(["É\U0001f336  é\U0001f336", "é\n", "", None]), "t string"), "t"
+    )
     assert rows_of(counts) == [
         ("char", "\n", 1),
         ("char", "é", 3),

@@ -19,7 +19,8 @@ def line(line_id: int, city: str, day: int, is_delete: bool = False) -> str:
 def test_watched_files_build_the_history_and_a_resent_one_changes_nothing(spark, folder):
     inbox, output = f"{folder}/inbox", f"{folder}/customers"
     first = HEADER + line(1, "ignored", 1) + line(2, "", 1)
-    for files in ({"1.csv": first}, {"2.csv": HEADER + line(3, '""', 2), "3.csv": HEADER + line(4, '""', 3)}, {"again.csv": first}):
+    two_at_once = {"2.csv": HEADER + line(3, '""', 2), "3.csv": HEADER + line(4, '""', 3)}
+    for files in ({"1.csv": first}, two_at_once, {"again.csv": first}):
         write_files(inbox, files)
         master.start_customer_loads(spark, inbox, output).awaitTermination()
         forget_last_commit(output)

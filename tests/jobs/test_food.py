@@ -7,10 +7,15 @@ from weirhouse.jobs.food.warehouse import FoodWarehouse
 from weirhouse.operators.quality import orphan_keys
 
 TODAY = dt.date(2025, 1, 1)
-CONTACT = "email string, phone string, address string, city string, state string, zip_code string, load_timestamp timestamp_ntz"
+CONTACT = """
+    email string, phone string, address string, city string, state string, zip_code string, load_timestamp timestamp_ntz
+"""
 CUSTOMERS = f"customer_id bigint, first_name string, last_name string, registration_date date, {CONTACT}"
 RESTAURANTS = f"restaurant_id bigint, restaurant_name string, cuisine_type string, is_active boolean, {CONTACT}"
-ORDERS = "customer_id bigint, restaurant_id bigint, order_date timestamp_ntz, total_amount decimal(10,2), delivery_address string"
+ORDERS = """
+    customer_id bigint, restaurant_id bigint, order_date timestamp_ntz,
+    total_amount decimal(10,2), delivery_address string
+"""
 
 
 def order(customer_id: int = 1, hour: int = 12, amount: str | None = None, **columns) -> dict:
@@ -27,17 +32,30 @@ def test_customer_bands_at_their_boundaries(spark):
         (None, 0, None, ("PLATINUM", "NEW", "50+")),
     ]
     customers = [{"customer_id": key, "registration_date": case[2]} for key, case in enumerate(cases)]
-    orders = [order(key, amount=None if n else spend) for key, (spend, count, *_) in enumerate(cases) for n in range(count)]
+    orders = [
+        order(key, amount=None if n else spend) for key, (spend, count, *_) in enumerate(cases) for n in range(count)
+    ]
     profiles = customer_profiles(records(spark, CUSTOMERS, *customers), records(spark, ORDERS, *orders), TODAY)
     bands = rows_of(profiles, "customer_id", "customer_segment", "loyalty_tier", "age_group")
     assert [row[1:] for row in bands] == [case[3] for case in cases]
 
 
 def test_meal_periods_and_basket_rounding(spark):
-    periods = {5: "Late Night", 6: "Breakfast", 11: "Breakfast", 12: "Lunch", 16: "Lunch", 17: "Dinner", 21: "Dinner", 22: "Late Night"}
+    periods = {
+        5: "Late Night",
+        6: "Breakfast",
+        11: "Breakfast",
+        12: "Lunch",
+        16: "Lunch",
+        17: "Dinner",
+        21: "Dinner",
+        22: "Late Night",
+    }
     orders = [order(hour=hour) for hour in periods] + [order(hour=5, amount="-0.01"), order(hour=5, amount="-0.02")]
     patterns = order_patterns(
-        records(spark, ORDERS, *orders), spark.sql("SELECT 1L customer_id"), spark.sql("SELECT 1L restaurant_id, '' cuisine_type")
+        records(spark, ORDERS, *orders), spark.sql("SELECT 1L customer_id"), spark.sql(
+            "SELECT 1L restaurant_id, '' cuisine_type"
+        )
     )
     assert dict(rows_of(patterns, "preferred_order_hour", "meal_period")) == periods
     assert rows_of(patterns.where("order_count = 3"), "avg_basket_size") == [(Decimal("-0.02"),)]
@@ -47,9 +65,14 @@ def test_a_rerun_after_a_stop_doubles_nothing_and_all_keys_resolve(spark, folder
     versions = [{"load_timestamp": at("2024-01-01")}, {"load_timestamp": at("2024-02-01")}] * 2
     customers = records(spark, CUSTOMERS, *({"customer_id": key, **version} for key in (1, 2) for version in versions))
     restaurants = records(
-        spark, RESTAURANTS, {"restaurant_id": 1, "cuisine_type": "Thai", **versions[0]}, {"restaurant_id": 1, **versions[1]}
+        spark, RESTAURANTS, {"restaurant_id": 1, "cuisine_type": "Thai", **versions[0]}, {
+            "restaurant_id": 1,
+            **versions[1],
+        }
+    )
+    orders = records(
+        spark, ORDERS, order(), order(), order(2), order(99), order(order_date=None), order(restaurant_id=None)
     )
-    orders = records(spark, ORDERS, order(), order(), order(2), order(99), order(order_date=None), order(restaurant_id=None))
     warehouse = FoodWarehouse(spark, folder, TODAY)
     with stop_before_writing("fact_order_patterns"):
         warehouse.load(orders, customers, restaurants)
@@ -57,7 +80,19 @@ def test_a_rerun_after_a_stop_doubles_nothing_and_all_keys_resolve(spark, folder
 
     fact = warehouse.fact.read()
     assert rows_of(fact, "customer_id", "order_count", "preferred_cuisine") == [(1, 2, None), (2, 1, None)]
-    for key, table in {"customer_key": warehouse.customers, "restaurant_key": warehouse.restaurants, "date_key": warehouse.dates}.items():
+    dimensions = {
+        "customer_key": warehouse.customers,
+        "restaurant_key": warehouse.restaurants,
+        "date_key": warehouse.dates,
+    }
+    for key, table in dimensions.items():
         assert orphan_keys(fact, table.read(), {key: key}).isEmpty()
     trail = rows_of(warehouse.audit.read(), "audit_id", "load_status", "records_inserted")
-    assert [row[1:] for row in trail] == [("SUCCESS", 2), ("SUCCESS", 1), ("FAILED", None), ("SUCCESS", 2), ("SUCCESS", 1), ("SUCCESS", 2)]
+    assert [row[1:] for row in trail] == [
+        ("SUCCESS", 2),
+        ("SUCCESS", 1),
+        ("FAILED", None),
+        ("SUCCESS", 2),
+        ("SUCCESS", 1),
+        ("SUCCESS", 2),
+    ]

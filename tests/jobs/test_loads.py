@@ -17,17 +17,27 @@ from weirhouse.warehouse.stored import StoredTable
 
 def test_listings_with_another_number_of_fields_are_left_out(spark, folder):
     rest = "," * 15
-    write_files(folder, {"in/a.csv": f'h\n900000000000000271," a ""b"",\nc",many{rest}\n,,{rest}\n1,short\n1,long,,{rest}\n'})
+    write_files(
+        folder, {"in/a.csv": f'h\n900000000000000271," a ""b"",\nc",many{rest}\n,,{rest}\n1,short\n1,long,,{rest}\n'}
+    )
     for _ in range(2):
         listings.reload_listings(spark, f"{folder}/in", f"{folder}/table")
     export = listings.export_listings(spark, f"{folder}/table", f"{folder}/export")
-    assert rows_of(export, "id", "name", "host_id", "license") == [(None, "", None, ""), (900000000000000271, ' a "b",\nc', None, "")]
+    assert rows_of(export, "id", "name", "host_id", "license") == [
+        (None, "", None, ""),
+        (900000000000000271, ' a "b",\nc', None, ""),
+    ]
 
 
 def test_the_last_well_formed_line_of_an_hour_counts(spark, folder):
     dumps, table = f"{folder}/dumps", f"{folder}/table"
-    long_dump = "".join(f"en Fig {n} 0\n" for n in range(500, 0, -1)) + "en Fig many 0\nen Fig 7\nEN Fig 8 0\nen Fig 9 0 \n"
-    files = {"2024-05-06-05/a": "en Yam 1 0\n", "2024-05-06-05/b.gz": gzip.compress(b"en Yam 2 0\n"), "2024-05-06-05/c": long_dump}
+    long_dump = "".join(f"en Fig {n} 0\n" for n in range(500, 0, -1))
+    long_dump += "en Fig many 0\nen Fig 7\nEN Fig 8 0\nen Fig 9 0 \n"
+    files = {
+        "2024-05-06-05/a": "en Yam 1 0\n",
+        "2024-05-06-05/b.gz": gzip.compress(b"en Yam 2 0\n"),
+        "2024-05-06-05/c": long_dump,
+    }
     write_files(dumps, files)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert [pageviews.load_pageviews(spark, dumps, table, ["Fig", "Yam"]) for _ in range(2)] == [2, 0]
@@ -42,17 +52,26 @@ def test_the_last_well_formed_line_of_an_hour_counts(spark, folder):
 
 def test_a_rerun_replaces_its_own_days_only(spark, folder):
     times = ["2024-01-14 23:59:59", "2024-01-15", "2024-01-15", "2024-01-16"]
-    events = literal_table(spark, [*((at(time), 1) for time in times), (None, 1), (at(times[0]), None)], "ts timestamp_ntz, user_id bigint")
+    events = literal_table(
+        spark, [*((at(time), 1) for time in times), (None, 1), (at(times[0]), None)], "ts timestamp_ntz, user_id bigint"
+    )
     daily_events.count_daily_events(events, folder)
     untouched = set(Path(folder).glob("event_date=2024-01-14/*"))
     daily_events.count_daily_events(events.where("day(ts) = 15").distinct(), folder, start=dt.date(2024, 1, 15))
-    assert rows_of(daily_events.read_daily_events(spark, folder)) == [(dt.date(2024, 1, 14), 1, 1), (dt.date(2024, 1, 15), 1, 1)]
+    assert rows_of(daily_events.read_daily_events(spark, folder)) == [
+        (dt.date(2024, 1, 14), 1, 1),
+        (dt.date(2024, 1, 15), 1, 1),
+    ]
     assert untouched == set(Path(folder).glob("event_date=2024-01-14/*"))
 
 
 def test_a_delivery_needs_both_data_and_a_marker(spark, folder):
     day = dt.date(2024, 5, 6)
-    names = {"ready": ["data-0.csv", "_SUCCESS"], "unmarked": ["data-0.csv"], "unfinished": ["data-0.csv.part", "_SUCCESS"]}
+    names = {
+        "ready": ["data-0.csv", "_SUCCESS"],
+        "unmarked": ["data-0.csv"],
+        "unfinished": ["data-0.csv.part", "_SUCCESS"],
+    }
     write_files(folder, {f"{store}/{day}/{name}": "" for store in names for name in names[store]})
     assert rows_of(readiness.delivery_status(spark, folder, day, day).drop("drop_date")) == [
         ("ready", 1, True, True),
@@ -65,7 +84,10 @@ def test_a_delivery_needs_both_data_and_a_marker(spark, folder):
 
 
 def test_sampled_orders_come_with_exactly_their_lines(spark, folder):
-    rows = {"orders": [{"o_orderkey": n} for n in range(20)], "lineitem": [{"l_orderkey": n} for n in range(25) for _ in range(n % 3)]}
+    rows = {
+        "orders": [{"o_orderkey": n} for n in range(20)],
+        "lineitem": [{"l_orderkey": n} for n in range(25) for _ in range(n % 3)],
+    }
     for name, schema in shop_sample.SCHEMAS.items():
         CSV.write(records(spark, schema, *rows.get(name, [])), f"{folder}/in/{name}")
     loaded = rows_of(shop_sample.load_shop_sample(spark, f"{folder}/in", f"{folder}/out", orders=8))
@@ -100,16 +122,23 @@ def test_database_reload_append_and_query_export(spark, folder):
 
 def test_staff_documents_are_kept_whole_and_typed_by_path(spark, folder):
     lines = [
-        '{"id": 1, "job": {"salary": "12.5"}, "prev_company": [], "hobby": "x", "spoken_languages": [{}, {"level": "B"}]}',
+        '{"id": 1, "job": {"salary": "12.5"}, "prev_company": [], "hobby": "x",'
+        ' "spoken_languages": [{}, {"level": "B"}]}',
         '{"id": "2", "job": "none", "spoken_languages": [{"language": "A"}]}',
         '{"id": 3, "spoken_languages": []}',
         '{"id": 4, "spoken_languages": [{"lang',
         "[]",
     ]
-    languages = staff.load_staff(literal_table(spark, [("a", "\n".join(lines))], "file_path string, file_text string"), folder)
+    languages = staff.load_staff(
+        literal_table(spark, [("a", "\n".join(lines))], "file_path string, file_text string"), folder
+    )
     assert rows_of(languages, "id", "salary", "language_no", "language", "level") == [
         (None, None, 0, "A", None),
         (1, 12.5, 0, None, None),
         (1, 12.5, 1, None, "B"),
     ]
-    assert rows_of(spark.read.parquet(f"{folder}/raw").selectExpr("document:hobby::string")) == [(None,), (None,), ("x",)]
+    assert rows_of(spark.read.parquet(f"{folder}/raw").selectExpr("document:hobby::string")) == [
+        (None,),
+        (None,),
+        ("x",),
+    ]

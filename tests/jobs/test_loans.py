@@ -15,7 +15,9 @@ from weirhouse.sources.tables import literal_table
 from weirhouse.warehouse.stored import StoredTable
 
 
-def event(event_id: str, day: int = 24, customer: dict | None = None, application: dict | None = None, **device) -> dict:
+def event(
+    event_id: str, day: int = 24, customer: dict | None = None, application: dict | None = None, **device
+) -> dict:
     return {
         "event_id": event_id,
         "ingestion_ts": at(f"2024-12-{day} 09:00"),
@@ -44,8 +46,10 @@ def test_the_first_rule_that_holds_gives_the_reason(spark):
         (600, 1_000_000, "web", "UNKNOWN"): (False, None),
         (None, None, None, None): (False, None),
     }
-    applications = literal_table(spark, verdicts, "credit_score int, requested_amount int, channel string, device_type string")
-    assert {row[:4]: row[4:] for row in rows_of(fraud.with_fraud_verdict(applications))} == verdicts
+    applications = literal_table(
+        spark, verdicts, "credit_score int, requested_amount int, channel string, device_type string"
+    )
+    assert {row[:4]: row[4:] for row in rows_of(fraud.with_fraud_flags(applications))} == verdicts
 
 
 @pytest.mark.parametrize("stopped_at", ["stg_customer", "stg_loan_application"])
@@ -61,7 +65,10 @@ def test_staging_resumes_with_each_event_once_in_every_table(spark, folder, stop
 
 def test_customers_keep_their_key_and_first_attributes_and_an_old_load_changes_nothing(spark, folder):
     first = [event("E9", 24, {"gender": "F", "city": "Old"}), event("E10", 24, {"gender": "earlier as text"})]
-    second = [event("E2", 25, {"gender": "M", "date_of_birth": "31/12/2000"}), event("E3", 25, {"customer_id": "CUST0"})]
+    second = [
+        event("E2", 25, {"gender": "M", "date_of_birth": "31/12/2000"}),
+        event("E3", 25, {"customer_id": "CUST0"}),
+    ]
     one_by_one, at_once = LoanStar(spark, f"{folder}/a"), LoanStar(spark, f"{folder}/b")
     for load in (first, second, first):
         one_by_one.merge_customers(split_events(records(spark, EVENT_SCHEMA, *load)).customers)
@@ -78,7 +85,9 @@ def test_customers_keep_their_key_and_first_attributes_and_an_old_load_changes_n
 def test_the_load_uses_the_latest_report_and_adds_no_application_twice(spark, folder):
     lines = records(spark, BUREAU_SCHEMA, report(1, 800), report(2, 700, 2, loaded=25), report(3, 500, 2))
     CSV.write(lines, f"{folder}/bureau", partition_by=["loaded_on"])
-    events = records(spark, EVENT_SCHEMA, event("E1"), event("E1"), event("E2", 25, {"customer_id": None}, device_id="D1"))
+    events = records(
+        spark, EVENT_SCHEMA, event("E1"), event("E1"), event("E2", 25, {"customer_id": None}, device_id="D1")
+    )
     with stop_before_writing("fact_loan_application"):
         load_loans(events, f"{folder}/bureau", folder)
     assert [load_loans(events, f"{folder}/bureau", folder, since) for since in (None, dt.date(2024, 12, 25))] == [2, 0]
@@ -95,7 +104,11 @@ def test_the_load_uses_the_latest_report_and_adds_no_application_twice(spark, fo
 def test_a_redelivered_or_replayed_event_raises_no_second_alert(spark, folder):
     inbox, output = Inbox(spark, folder, EVENT_SCHEMA), f"{folder}/alerts"
     lines = records(spark, BUREAU_SCHEMA, report(1, 500))
-    for delivery in ([event("E1"), event("E1")], [event("E1"), event("E2"), event("E3", customer={"customer_id": "CUST2"})]):
+    deliveries = [
+        [event("E1"), event("E1")],
+        [event("E1"), event("E2"), event("E3", customer={"customer_id": "CUST2"})],
+    ]
+    for delivery in deliveries:
         inbox.deliver(*delivery)
         fraud.start_alerts(inbox.stream, lines, output).awaitTermination()
         forget_last_commit(output)
@@ -107,6 +120,8 @@ def test_rings_follow_chains_but_not_empty_values_or_anonymous_events(spark):
         *[("c", "D1", None), ("b", "D1", "192.0.2.1"), ("a", "", "192.0.2.1")],
         *[("d", "", None), ("e", "192.0.2.1", ""), (None, "D1", "192.0.2.9"), ("f", None, "192.0.2.9")],
     ]
-    events = [event("E", customer={"customer_id": who}, device_id=device, ip_address=ip) for who, device, ip in sightings]
+    events = [
+        event("E", customer={"customer_id": who}, device_id=device, ip_address=ip) for who, device, ip in sightings
+    ]
     expected = [(who, "a", 3) for who in "abc"] + [(who, who, 1) for who in "def"]
     assert rows_of(fraud.fraud_rings(records(spark, EVENT_SCHEMA, *events))) == expected

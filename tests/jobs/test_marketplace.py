@@ -18,9 +18,16 @@ def extract(spark, name: str, *rows: dict):
 
 
 def test_account_age_is_banded_after_rounding_and_login_days_are_filled_last(spark):
-    users = extract(spark, "users", *({"seniority": days, "dayssincelastlogin": "n/a"} for days in ("363", "364", "1094", "")))
+    users = extract(
+        spark, "users", *({"seniority": days, "dayssincelastlogin": "n/a"} for days in ("363", "364", "1094", ""))
+    )
     cleaned = silver.clean_users(users, dt.date(2025, 1, 1))
-    assert dict(rows_of(cleaned, "seniority", "account_age_group")) == {363: "New", 364: "Intermediate", 1094: "Experienced", None: "Experienced"}
+    assert dict(rows_of(cleaned, "seniority", "account_age_group")) == {
+        363: "New",
+        364: "Intermediate",
+        1094: "Experienced",
+        None: "Experienced",
+    }
     assert set(rows_of(cleaned, "dayssincelastlogin", "years_since_last_login", "user_descriptor")) == {(0, None, None)}
 
 
@@ -32,7 +39,13 @@ def test_a_missing_pass_rate_is_judged_before_it_is_filled(spark):
         {"nbsellers": "500", "meansellerpassrate": "0.75"},
         {"nbsellers": "2000", "totalproductslisted": "2010", "meansellerpassrate": "0.80"},
     )
-    columns = ("nbsellers", "seller_size_category", "mean_products_listed_per_seller", "high_seller_pass_rate", "meansellerpassrate")
+    columns = (
+        "nbsellers",
+        "seller_size_category",
+        "mean_products_listed_per_seller",
+        "high_seller_pass_rate",
+        "meansellerpassrate",
+    )
     assert rows_of(silver.clean_sellers(sellers), *columns) == [
         (0, "Small", None, "Normal", Decimal("0.78")),
         (500, "Medium", None, "Normal", Decimal("0.75")),
@@ -44,7 +57,9 @@ def test_gold_joins_countries_however_they_are_written_and_a_rerun_replaces_it(s
     extracts = {
         "users": [{"country": "ÉTA-NORD sud", "productssold": "3"}, {"country": None, "productssold": "4"}],
         "buyers": [{"country": "éta-nord SUD"}, {"country": None, "buyers": "7"}],
-        "sellers": [{"country": "Éta-Nord Sud", "sex": sex} for sex in ("f", "m")] + [{"country": "lonely", "sex": "f"}],
+        "sellers": [{"country": "Éta-Nord Sud", "sex": sex} for sex in ("f", "m")] + [
+            {"country": "lonely", "sex": "f"}
+        ],
         "countries": [],
     }
     for name, rows in extracts.items():
@@ -59,4 +74,9 @@ def test_gold_joins_countries_however_they_are_written_and_a_rerun_replaces_it(s
         ("Éta-nord Sud", 3, 0, "F"),
         ("Éta-nord Sud", 3, 0, "M"),
     ]
-    assert rows_of(layers.layer_sizes(spark, f"{folder}/bronze")) == [("buyers", 2, 1), ("countries", 0, 0), ("sellers", 3, 2), ("users", 2, 1)]
+    assert rows_of(layers.layer_sizes(spark, f"{folder}/bronze")) == [
+        ("buyers", 2, 1),
+        ("countries", 0, 0),
+        ("sellers", 3, 2),
+        ("users", 2, 1),
+    ]

@@ -76,7 +76,9 @@ def test_stations_are_passed_on_as_written(spark, folder):
 
 def test_a_restarted_replay_ignores_new_starting_offsets(spark, folder):
     inbox, output = Inbox(spark, folder, MESSAGE_SCHEMA), f"{folder}/replay"
-    inbox.deliver(message("t", 4, "a"), message("t", 6, None), message("t", 1, "c", partition_no=1), message("u", 9, "d"))
+    inbox.deliver(
+        message("t", 4, "a"), message("t", 6, None), message("t", 1, "c", partition_no=1), message("u", 9, "d")
+    )
     consumers.start_replay(inbox.stream, "t", {0: 5}, output).awaitTermination()
     inbox.deliver(message("t", 8, "e"))
     consumers.start_replay(inbox.stream, "t", {0: 100}, output).awaitTermination()

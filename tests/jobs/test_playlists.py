@@ -14,7 +14,13 @@ def playlist(*tracks: tuple[str | None, dict | None]) -> str:
 
 
 def test_the_earliest_mention_gives_all_columns(spark):
-    full = {"id": "s", "name": "later", "popularity": 9, "artists": [{"id": "x", "name": "later"}], "album": {"id": "al"}}
+    full = {
+        "id": "s",
+        "name": "later",
+        "popularity": 9,
+        "artists": [{"id": "x", "name": "later"}],
+        "album": {"id": "al"},
+    }
     sparse = {"id": "s", "name": "first", "artists": [], "album": {"id": "al", "release_date": "1999"}}
     duet = {"id": None, "artists": [{"id": "x", "name": "lead"}, {"id": "x", "name": "again"}]}
     files = {
@@ -33,7 +39,9 @@ def test_files_are_moved_only_after_their_outputs_and_survive_any_stop(spark, fo
     inbox, output, archive = (f"{folder}/{name}" for name in ("inbox", "output", "archive"))
     text = playlist((None, {"id": "s1"}))
     # The cut-off and the empty file are made up for the test.
-    write_files(inbox, {"a.json": text, "sub/same text.json": text, "cut.json": text[:9], "nil.json": "", "b.JSON": text})
+    write_files(
+        inbox, {"a.json": text, "sub/same text.json": text, "cut.json": text[:9], "nil.json": "", "b.JSON": text}
+    )
     with stop_before_writing("processed_files"):
         start_ingest(spark, inbox, output, archive, dt.date(2024, 5, 6)).awaitTermination()
     assert not Path(archive).exists()

@@ -20,7 +20,13 @@ def bar(offset: int, batch_date: dt.date, **fields) -> dict:
 
 
 def tick(clock: str, price: float | None = 1.0, **columns) -> dict:
-    return {"symbol": "A", "price": price, "tick_time": f"2024-03-04 {clock}", "landed_at": at("2024-03-04 15:10"), **columns}
+    return {
+        "symbol": "A",
+        "price": price,
+        "tick_time": f"2024-03-04 {clock}",
+        "landed_at": at("2024-03-04 15:10"),
+        **columns,
+    }
 
 
 @pytest.fixture
@@ -30,7 +36,11 @@ def tick_inbox(spark, folder) -> Inbox:
 
 def test_the_latest_batch_wins_whatever_is_repeated(spark, folder):
     inbox = Inbox(spark, folder, MESSAGE_SCHEMA)
-    inbox.deliver(bar(1, FIRST, open=1.0, volume=5), bar(2, FIRST, date="2024-02-27", open=0.0, close=1.0), bar(3, FIRST, symbol=None))
+    inbox.deliver(
+        bar(1, FIRST, open=1.0, volume=5),
+        bar(2, FIRST, date="2024-02-27", open=0.0, close=1.0),
+        bar(3, FIRST, symbol=None),
+    )
     bars.run_price_job(inbox.stream, folder)
     forget_last_commit(f"{folder}/landing")
     inbox.deliver(bar(4, SECOND, open=4.0, close=9.0), bar(5, SECOND, open=7.0, close=5.0))
@@ -60,22 +70,35 @@ def test_a_run_date_without_bars_is_reported_and_gets_no_output(spark, folder, c
 def test_landed_files_are_bounded_and_read_once(spark, folder, tick_inbox):
     landing, cleaned = f"{folder}/landing", f"{folder}/cleaned"
     for first_id in (0, 7):
-        tick_inbox.deliver(*(tick("25:00:00", tick_id=first_id + n, volume="1,200", change_percent="1.5%") for n in range(7)))
+        tick_inbox.deliver(
+            *(tick("25:00:00", tick_id=first_id + n, volume="1,200", change_percent="1.5%") for n in range(7))
+        )
         ticks.start_landing(tick_inbox.stream, landing, rows_per_file=2).awaitTermination()
         ticks.start_cleaning(spark, landing, cleaned).awaitTermination()
         forget_last_commit(cleaned)
-    assert max(len(path.read_text().splitlines()) for path in Path(landing).glob("year=2024/month=03/day=04/hour=15/*.csv")) == 3
-    assert rows_of(ticks.read_cleaned(spark, cleaned)) == [(n, "A", 1.0, None, 1.5, None, None, at("2024-03-04 15:00")) for n in range(14)]
+    assert max(
+        len(path.read_text().splitlines()) for path in Path(landing).glob("year=2024/month=03/day=04/hour=15/*.csv")
+    ) == 3
+    assert rows_of(ticks.read_cleaned(spark, cleaned)) == [
+        (n, "A", 1.0, None, 1.5, None, None, at("2024-03-04 15:00")) for n in range(14)
+    ]
 
 
 def test_paired_windows_are_written_once_and_leave_no_state(spark, folder, tick_inbox):
     landing, output = f"{folder}/landing", f"{folder}/metrics"
-    for delivery in ([tick("10:00:00", 1.0, volume="2")], [tick("10:15:00", 3.0), tick("11:05:00", 8.0)], [tick("20:00:00")]):
+    deliveries = [
+        [tick("10:00:00", 1.0, volume="2")],
+        [tick("10:15:00", 3.0), tick("11:05:00", 8.0)],
+        [tick("20:00:00")],
+    ]
+    for delivery in deliveries:
         tick_inbox.deliver(*delivery)
         ticks.start_landing(tick_inbox.stream, landing).awaitTermination()
         query = tick_metrics.start_paired_metrics(spark, landing, output)
         query.awaitTermination()
-    assert rows_of(tick_metrics.read_paired_metrics(spark, output), "window_start", "ma_15m", "ma_1h", "volume_sum_1h") == [
+    assert rows_of(
+        tick_metrics.read_paired_metrics(spark, output), "window_start", "ma_15m", "ma_1h", "volume_sum_1h"
+    ) == [
         (at("2024-03-04 09:50"), 1.0, 2.0, 2),
         (at("2024-03-04 10:00"), 1.0, 2.0, 2),
         (at("2024-03-04 10:10"), 3.0, 5.5, None),
@@ -86,7 +109,11 @@ def test_paired_windows_are_written_once_and_leave_no_state(spark, folder, tick_
 
 def test_a_closed_window_stays_closed_after_a_restart(spark, folder, tick_inbox):
     output = f"{folder}/windows"
-    for delivery in ([tick("10:01:00", 1.0), tick("10:10:00", None)], [tick("10:02:00", 3.0), tick("10:15:00", symbol="B")]):
+    deliveries = [
+        [tick("10:01:00", 1.0), tick("10:10:00", None)],
+        [tick("10:02:00", 3.0), tick("10:15:00", symbol="B")],
+    ]
+    for delivery in deliveries:
         tick_inbox.deliver(*delivery)
         tick_metrics.start_closed_averages(ticks.typed_ticks(tick_inbox.stream), output).awaitTermination()
     assert rows_of(tick_metrics.read_closed_averages(spark, output), "window_end", "ticks", "ma") == [
@@ -99,7 +126,9 @@ def test_running_metrics_pool_late_ticks_without_losing_precision(spark, folder,
     output, prices = f"{folder}/panes", [1e8 + 0.25, 1e8 + 0.5, 1e8 + 1.0, 1e8]
     steady = [tick(clock, 0.1, symbol="B") for clock in ("10:00:00", "10:01:00", "10:14:00")]
     for clock, pair in (("10:14:59", prices[:2]), ("10:00:00", prices[2:])):
-        tick_inbox.deliver(tick(clock, pair[0]), tick("10:10:00", pair[1]), tick("10:10:00", None), tick("soon"), *steady)
+        tick_inbox.deliver(
+            tick(clock, pair[0]), tick("10:10:00", pair[1]), tick("10:10:00", None), tick("soon"), *steady
+        )
         tick_metrics.start_running_metrics(ticks.typed_ticks(tick_inbox.stream), output).awaitTermination()
         forget_last_commit(output)
     window = tick_metrics.read_running_metrics(spark, output).where("window_size = '15m' AND minute(window_start) = 0")

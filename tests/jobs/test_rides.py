@@ -42,7 +42,9 @@ def test_star_counts_every_trip_and_a_rerun_replaces_it(spark, folder):
     ]
     CSV.write(records(spark, TRIP_SCHEMA, *trips), f"{folder}/refined/run-1")
     CSV.write(records(spark, TRIP_SCHEMA, trip(vendor_id=9)), f"{folder}/refined/other")
-    counts = [star.load_star_from_files(spark, f"{folder}/refined", f"{folder}/star", pattern) for pattern in ("*", "run-*")]
+    counts = [
+        star.load_star_from_files(spark, f"{folder}/refined", f"{folder}/star", pattern) for pattern in ("*", "run-*")
+    ]
     assert counts[1] == {"dim_vendor": 2, "dim_payment": 1, "dim_location": 2, "fact_trips": 4} != counts[0]
 
     loaded = star.RideStar.read(spark, f"{folder}/star")
@@ -71,16 +73,29 @@ def test_late_trips_correct_only_their_day_and_a_replay_counts_nothing_twice(spa
     forget_last_commit(output)
     upkeep.start_daily_revenue(inbox.stream, output).awaitTermination()
 
-    assert rows_of(table.read()) == [(None, 1, 2, None), (dt.date(2024, 1, 1), 1, 2, 5.0), (dt.date(2024, 1, 2), 1, 1, 2.0)]
+    assert rows_of(table.read()) == [
+        (None, 1, 2, None),
+        (dt.date(2024, 1, 1), 1, 2, 5.0),
+        (dt.date(2024, 1, 2), 1, 1, 2.0),
+    ]
     assert second_day and second_day < set(table.read().inputFiles())
 
 
 def test_fare_model_recovers_a_tariff_from_earlier_trips_only(spark):
     def priced(day: int, miles: float, minutes: int, fare: float) -> dict:
-        return trip(day, trip_distance=miles, dropoff_datetime=at(f"2024-01-{day:02} 08:{minutes:02}"), fare_amount=fare)
+        return trip(
+            day, trip_distance=miles, dropoff_datetime=at(f"2024-01-{day:02} 08:{minutes:02}"), fare_amount=fare
+        )
 
-    earlier = [priced(1, miles, minutes, 3 + 2 * miles + minutes / 2) for miles, minutes in [(1.0, 4), (2.0, 30), (6.0, 11)]]
-    unusable = [priced(1, 0.0, 5, 99.0), priced(1, 1.0, 0, 99.0), priced(1, 1.0, 5, -99.0), priced(1, 1.0, 5, float("inf"))]
+    earlier = [
+        priced(1, miles, minutes, 3 + 2 * miles + minutes / 2) for miles, minutes in [(1.0, 4), (2.0, 30), (6.0, 11)]
+    ]
+    unusable = [
+        priced(1, 0.0, 5, 99.0),
+        priced(1, 1.0, 0, 99.0),
+        priced(1, 1.0, 5, -99.0),
+        priced(1, 1.0, 5, float("inf")),
+    ]
     trips = records(spark, TRIP_SCHEMA, *earlier, *unusable, priced(9, 10.0, 20, 500.0))
     assert rows_of(score_later_trips(trips, dt.date(2024, 1, 5)), "predicted_fare") == [(pytest.approx(33),)]
     assert rows_of(score_later_trips(trips.where("fare_amount = 500"), dt.date(2024, 1, 5)), "predicted_fare") == [(0,)]

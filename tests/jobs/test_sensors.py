@@ -44,7 +44,10 @@ def test_the_log_wraps_plain_text_and_notes_an_empty_run(spark, folder):
     forget_last_commit(output)
     logs.run_log_decoder(inbox.stream, output)
     entries = rows_of(logs.stored_log(spark, output).read(), "msg_offset", "is_json", "message")
-    assert [(is_json, json.loads(text)) for _, is_json, text in entries] == [(True, [1]), (False, {"raw": '12 "retries"'})]
+    assert [(is_json, json.loads(text)) for _, is_json, text in entries] == [
+        (True, [1]),
+        (False, {"raw": '12 "retries"'}),
+    ]
     assert rows_of(receipts(spark, output).read(), "batch_no", "records_received") == [(None, 0), (0, 3)]
 
 

@@ -38,7 +38,9 @@ def test_delete_keeps_rows_for_which_the_condition_is_null(table):
     assert rows_of(merge.delete_where(table((1, "x", "", 1), (2, None, "", 1)), "a = 'x'"), "id") == [(2,)]
 
 
-@pytest.mark.parametrize(("assignments", "condition"), [({}, "true"), ({"a": " "}, "true"), ({"z": "1"}, "true"), ({"a": "b"}, "")])
+@pytest.mark.parametrize(
+    ("assignments", "condition"), [({}, "true"), ({"a": " "}, "true"), ({"z": "1"}, "true"), ({"a": "b"}, "")]
+)
 def test_incomplete_updates_are_refused(table, assignments, condition):
     with pytest.raises(ValueError):
         merge.update_where(table(), assignments, condition)

@@ -22,18 +22,30 @@ def test_summary_is_exact_across_blocks(spark, many_tasks):
     expected = [("single", 1, 4.0, None, *[4.0] * 5), ("empty", 0, *[None] * 7)]
     for name in ("spread", "lumpy"):
         values = np.array([value for value in columns[name] if value is not None])
-        expected.append((name, len(values), values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])))
+        expected.append(
+            (name, len(values), values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
+        )
     assert_same_rows(rows_of(profiling.describe(table, list(columns))), expected)
 
 
 def test_profile_compares_numbers_by_value_and_text_exactly(spark):
-    table = literal_table(spark, [(0.0, "a", None), (-0.0, "A", None), (None, "", None)], "x double, s string, t string")
-    assert rows_of(profiling.profile_columns(table)) == [("s", "string", 3, 3, 3), ("t", "string", 3, 0, 0), ("x", "double", 3, 2, 1)]
+    table = literal_table(
+        spark, [(0.0, "a", None), (-0.0, "A", None), (None, "", None)], "x double, s string, t string"
+    )
+    assert rows_of(profiling.profile_columns(table)) == [
+        ("s", "string", 3, 3, 3),
+        ("t", "string", 3, 0, 0),
+        ("x", "double", 3, 2, 1),
+    ]
     assert {row[2:] for row in rows_of(profiling.profile_columns(table.where("false")))} == {(0, 0, 0)}
 
 
 @pytest.mark.parametrize(
-    ("values", "counts"), [([0.0, 1.0, 4.0, None, float("nan")], [1, 1, 0, 1]), ([2.0, 2.0], [2, 0, 0, 0]), ([], [0] * 4)]
+    ("values", "counts"), [
+        ([0.0, 1.0, 4.0, None, float("nan")], [1, 1, 0, 1]),
+        ([2.0, 2.0], [2, 0, 0, 0]),
+        ([], [0] * 4),
+    ]
 )
 def test_histogram_has_every_bin(spark, values, counts):
     bins = profiling.histogram(literal_table(spark, zip(values), "x double"), "x", 4)
@@ -78,5 +90,11 @@ def test_estimates_of_an_empty_table_and_of_a_full_sample(spark):
 def test_copies_with_a_null_key_are_spread_and_never_hot(spark):
     table = literal_table(spark, zip([None] * 100 + ["b", "b", "a", "a"]), "key string").coalesce(1)
     routed = route_hot_keys(table, "key", hot_keys=1, other_buckets=2)
-    assert rows_of(routed.groupBy("bucket", "key").count()) == [(0, "a", 2), (1, None, 50), (1, "b", 1), (2, None, 50), (2, "b", 1)]
+    assert rows_of(routed.groupBy("bucket", "key").count()) == [
+        (0, "a", 2),
+        (1, None, 50),
+        (1, "b", 1),
+        (2, None, 50),
+        (2, "b", 1),
+    ]
     assert rows_of(keys_per_bucket(routed, "key")) == [(0, 1), (1, 1), (2, 1)]

@@ -43,7 +43,11 @@ def test_crawler_registers_each_folder_and_follows_changes(spark, folder, databa
     write_files(lake, {"lines/b.json": '{"n": 3, "note": "new"}\n', "Store Drops/west/a.csv": "item;n\noat;3\n"})
     actions = dict(rows_of(crawl(spark, lake, database), "table_name", "action"))
     assert actions["lines"] == "updated" and actions["store_drops"] == "refreshed"
-    assert rows_of(spark.table(f"{database}.store_drops")) == [("fig", 1, "north"), ("oat", 3, "west"), ("yam", 2, "south")]
+    assert rows_of(spark.table(f"{database}.store_drops")) == [
+        ("fig", 1, "north"),
+        ("oat", 3, "west"),
+        ("yam", 2, "south"),
+    ]
 
 
 def test_routes_of_both_formats_are_counted_and_their_files_stay(spark, folder, database):
@@ -54,7 +58,10 @@ def test_routes_of_both_formats_are_counted_and_their_files_stay(spark, folder,
     write_files(folder, files)
     import_routes(spark, database, f"{folder}/json", f"{folder}/text")
     assert rows_of(top_destinations(spark, database)) == [("", 3, 1), ("B", 3, 2), ("x|y", 1, 3)]
-    assert {table.name for table in spark.catalog.listTables(database) if not table.isTemporary} == {"routes", "destination_totals"}
+    assert {table.name for table in spark.catalog.listTables(database) if not table.isTemporary} == {
+        "routes",
+        "destination_totals",
+    }
     assert all(Path(folder, name).exists() for name in files)
     with pytest.raises(ValueError, match="not an external table"):
         drop_external_table(spark, f"{database}.routes")

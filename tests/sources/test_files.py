@@ -28,7 +28,11 @@ def test_a_path_cannot_lead_out_of_the_folder(spark, folder):
 
 def test_listing_includes_markers_and_empty_files(spark, folder):
     write_files(folder, {"top": "x", "a/b/_SUCCESS": "", "a/.hidden": "xy"})
-    assert rows_of(list_files(spark, folder), "file_path", "file_size") == [("a/.hidden", 2), ("a/b/_SUCCESS", 0), ("top", 1)]
+    assert rows_of(list_files(spark, folder), "file_path", "file_size") == [
+        ("a/.hidden", 2),
+        ("a/b/_SUCCESS", 0),
+        ("top", 1),
+    ]
     assert list_files(spark, f"{folder}/absent").count() == 0
 
 

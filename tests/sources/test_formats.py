@@ -47,7 +47,10 @@ def test_clustered_files_overlap_only_at_their_ends_and_split_a_hot_key(spark, f
     table = spark.range(0, 6_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 50, nullif(id % 100, 7)) AS day")
     stored = write_clustered(table, folder, "day + 1", files=8)
     assert rows_of(stored, "id", "day") == rows_of(table)
-    per_file = spark.sql("SELECT min(day), max(day), count(*) FROM {t} GROUP BY file", t=stored.selectExpr("*", "input_file_name() AS file"))
+    per_file = spark.sql(
+        "SELECT min(day), max(day), count(*) FROM {t} GROUP BY file",
+        t=stored.selectExpr("*", "input_file_name() AS file"),
+    )
     ranges = rows_of(per_file)
     assert len(ranges) > 4 and max(size for *_, size in ranges) < 2_000
     assert all(earlier[1] <= later[0] for earlier, later in itertools.pairwise(ranges))

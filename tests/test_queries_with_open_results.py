@@ -96,8 +96,8 @@ def test_estimated_row_counts_are_close_and_repeatable(spark, data_dir, sql):
 
 
 def test_approximate_quartiles_are_fares_of_nearly_the_right_rank(spark, data_dir, sql):
-    grouped = "SELECT pickup_location, list_sort(list(fare_amount)) FROM ride_trips WHERE fare_amount NOTNULL GROUP BY 1"
-    fares = dict(sql.sql(grouped).fetchall())
+    priced = sql.table("ride_trips").filter("fare_amount IS NOT NULL")
+    fares = dict(priced.aggregate("pickup_location, list_sort(list(fare_amount))").fetchall())
     result = rows_of(analysis.approx_fare_quartiles(spark, data_dir))
     assert {place: count for place, count, *_ in result} == {place: len(values) for place, values in fares.items()}
     for place, count, *quartiles in result:
@@ -121,7 +121,9 @@ def test_routing_isolates_the_busiest_places_and_evens_out_the_rest(spark, data_
 def test_random_columns_follow_their_distributions_independently(spark, data_dir, sql):
     result = analysis.random_columns(spark, data_dir)
     assert rows_of(result, "o_orderkey") == sorted(sql.sql("SELECT o_orderkey FROM orders").fetchall())
-    draws = np.array(result.selectExpr("uniform_value", "normal_value", "int_value", "unix_date(random_date)").collect())
+    draws = np.array(
+        result.selectExpr("uniform_value", "normal_value", "int_value", "unix_date(random_date)").collect()
+    )
     first_day, last_day = 1.5e9 / 86_400, 1.7e9 / 86_400
     means = np.array([0.5, 0, 21.5, (first_day + last_day - 1) / 2])
     deviations = np.array([1, math.sqrt(12), math.sqrt(36**2 - 1), last_day - first_day]) / math.sqrt(12)

@@ -28,7 +28,9 @@ def test_corrections_are_counted_and_audited(spark, folder, sales):
         edits.audited_update(spark, folder, "sales", {"amount": "concat(amount, 'x')"}, "true")
 
     assert rows_of(sales.read()) == [(2024, None), (2025, 20)]
-    assert rows_of(AuditLog(spark, folder).read(), "audit_id", "job_name", "records_updated", "records_deleted", "load_status") == [
+    assert rows_of(
+        AuditLog(spark, folder).read(), "audit_id", "job_name", "records_updated", "records_deleted", "load_status"
+    ) == [
         (1, "UPDATION_LOAD", 1, None, "SUCCESS"),
         (2, "DELETION_LOAD", None, 3, "SUCCESS"),
         (3, "DELETION_LOAD", None, 0, "SUCCESS"),
@@ -68,4 +70,6 @@ def test_keys_go_on_from_the_greatest_and_never_change(spark, folder):
 def test_calendar_has_iso_weeks(spark):
     days = calendar(spark, dt.date(2020, 1, 1), dt.date(2025, 12, 31))
     assert days.count() == 2_192
-    assert rows_of(days.where("date_key = 20210101")) == [(20210101, dt.date(2021, 1, 1), 1, 1, 1, 2021, 53, "Friday", "January")]
+    assert rows_of(days.where("date_key = 20210101")) == [
+        (20210101, dt.date(2021, 1, 1), 1, 1, 1, 2021, 53, "Friday", "January")
+    ]

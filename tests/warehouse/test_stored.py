@@ -52,7 +52,10 @@ def test_untouched_partitions_keep_their_files(spark, folder):
     reopened = StoredTable(spark, folder)
     assert rows_of(reopened.read()) == [(None, "A"), (DAYS[2], "c")]
     assert kept and kept < set(reopened.read().inputFiles())
-    assert [Path(path).name for path in reopened.unused_folders()] == ["day=2024-01-01", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert [Path(path).name for path in reopened.unused_folders()] == [
+        "day=2024-01-01",
+        "day=__HIVE_DEFAULT_PARTITION__",
+    ]
 
 
 def test_rows_of_another_shape_are_refused(spark, folder):

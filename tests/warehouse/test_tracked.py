@@ -19,7 +19,13 @@ def day(number: int) -> dt.datetime:
 def random_feed() -> list[tuple]:
     dice = random.Random(4)
     return [
-        (day(dice.randint(1, 6)), line, dice.choice([None, *range(12)]), dice.choice([None, "", "a", "A"]), dice.random() < 0.25)
+        (
+            day(dice.randint(1, 6)),
+            line,
+            dice.choice([None, *range(12)]),
+            dice.choice([None, "", "a", "A"]),
+            dice.random() < 0.25,
+        )
         for line in range(150)
     ]
 

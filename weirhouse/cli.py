@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.annotation is not SparkSession:
                 command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
         if signature.return_annotation is DataFrame:
-            command.add_argument("--save-to", help="a new folder for the result as Parquet; otherwise its start is shown")
+            command.add_argument("--save-to", help="a new folder for the result; by default its first rows are shown")
     return parser
 
 
@@ -81,7 +81,13 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if typing.get_origin(kind) is Sequence:
         return {**option, "nargs": "+", "type": _converter(*typing.get_args(kind))}
     if typing.get_origin(kind) is Mapping:
-        return {**option, "nargs": "+", "type": _pair(*typing.get_args(kind)), "action": _StoreMapping, "metavar": "KEY=VALUE"}
+        return {
+            **option,
+            "nargs": "+",
+            "type": _pair(*typing.get_args(kind)),
+            "action": _StoreMapping,
+            "metavar": "KEY=VALUE",
+        }
     return {**option, "type": _converter(kind)}
 
 

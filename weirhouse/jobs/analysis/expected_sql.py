@@ -15,7 +15,9 @@ REPEATED_KEY_CHECK = """
 """
 
 _TRIP_COLUMNS = {
-    "string": "trip_id pickup_borough pickup_location dropoff_borough dropoff_location payment_type rate_code trip_type",
+    "string": """
+        trip_id pickup_borough pickup_location dropoff_borough dropoff_location payment_type rate_code trip_type
+    """,
     "bigint": "vendor_id",
     "int": "passenger_count",
     "double": "trip_distance fare_amount tip_amount tolls_amount total_amount congestion_surcharge airport_fee",
@@ -45,7 +47,9 @@ NUMERIC_SUMMARY = " UNION ALL ".join(
 VALUE_FREQUENCIES = """
     SELECT column_name, column_value, count(*) AS frequency,
         row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, column_value) AS rank_no
-    FROM (UNPIVOT food_orders ON order_status, payment_method, delivery_address INTO NAME column_name VALUE column_value)
+    FROM (
+        UNPIVOT food_orders ON order_status, payment_method, delivery_address INTO NAME column_name VALUE column_value
+    )
     GROUP BY column_name, column_value
 """
 
@@ -93,7 +97,8 @@ VENDOR_DAY_GRID = """
     )
     SELECT vendor_id, pickup_location, day_no, trip_date, count(trip_id) AS trips
     FROM cells
-    LEFT JOIN (SELECT *, pickup_datetime::DATE AS trip_date FROM ride_trips) USING (vendor_id, pickup_location, trip_date)
+    LEFT JOIN (SELECT *, pickup_datetime::DATE AS trip_date FROM ride_trips)
+        USING (vendor_id, pickup_location, trip_date)
     GROUP BY ALL
 """
 
@@ -144,7 +149,9 @@ RANGE_JOIN_SUM = """
 """
 
 TOKEN_COUNTS = """
-    WITH words AS (SELECT * FROM (SELECT unnest(string_split(lower(text), ' ')) AS word FROM documents) WHERE word <> '')
+    WITH words AS (
+        SELECT * FROM (SELECT unnest(string_split(lower(text), ' ')) AS word FROM documents) WHERE word <> ''
+    )
     SELECT unit, token, count(*) AS occurrences
     FROM (
         SELECT 'word' AS unit, word AS token FROM words

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions import draws
 from weirhouse.functions.dates import in_clock_range, in_periods
-from weirhouse.functions.user_defined import flat_map_rows, series_function, value_function
+from weirhouse.functions.user_defined import Record, flat_map_rows, series_function, value_function
 from weirhouse.jobs.analysis import products, trips, vocabulary
 from weirhouse.jobs.analysis.cluster_check import cluster_check
 from weirhouse.jobs.analysis.orders import OrderSearch, totals_by_selection
@@ -68,7 +68,8 @@ def approx_row_count(spark: SparkSession, data_dir: str, seed: int = 1) -> DataF
 
 def approx_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fare quartiles per pickup location."""
-    quartiles = profiling.approximate_quartiles(read_table(spark, data_dir, "ride_trips"), ["pickup_location"], "fare_amount")
+    rides = read_table(spark, data_dir, "ride_trips")
+    quartiles = profiling.approximate_quartiles(rides, ["pickup_location"], "fare_amount")
     return quartiles.withColumnRenamed("value_count", "fares")
 
 
@@ -93,7 +94,9 @@ def location_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.traffic_by_place(read_table(spark, data_dir, "ride_trips"))
 
 
-def vendor_day_grid(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 1, 1), days: int = 60) -> DataFrame:
+def vendor_day_grid(
+    spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 1, 1), days: int = 60
+) -> DataFrame:
     """Trip counts for every vendor, pickup location and day, idle ones included."""
     return trips.daily_activity(read_table(spark, data_dir, "ride_trips"), first_day, days)
 
@@ -162,9 +165,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the product names by first letter, split off by a Python row function."""
+
+    def words_of_name(row: Record) -> list[Record]:
+        return [{"word": word} for word in row["p_name"].split(" ") if word]
+
     names = read_table(spark, data_dir, "part").select("p_name").dropna()
-    word_rows = flat_map_rows(names, lambda row: ({"word": word} for word in row["p_name"].split(" ") if word), "word string")
-    return vocabulary.words_by_initial(word_rows)
+    return vocabulary.words_by_initial(flat_map_rows(names, words_of_name, "word string"))
 
 
 def custom_value_functions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ def count_tokens(texts: DataFrame, column: str) -> DataFrame:
     Characters are counted from the different words and their frequencies, not from the texts again.
     """
     word_counts = (
-        texts.select(F.explode(words(F.lower(column))).alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
+        texts.select(F.explode(words(F.lower(column))).alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("occurrences"))
     )
     character_counts = (
         word_counts.select(F.explode(F.split("token", "")).alias("token"), "occurrences")

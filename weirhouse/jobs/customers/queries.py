@@ -88,7 +88,8 @@ def date_parse_features(
     spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DATE, strict: bool = False
 ) -> DataFrame:
     """Each loan applicant's birth date with its calendar parts and their exact age."""
-    births = read_table(spark, data_dir, "loan_events").select("event_id", F.col("customer.date_of_birth").alias("raw_text"))
+    events = read_table(spark, data_dir, "loan_events")
+    births = events.select("event_id", F.col("customer.date_of_birth").alias("raw_text"))
     return with_birth_features(births, "raw_text", today, strict=strict)
 
 

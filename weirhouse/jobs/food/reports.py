@@ -23,7 +23,8 @@ def cuisine_customers(patterns: DataFrame, customers: DataFrame, cuisine: str) -
 
 def spend_by_weekday(patterns: DataFrame) -> DataFrame:
     """Total spend per day of the week, highest first."""
-    totals = patterns.groupBy("preferred_order_day").agg(F.sum("total_spent").cast("decimal(18,2)").alias("total_spent"))
+    spend = F.sum("total_spent").cast("decimal(18,2)")
+    totals = patterns.groupBy("preferred_order_day").agg(spend.alias("total_spent"))
     return top_ranked(totals, "rank_no", [F.desc_nulls_last("total_spent"), "preferred_order_day"], _WEEKDAYS)
 
 

@@ -23,7 +23,13 @@ def latest_customers(staged: DataFrame) -> DataFrame:
         "first_name",
         "last_name",
         F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
-        *("email", "phone", "address", "city", "state", "zip_code", "registration_date"),
+        "email",
+        "phone",
+        "address",
+        "city",
+        "state",
+        "zip_code",
+        "registration_date",
     )
 
 
@@ -46,7 +52,8 @@ def customer_profiles(staged: DataFrame, orders: DataFrame, today: dt.date) -> D
         F.to_date(F.min("order_date")).alias("first_order_date"),
         F.to_date(F.max("order_date")).alias("last_order_date"),
     )
-    years, spend, order_count = completed_years("registration_date", F.lit(today)), F.col("spend"), F.zeroifnull("orders")
+    years = completed_years("registration_date", F.lit(today))
+    spend, order_count = F.col("spend"), F.zeroifnull("orders")
     age_group = F.when(years <= 25, "18-25").when(years <= 35, "26-35").when(years <= 50, "36-50").otherwise("50+")
     segment = F.when(spend < 500, "REGULAR").when(spend <= 2000, "GOLD").otherwise("PLATINUM")
     tier = F.when(order_count < 5, "NEW").when(order_count <= 15, "LOYAL").otherwise("VIP")
@@ -56,7 +63,9 @@ def customer_profiles(staged: DataFrame, orders: DataFrame, today: dt.date) -> D
         age_group.alias("age_group"),
         segment.alias("customer_segment"),
         tier.alias("loyalty_tier"),
-        *("registration_date", "first_order_date", "last_order_date"),
+        "registration_date",
+        "first_order_date",
+        "last_order_date",
         F.datediff(F.lit(today), "registration_date").alias("customer_tenure_days"),
         F.lit(today).alias("start_date"),
         F.lit(True).alias("current_flag"),

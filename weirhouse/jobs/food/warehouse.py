@@ -1,7 +1,8 @@
 """The stored food warehouse and its audited loads. Each load replaces its table, so a rerun doubles nothing."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from weirhouse.jobs.food.tables import PATTERN_GRAIN, customer_profiles, latest_restaurants, order_patterns
 from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import temporary_steps
-from weirhouse.warehouse.audit import AuditLog
+from weirhouse.warehouse.audit import AuditLog, RowCounts
 from weirhouse.warehouse.dimensions import calendar, with_surrogate_keys
 from weirhouse.warehouse.stored import StoredTable
 
@@ -17,8 +18,17 @@ CALENDAR_START, CALENDAR_END = dt.date(2020, 1, 1), dt.date(2025, 12, 31)
 
 FACT = "fact_order_patterns"
 FACT_COLUMNS = [
-    *("customer_key", "restaurant_key", *PATTERN_GRAIN, "order_count", "total_spent", "avg_basket_size"),
-    *("preferred_cuisine", "meal_period", "preferred_order_day", "preferred_delivery_address", "avg_delivery_distance"),
+    "customer_key",
+    "restaurant_key",
+    *PATTERN_GRAIN,
+    "order_count",
+    "total_spent",
+    "avg_basket_size",
+    "preferred_cuisine",
+    "meal_period",
+    "preferred_order_day",
+    "preferred_delivery_address",
+    "avg_delivery_distance",
 ]
 
 
@@ -41,25 +51,26 @@ class FoodWarehouse:
 
     def load_customers(self, customers: DataFrame, orders: DataFrame) -> None:
         """Write the customer dimension."""
-        profiles = customer_profiles(customers, orders, self._today)
-        self._load("stg_orders", self.customers, lambda: with_surrogate_keys(profiles, "customer_key", ["customer_id"]))
+        with self._audited("stg_orders", "dim_customers") as counts:
+            profiles = customer_profiles(customers, orders, self._today)
+            counts.inserted = self.customers.replace(with_surrogate_keys(profiles, "customer_key", ["customer_id"]))
 
     def load_restaurants(self, restaurants: DataFrame) -> None:
         """Write the restaurant dimension."""
-        latest = latest_restaurants(restaurants)
-        self._load(
-            "stg_restaurants", self.restaurants, lambda: with_surrogate_keys(latest, "restaurant_key", ["restaurant_id"])
-        )
+        with self._audited("stg_restaurants", "dim_restaurants") as counts:
+            latest = latest_restaurants(restaurants)
+            counts.inserted = self.restaurants.replace(with_surrogate_keys(latest, "restaurant_key", ["restaurant_id"]))
 
     def load_fact(self, orders: DataFrame) -> None:
         """Write the order patterns with the keys of the stored dimensions, in monthly partitions."""
-        patterns = order_patterns(
-            orders,
-            self.customers.read().select("customer_id", "customer_key"),
-            self.restaurants.read().select("restaurant_id", "restaurant_key", "cuisine_type"),
-        )
-        fact = patterns.select(*FACT_COLUMNS, F.expr("int(date_key div 100)").alias("order_month"))
-        self._load("stg_orders", self.fact, lambda: fact)
+        with self._audited("stg_orders", FACT) as counts:
+            patterns = order_patterns(
+                orders,
+                self.customers.read().select("customer_id", "customer_key"),
+                self.restaurants.read().select("restaurant_id", "restaurant_key", "cuisine_type"),
+            )
+            order_month = F.expr("int(date_key div 100)").alias("order_month")
+            counts.inserted = self.fact.replace(patterns.select(*FACT_COLUMNS, order_month))
 
     def load(self, orders: DataFrame, customers: DataFrame, restaurants: DataFrame) -> None:
         """Write the three dimensions and then the fact."""
@@ -71,11 +82,10 @@ class FoodWarehouse:
         run_together(self._spark, self.load_dates, audited_dimensions)
         self.load_fact(orders)
 
-    @temporary_steps()
-    def _load(self, source: str, target: StoredTable, build: Callable[[], DataFrame]) -> None:
-        name = target.path.rpartition("/")[2]
-        with self.audit.record(f"JOB_{source}_TO_{name}_LOAD", source, name) as counts:
-            counts.inserted = target.replace(build())
+    @contextmanager
+    def _audited(self, source: str, target: str) -> Iterator[RowCounts]:
+        with self.audit.record(f"JOB_{source}_TO_{target}_LOAD", source, target) as counts, temporary_steps():
+            yield counts
 
 
 def load_warehouse(

@@ -24,8 +24,8 @@ def convert(
     """Convert files between csv, json, orc, parquet and avro, and return the target as read back.
 
     The source is read with the declared ``schema``, or with the one in its files if ``infer_schema``; a ``strict`` read
-    fails on a malformed record. The target is replaced unless ``append``. ``folders`` maps the names of partition columns
-    to their SQL expressions.
+    fails on a malformed record. The target is replaced unless ``append``. ``folders`` maps the names of partition
+    columns to their SQL expressions.
     """
     if (schema is None) != infer_schema:
         raise ValueError("Either declare a schema or ask for it to be inferred.")

@@ -14,7 +14,9 @@ from weirhouse.sources.tables import literal_table
 _DAY_SCHEMA = "user_id bigint, event_count bigint"
 
 
-def count_daily_events(events: DataFrame, folder: str, start: dt.date | None = None, end: dt.date | None = None) -> None:
+def count_daily_events(
+    events: DataFrame, folder: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Count events per day and user from ``start`` up to but excluding ``end``, replacing only those days' CSV."""
     spark = events.sparkSession
     counts = (

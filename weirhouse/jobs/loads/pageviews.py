@@ -37,7 +37,9 @@ def load_pageviews(spark: SparkSession, dumps: str, table: str, titles: Sequence
     return stored.append(counts.select("view_hour", "page_title", F.zeroifnull("views").alias("views")))
 
 
-def _last_counts(spark: SparkSession, dumps: str, folders: Sequence[str], titles: Sequence[str], domain: str) -> DataFrame:
+def _last_counts(
+    spark: SparkSession, dumps: str, folders: Sequence[str], titles: Sequence[str], domain: str
+) -> DataFrame:
     lines = TEXT.read(spark, [f"{dumps}/{folder}" for folder in folders], "value string", recursiveFileLookup=True)
     fields = F.col("fields")
     matches = (

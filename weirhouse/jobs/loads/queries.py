@@ -29,7 +29,9 @@ def staff_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_staff(landed_files(spark, data_dir, "staff"), new_run_folder(spark, "staff"))
 
 
-def clustered_layout(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024, 1, 15), month: int = 11) -> DataFrame:
+def clustered_layout(
+    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024, 1, 15), month: int = 11
+) -> DataFrame:
     """One day's orders from a copy clustered by date, and one calendar month's from a copy clustered by month."""
     orders, folder = read_table(spark, data_dir, "food_orders"), new_run_folder(spark, "clustered")
     by_date, by_month = run_together(
@@ -37,15 +39,21 @@ def clustered_layout(spark: SparkSession, data_dir: str, day: dt.date = dt.date(
         lambda: write_clustered(orders, f"{folder}/by_date", "to_date(order_date)"),
         lambda: write_clustered(orders, f"{folder}/by_month", "month(order_date)"),
     )
-    lookups = {"day": by_date.where(F.col(CLUSTER_KEY) == day), "month": by_month.where(F.col(CLUSTER_KEY) == month)}
-    return stack_labelled("lookup", {name: rows.select("order_id", "order_date", "total_amount") for name, rows in lookups.items()})
 
+    def look_up(copy: DataFrame, key: object) -> DataFrame:
+        return copy.where(F.col(CLUSTER_KEY) == key).select("order_id", "order_date", "total_amount")
 
-def dimension_key_upkeep(spark: SparkSession, data_dir: str, first_load_before: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    return stack_labelled("lookup", {"day": look_up(by_date, day), "month": look_up(by_month, month)})
+
+
+def dimension_key_upkeep(
+    spark: SparkSession, data_dir: str, first_load_before: dt.date = dt.date(2024, 1, 1)
+) -> DataFrame:
     """The delivery address dimension after a load of the earlier orders and then one of all."""
     orders = read_table(spark, data_dir, "food_orders")
     table = StoredTable(spark, new_run_folder(spark, "addresses"))
-    for load_no, load in enumerate([orders.where(in_interval("load_timestamp", end=first_load_before)), orders], start=1):
+    earlier_orders = orders.where(in_interval("load_timestamp", end=first_load_before))
+    for load_no, load in enumerate([earlier_orders, orders], start=1):
         addresses = load.select("delivery_address").dropna().distinct().withColumn("load_no", F.lit(load_no))
         extend_dimension(table, addresses, "address_key", ["delivery_address"])
     return table.read()

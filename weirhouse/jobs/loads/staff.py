@@ -8,6 +8,8 @@ from weirhouse.operators.json_decoding import decode_variant, is_json_object, va
 from weirhouse.sources.files import WholeFiles
 from weirhouse.sources.formats import PARQUET
 
+_TEXT_FIELDS = ("first_name", "last_name", "gender", "city")
+
 
 def staff_documents(files: WholeFiles) -> DataFrame:
     """One variant ``document`` for each line that is a JSON object."""
@@ -21,7 +23,7 @@ def spoken_languages(raw: DataFrame) -> DataFrame:
     salary_as_text = parse(variant_value(document, "$.job.salary", "string"), "double")
     people = raw.select(
         variant_value(document, "$.id", "bigint").alias("id"),
-        *(variant_value(document, f"$.{name}", "string").alias(name) for name in ("first_name", "last_name", "gender", "city")),
+        *(variant_value(document, f"$.{name}", "string").alias(name) for name in _TEXT_FIELDS),
         variant_value(document, "$.job.title", "string").alias("job_title"),
         F.coalesce(variant_value(document, "$.job.salary", "double"), salary_as_text).alias("salary"),
         variant_value(document, "$.prev_company[0]", "string").alias("prev_company"),

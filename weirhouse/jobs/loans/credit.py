@@ -32,9 +32,13 @@ def credit_profiles(lines: DataFrame) -> DataFrame:
     score = F.col("credit_score")
     band = F.when(score >= 750, "Excellent").when(score >= 650, "Good").otherwise("Risky")
     return first_per_key(usable, ["customer_id", "report_date"], ["loaded_on", "line_id"]).select(
-        *("customer_id", "report_date", "credit_score"),
+        "customer_id",
+        "report_date",
+        "credit_score",
         band.alias("credit_score_band"),
-        *("past_defaults", "active_loans", "enquiries_last_6m"),
+        "past_defaults",
+        "active_loans",
+        "enquiries_last_6m",
     )
 
 
@@ -47,7 +51,7 @@ def latest_profiles(profiles: DataFrame, *columns: str) -> DataFrame:
 def with_score_on_day(applications: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the ``report_date`` and ``credit_score`` of the customer's newest profile on or before ``applied_on``.
 
-    This is what a lender could have known then, which matters when past decisions are reviewed. The date comparison
+    This is what a lender could have known then, which matters when past decisions are examined. The date comparison
     is made once per customer and day, not per application.
     """
     replaced_on = F.lead("report_date").over(Window.partitionBy("customer_id").orderBy("report_date"))

@@ -17,7 +17,7 @@ LOWEST_TRUSTED_SCORE = 600
 HIGHEST_TRUSTED_AMOUNT = 1_000_000
 
 
-def with_fraud_verdict(applications: DataFrame) -> DataFrame:
+def with_fraud_flags(applications: DataFrame) -> DataFrame:
     """Add ``fraud_flag`` and ``fraud_reason`` from the score, amount, channel and device type.
 
     The first rule that holds gives the reason. A web application from an unknown device is flagged without one.
@@ -39,16 +39,19 @@ def start_alerts(events: Stream, bureau_lines: DataFrame, folder: str, every: st
     stored = StoredTable(events.sparkSession, folder)
     applications = events.select(
         "event_id",
-        *("application.application_id", "application.requested_amount", "application.channel"),
-        *("customer.customer_id", "device.device_type"),
+        "application.application_id",
+        "application.requested_amount",
+        "application.channel",
+        "customer.customer_id",
+        "device.device_type",
     ).where(F.col("application_id").isNotNull())
 
     def raise_alerts(delivery: DataFrame, batch: int) -> None:
         alerts = (
-            with_fraud_verdict(delivery.join(scores, "customer_id", "left"))
+            with_fraud_flags(delivery.join(scores, "customer_id", "left"))
             .where("fraud_flag")
             .select("event_id", "application_id", "customer_id", "credit_score", "requested_amount", "fraud_reason")
-            .distinct()
+            .dropDuplicates(["event_id"])
         )
         stored.append(missing_rows(stored.read(), alerts, ["event_id"]) if stored.exists() else alerts, batch)
 
@@ -61,9 +64,8 @@ def fraud_rings(events: DataFrame) -> DataFrame:
     A ring is named after its smallest customer id. The users of a device or address are each linked to the smallest
     of them rather than to one another, so a gateway with a million users adds a million links and not their square.
     """
-    sightings = events.select("customer.customer_id", "device.device_id", "device.ip_address").dropna(
-        subset=["customer_id"]
-    )
+    identified = events.where(F.col("customer.customer_id").isNotNull())
+    sightings = identified.select("customer.customer_id", "device.device_id", "device.ip_address")
     uses = (
         sightings.unpivot("customer_id", ["device_id", "ip_address"], "kind", "value")
         .where(F.col("value") != "")

@@ -47,7 +47,8 @@ def loan_active_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the numbers of all, of fraud-flagged and of risky applications."""
     views = _views(spark, data_dir, read_table(spark, data_dir, "credit_reports"))
-    return views["vw_loan_fraud_detection_summary"].withColumn("risky_loans", views["vw_risky_loan_applications"].scalar())
+    risky_loans = views["vw_risky_loan_applications"].scalar()
+    return views["vw_loan_fraud_detection_summary"].withColumn("risky_loans", risky_loans)
 
 
 def loan_fraud_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.parsing import parse, parse_day_first_date
+from weirhouse.operators.dedup import first_per_key
 from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import materialise, temporary_steps
-from weirhouse.sources.formats import JSON_LINES
-from weirhouse.streaming.sinks import start_batches
+from weirhouse.streaming.json_inbox import start_json_inbox
 from weirhouse.warehouse.stored import StoredTable
 
 EVENT_SCHEMA = """
@@ -33,6 +33,15 @@ EVENT_SCHEMA = """
     ingestion_ts timestamp_ntz
 """
 
+# The fields that are staged as decimals, rounded half up.
+_DECIMALS = {
+    "annual_income": "decimal(18,2)",
+    "requested_amount": "decimal(18,2)",
+    "interest_rate": "decimal(5,2)",
+    "latitude": "decimal(10,6)",
+    "longitude": "decimal(10,6)",
+}
+
 
 class Staged(NamedTuple):
     """The three staging tables. Each has a row for every event, with its ``event_id`` and ``ingestion_ts``."""
@@ -44,29 +53,21 @@ class Staged(NamedTuple):
 
 def split_events(events: DataFrame) -> Staged:
     """The typed parts of each event. Dates, times and amounts that cannot be read become null."""
-    event = ["event_id", "ingestion_ts"]
-    event_time = parse("event_ts", "timestamp_ntz")
-    customers = events.select(*event, "customer.*").withColumns(
-        {
-            "date_of_birth": parse_day_first_date("date_of_birth"),
-            "account_open_date": parse_day_first_date("account_open_date"),
-            "annual_income": F.col("annual_income").try_cast("decimal(18,2)"),
-        }
-    )
-    applications = (
-        events.select(*event, event_time.alias("application_ts"), "customer.customer_id", "device.device_id", "application.*")
-        .withColumnRenamed("branch_cd", "branch_id")
-        .withColumns(
-            {
-                "requested_amount": F.col("requested_amount").try_cast("decimal(18,2)"),
-                "interest_rate": F.col("interest_rate").try_cast("decimal(5,2)"),
-            }
+    events = events.withColumn("event_ts", parse("event_ts", "timestamp_ntz"))
+
+    def part(*fields: str) -> DataFrame:
+        rows = events.select("event_id", "ingestion_ts", *fields)
+        return rows.withColumns(
+            {name: F.col(name).try_cast(_DECIMALS[name]) for name in rows.columns if name in _DECIMALS}
         )
+
+    dates = {name: parse_day_first_date(name) for name in ("date_of_birth", "account_open_date")}
+    applications = part("event_ts", "customer.customer_id", "device.device_id", "application.*")
+    return Staged(
+        customers=part("customer.*").withColumns(dates),
+        applications=applications.withColumnsRenamed({"event_ts": "application_ts", "branch_cd": "branch_id"}),
+        devices=part("event_ts", "application.application_id", "device.*"),
     )
-    devices = events.select(*event, event_time.alias("event_ts"), "application.application_id", "device.*").withColumns(
-        {name: F.col(name).try_cast("decimal(10,6)") for name in ("latitude", "longitude")}
-    )
-    return Staged(customers, applications, devices)
 
 
 class StagingArea:
@@ -95,7 +96,7 @@ class StagingArea:
         The application table is written last and so says which events are done. Checking against it, rather than
         against stream state, needs no watermark and no memory that grows with the events.
         """
-        fresh = events.where(F.col("event_id").isNotNull()).distinct()
+        fresh = first_per_key(events.dropna(subset=["event_id"]), ["event_id"], ["ingestion_ts"])
         if self.applications.exists():
             fresh = missing_rows(self.applications.read(), fresh, ["event_id"])
         parts = split_events(materialise(fresh, "loan-events"))
@@ -115,7 +116,10 @@ class StagingArea:
 
 
 def start_staging(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Stage the loan events that land in a folder as JSON lines, each event once."""
+    """Stage the loan events that land in a folder as JSON lines, each once, and set unreadable lines aside."""
     area = StagingArea(spark, folder)
-    events = JSON_LINES.read_stream(spark, inbox, EVENT_SCHEMA)
-    return start_batches(events, folder, lambda delivery, _: area.stage(delivery), every=every)
+
+    def store(events: DataFrame, batch: int) -> None:
+        area.stage(events)
+
+    return start_json_inbox(spark, inbox, EVENT_SCHEMA, store, folder=folder, errors=f"{folder}/errors", every=every)

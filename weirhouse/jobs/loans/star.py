@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import calendar_years, date_key, in_interval
 from weirhouse.jobs.loans.credit import credit_profiles, latest_profiles, read_bureau_files
-from weirhouse.jobs.loans.fraud import with_fraud_verdict
+from weirhouse.jobs.loans.fraud import with_fraud_flags
 from weirhouse.jobs.loans.staging import Staged, StagingArea
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import first_per_key
@@ -23,14 +23,25 @@ from weirhouse.warehouse.stored import StoredTable
 EVENT_ORDER = ["ingestion_ts", "event_id"]
 
 CUSTOMER_ATTRIBUTES = [
-    *("full_name", "age", "gender", "city", "state"),
-    *("employment_type", "annual_income", "kyc_status", "customer_status", "effective_from"),
+    "full_name",
+    "age",
+    "gender",
+    "city",
+    "state",
+    "employment_type",
+    "annual_income",
+    "kyc_status",
+    "customer_status",
+    "effective_from",
 ]
 # The attributes that follow a customer's latest event. The others stay as the first load left them.
 CHANGING_ATTRIBUTES = ["full_name", "age", "city", "state", "annual_income", "kyc_status"]
 
 DEVICE_ATTRIBUTES = ["application_id", "device_type", "os_version", "browser", "ip_address", "latitude", "longitude"]
-FACT_MEASURES = ["date_key", "requested_amount", "tenure_months", "interest_rate", "fraud_flag", "fraud_reason"]
+
+APPLICATION_IDS = ["event_id", "application_id"]
+LOAN_TERMS = ["date_key", "requested_amount", "tenure_months", "interest_rate"]
+FLAGS = ["fraud_flag", "fraud_reason"]
 
 
 class LoanStar:
@@ -78,33 +89,34 @@ class LoanStar:
 
     def add_devices(self, staged_devices: DataFrame) -> int:
         """Add each unseen device as its earliest event describes it, and return their number."""
-        rows = staged_devices.where(F.col("device_id").isNotNull()).select("device_id", *DEVICE_ATTRIBUTES, *EVENT_ORDER)
+        rows = staged_devices.dropna(subset=["device_id"]).select("device_id", *DEVICE_ATTRIBUTES, *EVENT_ORDER)
         members = first_per_key(rows, ["device_id"], EVENT_ORDER).drop(*EVENT_ORDER)
         return extend_dimension(self.devices, members, "device_key", ["device_id"])
 
     def add_credit_reports(self, bureau_lines: DataFrame) -> int:
         """Add each unseen pair of customer and report date, and return their number."""
-        return extend_dimension(self.credit, credit_profiles(bureau_lines), "credit_key", ["customer_id", "report_date"])
+        members = credit_profiles(bureau_lines)
+        return extend_dimension(self.credit, members, "credit_key", ["customer_id", "report_date"])
 
     def add_applications(self, staged_applications: DataFrame) -> int:
         """Add the applications that the fact lacks, judged by the stored dimensions, and return their number."""
         applications = (
-            staged_applications.where(F.col("application_id").isNotNull())
+            staged_applications.dropna(subset=["application_id"])
             .withColumn("date_key", date_key("application_ts"))
-            .select(
-                *("event_id", "application_id", "customer_id", "device_id", "channel"),
-                *("date_key", "requested_amount", "tenure_months", "interest_rate"),
-            )
-            .distinct()
+            .select(*APPLICATION_IDS, "customer_id", "device_id", "channel", *LOAN_TERMS)
+            .dropDuplicates(["event_id"])
         )
         if self.fact.exists():
             applications = missing_rows(self.fact.read(), applications, ["event_id"])
-        customers = self.customers.read().select("customer_id", "customer_key")
-        applicants = customers.join(latest_profiles(self.credit.read(), "credit_key", "credit_score"), "customer_id", "left")
+
+        scores = latest_profiles(self.credit.read(), "credit_key", "credit_score")
+        applicants = self.customers.read().select("customer_id", "customer_key").join(scores, "customer_id", "left")
         devices = self.devices.read().select("device_id", "device_key", "device_type")
-        keyed = join_skewed(join_skewed(applications, applicants, ["customer_id"], "left"), devices, ["device_id"], "left")
-        keys = ["event_id", "application_id", "customer_key", "device_key", "credit_key"]
-        return self.fact.append(with_fraud_verdict(keyed).select(*keys, *FACT_MEASURES))
+        applications = join_skewed(applications, applicants, ["customer_id"], "left")
+        applications = join_skewed(applications, devices, ["device_id"], "left")
+
+        keys = ["customer_key", "device_key", "credit_key"]
+        return self.fact.append(with_fraud_flags(applications).select(*APPLICATION_IDS, *keys, *LOAN_TERMS, *FLAGS))
 
     def load(self, staged: Staged, bureau_lines: DataFrame) -> int:
         """Bring the three dimensions and then the fact up to date; return the number of new applications."""
@@ -123,7 +135,7 @@ class LoanStar:
             .join(self.customers.read().select("customer_key", "customer_id"), "customer_key", "left")
             .join(self.devices.read().select("device_key", "device_id"), "device_key", "left")
             .join(self.credit.read().select("credit_key", "report_date", "credit_score"), "credit_key", "left")
-            .select("event_id", "application_id", "customer_id", "device_id", "report_date", "credit_score", *FACT_MEASURES)
+            .select(*APPLICATION_IDS, "customer_id", "device_id", "report_date", "credit_score", *LOAN_TERMS, *FLAGS)
         )
 
 

@@ -9,10 +9,10 @@ def _typed(sql_type: str, *columns: str) -> str:
 
 
 def _sheet(name: str, missing_count: str = "NULL") -> str:
-    figures = ", ".join(
-        f"coalesce({parsed(column, 'INTEGER')}, {missing_count}) AS {column}" if kind == "int" else _typed(kind.upper(), column)
-        for column, kind in figure_types(name).items()
-    )
+    counts = [column for column, kind in figure_types(name).items() if kind == "int"]
+    fractions = _typed("DECIMAL(10,2)", *(column for column in figure_types(name) if column not in counts))
+    whole = (f"coalesce({parsed(column, 'INTEGER')}, {missing_count}) AS {column}" for column in counts)
+    figures = ", ".join([fractions, *whole])
     sex = "upper(sex) AS sex," if name == "sellers" else ""
     return f"(SELECT {title_case('country')} AS country, {sex} {figures} FROM market_sheets WHERE sheet = '{name}')"
 

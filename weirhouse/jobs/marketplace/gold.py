@@ -10,8 +10,13 @@ from weirhouse.operators.combine import align, full_join_skewed
 # The columns that each silver table contributes. In the gold table they are prefixed with the table's name.
 GOLD_COLUMNS = {
     "users": [
-        *("productssold", "productswished", "account_age_years", "account_age_group"),
-        *("hasanyapp", "socialnbfollowers", "flag_long_title"),
+        "productssold",
+        "productswished",
+        "account_age_years",
+        "account_age_group",
+        "hasanyapp",
+        "socialnbfollowers",
+        "flag_long_title",
     ],
     "countries": ["sellers", "topsellers", "femalesellers", "malesellers", "topfemalesellers", "topmalesellers"],
     "buyers": ["buyers", "topbuyers", "femalebuyers", "malebuyers", "topfemalebuyers", "topmalebuyers"],

@@ -37,12 +37,19 @@ def clean_users(bronze: DataFrame, today: dt.date) -> DataFrame:
     )
     title_start, joint = F.substring("civilitytitle_clean", 1, 3), F.lit("_")
     return users.select(
-        *("user_id", "country", "countrycode", "language_code", "language_full", "gender"),
-        *("civilitytitle", "civilitytitle_clean"),
+        "user_id",
+        "country",
+        "countrycode",
+        "language_code",
+        "language_full",
+        "gender",
+        "civilitytitle",
+        "civilitytitle_clean",
         (F.length("civilitytitle") > 10).alias("flag_long_title"),
         F.zeroifnull("dayssincelastlogin").alias("dayssincelastlogin"),
         (F.col("dayssincelastlogin") / _DAYS_PER_YEAR).alias("years_since_last_login"),
-        *("seniority", "account_age_years"),
+        "seniority",
+        "account_age_years",
         F.when(age < 1, "New").when(age < 3, "Intermediate").otherwise("Experienced").alias("account_age_group"),
         F.concat("gender", joint, "countrycode", joint, title_start, joint, "language_full").alias("user_descriptor"),
         F.lit(today.year).alias("current_year"),

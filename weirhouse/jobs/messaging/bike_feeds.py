@@ -25,7 +25,9 @@ def station_messages(files: WholeFiles) -> DataFrame:
     station = F.col("station")
     original = F.when(is_json_object(station), F.get("texts", "station_no"))
     return stations.select(
-        *("file_path", "station_no", "topic"),
+        "file_path",
+        "station_no",
+        "topic",
         variant_value(station, "$.station_id", "string").alias("station_id"),
         F.coalesce(original, F.to_json(station)).alias("msg_value"),
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import url_last_segment
-from weirhouse.operators.dedup import last_per_key
 from weirhouse.operators.json_decoding import decode_keyed_rows
 from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import cached
@@ -37,7 +36,10 @@ def click_attributes(spark: SparkSession, archive: str) -> DataFrame:
     entries = AVRO.read(spark, archive, None).select("*", F.explode_outer("attributes").alias("label", "attribute"))
     return entries.select(
         *POSITION,
-        *("label", "attribute.element", "attribute.content", "email"),
+        "label",
+        "attribute.element",
+        "attribute.content",
+        "email",
         F.col("timestamp").alias("click_time"),
         "uri",
         url_last_segment("uri").alias("page"),
@@ -45,24 +47,14 @@ def click_attributes(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
-def visitor_profiles(messages: DataFrame, highlight: str = "cart") -> DataFrame:
-    """Per e-mail address, the attributes of all its clicks merged into one map, where a later click sets a label anew.
-
-    The map is given as JSON text, beside its ``labels`` and the content under the label ``highlight``.
-    """
+def visitor_profiles(messages: DataFrame) -> DataFrame:
+    """Per e-mail address and attribute label: how often it was clicked, and its latest element and content."""
     visits = decode_topic(messages, TOPIC, "email string, attributes variant").where(F.col("email").isNotNull())
-    arrival = ["arrived_at", *POSITION]
-    texts = visits.select("email", *arrival, F.to_json("attributes").alias("attributes"))
-    entries = decode_keyed_rows(texts, "attributes", "element string, content string", "label").drop("attributes")
-    entry = F.struct("label", F.struct("element", "content"))
-    merged = (
-        last_per_key(entries, ["email", "label"], arrival)
-        .groupBy("email")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("attributes"))
-    )
-    return merged.select(
-        "email",
-        F.map_keys("attributes").alias("labels"),
-        F.try_element_at("attributes", F.lit(highlight))["content"].alias("highlighted_content"),
-        F.to_json("attributes", {"ignoreNullFields": "false"}).alias("attributes"),
+    texts = visits.select("email", "arrived_at", *POSITION, F.to_json("attributes").alias("attributes"))
+    latest = F.max_by(F.struct("element", "content"), F.struct("arrived_at", *POSITION))
+    return (
+        decode_keyed_rows(texts, "attributes", "element string, content string", "label")
+        .groupBy("email", "label")
+        .agg(F.count("*").alias("clicks"), latest.alias("latest"))
+        .select("email", "label", "clicks", "latest.*")
     )

@@ -27,7 +27,8 @@ CLICK_AVRO_ARCHIVE = f"""
     WITH clicks AS (
         SELECT partition_no, msg_offset, {json_field("doc", "email")} AS email,
             {json_field("doc", "timestamp")} AS click_time, {json_field("doc", "uri")} AS uri,
-            string_split(string_split(uri, '?')[1], '/')[-1] AS page, {json_field("doc", "number", "INTEGER")} AS number,
+            string_split(string_split(uri, '?')[1], '/')[-1] AS page,
+            {json_field("doc", "number", "INTEGER")} AS number,
             TRY_CAST(json_extract(doc, '$.attributes') AS MAP(VARCHAR, JSON)) AS attributes
         FROM {topic_documents("click_events")}
         WHERE email IS NOT NULL AND click_time IS NOT NULL AND uri IS NOT NULL AND number IS NOT NULL
@@ -56,7 +57,8 @@ TOPIC_REPLAY = """
 """
 
 TOPIC_PROGRESS = """
-    SELECT topic, partition_no, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS next_offset
+    SELECT topic, partition_no, count(*) AS messages,
+        min(msg_offset) AS first_offset, max(msg_offset) + 1 AS next_offset
     FROM topic_messages GROUP BY ALL
 """
 
@@ -86,14 +88,11 @@ CLICK_VISITOR_PROFILES = f"""
                 TRY_CAST(json_extract(doc, '$.attributes') AS MAP(VARCHAR, JSON)) AS attributes
             FROM {topic_documents("click_events")}
         )
-    ), latest AS (
-        SELECT email, label, {json_field("entry", "element")} AS element, {json_field("entry", "content")} AS content
-        FROM entries WHERE email IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY email, label ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC
-        ) = 1
     )
-    SELECT email, list(label ORDER BY label) AS labels, max(content) FILTER (label = 'cart') AS highlighted_content,
-        to_json(map(labels, list(struct_pack(element, content) ORDER BY label)))::VARCHAR AS attributes
-    FROM latest GROUP BY email
+    SELECT email, label, count(*) OVER (PARTITION BY email, label) AS clicks,
+        {json_field("entry", "element")} AS element, {json_field("entry", "content")} AS content
+    FROM entries WHERE email IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY email, label ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC
+    ) = 1
 """

@@ -24,9 +24,10 @@ def start_quarantine(messages: Stream, folder: str, every: str | None = None) ->
     checked = decode_topic(messages, TOPIC, PURCHASE_SCHEMA).withColumn("reason", rejection_reason(REQUIRED_FIELDS))
 
     def split(delivery: DataFrame) -> dict[str, DataFrame]:
+        is_accepted = F.col("reason").isNull()
         return {
-            "accepted": delivery.where(F.col("reason").isNull()).select(*POSITION, *REQUIRED_FIELDS),
-            "quarantine": delivery.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "msg_key", "msg_value"),
+            "accepted": delivery.where(is_accepted).select(*POSITION, *REQUIRED_FIELDS),
+            "quarantine": delivery.where(~is_accepted).select(*POSITION, "reason", "msg_key", "msg_value"),
         }
 
     return start_table_split(checked, folder, split, every=every)
@@ -45,7 +46,9 @@ def start_high_value(
     """Publish the purchases above an amount, in any currency, keyed as before and with their origin as headers."""
     purchases = decode_topic(messages, TOPIC, "currency string, amount double").where(F.col("amount") > above)
     fields = {"currency": "currency", "amount": "amount"}
-    derived = encode_messages(purchases, HIGH_VALUE_TOPIC, fields, key="msg_key", partitions=partitions, headers=POSITION)
+    derived = encode_messages(
+        purchases, HIGH_VALUE_TOPIC, fields, key="msg_key", partitions=partitions, headers=POSITION
+    )
     return start_file_sink(derived, folder, every=every)
 
 
@@ -53,4 +56,5 @@ def read_high_value(spark: SparkSession, folder: str) -> DataFrame:
     """The published purchases with the position of the message that each came from."""
     published = read_published(spark, folder, {"partition_no": "int", "msg_offset": "bigint"})
     purchase = F.from_json("msg_value", "currency string, amount double")
-    return published.withColumn("purchase", purchase).select(*POSITION, F.col("msg_key").alias("username"), "purchase.*")
+    decoded = published.withColumn("purchase", purchase)
+    return decoded.select(*POSITION, F.col("msg_key").alias("username"), "purchase.*")

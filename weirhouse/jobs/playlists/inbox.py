@@ -18,7 +18,12 @@ from weirhouse.warehouse.stored import StoredTable
 
 
 def start_ingest(
-    spark: SparkSession, inbox: str, output: str, archive: str, run_date: dt.date | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    archive: str,
+    run_date: dt.date | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Write albums, artists and songs from each new playlist file, then move the file to the archive.
 

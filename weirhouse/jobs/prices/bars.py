@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
-from weirhouse.plans.concurrency import run_for_each, run_together
+from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import cached
 from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import CSV, PARQUET
@@ -50,16 +50,18 @@ def start_landing(messages: Stream, landing: str, rejects: str, every: str | Non
     is_bar = F.col("symbol").isNotNull() & F.col("date").isNotNull() & F.col("batch_date").isNotNull()
 
     def land(delivery: DataFrame, batch: int) -> None:
-        bars = with_time_folders(delivery.where(is_bar).drop("msg_value"), "batch_date", _DAY_FOLDERS)
         with cached(delivery):
-            run_together(
-                delivery.sparkSession,
-                lambda: CSV.replace_folders(bars.withColumn("delivery", F.lit(batch)), landing, [*_DAY_FOLDERS, "delivery"]),
-                lambda: unusable.append(delivery.where(~is_bar).select(*POSITION, "msg_value"), batch),
-            )
-
-    decoded = decode_topic(messages, TOPIC, BAR_SCHEMA).drop("topic", "msg_key", "is_object")
-    return start_batches(decoded.withColumn("msg_value", F.when(~is_bar, F.col("msg_value"))), landing, land, every=every)
+            bars = with_time_folders(delivery.where(is_bar).drop("msg_value"), "batch_date", _DAY_FOLDERS)
+            CSV.replace_folders(bars.withColumn("delivery", F.lit(batch)), landing, [*_DAY_FOLDERS, "delivery"])
+            if refused := unusable.append(delivery.where(~is_bar).select(*POSITION, "msg_value"), batch):
+                log.warning("%d unusable bar messages were set aside in %s.", refused, rejects)
+
+    decoded = (
+        decode_topic(messages, TOPIC, BAR_SCHEMA)
+        .withColumn("msg_value", F.when(~is_bar, F.col("msg_value")))
+        .drop("topic", "msg_key", "is_object")
+    )
+    return start_batches(decoded, landing, land, every=every)
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:

@@ -42,7 +42,9 @@ def largest_coins(snapshots: DataFrame, top: int) -> DataFrame:
 
     def with_sort_key(coin: Column, position: Column) -> Column:
         value = coin["market_cap"]
-        return F.struct(value.isNull().alias("unvalued"), (-value).alias("deficit"), position.alias("at"), coin.alias("coin"))
+        return F.struct(
+            value.isNull().alias("unvalued"), (-value).alias("deficit"), position.alias("at"), coin.alias("coin")
+        )
 
     ranked = F.sort_array(F.transform(F.filter("coins", _is_complete), with_sort_key))
     return snapshots.select("*", F.posexplode(F.slice(ranked, 1, top)).alias("place", "entry")).select(

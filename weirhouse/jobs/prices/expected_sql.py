@@ -48,7 +48,8 @@ STOCK_TICK_PUBLISH_WITHOUT_VALUE = """
 
 STOCK_TICK_INGEST = f"""
     SELECT tick_id, symbol, price, price_change,
-        {parsed("replace(change_percent, '%', '')", "DOUBLE")} AS change_percent, {parsed("volume", "BIGINT")} AS volume,
+        {parsed("replace(change_percent, '%', '')", "DOUBLE")} AS change_percent,
+        {parsed("volume", "BIGINT")} AS volume,
         {parsed("tick_time", "TIMESTAMP")} AS tick_time, date_trunc('hour', landed_at) AS landed_hour
     FROM price_ticks
 """

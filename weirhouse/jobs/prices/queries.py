@@ -22,12 +22,13 @@ def stock_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "bars")
     landing, metrics = _land_bars(spark, data_dir, folder), f"{folder}/metrics"
     run_dates = bars.store_daily_metrics(spark, landing, metrics, bars.landed_dates(spark, landing))
-    return bars.read_daily_metrics(spark, metrics, run_dates).select(*POSITION, "run_date", "symbol", "date", *bars.METRICS)
+    stored = bars.read_daily_metrics(spark, metrics, run_dates)
+    return stored.select(*POSITION, "run_date", "symbol", "date", *bars.METRICS)
 
 
 def stock_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table of daily prices after all batches."""
-    return bars.run_price_job(stream_table(spark, data_dir, "topic_messages"), new_run_folder(spark, "bars"))
+    return bars.run_price_job(_messages(spark, data_dir), new_run_folder(spark, "bars"))
 
 
 def stock_tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,13 @@ def coin_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return coins.coin_history(spark, folder).read()
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages", all_cores=True)
+
+
 def _land_bars(spark: SparkSession, data_dir: str, folder: str) -> str:
     landing = f"{folder}/landing"
-    bars.start_landing(stream_table(spark, data_dir, "topic_messages"), landing, f"{folder}/rejects").awaitTermination()
+    bars.start_landing(_messages(spark, data_dir), landing, f"{folder}/rejects").awaitTermination()
     return landing
 
 

@@ -4,7 +4,7 @@ There are two ways to treat late ticks. The jobs with a watermark write each win
 ``start_running_metrics`` counts every tick however late, and so may revise any window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,21 +45,27 @@ _AVERAGE_SCHEMA = "symbol string, window_start timestamp_ntz, window_end timesta
 def paired_metrics(ticks: DataFrame) -> DataFrame:
     """The short and the long window that start together, side by side, where the short one holds a tick.
 
-    The short window is the beginning of the long one, so both come from one aggregate. A join of two aggregates on their
-    start would have no watermark to go by and would keep its state for ever.
+    The short window is the beginning of the long one, so both come from one aggregate. A join of two aggregates on
+    their start would have no watermark to go by and would keep its state for ever.
     """
-    short_end = window_start() + F.expr(f"INTERVAL {SHORT.size}")
-    in_short = F.col("tick_time") < short_end
-    aggregates = [F.count_if(in_short).alias("short_ticks")]
-    for name, aggregate, column in (("ma", F.avg, "price"), ("volatility", F.stddev, "price"), ("volume_sum", F.sum, "volume")):
-        aggregates += [aggregate(F.when(in_short, F.col(column))).alias(f"{name}_15m"), aggregate(column).alias(f"{name}_1h")]
-    windows = windowed(ticks, "tick_time", aggregates, **LONG._asdict(), lateness=LATENESS, keys=["symbol"])
-    return windows.where(F.col("short_ticks") > 0).select(
+    short_size = F.expr(f"INTERVAL {SHORT.size}")
+    in_short = F.col("tick_time") < window_start() + short_size
+    short_price, short_volume = F.when(in_short, F.col("price")), F.when(in_short, F.col("volume"))
+    metrics = {
+        "ma_15m": F.avg(short_price),
+        "ma_1h": F.avg("price"),
+        "volatility_15m": F.stddev_samp(short_price),
+        "volatility_1h": F.stddev_samp("price"),
+        "volume_sum_15m": F.sum(short_volume),
+        "volume_sum_1h": F.sum("volume"),
+    }
+    windows = _closing_windows(ticks, LONG, {**metrics, "has_short_tick": F.bool_or(in_short)})
+    return windows.where("has_short_tick").select(
         "symbol",
         "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {SHORT.size}")).alias("window_15m_end"),
+        (F.col("window_start") + short_size).alias("window_15m_end"),
         F.col("window_end").alias("window_1h_end"),
-        *(f"{name}_{size}" for name in ("ma", "volatility", "volume_sum") for size in WINDOWS),
+        *metrics,
     )
 
 
@@ -79,8 +85,7 @@ def read_paired_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_closed_averages(ticks: Stream, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each symbol's 15-minute moving average once its window has closed; later ticks for it are dropped."""
-    aggregates = [F.count("*").alias("ticks"), F.avg("price").alias("ma")]
-    windows = windowed(ticks, "tick_time", aggregates, **SHORT._asdict(), lateness=LATENESS, keys=["symbol"])
+    windows = _closing_windows(ticks, SHORT, {"ticks": F.count("*"), "ma": F.avg("price")})
     return start_file_sink(windows, folder, every=every)
 
 
@@ -135,6 +140,11 @@ def hourly_bars(ticks: DataFrame) -> DataFrame:
     return bars.withColumn("previous_close", F.lag("close").over(Window.partitionBy("symbol").orderBy("bar_start")))
 
 
+def _closing_windows(ticks: DataFrame, sliding: Sliding, aggregates: Mapping[str, Column]) -> DataFrame:
+    size, slide = sliding
+    return windowed(ticks, "tick_time", aggregates, size=size, slide=slide, lateness=LATENESS, keys=["symbol"])
+
+
 def _panes(ticks: DataFrame) -> DataFrame:
     """Per pane: the numbers of ticks and prices, the mean price and the sum of squared distances from it."""
     return (

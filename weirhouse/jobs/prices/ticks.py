@@ -37,7 +37,9 @@ _HOUR_FOLDERS = ["year", "month", "day", "hour"]
 
 def publish_ticks(raw_ticks: DataFrame, folder: str, partitions: int = 3) -> None:
     """Write price ticks as JSON messages keyed by symbol, unvalidated, with their ``tick_id`` as a header."""
-    messages = encode_messages(raw_ticks, TOPIC, MESSAGE_FIELDS, key="symbol", partitions=partitions, headers=("tick_id",))
+    messages = encode_messages(
+        raw_ticks, TOPIC, MESSAGE_FIELDS, key="symbol", partitions=partitions, headers=("tick_id",)
+    )
     PARQUET.write(messages, folder, mode="append", partition_by=["topic", "partition"])
 
 
@@ -48,7 +50,9 @@ def read_published_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return messages.withColumn("tick", F.from_json("msg_value", _MESSAGE_SCHEMA)).select(*messages.columns, *fields)
 
 
-def start_landing(raw_ticks: Stream, landing: str, rows_per_file: int = 100_000, every: str | None = None) -> StreamingQuery:
+def start_landing(
+    raw_ticks: Stream, landing: str, rows_per_file: int = 100_000, every: str | None = None
+) -> StreamingQuery:
     """Land price ticks as CSV files of bounded length under the folders of the hour of their ``landed_at``."""
     rows = with_time_folders(raw_ticks, "landed_at", _HOUR_FOLDERS).select(
         *as_struct_type(RAW_TICK_SCHEMA).names, *_HOUR_FOLDERS

@@ -47,9 +47,8 @@ class FareModel:
 def usable_trips(trips: DataFrame) -> DataFrame:
     """The trips with a positive distance, fare and duration, the last as ``minutes``."""
     seconds = (F.col("dropoff_datetime") - F.col("pickup_datetime")).cast("interval second").cast("decimal(18,6)")
-    return trips.where(
-        (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
-    ).withColumn("minutes", seconds.cast("double") / 60)
+    usable = trips.where("trip_distance > 0 AND fare_amount > 0 AND dropoff_datetime > pickup_datetime")
+    return usable.withColumn("minutes", seconds.cast("double") / 60)
 
 
 def score_later_trips(trips: DataFrame, cutoff: dt.date) -> DataFrame:

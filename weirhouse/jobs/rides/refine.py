@@ -1,11 +1,10 @@
 """From trip messages landed as JSON lines to refined CSV files."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.sources.formats import CSV, JSON_LINES, UNREADABLE, with_unreadable
-from weirhouse.streaming.sinks import start_batches
+from weirhouse.sources.formats import CSV, JSON_LINES
+from weirhouse.streaming.json_inbox import run_folder_name, start_json_inbox
 
 TRIP_SCHEMA = """
     trip_id string, vendor_id bigint, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz,
@@ -37,23 +36,12 @@ def land_trips(trips: DataFrame, raw: str) -> None:
 def start_refining(
     spark: SparkSession, raw: str, refined: str, errors: str, every: str | None = None
 ) -> StreamingQuery:
-    """Turn each new raw trip file into refined CSV exactly once, and set unreadable lines aside.
-
-    Every batch has its own folder, ``run-<number>``, which a replay after a stop simply writes again.
-    """
-
-    def refine(lines: DataFrame, batch: int) -> None:
-        run = f"run-{batch:08d}"
-        is_unreadable = F.col(UNREADABLE).isNotNull()
-        seen = Observation()
-        counted = lines.observe(seen, F.count_if(is_unreadable).alias("unreadable"))
-        CSV.write(counted.where(~is_unreadable).drop(UNREADABLE, "raw_file"), f"{refined}/{run}")
-        if seen.get["unreadable"]:
-            unreadable = lines.where(is_unreadable).select("raw_file", F.col(UNREADABLE).alias("line"))
-            JSON_LINES.write(unreadable, f"{errors}/{run}")
-
-    landed = JSON_LINES.read_stream(spark, raw, with_unreadable(TRIP_SCHEMA))
-    return start_batches(landed.withColumn("raw_file", F.col("_metadata.file_name")), refined, refine, every=every)
+    """Turn each new raw trip file into refined CSV exactly once, and set unreadable lines aside."""
+
+    def store(trips: DataFrame, batch: int) -> None:
+        CSV.write(trips, f"{refined}/{run_folder_name(batch)}")
+
+    return start_json_inbox(spark, raw, TRIP_SCHEMA, store, folder=refined, errors=errors, every=every)
 
 
 def read_refined(spark: SparkSession, refined: str, pattern: str = REFINED_PATTERN) -> DataFrame:

@@ -20,6 +20,7 @@ DIMENSIONS = {
     "dim_payment": ("payment_key", ["payment_type"]),
     "dim_location": ("location_key", LOCATION),
 }
+KEYS = [key for key, _ in DIMENSIONS.values()]
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,12 @@ class RideStar:
 
     def resolved_fact(self) -> DataFrame:
         """The fact with the natural values behind its keys."""
-        fact = self.fact_trips
-        for name, (key, _) in DIMENSIONS.items():
-            fact = fact.join(getattr(self, name), key, "left")
-        keys, natural_keys = zip(*DIMENSIONS.values())
-        return fact.select(*keys, *(name for natural_key in natural_keys for name in natural_key), "trip_date", *MEASURES)
+        return (
+            self.fact_trips.join(self.dim_vendor, "vendor_key", "left")
+            .join(self.dim_payment, "payment_key", "left")
+            .join(self.dim_location, "location_key", "left")
+            .select(*KEYS, "vendor_id", "payment_type", *LOCATION, "trip_date", *MEASURES)
+        )
 
 
 @temporary_steps()
@@ -63,7 +65,7 @@ def load_star(trips: DataFrame, folder: str) -> RideStar:
     fact = totals
     for name, (_, natural_key) in DIMENSIONS.items():
         fact = fact.join(dimensions[name], natural_key, "left")
-    fact = fact.select(*(key for key, _ in DIMENSIONS.values()), "trip_date", *MEASURES)
+    fact = fact.select(*KEYS, "trip_date", *MEASURES)
     return RideStar(**dimensions, fact_trips=PARQUET.store(fact, f"{folder}/fact_trips"))
 
 

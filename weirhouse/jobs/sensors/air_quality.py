@@ -39,13 +39,15 @@ def enriched_readings(messages: DataFrame) -> DataFrame:
     ``value_in_fahrenheit`` is computed for every parameter, although it means something for temperatures only.
     """
     readings = decode_topic(messages, TOPIC, ", ".join(f"{name} string" for name in READING_FIELDS)).where("is_object")
-    typed = readings.select(*POSITION, *(parse(name, kind).alias(name.lower()) for name, kind in READING_FIELDS.items()))
-    return typed.withColumns(
+    typed = [parse(name, data_type).alias(name.lower()) for name, data_type in READING_FIELDS.items()]
+    return readings.select(*POSITION, *typed).withColumns(
         {"parameter_uppercase": F.upper("parameter_of_aqi"), "value_in_fahrenheit": F.col("value_of_aqi") * 1.8 + 32}
     )
 
 
-def start_enriching(messages: Stream, folder: str, rows_per_file: int = 100_000, every: str | None = None) -> StreamingQuery:
+def start_enriching(
+    messages: Stream, folder: str, rows_per_file: int = 100_000, every: str | None = None
+) -> StreamingQuery:
     """Write each air-quality reading once, typed and enriched, into JSON files of bounded length."""
     bounded = JSON_LINES.with_options(maxRecordsPerFile=rows_per_file)
     return start_file_sink(enriched_readings(messages), folder, bounded, every=every)
@@ -77,7 +79,7 @@ def daily_levels(readings: DataFrame) -> DataFrame:
 def minute_counts(messages: DataFrame) -> DataFrame:
     """The number of readings per minute of arrival. On a stream, a minute closes five seconds after its end."""
     readings = decode_topic(messages, TOPIC, "struct<>").where("is_object")
-    counts = windowed(readings, "arrived_at", [F.count("*").alias("record_count")], size="1 minute", lateness="5 seconds")
+    counts = windowed(readings, "arrived_at", {"record_count": F.count("*")}, size="1 minute", lateness="5 seconds")
     return counts.select("window_end", "record_count")
 
 
@@ -85,7 +87,8 @@ def start_minute_counts(messages: Stream, folder: str, every: str | None = None)
     """Publish the number of air-quality readings of each closed minute as a JSON message."""
     counts = minute_counts(messages)
     fields = {name: name for name in counts.columns}
-    return start_file_sink(encode_messages(counts, COUNTS_TOPIC, fields, key="window_end", partitions=1), folder, every=every)
+    published = encode_messages(counts, COUNTS_TOPIC, fields, key="window_end", partitions=1)
+    return start_file_sink(published, folder, every=every)
 
 
 def read_minute_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,5 +63,7 @@ def binned_counts(entries: DataFrame, size: str = "5 minutes") -> DataFrame:
     """The greatest, least and mean logged record count per bin of arrival time."""
     counted = decode_object(entries, "payload", "record_count bigint").where(F.col("record_count") >= 0)
     return counted.groupBy(F.window("arrived_at", size)["start"].alias("bin_start")).agg(
-        F.max("record_count").alias("max_rc"), F.min("record_count").alias("min_rc"), F.avg("record_count").alias("avg_rc")
+        F.max("record_count").alias("max_rc"), F.min("record_count").alias("min_rc"), F.avg("record_count").alias(
+            "avg_rc"
+        )
     )

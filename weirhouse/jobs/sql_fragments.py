@@ -20,7 +20,8 @@ _JSON_KINDS = {
 
 def parsed(text: str, sql_type: str) -> str:
     """Text as a value of the type, or null."""
-    return f"CASE WHEN regexp_full_match(trim({text}, ' '), '{_PATTERNS[sql_type]}') THEN TRY_CAST(trim({text}) AS {sql_type}) END"
+    is_readable = f"regexp_full_match(trim({text}, ' '), '{_PATTERNS[sql_type]}')"
+    return f"CASE WHEN {is_readable} THEN TRY_CAST(trim({text}) AS {sql_type}) END"
 
 
 def json_document(text: str) -> str:

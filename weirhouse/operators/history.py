@@ -20,6 +20,8 @@ from weirhouse.operators.quality import repeated_keys
 
 END_OF_TIME = dt.datetime(9999, 12, 31)
 
+_LAST_LINE = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -99,7 +101,7 @@ class Tracking:
         return closed.unionByName(still_open)
 
     def difference_as_load(self, before: DataFrame, after: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-        """The smallest load that turns one snapshot of the table into another."""
+        """The smallest load that turns one snapshot of the table into another. It overrules other lines of its time."""
         values = F.struct(*self.attributes)
         old, new = before.select(self.key, values.alias("before")), after.select(self.key, values.alias("after"))
         return (
@@ -110,7 +112,7 @@ class Tracking:
                 "after.*",
                 F.col("after").isNull().alias("is_delete"),
                 moment(loaded_at).alias("loaded_at"),
-                F.lit(0).cast("bigint").alias("line_id"),
+                F.lit(_LAST_LINE).alias("line_id"),
             )
         )
 

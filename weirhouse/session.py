@@ -37,19 +37,21 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def tune_for_one_machine(spark: SparkSession) -> None:
-    """Fill in file-handling settings that suit a local disk. Clusters and explicit settings are left alone.
+    """Fill in settings that suit a single machine. Clusters and explicit settings are left alone.
 
-    Spark's default checkpoint writer starts a process for every rename on a local disk and adds checksums
-    to those that the local file system already keeps, and its file listing uses one task per path.
+    On a local disk, Spark's default checkpoint writer starts a process for every rename and adds checksums to those
+    that the file system already keeps. Its 200 state partitions and its listing task per path are meant for clusters.
     """
     if not runs_on_one_machine(spark):
         return
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": 2 * cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from weirhouse.sources import inference
 from weirhouse.sources.catalog import add_partitions, declare_external_table, declare_view_of_files
 from weirhouse.sources.files import list_files
 from weirhouse.sources.filesystem import FileSystem
-from weirhouse.sources.formats import FORMATS, JSON_DOCUMENTS, JSON_LINES, QUOTED_CSV, TEXT, UNREADABLE, FileFormat
+from weirhouse.sources.formats import FORMATS, JSON_DOCUMENTS, JSON_LINES, QUOTED_CSV, TEXT, FileFormat
 from weirhouse.sources.tables import literal_table
 
 # Names of data files. Markers, hidden files and unfinished uploads such as x.json.tmp do not match.
@@ -22,7 +23,7 @@ _DATA_FILE = r"(?:\A|/)[^_./][^/]*\.(csv|tsv|txt|json|jsonl|parquet|orc|avro)(?:
 
 _REPORT_SCHEMA = """
     database string, table_name string, folder string, file_format string, columns string, partition_columns string,
-    partitions bigint, data_files bigint, skipped_files bigint, row_count bigint, action string
+    partitions bigint, data_files bigint, skipped_files bigint, row_count bigint, unreadable bigint, action string
 """
 
 
@@ -34,6 +35,7 @@ class _Layout:
     extension: str
     partition_columns: list[str]
     partitions: int
+    largest_file: str
     data_files: int
     all_files: int
 
@@ -70,6 +72,7 @@ def _classified(files: DataFrame) -> DataFrame:
     is_visible = ~F.col("file_path").rlike(r"(\A|/)[_.]")
     extension = F.nullif(F.regexp_extract("file_path", _DATA_FILE, 1), F.lit(""))
     return files.where(F.size(parts) > 1).select(
+        F.struct("file_size", "file_path").alias("file"),
         parts[0].alias("folder"),
         F.when(is_visible & (F.col("file_size") > 0), extension).alias("extension"),
         levels.alias("levels"),
@@ -81,8 +84,9 @@ def _layouts(files: DataFrame) -> list[_Layout]:
     variants = files.groupBy("folder", "extension", "partition_columns").agg(
         F.count_distinct(F.when(F.size("levels") > 0, F.col("levels"))).alias("partitions"),
         F.count("*").alias("data_files"),
+        F.max("file")["file_path"].alias("largest_file"),
     )
-    variant = F.struct("data_files", "extension", "partition_columns", "partitions")
+    variant = F.struct("data_files", "extension", "partition_columns", "partitions", "largest_file")
     commonest = variants.groupBy("folder").agg(
         F.max(F.when(F.col("extension").isNotNull(), variant)).alias("layout"), F.sum("data_files").alias("all_files")
     )
@@ -93,9 +97,9 @@ def _layouts(files: DataFrame) -> list[_Layout]:
 def _register(files: DataFrame, lake: str, database: str, layout: _Layout) -> tuple | None:
     spark = files.sparkSession
     path = f"{lake}/{layout.folder}"
-    label, file_format, inferred = _infer(spark, path, layout)
+    label, file_format, contents = _infer(spark, lake, layout)
     file_format = file_format.with_options(pathGlobFilter=layout.name_pattern)
-    schema = StructType([column for column in inferred if column.name not in (UNREADABLE, *layout.partition_columns)])
+    schema = StructType([column for column in contents.schema if column.name not in layout.partition_columns])
     if not schema.fields:
         return None
 
@@ -109,8 +113,10 @@ def _register(files: DataFrame, lake: str, database: str, layout: _Layout) -> tu
     else:
         declare_external_table(spark, table, path, file_format, schema)
 
-    registered = spark.table(table)
-    action = "created" if known_columns is None else "refreshed" if known_columns == registered.dtypes else "updated"
+    if known_columns is None:
+        action = "created"
+    else:
+        action = "refreshed" if known_columns == spark.table(table).dtypes else "updated"
     return (
         database,
         name,
@@ -121,7 +127,8 @@ def _register(files: DataFrame, lake: str, database: str, layout: _Layout) -> tu
         layout.partitions,
         layout.data_files,
         layout.all_files - layout.data_files,
-        registered.count(),
+        contents.records,
+        contents.unreadable,
         action,
     )
 
@@ -132,36 +139,32 @@ def _register_partitions(files: DataFrame, table: str, path: str, layout: _Layou
         & (F.col("extension") == layout.extension)
         & (F.col("partition_columns") == F.lit(layout.partition_columns))
     )
-    values = F.transform(
-        "levels",
-        lambda level: F.coalesce(
-            F.try_url_decode(F.regexp_replace(F.regexp_substr(level, F.lit("(?<==).*")), r"\+", "%2B")), level
-        ),
-    )
-    folders = fitting.select(values.alias("values"), F.array_join("levels", "/").alias("below")).distinct()
-    add_partitions(
-        files.sparkSession,
-        table,
-        ((dict(zip(layout.partition_columns, values)), f"{path}/{below}") for values, below in folders.toLocalIterator()),
-    )
+
+    def partition(levels: list[str]) -> tuple[dict[str, str], str]:
+        values = (unquote(level.partition("=")[2]) if "=" in level else level for level in levels)
+        return dict(zip(layout.partition_columns, values)), "/".join([path, *levels])
+
+    folders = fitting.select("levels").distinct().toLocalIterator()
+    add_partitions(files.sparkSession, table, (partition(folder.levels) for folder in folders))
 
 
-def _infer(spark: SparkSession, path: str, layout: _Layout) -> tuple[str, FileFormat, StructType]:
-    """The name of a folder's format, its definition and the columns in its files."""
-    data_files = {"recursiveFileLookup": True, "pathGlobFilter": layout.name_pattern}
+def _infer(spark: SparkSession, lake: str, layout: _Layout) -> tuple[str, FileFormat, inference.Contents]:
+    """The name of a folder's format, its definition, and what all its data files hold."""
+    path, data_files = f"{lake}/{layout.folder}", {"recursiveFileLookup": True, "pathGlobFilter": layout.name_pattern}
     if layout.extension in ("parquet", "orc", "avro"):
-        file_format = FORMATS[layout.extension]
-        return layout.extension, file_format, file_format.read(spark, path, None, mergeSchema=True, **data_files).schema
+        rows = FORMATS[layout.extension].read(spark, path, None, mergeSchema=True, **data_files)
+        return layout.extension, FORMATS[layout.extension], inference.Contents(rows.schema, rows.count())
 
-    lines = TEXT.read(spark, path, "value string", **data_files)
     if layout.extension in ("json", "jsonl"):
-        if inference.has_record_per_line(lines):
-            return "json lines", JSON_LINES, inference.json_record_schema(lines)
+        by_line = inference.json_contents(TEXT.read(spark, path, "value string", **data_files))
+        if by_line.records > by_line.unreadable:
+            return "json lines", JSON_LINES, by_line
         documents = TEXT.read(spark, path, "value string", wholetext=True, **data_files)
-        return "json documents", JSON_DOCUMENTS, inference.json_record_schema(documents)
+        return "json documents", JSON_DOCUMENTS, inference.json_contents(documents)
 
-    label, file_format = "csv", QUOTED_CSV.with_options(sep=inference.likeliest_delimiter(lines))
+    delimiter = inference.likeliest_delimiter(TEXT.read(spark, f"{lake}/{layout.largest_file}", "value string"))
+    label, file_format = "csv", QUOTED_CSV.with_options(sep=delimiter)
     if layout.extension == "txt":
         label, file_format = "delimited text", file_format.with_options(header=False, multiLine=False, quote="")
-    first_line = file_format.read(spark, path, None, inferSchema=False, multiLine=False, **data_files)
-    return label, file_format, inference.narrowest_types(file_format.read(spark, path, first_line.schema, **data_files))
+    header = file_format.read(spark, f"{lake}/{layout.largest_file}", None, inferSchema=False, multiLine=False).schema
+    return label, file_format, inference.delimited_contents(file_format.read(spark, path, header, **data_files))

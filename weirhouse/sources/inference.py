@@ -3,12 +3,15 @@
 Spark's own inference for records that span lines handles the files one by one, which takes hours on a large lake.
 """
 
+import itertools
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weirhouse.functions.columns import as_struct_type, quoted
 from weirhouse.functions.parsing import parse
 from weirhouse.operators.json_decoding import decode_variant, is_json_object
 
@@ -18,10 +21,12 @@ _DELIMITERS = (",", "\t", "|", ";", " ")
 _TEXT_CANDIDATES = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz")
 
 
-def has_record_per_line(lines: DataFrame) -> bool:
-    """Whether most lines of JSON files, in the column ``value``, open and close a record of their own."""
-    is_record = F.substring("value", 1, 1).isin("{", "[") & F.substring(F.rtrim("value"), -1, 1).isin("}", "]")
-    return lines.agg(2 * F.count_if(is_record) > F.count("*")).first()[0]
+class Contents(NamedTuple):
+    """The columns of some files, their number of readable records, and the number of texts that gave none."""
+
+    schema: T.StructType
+    records: int
+    unreadable: int = 0
 
 
 def likeliest_delimiter(lines: DataFrame) -> str:
@@ -32,25 +37,25 @@ def likeliest_delimiter(lines: DataFrame) -> str:
     return _DELIMITERS[best["delimiter"] if best else 0]
 
 
-def json_record_schema(texts: DataFrame) -> T.StructType:
+def json_contents(texts: DataFrame) -> Contents:
     """The merged fields of the JSON objects, or arrays of objects, in the column ``value``."""
     elements = F.coalesce(F.try_variant_get("json", "$", "array<variant>"), F.array("json"))
-    records = decode_variant(texts, "value", "json").select(F.explode(elements).alias("record"))
-    merged = records.where(is_json_object(F.col("record"))).agg(F.schema_of_variant_agg("record")).first()[0]
-    schema = _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<")))
-    return schema if isinstance(schema, T.StructType) else T.StructType()
+    candidates = decode_variant(texts.where(F.trim("value") != ""), "value", "json").select(F.explode(elements))
+    record = F.when(is_json_object(F.col("col")), F.col("col"))
+    merged, records, total = candidates.agg(F.schema_of_variant_agg(record), F.count(record), F.count("*")).first()
+    schema = _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if records else T.StructType()
+    return Contents(schema, records, total - records)
 
 
-def narrowest_types(text_fields: DataFrame) -> T.StructType:
+def delimited_contents(text_fields: DataFrame) -> Contents:
     """For columns of text, the narrowest type of each that loses none of its values."""
-    cells = text_fields.select(F.posexplode(F.array("*")).alias("position", "text")).dropna().distinct()
-    fits = [F.bool_and(parse("text", candidate).isNotNull()) for candidate in _TEXT_CANDIDATES]
-    types = {
-        position: next((candidate for candidate, fit in zip(_TEXT_CANDIDATES, fitting) if fit), "string")
-        for position, *fitting in cells.groupBy("position").agg(*fits).collect()
-    }
-    columns = enumerate(text_fields.columns)
-    return T.StructType([T.StructField(name, T.DataType.fromDDL(types.get(at, "string"))) for at, name in columns])
+    cells = text_fields.select(F.posexplode(F.array("*")).alias("position", "text")).groupBy("position", "text").count()
+    fits = [F.bool_and(F.when(F.col("text").isNotNull(), parse("text", kind).isNotNull())) for kind in _TEXT_CANDIDATES]
+    types, records = {}, 0
+    for position, records, *fitting in cells.groupBy("position").agg(F.sum("count"), *fits).collect():
+        types[position] = next(itertools.compress(_TEXT_CANDIDATES, fitting), "string")
+    columns = (f"{quoted(name)} {types.get(at, 'string')}" for at, name in enumerate(text_fields.columns))
+    return Contents(as_struct_type(", ".join(columns)), records)
 
 
 def _readable(inferred: T.DataType) -> T.DataType:

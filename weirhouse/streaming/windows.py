@@ -1,6 +1,6 @@
 """Event-time windows over zoneless UTC times."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ WINDOW = "window"
 def windowed(
     rows: DataFrame,
     time: str,
-    aggregates: Sequence[Column],
+    aggregates: Mapping[str, Column],
     *,
     size: str,
     slide: str | None = None,
@@ -33,7 +33,7 @@ def windowed(
         .withColumn(WINDOW, F.window("_event_time", size, slide))
         .drop("_event_time")
         .groupBy(*keys, WINDOW)
-        .agg(*aggregates)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .withColumns({"window_start": window_start(), "window_end": from_instant(f"{WINDOW}.end")})
         .drop(WINDOW)
     )

@@ -52,7 +52,7 @@ class TrackedTable:
         latest = self.latest_load()
         if latest is not None and loaded_at < latest:
             raise ValueError(f"A restore at {loaded_at} would precede the load of {latest}.")
-        self.apply(self.tracking.difference_as_load(self.as_of(loaded_at, inclusive=False), self.as_of(to), loaded_at))
+        self.apply(self.tracking.difference_as_load(self.as_of(loaded_at), self.as_of(to), loaded_at))
 
     def _follows_stored_loads(self, lines: DataFrame) -> bool:
         if not self.lines.exists():
