@@ -96,3 +96,10 @@ def test_a_rerun_after_a_stop_doubles_nothing_and_all_keys_resolve(spark, folder
         ("SUCCESS", 1),
         ("SUCCESS", 2),
     ]
+
+
+def test_a_customer_keeps_their_key_when_a_smaller_id_arrives(spark, folder):
+    warehouse, orders = FoodWarehouse(spark, folder, TODAY), records(spark, ORDERS)
+    warehouse.load_customers(records(spark, CUSTOMERS, {"customer_id": 7, "city": "Old"}), orders)
+    warehouse.load_customers(records(spark, CUSTOMERS, {"customer_id": 7, "city": "New"}, {"customer_id": 3}), orders)
+    assert rows_of(warehouse.customers.read(), "customer_key", "customer_id", "city") == [(1, 7, "New"), (2, 3, None)]

@@ -98,7 +98,7 @@ def test_the_load_uses_the_latest_report_and_adds_no_application_twice(spark, fo
         ("E2", None, "D1", None, False),
     ]
     create_views(star)
-    assert rows_of(spark.sql("SELECT * FROM vw_risky_loan_applications")) == [(1,)]
+    assert rows_of(spark.sql("SELECT * FROM risky_application_count")) == [(1,)]
 
 
 def test_a_redelivered_or_replayed_event_raises_no_second_alert(spark, folder):

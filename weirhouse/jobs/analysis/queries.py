@@ -140,11 +140,19 @@ def period_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_selection(read_table(spark, data_dir, "food_orders"), selections)
 
 
-def sorted_row_slice(spark: SparkSession, data_dir: str, start: int = 10, step: int = 2) -> DataFrame:
-    """Every second order by falling price, from position 10 on."""
+def sorted_row_slice(
+    spark: SparkSession,
+    data_dir: str,
+    start: int = 10,
+    step: int = 2,
+    stop: int | None = None,
+    include_stop: bool = False,
+) -> DataFrame:
+    """A positional slice of the orders by falling price; by default every second one from position 10 on."""
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_totalprice")
     order = [F.desc_nulls_last("o_totalprice"), "o_orderkey"]
-    return slice_rows(orders, "row_no", order, start=start, step=step).select("row_no", *orders.columns)
+    chosen = slice_rows(orders, "row_no", order, start=start, step=step, stop=stop, include_stop=include_stop)
+    return chosen.select("row_no", *orders.columns)
 
 
 def product_price_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from weirhouse.jobs.loads import (
 from weirhouse.jobs.loans import fraud
 from weirhouse.jobs.loans.staging import start_staging
 from weirhouse.jobs.loans.star import load_loans
+from weirhouse.jobs.loans.views import read_view
 from weirhouse.jobs.marketplace import layers
 from weirhouse.jobs.messaging import archive, bike_feeds, clicks, consumers, purchases
 from weirhouse.jobs.playlists.inbox import start_ingest
@@ -40,6 +41,7 @@ COMMANDS = {
     "food-load": load_warehouse,
     "loans-stage": start_staging,
     "loans-load": load_loans,
+    "loans-report": read_view,
     "loans-alerts": fraud.start_alerts,
     "loans-rings": fraud.fraud_rings,
     "marketplace-bronze": layers.load_bronze,

@@ -1,17 +1,19 @@
-"""The stored food warehouse and its audited loads. Each load replaces its table, so a rerun doubles nothing."""
+"""The stored food warehouse and its audited loads.
+
+Each load writes its whole table, so a rerun doubles nothing. Members keep their keys from load to load, so the fact
+stays valid even if a run stops before it is rebuilt.
+"""
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.jobs.food.tables import PATTERN_GRAIN, customer_profiles, latest_restaurants, order_patterns
 from weirhouse.plans.concurrency import run_together
-from weirhouse.plans.workspace import temporary_steps
 from weirhouse.warehouse.audit import AuditLog, RowCounts
-from weirhouse.warehouse.dimensions import calendar, with_surrogate_keys
+from weirhouse.warehouse.dimensions import calendar, merge_dimension
 from weirhouse.warehouse.stored import StoredTable
 
 CALENDAR_START, CALENDAR_END = dt.date(2020, 1, 1), dt.date(2025, 12, 31)
@@ -53,13 +55,13 @@ class FoodWarehouse:
         """Write the customer dimension."""
         with self._audited("stg_orders", "dim_customers") as counts:
             profiles = customer_profiles(customers, orders, self._today)
-            counts.inserted = self.customers.replace(with_surrogate_keys(profiles, "customer_key", ["customer_id"]))
+            counts.inserted = merge_dimension(self.customers, profiles, "customer_key", ["customer_id"])
 
     def load_restaurants(self, restaurants: DataFrame) -> None:
         """Write the restaurant dimension."""
         with self._audited("stg_restaurants", "dim_restaurants") as counts:
             latest = latest_restaurants(restaurants)
-            counts.inserted = self.restaurants.replace(with_surrogate_keys(latest, "restaurant_key", ["restaurant_id"]))
+            counts.inserted = merge_dimension(self.restaurants, latest, "restaurant_key", ["restaurant_id"])
 
     def load_fact(self, orders: DataFrame) -> None:
         """Write the order patterns with the keys of the stored dimensions, in monthly partitions."""
@@ -82,10 +84,8 @@ class FoodWarehouse:
         run_together(self._spark, self.load_dates, audited_dimensions)
         self.load_fact(orders)
 
-    @contextmanager
-    def _audited(self, source: str, target: str) -> Iterator[RowCounts]:
-        with self.audit.record(f"JOB_{source}_TO_{target}_LOAD", source, target) as counts, temporary_steps():
-            yield counts
+    def _audited(self, source: str, target: str) -> AbstractContextManager[RowCounts]:
+        return self.audit.record(f"JOB_{source}_TO_{target}_LOAD", source, target)
 
 
 def load_warehouse(

@@ -7,7 +7,8 @@ from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, with_sco
 from weirhouse.jobs.loans.fraud import fraud_rings, start_alerts
 from weirhouse.jobs.loans.staging import split_events
 from weirhouse.jobs.loans.star import LoanStar
-from weirhouse.jobs.loans.views import create_views
+from weirhouse.jobs.loans.views import create_views, read_view
+from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.tables import literal_table, read_table, stream_table
 from weirhouse.warehouse.stored import StoredTable
@@ -31,24 +32,30 @@ def loan_dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per device type."""
-    return _views(spark, data_dir, literal_table(spark, [], BUREAU_SCHEMA))["vw_loan_applications_by_device"]
+    return read_view(spark, _load_star(spark, data_dir, with_credit=False).folder, "applications_by_device")
 
 
 def loan_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per age group of the applicant."""
-    return _views(spark, data_dir, literal_table(spark, [], BUREAU_SCHEMA))["vw_loan_applications_by_age_group"]
+    return read_view(spark, _load_star(spark, data_dir, with_credit=False).folder, "applications_by_age_group")
 
 
 def loan_active_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's active loans according to every credit report."""
-    return _views(spark, data_dir, read_table(spark, data_dir, "credit_reports"))["vw_customer_active_loans"]
+    star = LoanStar(spark, new_run_folder(spark, "loans"))
+    run_together(
+        spark,
+        lambda: star.merge_customers(split_events(read_table(spark, data_dir, "loan_events")).customers),
+        lambda: star.add_credit_reports(read_table(spark, data_dir, "credit_reports")),
+    )
+    return read_view(spark, star.folder, "active_loans_by_report")
 
 
 def loan_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the numbers of all, of fraud-flagged and of risky applications."""
-    views = _views(spark, data_dir, read_table(spark, data_dir, "credit_reports"))
-    risky_loans = views["vw_risky_loan_applications"].scalar()
-    return views["vw_loan_fraud_detection_summary"].withColumn("risky_loans", risky_loans)
+    star = _load_star(spark, data_dir, with_credit=True)
+    flagged, risky = create_views(star, "fraud_case_count", "risky_application_count")
+    return flagged.withColumn("risky_loans", risky.scalar())
 
 
 def loan_fraud_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +86,8 @@ def _backlog_then_latest_day(spark: SparkSession, data_dir: str) -> list[DataFra
     return [events.where(day < latest_day), events.where(day == latest_day)]
 
 
-def _views(spark: SparkSession, data_dir: str, bureau_lines: DataFrame) -> dict[str, DataFrame]:
+def _load_star(spark: SparkSession, data_dir: str, *, with_credit: bool) -> LoanStar:
+    lines = read_table(spark, data_dir, "credit_reports") if with_credit else literal_table(spark, [], BUREAU_SCHEMA)
     star = LoanStar(spark, new_run_folder(spark, "loans"))
-    star.load(split_events(read_table(spark, data_dir, "loan_events")), bureau_lines)
-    return create_views(star)
+    star.load(split_events(read_table(spark, data_dir, "loan_events")), lines)
+    return star

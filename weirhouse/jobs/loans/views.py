@@ -1,31 +1,31 @@
 """Named reporting views over the loan star, for dashboards and SQL users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.jobs.loans.star import LoanStar
 
 # The fact is counted per key before it meets a dimension, so a busy device or customer is joined as one row.
 VIEWS = {
-    "vw_loan_applications_by_device": """
+    "applications_by_device": """
         SELECT device_type, sum(applications) AS applications
         FROM (SELECT device_key, count(*) AS applications FROM loan_fact GROUP BY device_key)
         JOIN loan_devices USING (device_key)
         GROUP BY device_type
     """,
-    "vw_customer_active_loans": """
+    "active_loans_by_report": """
         SELECT customer_id, report_date, full_name, active_loans
         FROM loan_credit JOIN loan_customers USING (customer_id)
     """,
-    "vw_loan_fraud_detection_summary": """
+    "fraud_case_count": """
         SELECT count(*) AS applications, count_if(fraud_flag) AS fraud_cases FROM loan_fact
     """,
-    "vw_risky_loan_applications": """
+    "risky_application_count": """
         SELECT coalesce(sum(applications), 0) AS risky_loans
         FROM (SELECT credit_key, count(*) AS applications FROM loan_fact GROUP BY credit_key)
         WHERE credit_key IN (SELECT credit_key FROM loan_credit WHERE credit_score_band = 'Risky')
     """,
     # The last group takes everybody else, which includes minors and applicants of unknown age.
-    "vw_loan_applications_by_age_group": """
+    "applications_by_age_group": """
         SELECT
             CASE
                 WHEN age BETWEEN 18 AND 30 THEN 'Early Starters'
@@ -40,8 +40,8 @@ VIEWS = {
 }
 
 
-def create_views(star: LoanStar) -> dict[str, DataFrame]:
-    """Register the star as it is now and the reporting views over it in the session, and return the views."""
+def create_views(star: LoanStar, *names: str) -> list[DataFrame]:
+    """Register the named views, or all, in the session over the star as it is now, and return them."""
     tables = {
         "loan_fact": star.fact,
         "loan_customers": star.customers,
@@ -49,7 +49,15 @@ def create_views(star: LoanStar) -> dict[str, DataFrame]:
         "loan_credit": star.credit,
     }
     for name, table in tables.items():
-        table.read().createOrReplaceTempView(name)
-    for name, query in VIEWS.items():
-        star.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    return {name: star.spark.table(name) for name in VIEWS}
+        if table.exists():
+            table.read().createOrReplaceTempView(name)
+    for name in names or VIEWS:
+        star.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {VIEWS[name]}")
+    return [star.spark.table(name) for name in names or VIEWS]
+
+
+def read_view(spark: SparkSession, folder: str, view: str) -> DataFrame:
+    """Answer one of the loan reporting views from the stored star."""
+    if view not in VIEWS:
+        raise ValueError(f"No view is named {view}; choose from {', '.join(VIEWS)}.")
+    return create_views(LoanStar(spark, folder), view)[0]

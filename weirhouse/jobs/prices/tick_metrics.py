@@ -70,7 +70,10 @@ def paired_metrics(ticks: DataFrame) -> DataFrame:
 
 
 def start_paired_metrics(spark: SparkSession, landing: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append the closed 15-minute and one-hour metrics of landed ticks as Parquet in folders by symbol."""
+    """Append the closed 15-minute and one-hour metrics of landed ticks as Parquet in folders by symbol.
+
+    With ``every="1 minute"`` the job runs on and checks for new files each minute.
+    """
     closed = paired_metrics(stream_landed(spark, landing))
     # However hot a symbol is, it has one row per ten minutes here, so one task per symbol writes one good file.
     return start_file_sink(closed.repartition("symbol"), folder, partition_by=["symbol"], every=every)

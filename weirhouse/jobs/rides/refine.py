@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import CSV, JSON_LINES
 from weirhouse.streaming.json_inbox import run_folder_name, start_json_inbox
 
@@ -46,4 +47,7 @@ def start_refining(
 
 def read_refined(spark: SparkSession, refined: str, pattern: str = REFINED_PATTERN) -> DataFrame:
     """The trips in the refined files or folders whose names match a glob."""
-    return CSV.read(spark, f"{refined}/{pattern}", TRIP_SCHEMA, strict=True)
+    names = FileSystem(spark, refined).glob(refined, pattern)
+    if not names:
+        raise FileNotFoundError(f"Nothing in {refined} matches {pattern}.")
+    return CSV.read(spark, [f"{refined}/{name}" for name in names], TRIP_SCHEMA, strict=True)

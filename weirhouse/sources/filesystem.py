@@ -18,6 +18,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the path is a folder rather than a file."""
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

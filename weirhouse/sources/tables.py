@@ -33,9 +33,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, all_cores: bo
 
 def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder as a stream, with the schema of what it holds now."""
-    folder, separator, name = path.rstrip("/").rpartition("/")
-    # A file stream takes a folder or a glob but not a single file, hence the braces.
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{folder}{separator}{{{name}}}")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if FileSystem(spark, path).is_folder(path):
+        return reader.parquet(path)
+    # A file stream takes a folder or a glob but not a single file, so the name is written as a glob.
+    folder, separator, name = path.rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Schema) -> DataFrame:

@@ -35,15 +35,15 @@ def merge_dimension(
     key: str,
     natural_key: Sequence[str],
     *,
-    update_columns: Sequence[str],
+    update_columns: Sequence[str] | None = None,
     version: str | None = None,
-) -> None:
-    """Add new members and overwrite ``update_columns`` of known ones. See ``merge.upsert`` for ``version``."""
+) -> int:
+    """Add new members, update known ones as ``merge.upsert`` does, and return the number of rows written."""
     merged = _keyed_newcomers(table, members, key, natural_key)
     if table.exists():
         known = upsert(table.read(), members, natural_key, update_columns=update_columns, version=version, insert=False)
         merged = known.unionByName(merged)
-    table.replace(merged)
+    return table.replace(merged)
 
 
 def calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
