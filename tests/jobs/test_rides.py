@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -23,8 +24,9 @@ def test_refining_takes_each_file_once_and_sets_bad_lines_aside(spark, folder):
     refine.start_refining(spark, raw, refined, errors).awaitTermination()
     forget_last_commit(refined)
     refine.land_trips(trips.where("rate_code IS NOT NULL"), raw)
-    # Deliberately broken lines, made up for the test.
+    # Deliberately broken lines, made up for the test, in a file that is dated years back.
     write_files(raw, {"broken.json": '{"trip_id": "cut\n{"vendor_id": "seven"}\n'})
+    os.utime(f"{raw}/broken.json", (1e9, 1e9))
     for _ in range(2):
         refine.start_refining(spark, raw, refined, errors).awaitTermination()
 

@@ -1,4 +1,6 @@
 import datetime as dt
+import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,27 @@ def test_only_one_whole_value_is_valid(texts):
     assert rows_of(objects.where("is_object OR a IS NOT NULL"), "a") == [(1,)]
 
 
+def test_validity_agrees_with_a_standard_parser_on_damaged_documents(texts):
+    dice = random.Random(5)
+    document = '{"a": [1, -2.5e3, "x\\n\\u00e9", null], "b": {"c": true, "d": "]"}}'
+
+    def damaged() -> str:
+        start = dice.randrange(len(document) + 1)
+        end = start + dice.choice([0, 0, 1, 2, len(document)])
+        return document[:start] + dice.choice(["", *'{}[]",:0.e-\\ \t\x00']) + document[end:]
+
+    def is_valid(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    samples = {damaged() for _ in range(4_000)}
+    accepted = rows_of(decode_variant(texts(*samples), "text", "value").where("value IS NOT NULL"), "text")
+    assert {text for (text,) in accepted} == set(filter(is_valid, samples))
+
+
 def test_a_field_of_another_type_is_null_and_spoils_no_other(texts):
     documents = texts(
         '{"s": "7", "n": 7, "x": 7, "b": true, "d": "2024-02-29"}',

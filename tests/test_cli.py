@@ -9,7 +9,7 @@ from weirhouse.warehouse.stored import StoredTable
 
 
 def test_every_command_explains_itself(capsys):
-    for command in COMMANDS:
+    for command in [*COMMANDS, "query"]:
         with pytest.raises(SystemExit, match="0"):
             main([command, "--help"])
         assert f"usage: weirhouse {command}" in capsys.readouterr().out
@@ -35,3 +35,8 @@ def test_a_failed_check_sets_the_exit_status(spark, folder):
     write_files(folder, {"north/2024-05-06/data-0.csv": "", "north/2024-05-06/_SUCCESS": ""})
     arguments = f"deliveries-require --drops {folder} --first-day 2024-05-06 --last-day".split()
     assert [main([*arguments, last_day], spark) for last_day in ("2024-05-06", "2024-05-07")] == [0, 1]
+
+
+def test_a_query_is_run_by_name_with_other_parameters(spark, data_dir, folder):
+    assert main(f"query fare_histogram --data-dir {data_dir} --bins 3 --save-to {folder}/out".split(), spark) == 0
+    assert rows_of(spark.read.parquet(f"{folder}/out"), "bin_no") == [(0,), (1,), (2,)]

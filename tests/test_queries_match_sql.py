@@ -1,25 +1,21 @@
 """Every query whose whole result SQL can state is compared with that SQL on the sample tables."""
 
 import importlib
-import inspect
-import pkgutil
+from collections.abc import Iterator
 
 import pytest
 
 from tests.support import assert_matches_sql
-from weirhouse import jobs
+from weirhouse.jobs.commands import find_queries
 
 
-def _queries_with_sql() -> list:
-    found = []
-    for package in (module.name for module in pkgutil.iter_modules(jobs.__path__, "weirhouse.jobs.") if module.ispkg):
-        statements = vars(importlib.import_module(f"{package}.expected_sql"))
-        for name, query in inspect.getmembers(importlib.import_module(f"{package}.queries"), inspect.isfunction):
-            if not name.startswith("_") and name.upper() in statements:
-                found.append(pytest.param(query, statements[name.upper()], id=name))
-    return found
+def _queries_with_sql() -> Iterator:
+    for name, query in find_queries().items():
+        statements = importlib.import_module("..expected_sql", query.__module__)
+        if statement := getattr(statements, name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
-@pytest.mark.parametrize(("query", "statement"), _queries_with_sql())
+@pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
 def test_query_matches_sql(spark, data_dir, sql, query, statement):
     assert_matches_sql(query(spark, data_dir), sql.sql(statement))

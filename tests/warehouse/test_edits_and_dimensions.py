@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, session_settings
 from weirhouse.sources.tables import literal_table
 from weirhouse.warehouse import edits
 from weirhouse.warehouse.audit import AuditLog
@@ -73,3 +73,12 @@ def test_calendar_has_iso_weeks(spark):
     assert rows_of(days.where("date_key = 20210101")) == [
         (20210101, dt.date(2021, 1, 1), 1, 1, 1, 2021, 53, "Friday", "January")
     ]
+
+
+def test_a_small_load_is_checked_without_shuffling_the_table(spark, folder):
+    table = StoredTable(spark, folder)
+    table.replace(spark.range(100_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        fresh = edits.unseen_rows(table, spark.range(99_999, 100_002), ["id"])
+        assert "BroadcastHashJoin LeftSemi" in plan_of(fresh)
+    assert rows_of(fresh) == [(100_000,), (100_001,)]

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.jobs.commands import COMMANDS
+from weirhouse.jobs.commands import COMMANDS, find_queries
 from weirhouse.operators.quality import DataCheckError, require_none
 from weirhouse.session import build_session
 from weirhouse.sources.files import WholeFiles, read_whole_files
@@ -34,11 +34,10 @@ _CONVERTERS = {int: int, float: float, dt.date: dt.date.fromisoformat, dt.dateti
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 if a data check fails, else 0."""
     options = vars(build_parser().parse_args(arguments))
-    command, save_to = options.pop("command"), options.pop("save_to")
+    job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = spark or build_session(f"weirhouse {command}")
-    job = COMMANDS[command]
+    spark = spark or build_session(f"weirhouse {job.__name__}")
     values = {
         name: _resolve(spark, parameter.annotation, options.get(name))
         for name, parameter in inspect.signature(job).parameters.items()
@@ -52,22 +51,29 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job."""
+    """A parser with a subcommand for every job, and one for every query under ``query``."""
     parser = argparse.ArgumentParser(prog="weirhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(save_to=None)
-        signature = inspect.signature(job)
-        for parameter in signature.parameters.values():
-            if parameter.annotation is not SparkSession:
-                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
-        if signature.return_annotation is DataFrame:
-            command.add_argument("--save-to", help="a new folder for the result; by default its first rows are shown")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    query = commands.add_parser("query", help="Run one of the ready-made queries on a folder of tables.")
+    queries = query.add_subparsers(required=True, metavar="QUERY")
+    for choices, jobs in ((commands, COMMANDS), (queries, find_queries())):
+        for name, job in jobs.items():
+            description = inspect.getdoc(job)
+            summary = description.splitlines()[0].replace("%", "%%")
+            _add_options(choices.add_parser(name, help=summary, description=description), job)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
+    command.set_defaults(job=job, save_to=None)
+    signature = inspect.signature(job)
+    for parameter in signature.parameters.values():
+        if parameter.annotation is not SparkSession:
+            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--save-to", help="a new folder for the result; by default its first rows are shown")
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, types.UnionType):

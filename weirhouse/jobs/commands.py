@@ -1,5 +1,13 @@
-"""The jobs that the command line offers, by name."""
+"""The jobs and queries that the command line offers, by name."""
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from weirhouse import jobs
 from weirhouse.jobs.analysis.cluster_check import cluster_check
 from weirhouse.jobs.customers import master, release
 from weirhouse.jobs.food.warehouse import load_warehouse
@@ -89,6 +97,7 @@ COMMANDS = {
     "lake-crawl": crawler.crawl,
     "table-update": edits.audited_update,
     "table-delete": edits.audited_delete,
+    "table-compact": edits.compact_table,
     "table-convert": conversion.convert,
     "table-cluster": layout.write_clustered,
     "table-chunk": layout.write_chunks,
@@ -101,3 +110,14 @@ COMMANDS = {
     "table-orphans": quality.orphan_keys,
     "cluster-check": cluster_check,
 }
+
+
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of the ``queries`` modules, which take a session and a folder of tables."""
+    packages = [package.name for package in pkgutil.iter_modules(jobs.__path__, "weirhouse.jobs.") if package.ispkg]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{package}.queries") for package in packages)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -68,7 +68,8 @@ def food_cuisine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def food_cuisine_customers(spark: SparkSession, data_dir: str, cuisine: str = "Italian") -> DataFrame:
     """The order patterns of one cuisine with their customers."""
     orders, customers, restaurants = _staging(spark, data_dir)
-    return reports.cuisine_customers(_patterns(orders, customers, restaurants), latest_customers(customers), cuisine)
+    contacts = latest_customers(customers, "email", "city")
+    return reports.cuisine_customers(_patterns(orders, customers, restaurants), contacts, cuisine)
 
 
 def food_spend_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def food_spend_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 def food_restaurant_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest order pattern per restaurant name, by cuisine and overall."""
     orders, customers, restaurants = _staging(spark, data_dir)
-    return reports.restaurant_peaks(_patterns(orders, customers, restaurants), latest_restaurants(restaurants))
+    names = latest_restaurants(restaurants, "restaurant_name")
+    return reports.restaurant_peaks(_patterns(orders, customers, restaurants), names)
 
 
 def food_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def _staging(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _patterns(orders: DataFrame, customers: DataFrame, restaurants: DataFrame) -> DataFrame:
-    cuisines = latest_restaurants(restaurants).select("restaurant_id", "cuisine_type")
+    cuisines = latest_restaurants(restaurants, "cuisine_type")
     return order_patterns(orders, customers.select("customer_id").distinct(), cuisines)
 
 

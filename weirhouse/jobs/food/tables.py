@@ -5,6 +5,7 @@ its status.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +14,22 @@ from weirhouse.functions.dates import completed_years, date_key, day_name
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
 
+CUSTOMER_NAMES = ["first_name", "last_name"]
+CUSTOMER_DETAILS = ["email", "phone", "address", "city", "state", "zip_code"]
+RESTAURANT_ATTRIBUTES = ["restaurant_name", "cuisine_type", "city", "state", "zip_code", "phone", "email", "is_active"]
 PATTERN_GRAIN = ["customer_id", "restaurant_id", "date_key", "preferred_order_hour"]
 
 
-def latest_customers(staged: DataFrame) -> DataFrame:
-    """One row per customer. ``full_name`` is null if either name is."""
-    return last_per_key(staged, ["customer_id"], ["load_timestamp"]).select(
-        "customer_id",
-        "first_name",
-        "last_name",
-        F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
-        "email",
-        "phone",
-        "address",
-        "city",
-        "state",
-        "zip_code",
-        "registration_date",
-    )
+def latest_customers(staged: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer with the names and these columns. ``full_name`` is null if either name is."""
+    full_name = F.concat("first_name", F.lit(" "), "last_name").alias("full_name")
+    latest = _latest(staged, "customer_id", [*CUSTOMER_NAMES, *columns])
+    return latest.select("customer_id", *CUSTOMER_NAMES, full_name, *columns)
 
 
-def latest_restaurants(staged: DataFrame) -> DataFrame:
-    """One row per restaurant, active or not."""
-    return last_per_key(staged.drop("address"), ["restaurant_id"], ["load_timestamp"]).select(
-        "restaurant_id", "restaurant_name", "cuisine_type", "city", "state", "zip_code", "phone", "email", "is_active"
-    )
+def latest_restaurants(staged: DataFrame, *columns: str) -> DataFrame:
+    """One row per restaurant, active or not, with these columns."""
+    return _latest(staged, "restaurant_id", columns)
 
 
 def customer_profiles(staged: DataFrame, orders: DataFrame, today: dt.date) -> DataFrame:
@@ -57,7 +49,7 @@ def customer_profiles(staged: DataFrame, orders: DataFrame, today: dt.date) -> D
     age_group = F.when(years <= 25, "18-25").when(years <= 35, "26-35").when(years <= 50, "36-50").otherwise("50+")
     segment = F.when(spend < 500, "REGULAR").when(spend <= 2000, "GOLD").otherwise("PLATINUM")
     tier = F.when(order_count < 5, "NEW").when(order_count <= 15, "LOYAL").otherwise("VIP")
-    customers = latest_customers(staged)
+    customers = latest_customers(staged, *CUSTOMER_DETAILS, "registration_date")
     return customers.join(activity, "customer_id", "left").select(
         *customers.drop("registration_date").columns,
         age_group.alias("age_group"),
@@ -107,3 +99,7 @@ def order_patterns(orders: DataFrame, customers: DataFrame, restaurants: DataFra
         "avg_delivery_distance": F.lit(None).cast("decimal(8,2)"),
     }
     return known.withColumns(derived).drop("order_day", "cuisine_type")
+
+
+def _latest(staged: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return last_per_key(staged.select(key, *columns, "load_timestamp"), [key], ["load_timestamp"]).select(key, *columns)

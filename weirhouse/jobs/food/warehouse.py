@@ -10,7 +10,13 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.jobs.food.tables import PATTERN_GRAIN, customer_profiles, latest_restaurants, order_patterns
+from weirhouse.jobs.food.tables import (
+    PATTERN_GRAIN,
+    RESTAURANT_ATTRIBUTES,
+    customer_profiles,
+    latest_restaurants,
+    order_patterns,
+)
 from weirhouse.plans.concurrency import run_together
 from weirhouse.warehouse.audit import AuditLog, RowCounts
 from weirhouse.warehouse.dimensions import calendar, merge_dimension
@@ -60,7 +66,7 @@ class FoodWarehouse:
     def load_restaurants(self, restaurants: DataFrame) -> None:
         """Write the restaurant dimension."""
         with self._audited("stg_restaurants", "dim_restaurants") as counts:
-            latest = latest_restaurants(restaurants)
+            latest = latest_restaurants(restaurants, *RESTAURANT_ATTRIBUTES)
             counts.inserted = merge_dimension(self.restaurants, latest, "restaurant_key", ["restaurant_id"])
 
     def load_fact(self, orders: DataFrame) -> None:

@@ -8,9 +8,9 @@ from weirhouse.functions.columns import is_true
 from weirhouse.jobs.loans.credit import credit_profiles, latest_profiles
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.components import component_roots
-from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.workspace import materialise
 from weirhouse.streaming.sinks import Stream, start_batches
+from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
 LOWEST_TRUSTED_SCORE = 600
@@ -53,7 +53,7 @@ def start_alerts(events: Stream, bureau_lines: DataFrame, folder: str, every: st
             .select("event_id", "application_id", "customer_id", "credit_score", "requested_amount", "fraud_reason")
             .dropDuplicates(["event_id"])
         )
-        stored.append(missing_rows(stored.read(), alerts, ["event_id"]) if stored.exists() else alerts, batch)
+        stored.append(unseen_rows(stored, alerts, ["event_id"]), batch)
 
     return start_batches(applications, folder, raise_alerts, every=every)
 

@@ -12,6 +12,7 @@ from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.streaming.json_inbox import start_json_inbox
+from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
 EVENT_SCHEMA = """
@@ -96,10 +97,8 @@ class StagingArea:
         The application table is written last and so says which events are done. Checking against it, rather than
         against stream state, needs no watermark and no memory that grows with the events.
         """
-        fresh = first_per_key(events.dropna(subset=["event_id"]), ["event_id"], ["ingestion_ts"])
-        if self.applications.exists():
-            fresh = missing_rows(self.applications.read(), fresh, ["event_id"])
-        parts = split_events(materialise(fresh, "loan-events"))
+        distinct = first_per_key(events.dropna(subset=["event_id"]), ["event_id"], ["ingestion_ts"])
+        parts = split_events(materialise(unseen_rows(self.applications, distinct, ["event_id"]), "loan-events"))
         load = (self.applications.last_batch or 0) + 1
 
         def add(table: StoredTable, rows: DataFrame) -> None:

@@ -15,9 +15,10 @@ from weirhouse.jobs.loans.fraud import with_fraud_flags
 from weirhouse.jobs.loans.staging import Staged, StagingArea
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import first_per_key
-from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
+from weirhouse.plans.workspace import temporary_steps
 from weirhouse.warehouse.dimensions import extend_dimension, merge_dimension
+from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
 EVENT_ORDER = ["ingestion_ts", "event_id"]
@@ -99,6 +100,7 @@ class LoanStar:
         members = credit_profiles(bureau_lines)
         return extend_dimension(self.credit, members, "credit_key", ["customer_id", "report_date"])
 
+    @temporary_steps()
     def add_applications(self, staged_applications: DataFrame) -> int:
         """Add the applications that the fact lacks, judged by the stored dimensions, and return their number."""
         applications = (
@@ -107,8 +109,7 @@ class LoanStar:
             .select(*APPLICATION_IDS, "customer_id", "device_id", "channel", *LOAN_TERMS)
             .dropDuplicates(["event_id"])
         )
-        if self.fact.exists():
-            applications = missing_rows(self.fact.read(), applications, ["event_id"])
+        applications = unseen_rows(self.fact, applications, ["event_id"])
 
         scores = latest_profiles(self.credit.read(), "credit_key", "credit_score")
         applicants = self.customers.read().select("customer_id", "customer_key").join(scores, "customer_id", "left")

@@ -1,8 +1,10 @@
 """The four raw extracts: the users, and three sheets of figures per country. All their values are text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.sources.tables import read_table
+
 # The columns of each country sheet, in the order of the supplied files.
 SHEET_COLUMNS = {
     "buyers": """
@@ -30,9 +32,11 @@ SHEET_COLUMNS = {
 EXTRACTS = ("users", *SHEET_COLUMNS)
 
 
-def sheet(stacked_sheets: DataFrame, name: str) -> DataFrame:
-    """One sheet out of a table that holds all three, told apart by the column ``sheet``."""
-    return stacked_sheets.where(F.col("sheet") == name).select(*SHEET_COLUMNS[name])
+def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One extract from a data folder, where the three sheets are stacked in one table."""
+    if name == "users":
+        return read_table(spark, data_dir, "market_users", all_cores=True)
+    return read_table(spark, data_dir, "market_sheets").where(F.col("sheet") == name).select(*SHEET_COLUMNS[name])
 
 
 def figure_types(name: str) -> dict[str, str]:

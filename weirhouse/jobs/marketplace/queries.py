@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.jobs.marketplace.extracts import sheet
+from weirhouse.jobs.marketplace.extracts import read_extract
 from weirhouse.jobs.marketplace.layers import load_silver_table, store_bronze_table
 from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.layout import write_chunks
@@ -40,13 +40,6 @@ def market_user_chunks(spark: SparkSession, data_dir: str, chunks: int = 5) -> D
     return written.select("row_no", "chunk_no", "user_id", "country")
 
 
-def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four raw extracts."""
-    if name == "users":
-        return read_table(spark, data_dir, "market_users", all_cores=True)
-    return sheet(read_table(spark, data_dir, "market_sheets"), name)
-
-
 def _silver_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = new_run_folder(spark, "marketplace")
     store_bronze_table(read_extract(spark, data_dir, name), f"{lake}/bronze", name)

@@ -27,9 +27,11 @@ def start_ingest(
 ) -> StreamingQuery:
     """Write albums, artists and songs from each new playlist file, then move the file to the archive.
 
-    A file goes to ``archived/`` there, or to ``rejected/`` if it is no JSON object; other names than ``*.json`` stay
-    in the inbox. Each batch writes its tables, then notes its files in a ledger, and only then moves them. A batch that
-    is replayed after the ledger has it just finishes the moves, since some of its files may be gone.
+    A file goes to ``archived/`` there, or to ``rejected/`` if it is no JSON object. Other names than ``*.json`` stay
+    in the inbox, and so does a name that has been processed before.
+
+    Each batch writes its tables, then notes its files in a ledger, and only then moves them. A batch that is replayed
+    after the ledger has it just finishes the moves, since some of its files may be gone.
     """
     ledger = _ledger(spark, output)
 
@@ -49,15 +51,16 @@ def start_ingest(
 
 
 def file_outcomes(spark: SparkSession, inbox: str, output: str, archive: str) -> DataFrame:
-    """Where every file lies now: ``archived`` with its ``item_count``, ``rejected``, or ``ignored`` in the inbox."""
-    waiting = list_files(spark, inbox).select("file_path", F.lit("ignored").alias("outcome"))
+    """Where every file lies: ``archived`` with its ``item_count``, ``rejected``, or ``waiting`` or ``ignored``."""
+    state = F.when(F.col("file_path").endswith(PLAYLIST_SUFFIX), "waiting").otherwise("ignored")
+    unmoved = list_files(spark, inbox).select("file_path", state.alias("outcome"))
     parts = F.split("file_path", "/", 2)
     moved = list_files(spark, archive).select(parts[1].alias("file_path"), parts[0].alias("outcome"))
     ledger = _ledger(spark, output)
     if not ledger.exists():
-        return waiting.withColumn("item_count", F.lit(None).cast("bigint"))
+        return unmoved.withColumn("item_count", F.lit(None).cast("bigint"))
     counts = ledger.read().groupBy("file_path").agg(F.max_by("item_count", "run_no").alias("item_count"))
-    return stack([waiting, moved.join(counts, "file_path", "left")])
+    return stack([unmoved, moved.join(counts, "file_path", "left")])
 
 
 def _empty_files(spark: SparkSession, inbox: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.json_decoding import decode_array
-from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.files import WholeFiles
 from weirhouse.sources.formats import CSV
+from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
 COIN_SCHEMA = """
@@ -29,9 +29,8 @@ def load_snapshots(files: WholeFiles, folder: str, top: int = 10) -> int:
     Each load also leaves its rows under ``transformed/`` and the entries that it refused under ``rejected/``, as CSV.
     """
     history = coin_history(files.sparkSession, folder)
-    if history.exists():
-        files = missing_rows(history.read().where(F.col("rank_no") == 1), files, ["file_path"])
-    snapshots = materialise(decode_array(files, "file_text", COIN_SCHEMA, "coins").drop("file_text"), "coins")
+    new_files = unseen_rows(history, files, ["file_path"])
+    snapshots = materialise(decode_array(new_files, "file_text", COIN_SCHEMA, "coins").drop("file_text"), "coins")
     load = (history.last_batch or 0) + 1
     CSV.write(rejected_entries(snapshots), f"{folder}/rejected/load={load}")
     return history.append(CSV.store(largest_coins(snapshots, top), f"{folder}/transformed/load={load}"), load)

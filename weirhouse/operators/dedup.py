@@ -1,7 +1,8 @@
 """Choosing one row per key.
 
 The choice is an aggregate, not a window: each task reduces its rows of a key to one before the shuffle, so a
-key with a third of all rows costs no more than any other.
+key with a third of all rows costs no more than any other. Spark cannot prune columns through it, so select
+those that are needed first.
 """
 
 from collections.abc import Callable, Sequence

@@ -43,7 +43,7 @@ def upsert(
 
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target lacks: what an insert-only merge adds."""
+    """The source rows whose key the target lacks."""
     return source.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
 
 

@@ -20,6 +20,9 @@ PLACE = "_place"
 # monotonically_increasing_id keeps the row's number within its partition in the lower 33 bits.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
+# Up to this many leading rows are found by a top-k search in each task, without sorting the table.
+_SHORT_SLICE = 1_000
+
 
 def sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``BLOCK``, which rises with ``order``, and ``PLACE``, the row's position in its block from 0.
@@ -106,6 +109,8 @@ def slice_rows(
     """Every ``step``-th row from position ``start`` to ``stop``, with its position from 0 as ``name``."""
     if start < 0 or step < 1 or (stop is not None and stop < 0):
         raise ValueError("A slice needs positions of at least 0 and a step of at least 1.")
+    if stop is not None and stop < _SHORT_SLICE:
+        rows = rows.orderBy(*order).limit(stop + 1)
     position = F.col(name)
     wanted = (position >= start) & ((position - start) % step == 0)
     if stop is not None:

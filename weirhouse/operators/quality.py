@@ -27,13 +27,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def repeated_key_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The repeated keys with ``versions``, their number of different rows: 1 is redelivery, more a conflict."""
-    # Finding the keys first means that whole rows are compared for those few keys only.
     key = F.struct(*keys)
     suspects = materialise(repeated_keys(rows, keys).select(key.alias("_key")), "repeated-keys")
+    # If the suspects are few enough to broadcast, Spark moves this join ahead of the first aggregate, so only their
+    # rows are compared. Otherwise copies are counted away before they could pile up under one key.
     return (
-        rows.join(suspects, key == F.col("_key"), "left_semi")
-        .groupBy(*rows.columns)
+        rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
+        .join(suspects, key == F.col("_key"), "left_semi")
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
     )

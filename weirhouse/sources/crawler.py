@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,21 @@ _REPORT_SCHEMA = """
 """
 
 
+class _Report(NamedTuple):
+    database: str
+    table_name: str
+    folder: str
+    file_format: str
+    columns: str
+    partition_columns: str
+    partitions: int
+    data_files: int
+    skipped_files: int
+    row_count: int
+    unreadable: int
+    action: str
+
+
 @dataclass(frozen=True)
 class _Layout:
     """What most data files of a folder have in common."""
@@ -52,12 +68,13 @@ def crawl(spark: SparkSession, lake: str, database: str) -> DataFrame:
     ``partition_0``, ``partition_1`` and so on. Spark reads every file of a partition, unfinished uploads too, so such
     a table gets the suffix ``_files`` and the plain name goes to a view of its data files.
 
-    ``action`` is ``created``, ``updated`` if the columns have changed since the last crawl, or ``refreshed``.
+    ``action`` is ``created``, ``updated`` if the columns have changed since the last crawl, ``refreshed`` if they have
+    not, or ``skipped`` if no record could be read.
     """
     lake = FileSystem(spark, lake).qualified(lake)
     files = materialise(_classified(list_files(spark, lake)), "lake-files")
-    report = run_for_each(spark, lambda layout: _register(files, lake, database, layout), _layouts(files))
-    return literal_table(spark, filter(None, report), _REPORT_SCHEMA)
+    report = run_for_each(spark, lambda layout: _crawl_folder(files, lake, database, layout), _layouts(files))
+    return literal_table(spark, report, _REPORT_SCHEMA)
 
 
 def _classified(files: DataFrame) -> DataFrame:
@@ -94,43 +111,44 @@ def _layouts(files: DataFrame) -> list[_Layout]:
     return [_Layout(**row.asDict()) for row in found.collect()]
 
 
-def _register(files: DataFrame, lake: str, database: str, layout: _Layout) -> tuple | None:
-    spark = files.sparkSession
-    path = f"{lake}/{layout.folder}"
-    label, file_format, contents = _infer(spark, lake, layout)
-    file_format = file_format.with_options(pathGlobFilter=layout.name_pattern)
+def _crawl_folder(files: DataFrame, lake: str, database: str, layout: _Layout) -> _Report:
+    name = re.sub(r"\W|\A(?=\d)", "_", layout.folder.lower(), flags=re.ASCII)
+    label, file_format, contents = _infer(files.sparkSession, lake, layout)
     schema = StructType([column for column in contents.schema if column.name not in layout.partition_columns])
-    if not schema.fields:
-        return None
+    table = f"{quoted(database)}.{name}"
+    action = _register(files, lake, table, layout, file_format, schema) if schema.fields else "skipped"
+    return _Report(
+        database=database,
+        table_name=name,
+        folder=layout.folder,
+        file_format=label,
+        columns=", ".join(column.simpleString() for column in schema),
+        partition_columns=", ".join(layout.partition_columns),
+        partitions=layout.partitions,
+        data_files=layout.data_files,
+        skipped_files=layout.all_files - layout.data_files,
+        row_count=contents.records,
+        unreadable=contents.unreadable,
+        action=action,
+    )
+
 
-    name = re.sub(r"\W", "_", layout.folder.lower(), flags=re.ASCII)
-    table, all_files = (f"{quoted(database)}.{quoted(name + suffix)}" for suffix in ("", "_files"))
+def _register(
+    files: DataFrame, lake: str, table: str, layout: _Layout, file_format: FileFormat, schema: StructType
+) -> str:
+    """Declare the table and tell how that changed the catalog."""
+    spark, path = files.sparkSession, f"{lake}/{layout.folder}"
     known_columns = spark.table(table).dtypes if spark.catalog.tableExists(table) else None
     if layout.partition_columns:
+        all_files = f"{table}_files"
         declare_external_table(spark, all_files, path, file_format, schema, layout.partition_columns)
         _register_partitions(files, all_files, path, layout)
         declare_view_of_files(spark, table, all_files, rf"\.{layout.extension}(\.gz)?$")
     else:
-        declare_external_table(spark, table, path, file_format, schema)
-
+        declare_external_table(spark, table, path, file_format.with_options(pathGlobFilter=layout.name_pattern), schema)
     if known_columns is None:
-        action = "created"
-    else:
-        action = "refreshed" if known_columns == spark.table(table).dtypes else "updated"
-    return (
-        database,
-        name,
-        layout.folder,
-        label,
-        ", ".join(column.simpleString() for column in schema),
-        ", ".join(layout.partition_columns),
-        layout.partitions,
-        layout.data_files,
-        layout.all_files - layout.data_files,
-        contents.records,
-        contents.unreadable,
-        action,
-    )
+        return "created"
+    return "refreshed" if known_columns == spark.table(table).dtypes else "updated"
 
 
 def _register_partitions(files: DataFrame, table: str, path: str, layout: _Layout) -> None:

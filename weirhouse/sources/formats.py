@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.columns import Schema, as_struct_type
-from weirhouse.sources.tables import literal_table
+from weirhouse.sources.tables import NO_FILE_IS_TOO_OLD, literal_table
 
 UNREADABLE = "_unreadable"
 
@@ -41,7 +41,8 @@ class FileFormat:
 
     def read_stream(self, spark: SparkSession, folder: str, schema: Schema, **options: Any) -> DataFrame:
         """Read each file that is or will be in the folder once."""
-        return spark.readStream.load(folder, self.source, schema, **{**self.read_options, **options})
+        options = {**NO_FILE_IS_TOO_OLD, **self.read_options, **options}
+        return spark.readStream.load(folder, self.source, schema, **options)
 
     def write(
         self, rows: DataFrame, folder: str, *, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: Any

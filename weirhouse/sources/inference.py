@@ -1,9 +1,8 @@
 """Finding out how text files are laid out and what types they hold, by aggregates over all their records.
 
-Spark's own inference for records that span lines handles the files one by one, which takes hours on a large lake.
+Spark's own inference for records that span lines handles the files one by one, which is far too slow for a lake.
 """
 
-import itertools
 import re
 from typing import NamedTuple
 
@@ -39,23 +38,27 @@ def likeliest_delimiter(lines: DataFrame) -> str:
 
 def json_contents(texts: DataFrame) -> Contents:
     """The merged fields of the JSON objects, or arrays of objects, in the column ``value``."""
-    elements = F.coalesce(F.try_variant_get("json", "$", "array<variant>"), F.array("json"))
-    candidates = decode_variant(texts.where(F.trim("value") != ""), "value", "json").select(F.explode(elements))
-    record = F.when(is_json_object(F.col("col")), F.col("col"))
+    documents = decode_variant(texts.where(F.trim("value") != ""), "value", "document")
+    elements = F.coalesce(F.try_variant_get("document", "$", "array<variant>"), F.array("document"))
+    candidates = documents.select(F.explode(elements).alias("candidate"))
+    record = F.when(is_json_object(F.col("candidate")), F.col("candidate"))
     merged, records, total = candidates.agg(F.schema_of_variant_agg(record), F.count(record), F.count("*")).first()
     schema = _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if records else T.StructType()
     return Contents(schema, records, total - records)
 
 
 def delimited_contents(text_fields: DataFrame) -> Contents:
-    """For columns of text, the narrowest type of each that loses none of its values."""
+    """For columns of text, the narrowest type of each that loses nothing, not even the leading zero of a code."""
+    text = F.col("text")
     cells = text_fields.select(F.posexplode(F.array("*")).alias("position", "text")).groupBy("position", "text").count()
-    fits = [F.bool_and(F.when(F.col("text").isNotNull(), parse("text", kind).isNotNull())) for kind in _TEXT_CANDIDATES]
-    types, records = {}, 0
-    for position, records, *fitting in cells.groupBy("position").agg(F.sum("count"), *fits).collect():
-        types[position] = next(itertools.compress(_TEXT_CANDIDATES, fitting), "string")
-    columns = (f"{quoted(name)} {types.get(at, 'string')}" for at, name in enumerate(text_fields.columns))
-    return Contents(as_struct_type(", ".join(columns)), records)
+    fits = [
+        F.when(text.isNotNull(), parse(text, kind).isNotNull() & ~text.rlike(r"\A0\d")) for kind in _TEXT_CANDIDATES
+    ]
+    narrowest = F.coalesce(*(F.when(F.bool_and(fit), kind) for kind, fit in zip(_TEXT_CANDIDATES, fits)))
+    found = cells.groupBy("position").agg(narrowest.alias("type"), F.sum("count").alias("records")).collect()
+    types = {column.position: column.type for column in found}
+    columns = (f"{quoted(name)} {types.get(position) or 'string'}" for position, name in enumerate(text_fields.columns))
+    return Contents(as_struct_type(", ".join(columns)), found[0].records if found else 0)
 
 
 def _readable(inferred: T.DataType) -> T.DataType:

@@ -38,7 +38,11 @@ class Database:
         self._write(rows, table, "overwrite")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert the rows. Each task is one transaction, so a task that fails leaves none of its rows behind."""
+        """Insert the rows.
+
+        Each task is one transaction, so one that fails leaves nothing behind. One that is lost just after its commit
+        does insert its rows again, so give the table a unique key where that must not happen.
+        """
         self._write(rows, table, "append")
 
     def read_table(self, spark: SparkSession, table: str, *, split_by: str) -> DataFrame:

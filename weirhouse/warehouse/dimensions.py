@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import date_key, day_name
-from weirhouse.operators.merge import missing_rows, upsert
+from weirhouse.operators.merge import upsert
 from weirhouse.operators.ordering import with_row_number
 from weirhouse.plans.workspace import temporary_steps
+from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -63,8 +64,5 @@ def calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> Data
 
 
 def _keyed_newcomers(table: StoredTable, members: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
-    if not table.exists():
-        return with_surrogate_keys(members, key, natural_key)
-    stored = table.read()
-    greatest = stored.agg(F.max(key)).first()[0] or 0
-    return with_surrogate_keys(missing_rows(stored, members, natural_key), key, natural_key, after=greatest)
+    greatest = table.read().agg(F.max(key)).first()[0] if table.exists() else None
+    return with_surrogate_keys(unseen_rows(table, members, natural_key), key, natural_key, after=greatest or 0)

@@ -4,7 +4,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from weirhouse.operators.merge import delete_where, required_expression, update_where, upsert
+from weirhouse.operators.merge import delete_where, missing_rows, required_expression, update_where, upsert
+from weirhouse.plans.workspace import materialise
 from weirhouse.warehouse.audit import AuditLog
 from weirhouse.warehouse.stored import StoredTable
 
@@ -30,6 +31,19 @@ def upsert_rows(table: StoredTable, source: DataFrame, keys: Sequence[str], *, v
         table.replace(upsert(table.read(), source, keys, version=version))
 
 
+def unseen_rows(table: StoredTable, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a load whose key the table lacks: what an insert-only merge adds.
+
+    An anti join alone would shuffle every stored key for every load. The load is stored first instead, so that Spark
+    knows its size: a small one is broadcast, and the table's keys are only scanned.
+    """
+    if not table.exists():
+        return load
+    load = materialise(load, "load")
+    known = table.read().join(load.select(*keys), list(keys), "left_semi")
+    return missing_rows(known, load, keys)
+
+
 def audited_update(
     spark: SparkSession, warehouse: str, table: str, assignments: Mapping[str, str], condition: str
 ) -> int:
@@ -48,6 +62,13 @@ def audited_delete(spark: SparkSession, warehouse: str, table: str, condition: s
     return counts.deleted
 
 
+def compact_table(spark: SparkSession, path: str) -> list[str]:
+    """Rewrite a stored table as one folder, and return the folders that it no longer uses."""
+    table = StoredTable(spark, path)
+    table.compact()
+    return table.unused_folders()
+
+
 def _named_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     if not name or not name.isidentifier():
         raise ValueError(f"{name!r} is not a table name.")
