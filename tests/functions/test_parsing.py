@@ -26,7 +26,8 @@ CASES = {
 
 @pytest.mark.parametrize("data_type", CASES)
 def test_text_is_read_strictly(spark, data_type):
-    cases = {**CASES[data_type], None: None, "": None, "n/a": None}
+    padded = {f"  {text} ": value for text, value in CASES[data_type].items()}
+    cases = {**CASES[data_type], **padded, None: None, "": None, "n/a": None}
     assert evaluate(spark, parse("x", data_type), cases) == list(cases.values())
 
 

@@ -14,7 +14,7 @@ CUSTOMERS = f"customer_id bigint, first_name string, last_name string, registrat
 RESTAURANTS = f"restaurant_id bigint, restaurant_name string, cuisine_type string, is_active boolean, {CONTACT}"
 ORDERS = """
     customer_id bigint, restaurant_id bigint, order_date timestamp_ntz,
-    total_amount decimal(10,2), delivery_address string
+    total_amount decimal(10,2), delivery_address string, load_timestamp timestamp_ntz
 """
 
 
@@ -103,3 +103,18 @@ def test_a_customer_keeps_their_key_when_a_smaller_id_arrives(spark, folder):
     warehouse.load_customers(records(spark, CUSTOMERS, {"customer_id": 7, "city": "Old"}), orders)
     warehouse.load_customers(records(spark, CUSTOMERS, {"customer_id": 7, "city": "New"}, {"customer_id": 3}), orders)
     assert rows_of(warehouse.customers.read(), "customer_key", "customer_id", "city") == [(1, 7, "New"), (2, 3, None)]
+
+
+def test_a_nightly_load_rebuilds_only_the_months_of_newly_staged_orders(spark, folder):
+    customers, restaurants = records(spark, CUSTOMERS, {"customer_id": 1}), records(
+        spark, RESTAURANTS, {"restaurant_id": 1}
+    )
+    earlier = [order(order_date=at(day), load_timestamp=at(day)) for day in ("2024-01-15", "2024-02-15")]
+    late = order(order_date=at("2024-01-15"), load_timestamp=at("2024-03-01 02:00"))
+    warehouse = FoodWarehouse(spark, folder, TODAY)
+    warehouse.load(records(spark, ORDERS, *earlier), customers, restaurants)
+    february = {path for path in warehouse.fact.read().inputFiles() if "=202402" in path}
+    warehouse.load_fact(records(spark, ORDERS, *earlier, late), since=dt.date(2024, 3, 1))
+
+    assert rows_of(warehouse.fact.read(), "date_key", "order_count") == [(20240115, 2), (20240215, 1)]
+    assert february and february < set(warehouse.fact.read().inputFiles())

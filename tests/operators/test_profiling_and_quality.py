@@ -52,6 +52,18 @@ def test_histogram_has_every_bin(spark, values, counts):
     assert rows_of(bins, "bin_no", "value_count") == list(enumerate(counts))
 
 
+def test_frequencies_of_columns_of_different_types(spark):
+    table = literal_table(spark, [(7, ""), (7, "b"), (None, "b"), (3, "B")], "n int, s string")
+    expected = [("n", "3", 1, 2), ("n", "7", 2, 1), ("s", "", 1, 2), ("s", "B", 1, 3), ("s", "b", 2, 1)]
+    assert rows_of(profiling.value_frequencies(table, ["n", "s"])) == expected
+
+
+def test_approximate_quartiles_of_small_groups_are_their_own_values(spark):
+    rows = [(None, float(value)) for value in (-4, 1, 1, 9)] + [("one", 2.5), ("one", None), ("none", None)]
+    quartiles = profiling.approximate_quartiles(literal_table(spark, rows, "key string, x double"), ["key"], "x")
+    assert rows_of(quartiles) == [(None, 4, -4.0, 1.0, 1.0), ("one", 1, 2.5, 2.5, 2.5)]
+
+
 def test_composite_keys_tell_redelivery_from_conflict(spark):
     rows = [(1, None, "x"), (1, None, "x"), (1, 2, "x"), (1, 2, None), (1, 2, None), (3, 3, "x")]
     table = literal_table(spark, rows, "a int, b int, v string")

@@ -64,5 +64,5 @@ def parse_day_first_date(text: ColumnOrName, *, strict: bool = False) -> Column:
 
 
 def _cast_if_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(rf"\A{pattern}\z"), trimmed.try_cast(data_type))
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A *{pattern} *\z"), text.try_cast(data_type))

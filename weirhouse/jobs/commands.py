@@ -69,9 +69,11 @@ COMMANDS = {
     "air-quality-counts": air_quality.start_minute_counts,
     "logs-decode": logs.run_log_decoder,
     "purchases-quarantine": purchases.start_quarantine,
+    "purchases-recover": purchases.recovered_purchases,
     "purchases-high-value": purchases.start_high_value,
     "clicks-archive": clicks.archive_clicks,
     "bikes-route": bike_feeds.route_feeds,
+    "bikes-availability": bike_feeds.station_availability,
     "topic-archive": archive.start_archiving,
     "topic-fields": archive.field_history,
     "topic-replay": consumers.start_replay,

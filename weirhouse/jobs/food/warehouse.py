@@ -1,15 +1,16 @@
 """The stored food warehouse and its audited loads.
 
-Each load writes its whole table, so a rerun doubles nothing. Members keep their keys from load to load, so the fact
+Each load replaces what it writes, so a rerun doubles nothing. Members keep their keys from load to load, so the fact
 stays valid even if a run stops before it is rebuilt.
 """
 
 import datetime as dt
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.dates import date_key, in_interval
 from weirhouse.jobs.food.tables import (
     PATTERN_GRAIN,
     RESTAURANT_ATTRIBUTES,
@@ -69,18 +70,24 @@ class FoodWarehouse:
             latest = latest_restaurants(restaurants, *RESTAURANT_ATTRIBUTES)
             counts.inserted = merge_dimension(self.restaurants, latest, "restaurant_key", ["restaurant_id"])
 
-    def load_fact(self, orders: DataFrame) -> None:
-        """Write the order patterns with the keys of the stored dimensions, in monthly partitions."""
+    def load_fact(self, orders: DataFrame, since: dt.date | None = None) -> None:
+        """Write the order patterns with the keys of the stored dimensions, in monthly partitions.
+
+        With ``since``, only the months with an order staged from that day on are rebuilt, however late it came. The
+        others keep the cuisines and the set of known members that they were built with.
+        """
         with self._audited("stg_orders", FACT) as counts:
-            patterns = order_patterns(
-                orders,
-                self.customers.read().select("customer_id", "customer_key"),
-                self.restaurants.read().select("restaurant_id", "restaurant_key", "cuisine_type"),
-            )
-            order_month = F.expr("int(date_key div 100)").alias("order_month")
-            counts.inserted = self.fact.replace(patterns.select(*FACT_COLUMNS, order_month))
-
-    def load(self, orders: DataFrame, customers: DataFrame, restaurants: DataFrame) -> None:
+            if since is None or not self.fact.exists():
+                counts.inserted = self.fact.replace(self._fact_rows(orders))
+            else:
+                dated = orders.dropna(subset=["order_date"]).withColumn("order_month", _month(date_key("order_date")))
+                months = self.fact.partitions_of(dated.where(in_interval("load_timestamp", since)))
+                rebuilt = self._fact_rows(dated.where(F.col("order_month").isin(months)))
+                counts.inserted = self.fact.replace_partitions(rebuilt, months)
+
+    def load(
+        self, orders: DataFrame, customers: DataFrame, restaurants: DataFrame, since: dt.date | None = None
+    ) -> None:
         """Write the three dimensions and then the fact."""
 
         def audited_dimensions() -> None:
@@ -88,16 +95,36 @@ class FoodWarehouse:
             self.load_restaurants(restaurants)
 
         run_together(self._spark, self.load_dates, audited_dimensions)
-        self.load_fact(orders)
+        self.load_fact(orders, since)
+
+    def _fact_rows(self, orders: DataFrame) -> DataFrame:
+        patterns = order_patterns(
+            orders,
+            self.customers.read().select("customer_id", "customer_key"),
+            self.restaurants.read().select("restaurant_id", "restaurant_key", "cuisine_type"),
+        )
+        return patterns.select(*FACT_COLUMNS, _month(F.col("date_key")).alias("order_month"))
 
     def _audited(self, source: str, target: str) -> AbstractContextManager[RowCounts]:
         return self.audit.record(f"JOB_{source}_TO_{target}_LOAD", source, target)
 
 
 def load_warehouse(
-    orders: DataFrame, customers: DataFrame, restaurants: DataFrame, folder: str, today: dt.date
+    orders: DataFrame,
+    customers: DataFrame,
+    restaurants: DataFrame,
+    folder: str,
+    today: dt.date,
+    since: dt.date | None = None,
 ) -> DataFrame:
-    """Load the whole food warehouse from its three staging tables and return the audit trail."""
+    """Load the whole food warehouse from its three staging tables and return the audit trail.
+
+    With ``since``, the fact is rebuilt only for the months that have orders staged from that day on.
+    """
     warehouse = FoodWarehouse(orders.sparkSession, folder, today)
-    warehouse.load(orders, customers, restaurants)
+    warehouse.load(orders, customers, restaurants, since)
     return warehouse.audit.read()
+
+
+def _month(day_key: Column) -> Column:
+    return F.floor(day_key / 100).cast("int")

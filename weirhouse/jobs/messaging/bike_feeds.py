@@ -1,14 +1,17 @@
 """Bike-share feed documents split into one message per station."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.dedup import last_per_key
 from weirhouse.operators.json_decoding import decode_object, is_json_object, variant_value
 from weirhouse.sources.files import WholeFiles
 from weirhouse.sources.formats import PARQUET
 
+INFORMATION_TOPIC, STATUS_TOPIC = "bikes_station_information", "bikes_station_status"
+
 # The folder of each feed and the topic for its stations.
-FEED_TOPICS = {"bike_feeds/information/": "bikes_station_information", "bike_feeds/status/": "bikes_station_status"}
+FEED_TOPICS = {"bike_feeds/information/": INFORMATION_TOPIC, "bike_feeds/status/": STATUS_TOPIC}
 
 
 def station_messages(files: WholeFiles) -> DataFrame:
@@ -19,20 +22,38 @@ def station_messages(files: WholeFiles) -> DataFrame:
     as_written = F.from_json("file_text", "data struct<stations: array<string>>")["data"]["stations"]
     stations = (
         decode_object(feeds, "file_text", "data struct<stations: array<variant>>")
-        .select("file_path", "topic", "data.stations", as_written.alias("texts"))
-        .select("file_path", "topic", "texts", F.posexplode("stations").alias("station_no", "station"))
+        .withColumns({"value": F.col("data.stations"), "text": as_written})
+        .where(F.col("value").isNotNull())
+        .select("*", F.posexplode(F.arrays_zip("value", "text")).alias("station_no", "station"))
     )
-    station = F.col("station")
-    original = F.when(is_json_object(station), F.get("texts", "station_no"))
+    value = F.col("station.value")
     return stations.select(
-        "file_path",
+        *files.drop("file_text").columns,
         "station_no",
         "topic",
-        variant_value(station, "$.station_id", "string").alias("station_id"),
-        F.coalesce(original, F.to_json(station)).alias("msg_value"),
+        variant_value(value, "$.station_id", "string").alias("station_id"),
+        F.coalesce(F.when(is_json_object(value), F.col("station.text")), F.to_json(value)).alias("msg_value"),
     )
 
 
 def route_feeds(files: WholeFiles, folder: str) -> DataFrame:
     """Write the station messages of each bike-share feed into the folder of its topic, and return them."""
-    return PARQUET.store(station_messages(files), folder, partition_by=["topic"])
+    return PARQUET.store(station_messages(files.select("file_path", "file_text")), folder, partition_by=["topic"])
+
+
+def station_availability(files: WholeFiles) -> DataFrame:
+    """Report each bike station's name and capacity beside its free bikes and docks, from the latest feed of each."""
+    identified = station_messages(files).where(F.col("station_id").isNotNull())
+    latest = last_per_key(identified, ["topic", "station_id"], ["landed_at", "file_path", "station_no"])
+    schema = "name string, capacity int, num_bikes_available int, num_docks_available int"
+
+    def from_topic(topic: str, column: str) -> Column:
+        return F.max(F.when(F.col("topic") == topic, F.col(column)))
+
+    return decode_object(latest, "msg_value", schema).groupBy("station_id").agg(
+        from_topic(INFORMATION_TOPIC, "name").alias("name"),
+        from_topic(INFORMATION_TOPIC, "capacity").alias("capacity"),
+        from_topic(STATUS_TOPIC, "num_bikes_available").alias("free_bikes"),
+        from_topic(STATUS_TOPIC, "num_docks_available").alias("free_docks"),
+        from_topic(STATUS_TOPIC, "landed_at").alias("status_at"),
+    )

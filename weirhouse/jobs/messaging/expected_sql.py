@@ -96,3 +96,29 @@ CLICK_VISITOR_PROFILES = f"""
         PARTITION BY email, label ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC
     ) = 1
 """
+
+PURCHASE_DRIFT_RECOVERY = f"""
+    SELECT partition_no, msg_offset, buyer AS username, unit AS currency,
+        {json_field("doc", "amount_pennies", "BIGINT")} / 100 AS amount
+    FROM {_PURCHASES} WHERE buyer IS NOT NULL AND unit IS NOT NULL AND paid IS NULL AND amount IS NOT NULL
+"""
+
+BIKE_STATION_AVAILABILITY = f"""
+    WITH latest AS (
+        SELECT *, {json_field("station", "station_id")} AS station_id, split_part(file_path, '/', 2) AS feed
+        FROM (
+            SELECT file_path, landed_at,
+                {json_elements(json_document("file_text"), "$.data.stations", "station", "station_no")}
+            FROM landed_files WHERE folder = 'bike_feeds'
+        )
+        WHERE station_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY feed, station_id ORDER BY landed_at DESC, file_path DESC, station_no DESC
+        ) = 1
+    )
+    SELECT station_id, {json_field("i.station", "name")} AS name,
+        {json_field("i.station", "capacity", "INTEGER")} AS capacity,
+        {json_field("s.station", "num_bikes_available", "INTEGER")} AS free_bikes,
+        {json_field("s.station", "num_docks_available", "INTEGER")} AS free_docks, s.landed_at AS status_at
+    FROM (FROM latest WHERE feed = 'information') i FULL JOIN (FROM latest WHERE feed = 'status') s USING (station_id)
+"""

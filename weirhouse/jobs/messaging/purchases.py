@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.combine import stack
+from weirhouse.operators.json_decoding import decode_object
 from weirhouse.streaming.sinks import Stream, start_file_sink, start_table_split
 from weirhouse.streaming.topics import POSITION, decode_topic, encode_messages, read_published, rejection_reason
 from weirhouse.warehouse.stored import StoredTable
@@ -40,6 +41,16 @@ def purchase_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return stack([quarantined, accepted])
 
 
+def recovered_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the quarantined purchases whose only fault is an amount given in pennies."""
+    drifted = StoredTable(spark, f"{folder}/quarantine").read().where(F.col("reason") == "missing_amount")
+    return (
+        decode_object(drifted, "msg_value", "username string, currency string, amount_pennies bigint")
+        .where(F.col("amount_pennies").isNotNull())
+        .select(*POSITION, "username", "currency", (F.col("amount_pennies") / 100).alias("amount"))
+    )
+
+
 def start_high_value(
     messages: Stream, folder: str, above: float = 20.0, partitions: int = 3, every: str | None = None
 ) -> StreamingQuery:

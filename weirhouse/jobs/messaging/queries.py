@@ -15,6 +15,13 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.purchase_outcomes(spark, folder)
 
 
+def purchase_drift_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined purchases that can be recovered because only their amount had drifted to pennies."""
+    folder = new_run_folder(spark, "purchases")
+    purchases.start_quarantine(_messages(spark, data_dir), folder).awaitTermination()
+    return purchases.recovered_purchases(spark, folder)
+
+
 def purchase_high_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived stream of purchases above 20."""
     folder = new_run_folder(spark, "purchases")
@@ -40,6 +47,11 @@ def bike_feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_feeds.route_feeds(landed_files(spark, data_dir, "bike_feeds"), new_run_folder(spark, "stations"))
 
 
+def bike_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest description and status."""
+    return bike_feeds.station_availability(landed_files(spark, data_dir, "bike_feeds"))
+
+
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase topic read again, from offset 98 in partition 0 and from the start in the others."""
     folder = new_run_folder(spark, "replay")

@@ -5,6 +5,7 @@ its first mention: the earliest ``added_at``, then the smallest file path, then
 """
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +18,26 @@ from weirhouse.sources.formats import CSV
 
 PLAYLIST_SUFFIX = ".json"
 
-PLAYLIST_SCHEMA = """
-    items array<struct<
-        added_at: timestamp_ntz,
-        track: struct<
-            id: string, name: string, duration_ms: bigint, popularity: bigint, external_urls: struct<web: string>,
-            artists: array<struct<id: string, name: string, external_urls: struct<web: string>>>,
-            album: struct<
-                id: string, name: string, release_date: string, total_tracks: bigint, external_urls: struct<web: string>
-            >
-        >
-    >>
-"""
-
-
-def decode_playlists(files: WholeFiles) -> DataFrame:
-    """One row per playlist file: ``file_path``, whether it ``is_object`` and its ``items``."""
+# A document is an array "items" of "added_at" and "track", and these are the fields of a track.
+TRACK_FIELDS = {
+    "id": "string",
+    "name": "string",
+    "duration_ms": "bigint",
+    "popularity": "bigint",
+    "external_urls": "struct<web: string>",
+    "artists": "array<struct<id: string, name: string, external_urls: struct<web: string>>>",
+    "album": """
+        struct<id: string, name: string, release_date: string, total_tracks: bigint, external_urls: struct<web: string>>
+    """,
+}
+
+
+def decode_playlists(files: WholeFiles, track_fields: Iterable[str] = tuple(TRACK_FIELDS)) -> DataFrame:
+    """One row per playlist file: ``file_path``, whether it ``is_object``, and its ``items`` with these track fields."""
+    track = ", ".join(f"{name}: {TRACK_FIELDS[name]}" for name in track_fields)
+    schema = f"items array<struct<added_at: timestamp_ntz, track: struct<{track}>>>"
     documents = files.where(F.col("file_path").endswith(PLAYLIST_SUFFIX))
-    return decode_object(documents, "file_text", PLAYLIST_SCHEMA).select("file_path", "is_object", "items")
+    return decode_object(documents, "file_text", schema).select("file_path", "is_object", "items")
 
 
 def albums(playlists: DataFrame) -> DataFrame:

@@ -1,29 +1,30 @@
 """The playlist jobs run on the table ``landed_files`` of a data folder."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.jobs.landing_area import landed_files
-from weirhouse.jobs.playlists.normalise import decode_playlists, store_table
+from weirhouse.jobs.playlists.normalise import TRACK_FIELDS, decode_playlists, store_table
 from weirhouse.plans.workspace import new_run_folder
 
 
 def playlist_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The album table."""
-    return _stored_table(spark, data_dir, "albums")
+    return _stored_table(spark, data_dir, "albums", ["album"])
 
 
 def playlist_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all track artists."""
-    return _stored_table(spark, data_dir, "artists")
+    return _stored_table(spark, data_dir, "artists", ["artists"])
 
 
 def playlist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song table."""
-    return _stored_table(spark, data_dir, "songs")
+    return _stored_table(spark, data_dir, "songs", TRACK_FIELDS)
 
 
-def _stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    playlists = decode_playlists(landed_files(spark, data_dir, "playlists"))
+def _stored_table(spark: SparkSession, data_dir: str, table: str, track_fields: Iterable[str]) -> DataFrame:
+    playlists = decode_playlists(landed_files(spark, data_dir, "playlists"), track_fields)
     return store_table(playlists, table, new_run_folder(spark, "playlists"), dt.date.today())

@@ -34,7 +34,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values of columns of one type, ranked per column by frequency and then by value."""
+    """The non-null values of each column, ranked by frequency and then by value; as text if the types differ."""
+    if len({rows.schema[name].dataType for name in columns}) > 1:
+        rows = rows.select(*(F.col(name).cast("string") for name in columns))
     counts = _value_counts(rows, columns).where(F.col("column_value").isNotNull())
     return with_group_row_number(counts, "rank_no", ["column_name"], [F.desc("frequency"), "column_value"])
 

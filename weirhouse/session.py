@@ -1,23 +1,21 @@
-"""Spark sessions with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for. SQL settings that a user has chosen always win."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints: adaptive execution broadcasts a side once it has measured it as small,
-    # and otherwise splits the partitions of hot keys, even where that costs a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split the partitions of a join's hot keys even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, so wide projections are faster without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON that repeats a field is still JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording a Python call site for every column expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,8 +23,9 @@ def build_session(
     app_name: str = "weirhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, _SQL_DEFAULTS)
     tune_for_one_machine(spark)
     return spark
 
@@ -36,8 +35,13 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
 def tune_for_one_machine(spark: SparkSession) -> None:
-    """Fill in settings that suit a single machine. Clusters and explicit settings are left alone.
+    """Fill in settings that suit a single machine; a cluster is left alone.
 
     On a local disk, Spark's default checkpoint writer starts a process for every rename and adds checksums to those
     that the file system already keeps. Its 200 state partitions and its listing task per path are meant for clusters.
@@ -50,9 +54,13 @@ def tune_for_one_machine(spark: SparkSession) -> None:
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.shuffle.partitions": 2 * cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": str(2 * cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
-    for name, value in defaults.items():
+    _set_where_unset(spark, defaults)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

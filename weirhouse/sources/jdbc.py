@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.session import runs_on_one_machine
+from weirhouse.session import runs_in_one_process
 
 URL_SETTING = "spark.weirhouse.database.url"
 
@@ -15,10 +15,10 @@ _EMBEDDED_URL = "jdbc:derby:memory:weirhouse;create=true"
 
 
 def configured_url(spark: SparkSession) -> str:
-    """The address in ``URL_SETTING``. A one-machine session without it gets an embedded database."""
+    """The address in ``URL_SETTING``. A one-process session without it gets an embedded database."""
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     # Otherwise the database leaves its log in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
