@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import evaluate, rows_of
 from weirhouse.functions import masking, text
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 
 def test_words_are_split_at_spaces_only(spark):

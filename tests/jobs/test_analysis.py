@@ -1,7 +1,7 @@
 from tests.support import plan_of, rows_of
 from weirhouse.jobs.analysis import queries, vocabulary
 from weirhouse.jobs.analysis.cluster_check import cluster_check
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 
 def test_cluster_check_gives_its_known_answers(spark):

@@ -8,9 +8,9 @@ from tests.support import at, records, rows_of, session_settings, write_files
 from weirhouse.jobs.loads import daily_events, database, listings, pageviews, readiness, shop_sample, staff
 from weirhouse.jobs.loads.conversion import convert
 from weirhouse.operators.quality import DataCheckError
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV
 from weirhouse.sources.jdbc import configured_url
-from weirhouse.sources.tables import literal_table
 from weirhouse.streaming.topics import read_published
 from weirhouse.warehouse.stored import StoredTable
 

@@ -4,14 +4,14 @@ import datetime as dt
 
 import pytest
 
-from tests.support import Inbox, at, forget_last_commit, records, rows_of, stop_before_writing
+from tests.support import Inbox, at, forget_last_commit, records, rows_of, stop_before_writing, write_files
 from weirhouse.jobs.loans import fraud
 from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles
 from weirhouse.jobs.loans.staging import EVENT_SCHEMA, StagingArea, split_events, start_staging
 from weirhouse.jobs.loans.star import LoanStar, load_loans
 from weirhouse.jobs.loans.views import create_views
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV, JSON_LINES
-from weirhouse.sources.tables import literal_table
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -63,6 +63,14 @@ def test_staging_resumes_with_each_event_once_in_every_table(spark, folder, stop
     assert [rows_of(table, "event_id") for table in area.read()] == [[("E1",), ("E2",), ("E3",)]] * 3
 
 
+def test_a_delivery_of_nothing_but_unreadable_lines_is_set_aside(spark, folder):
+    for name in ("first.json", "second.json"):
+        write_files(folder, {f"inbox/{name}": '{"event_id": "cut\n'})
+        start_staging(spark, f"{folder}/inbox", f"{folder}/staging").awaitTermination()
+    assert rows_of(spark.read.json(f"{folder}/staging/errors/*"), "raw_file") == [("first.json",), ("second.json",)]
+    assert StagingArea(spark, f"{folder}/staging").side_by_side().isEmpty()
+
+
 def test_customers_keep_their_key_and_first_attributes_and_an_old_load_changes_nothing(spark, folder):
     first = [event("E9", 24, {"gender": "F", "city": "Old"}), event("E10", 24, {"gender": "earlier as text"})]
     second = [

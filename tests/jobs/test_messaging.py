@@ -4,7 +4,7 @@ from pathlib import Path
 
 from tests.support import Inbox, message, records, rows_of, stop_before_writing
 from weirhouse.jobs.messaging import bike_feeds, clicks, consumers, purchases
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 from weirhouse.streaming.receipts import receipts
 from weirhouse.streaming.topics import MESSAGE_SCHEMA
 

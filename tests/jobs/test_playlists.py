@@ -5,8 +5,8 @@ from pathlib import Path
 from tests.support import forget_last_commit, rows_of, stop_before_writing, write_files
 from weirhouse.jobs.playlists import normalise
 from weirhouse.jobs.playlists.inbox import file_outcomes, start_ingest
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV
-from weirhouse.sources.tables import literal_table
 
 
 def playlist(*tracks: tuple[str | None, dict | None]) -> str:

@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import Inbox, at, forget_last_commit, message, rows_of
 from weirhouse.jobs.prices import bars, coins, tick_metrics, ticks
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV
-from weirhouse.sources.tables import literal_table
 from weirhouse.streaming.topics import MESSAGE_SCHEMA
 from weirhouse.warehouse.stored import StoredTable
 
@@ -44,7 +44,9 @@ def test_the_latest_batch_wins_whatever_is_repeated(spark, folder):
     bars.run_price_job(inbox.stream, folder)
     forget_last_commit(f"{folder}/landing")
     inbox.deliver(bar(4, SECOND, open=4.0, close=9.0), bar(5, SECOND, open=7.0, close=5.0))
-    bars.run_price_job(inbox.stream, folder, [SECOND])
+    first_metrics = set(Path(folder).glob(f"metrics/run_date={FIRST}/*/*"))
+    bars.run_price_job(inbox.stream, folder)
+    assert first_metrics and all(path.exists() for path in first_metrics)
     table = bars.run_price_job(inbox.stream, folder, [FIRST])
 
     assert rows_of(table, "date", "daily_open", "daily_close", "daily_volume", "daily_change", "last_updated") == [
@@ -64,7 +66,7 @@ def test_a_run_date_without_bars_is_reported_and_gets_no_output(spark, folder, c
     assert str(SECOND) in caplog.text
     assert rows_of(bars.read_daily_metrics(spark, metrics, [FIRST]), "symbol") == list(zip(symbols))
     with pytest.raises(FileNotFoundError, match=str(SECOND)):
-        bars.load_daily_prices(spark, metrics, f"{folder}/table", [SECOND])
+        bars.read_daily_metrics(spark, metrics, [SECOND])
 
 
 def test_landed_files_are_bounded_and_read_once(spark, folder, tick_inbox):

@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import rows_of
 from weirhouse.operators.components import component_roots
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 
 def brute_force(edges: list[tuple]) -> list[tuple]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from weirhouse.operators.json_decoding import decode_array, decode_keyed_rows, decode_object, decode_variant
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 # Deliberately broken JSON, made up for the test.
 INVALID = [None, "", " ", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', "{}]", "{'a': 1}", "NaN", "1 2"]

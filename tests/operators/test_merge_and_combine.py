@@ -5,7 +5,7 @@ import pytest
 from tests.support import plan_of, rows_of, session_settings
 from weirhouse.operators import combine, merge
 from weirhouse.operators.shaping import conform
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from weirhouse.operators import ordering
 from weirhouse.operators.dedup import first_per_key, last_per_key
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 

@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, rows_of
 from weirhouse.operators import profiling, quality
 from weirhouse.operators.routing import keys_per_bucket, route_hot_keys
 from weirhouse.operators.sampling import estimate_row_count, sample_rows
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 
 def test_summary_is_exact_across_blocks(spark, many_tasks):

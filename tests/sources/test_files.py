@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows_of, write_files
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.files import list_files, move_files, read_whole_files, write_whole_files
-from weirhouse.sources.tables import literal_table
 
 FILES = {"a+b 100%.txt": "one\ntwo\n", "deep/er/#x&y=1.json": "é", "top.csv": "x"}
 

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import at, plan_of, rows_of, write_files
-from weirhouse.sources.formats import CSV, FORMATS, JSON_DOCUMENTS, export_quoted
-from weirhouse.sources.layout import CLUSTER_KEY, write_chunks, write_clustered
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
+from weirhouse.sources.formats import CSV, FORMATS, JSON_DOCUMENTS, export_quoted, read_csv_fields
+from weirhouse.sources.layout import CLUSTER_KEY, write_by_value, write_chunks, write_clustered
 
 # Every text of up to three of the characters that trouble CSV, and the usual spellings of null.
 AWKWARD_TEXTS = [
@@ -25,6 +25,15 @@ def test_every_value_survives_a_round_trip(spark, folder, name):
     assert rows_of(FORMATS[name].store(table, folder)) == rows_of(table)
 
 
+def test_fields_written_by_another_program_are_read_exactly(spark, folder):
+    texts = [text for text in AWKWARD_TEXTS if text is not None]
+    with open(f"{folder}/a.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("a", "z"), *zip(texts, texts)])
+        file.write('5" nail,it"s\n')
+    fields = read_csv_fields(spark, folder, ["a", "z"], CSV).fillna("")
+    assert rows_of(fields, "a", "z") == sorted([*zip(texts, texts), ('5" nail', 'it"s')])
+
+
 def test_strict_reading_fails_on_a_malformed_record(spark, folder):
     write_files(folder, {"a.csv": "n,s\n1,x\nmany,y\n"})
     assert rows_of(CSV.read(spark, folder, "n int, s string")) == [(None, "y"), (1, "x")]
@@ -57,6 +66,14 @@ def test_clustered_files_overlap_only_at_their_ends_and_split_a_hot_key(spark, f
     assert f"EqualTo({CLUSTER_KEY},4)" in plan_of(stored.where(f"{CLUSTER_KEY} = 4"))
 
 
+def test_rare_values_share_a_folder_and_no_row_is_lost(spark, folder):
+    table = literal_table(spark, zip(["a/b"] * 3 + ["c"] * 2 + ["rare", "", None]), "name string")
+    write_by_value(table, folder, "name", own_folders=2)
+    stored = spark.read.parquet(folder)
+    assert rows_of(stored, "name") == rows_of(table)
+    assert dict(rows_of(stored)) == {"a/b": "a/b", "c": "c", "rare": None, "": None, None: None}
+
+
 def test_chunks_are_consecutive_and_only_the_last_is_shorter(spark, many_tasks, folder):
     stored = write_chunks(spark.range(11).selectExpr("10 - id AS n", "'x' AS s"), folder, ["n"], 5)
     assert rows_of(stored, "n", "row_no", "chunk_no") == [(n, n, n // 3 + 1) for n in range(11)]

@@ -13,10 +13,10 @@ import duckdb
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.functions.columns import Schema, as_struct_type
-from weirhouse.sources.filesystem import FileSystem
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import PARQUET
-from weirhouse.sources.tables import literal_table
 
 
 def at(text: str) -> dt.datetime:

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from weirhouse.filesystem import FileSystem
 from weirhouse.plans.concurrency import run_for_each, run_together
 from weirhouse.plans.workspace import materialise, shared_folder, temporary_steps
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.jdbc import configured_url
 
 

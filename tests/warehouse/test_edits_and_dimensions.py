@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, session_settings
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 from weirhouse.warehouse import edits
 from weirhouse.warehouse.audit import AuditLog
 from weirhouse.warehouse.dimensions import calendar, extend_dimension

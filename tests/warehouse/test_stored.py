@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows_of, stop_before_writing
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 from weirhouse.warehouse.stored import StoredTable
 
 DAYS = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2)]

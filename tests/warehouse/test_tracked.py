@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, stop_before_writing
 from weirhouse.operators.history import END_OF_TIME, Tracking
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 from weirhouse.warehouse.tracked import TrackedTable
 
 TRACKING = Tracking("id", ("city",))

@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 from weirhouse.functions.dates import calendar_years, completed_years, day_name, is_leap_year
 from weirhouse.functions.parsing import parse_day_first_date
 from weirhouse.functions.text import digits, words
-from weirhouse.operators.combine import stack
-from weirhouse.operators.dedup import last_per_key
-from weirhouse.operators.shaping import conform
-
-_CONTACT_DETAILS = ["email", "phone", "city"]
-
-DIRECTORY_SCHEMA = """
-    contact_id string NOT NULL, name string, address string, city string, state string, zip_code string,
-    is_active boolean, listed_on date
-"""
 
 
 def standardise(customers: DataFrame) -> DataFrame:
@@ -37,55 +27,6 @@ def standardise(customers: DataFrame) -> DataFrame:
     )
 
 
-def contact_list(customers: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Customers and restaurants in one list without repeats. Each lacks the other's name columns."""
-    people = customers.select("first_name", "last_name", *_CONTACT_DETAILS)
-    places = restaurants.select("restaurant_name", *_CONTACT_DETAILS)
-    return stack([people, places]).select("first_name", "last_name", "restaurant_name", *_CONTACT_DETAILS).distinct()
-
-
-def directory(customers: DataFrame, restaurants: DataFrame, today: dt.date | None = None) -> DataFrame:
-    """The latest version of every customer and restaurant in one table.
-
-    Customers have no active flag and count as active. Restaurants have no registration date and count as listed today.
-    """
-    defaults = {"is_active": "true", "listed_on": F.lit(today) if today else F.current_date()}
-    people = last_per_key(customers, ["customer_id"], ["load_timestamp"]).withColumns(
-        {
-            "contact_id": F.format_string("C%010d", "customer_id"),
-            "name": F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")),
-        }
-    )
-    places = last_per_key(restaurants, ["restaurant_id"], ["load_timestamp"]).withColumn(
-        "contact_id", F.format_string("R%010d", "restaurant_id")
-    )
-    renames = {"registration_date": "listed_on", "restaurant_name": "name"}
-    return stack(conform(rows.withColumnsRenamed(renames), DIRECTORY_SCHEMA, defaults) for rows in (people, places))
-
-
-def anniversary_labels(contacts: DataFrame, today: dt.date, width: int = 32) -> DataFrame:
-    """For each active contact of the directory, the next anniversary of its listing and a framed address label.
-
-    Empty lines are left out, and a label grows beyond ``width`` rather than cutting an address short.
-    """
-    town = F.concat_ws(" ", *(F.nullif(F.trim(name), F.lit("")) for name in ("city", "state", "zip_code")))
-    lines = F.filter(F.array(F.trim("name"), F.trim("address"), F.upper(town)), lambda line: line != "")
-    inner = F.greatest(F.array_max(F.transform("lines", F.length)), F.lit(width))
-    rule = F.concat(F.lit("+"), F.repeat(F.lit("-"), F.col("inner")), F.lit("+"))
-    boxed = F.transform("lines", lambda line: F.format_string("|%s|", F.rpad(line, F.col("inner"), " ")))
-    years = F.greatest(completed_years("listed_on", F.lit(today)) + 1, F.lit(1))
-    return (
-        contacts.where("is_active")
-        .withColumn("lines", lines)
-        .withColumn("inner", inner)
-        .select(
-            "contact_id",
-            F.add_months("listed_on", 12 * years).alias("next_anniversary"),
-            F.array_join(F.array_append(F.array_insert(boxed, 1, rule), rule), "\n").alias("label"),
-        )
-    )
-
-
 def with_birth_features(rows: DataFrame, text: str, today: dt.date, *, strict: bool = False) -> DataFrame:
     """Add the day-first date in the column ``text``, its calendar parts and the age on ``today``.
 

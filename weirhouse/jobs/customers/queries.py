@@ -5,13 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.jobs.customers.cleanup import (
-    anniversary_labels,
-    contact_list,
-    directory,
-    standardise,
-    with_birth_features,
-)
+from weirhouse.jobs.customers.cleanup import standardise, with_birth_features
+from weirhouse.jobs.customers.contacts import anniversary_labels, contact_list, directory
 from weirhouse.jobs.customers.master import CUSTOMERS, customer_table, load_summary
 from weirhouse.jobs.customers.release import ROLES, release_customers
 from weirhouse.operators.combine import stack_labelled

@@ -5,11 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.functions.dates import in_interval
-from weirhouse.sources.filesystem import FileSystem
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV
 from weirhouse.sources.layout import gathered_by
-from weirhouse.sources.tables import literal_table
 
 _DAY_SCHEMA = "user_id bigint, event_count bigint"
 

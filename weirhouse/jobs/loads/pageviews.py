@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.functions.parsing import parse
 from weirhouse.operators.merge import missing_rows
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.files import relative_path
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import TEXT
-from weirhouse.sources.tables import literal_table
 from weirhouse.warehouse.stored import StoredTable
 
 _COUNT_SCHEMA = "view_hour timestamp_ntz, page_title string, views bigint"

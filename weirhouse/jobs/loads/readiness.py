@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import is_true
 from weirhouse.operators.quality import require_none
+from weirhouse.plans.literals import literal_table
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.files import list_files
-from weirhouse.sources.tables import literal_table
 
 MARKER = "_SUCCESS"
 

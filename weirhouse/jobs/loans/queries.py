@@ -9,8 +9,9 @@ from weirhouse.jobs.loans.staging import split_events
 from weirhouse.jobs.loans.star import LoanStar
 from weirhouse.jobs.loans.views import create_views, read_view
 from weirhouse.plans.concurrency import run_together
+from weirhouse.plans.literals import literal_table
 from weirhouse.plans.workspace import new_run_folder
-from weirhouse.sources.tables import literal_table, read_table, stream_table
+from weirhouse.sources.tables import read_table, stream_table
 from weirhouse.warehouse.stored import StoredTable
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.operators.ordering import with_group_row_number
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import PARQUET
 from weirhouse.streaming.receipts import run_with_receipts
 from weirhouse.streaming.sinks import Stream, start_file_sink

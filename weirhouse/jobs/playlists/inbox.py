@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.jobs.playlists.normalise import PLAYLIST_SUFFIX, TABLES, decode_playlists, store_table
 from weirhouse.operators.combine import stack
 from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import materialise
 from weirhouse.sources.files import list_files, move_files, relative_path
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import TEXT
 from weirhouse.streaming.sinks import start_batches
 from weirhouse.warehouse.stored import StoredTable

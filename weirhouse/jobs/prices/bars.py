@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
 from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import cached
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import CSV, PARQUET
 from weirhouse.sources.layout import with_time_folders, write_by_value
 from weirhouse.streaming.sinks import Stream, start_batches
@@ -69,10 +69,14 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return CSV.read(spark, landing, f"{_LANDED_SCHEMA}, year int, month int, day int", strict=True).drop("delivery")
 
 
-def landed_dates(spark: SparkSession, landing: str) -> list[dt.date]:
-    """The run dates for which bars have landed."""
-    folders = FileSystem(spark, landing).glob(landing, "year=*/month=*/day=*")
-    return [dt.datetime.strptime(folder, "year=%Y/month=%m/day=%d").date() for folder in folders]
+def landed_dates(spark: SparkSession, landing: str) -> dict[dt.date, int]:
+    """The run dates for which bars have landed, each with the number of its latest delivery."""
+    latest = {}
+    for folder in FileSystem(spark, landing).glob(landing, "year=*/month=*/day=*/delivery=*"):
+        year, month, day, delivery = (int(level.partition("=")[2]) for level in folder.split("/"))
+        run_date = dt.date(year, month, day)
+        latest[run_date] = max(delivery, latest.get(run_date, delivery))
+    return latest
 
 
 def with_daily_metrics(bars: DataFrame) -> DataFrame:
@@ -122,24 +126,31 @@ def read_daily_metrics(spark: SparkSession, metrics: str, run_dates: Sequence[dt
     return PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics).drop("symbol_folder")
 
 
-def load_daily_prices(spark: SparkSession, metrics: str, table: str, run_dates: Sequence[dt.date]) -> None:
-    """Upsert the metrics of these run dates by symbol and date. Repeating a load, even an old one, changes nothing."""
-    loads = read_daily_metrics(spark, metrics, run_dates).select(
-        "symbol", "date", *METRICS, F.col("run_date").cast("timestamp_ntz").alias("last_updated")
-    )
+def load_daily_prices(metrics: DataFrame, table: StoredTable, delivery: int | None = None) -> None:
+    """Upsert the metrics of any run dates by symbol and date. Repeating a load, even an old one, changes nothing."""
     key = ["symbol", "date"]
-    latest = last_per_key(loads, key, ["last_updated"])
-    upsert_rows(StoredTable(spark, table, partition_by="date"), latest, key, version="last_updated")
+    loads = metrics.select(*key, *METRICS, F.col("run_date").cast("timestamp_ntz").alias("last_updated"))
+    upsert_rows(table, last_per_key(loads, key, ["last_updated"]), key, version="last_updated", batch=delivery)
 
 
 def run_price_job(messages: Stream, folder: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
-    """Land waiting price bars, compute and upsert the metrics of the given or all run dates, and return the table."""
+    """Land waiting price bars, compute their daily metrics, upsert them and return the table.
+
+    Unless ``run_dates`` are given, those are processed that have had a delivery since the last such run.
+    """
     spark = messages.sparkSession
-    landing, metrics, table = f"{folder}/landing", f"{folder}/metrics", f"{folder}/daily_prices"
+    landing, metrics = f"{folder}/landing", f"{folder}/metrics"
+    table = StoredTable(spark, f"{folder}/daily_prices", partition_by="date")
     start_landing(messages, landing, f"{folder}/rejects").awaitTermination()
-    due = landed_dates(spark, landing) if run_dates is None else run_dates
-    load_daily_prices(spark, metrics, table, store_daily_metrics(spark, landing, metrics, due, symbol_folders=0))
-    return StoredTable(spark, table).read()
+
+    pending = {}
+    if run_dates is None:
+        loaded = table.last_batch
+        landed = landed_dates(spark, landing)
+        pending = {day: delivery for day, delivery in landed.items() if loaded is None or delivery > loaded}
+    with_data = store_daily_metrics(spark, landing, metrics, run_dates or list(pending), symbol_folders=0)
+    load_daily_prices(read_daily_metrics(spark, metrics, with_data), table, max(pending.values(), default=None))
+    return table.read()
 
 
 def _run_folder(metrics: str, run_date: dt.date) -> str:

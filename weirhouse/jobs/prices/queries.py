@@ -21,7 +21,7 @@ def stock_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed bar with the daily metrics of its batch, symbol and date."""
     folder = new_run_folder(spark, "bars")
     landing, metrics = _land_bars(spark, data_dir, folder), f"{folder}/metrics"
-    run_dates = bars.store_daily_metrics(spark, landing, metrics, bars.landed_dates(spark, landing))
+    run_dates = bars.store_daily_metrics(spark, landing, metrics, list(bars.landed_dates(spark, landing)))
     stored = bars.read_daily_metrics(spark, metrics, run_dates)
     return stored.select(*POSITION, "run_date", "symbol", "date", *bars.METRICS)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.combine import look_up
+from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import JSON_LINES
-from weirhouse.sources.tables import literal_table
 
 # The payment codes of taxi trip records.
 PAYMENT_CODES = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknown", 6: "Voided trip"}

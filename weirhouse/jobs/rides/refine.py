@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.sources.filesystem import FileSystem
+from weirhouse.filesystem import FileSystem
 from weirhouse.sources.formats import CSV, JSON_LINES
 from weirhouse.streaming.json_inbox import run_folder_name, start_json_inbox
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from weirhouse.operators.combine import stack
 from weirhouse.operators.ordering import BLOCK, PLACE, sorted_blocks, with_group_row_number
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

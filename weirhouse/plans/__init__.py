@@ -1 +1 @@
-"""Running plans of several steps: shared working folders, lineage cuts and concurrent actions."""
+"""Building plans of several steps: working folders, lineage cuts, literal tables and concurrent actions."""

@@ -11,8 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.session import runs_on_one_machine, tune_for_one_machine
-from weirhouse.sources.filesystem import FileSystem
 
 _temporary_steps: ContextVar[list[tuple[FileSystem, str]] | None] = ContextVar("temporary_steps", default=None)
 

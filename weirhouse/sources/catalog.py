@@ -5,8 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.functions.columns import Schema, as_struct_type, quoted
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import FileFormat
 
 _PARTITIONS_PER_STATEMENT = 1_000

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.functions.columns import quoted
 from weirhouse.plans.concurrency import run_for_each
+from weirhouse.plans.literals import literal_table
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources import inference
 from weirhouse.sources.catalog import add_partitions, declare_external_table, declare_view_of_files
 from weirhouse.sources.files import list_files
-from weirhouse.sources.filesystem import FileSystem
 from weirhouse.sources.formats import FORMATS, JSON_DOCUMENTS, JSON_LINES, QUOTED_CSV, TEXT, FileFormat
-from weirhouse.sources.tables import literal_table
 
 # Names of data files. Markers, hidden files and unfinished uploads such as x.json.tmp do not match.
 _DATA_FILE = r"(?:\A|/)[^_./][^/]*\.(csv|tsv|txt|json|jsonl|parquet|orc|avro)(?:\.gz)?\z"

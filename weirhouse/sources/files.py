@@ -16,8 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.sources.filesystem import FileSystem
-from weirhouse.sources.tables import literal_table
+from weirhouse.filesystem import FileSystem
+from weirhouse.plans.literals import literal_table
 
 # Tasks get this module's helpers with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.columns import Schema, as_struct_type
-from weirhouse.sources.tables import NO_FILE_IS_TOO_OLD, literal_table
+from weirhouse.plans.literals import literal_table
+from weirhouse.sources.tables import NO_FILE_IS_TOO_OLD
 
 UNREADABLE = "_unreadable"
 

@@ -1,14 +1,8 @@
-"""Named Parquet tables in a data folder, read as a batch or as a stream, and small literal tables."""
+"""Named Parquet tables in a data folder, read as a batch or as a stream."""
 
-from collections.abc import Iterable, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from weirhouse.functions.columns import Schema, as_struct_type
-from weirhouse.sources.filesystem import FileSystem
+from weirhouse.filesystem import FileSystem
 
 # Below this many stored bytes per core, a table may well have fewer row groups than there are cores.
 _BYTES_TO_FILL_A_CORE = 8 * 1024 * 1024
@@ -44,13 +38,6 @@ def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Schema) -> DataFrame:
-    """A small table that is part of the plan: its size is known and it needs no Python workers."""
-    schema = as_struct_type(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def _dealt_out_if_small(rows: DataFrame, path: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = FileSystem(rows.sparkSession, path).size(path) < cores * _BYTES_TO_FILL_A_CORE

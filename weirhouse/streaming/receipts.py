@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 from weirhouse.streaming.sinks import Stream, start_batches
 from weirhouse.warehouse.stored import StoredTable
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.sources.tables import literal_table
+from weirhouse.plans.literals import literal_table
 from weirhouse.warehouse.stored import StoredTable
 
 AUDIT_SCHEMA = """

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import date_key, day_name
-from weirhouse.operators.merge import upsert
+from weirhouse.operators.merge import missing_rows, upsert
 from weirhouse.operators.ordering import with_row_number
-from weirhouse.plans.workspace import temporary_steps
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
@@ -26,7 +26,7 @@ def with_surrogate_keys(members: DataFrame, key: str, natural_key: Sequence[str]
 @temporary_steps()
 def extend_dimension(table: StoredTable, members: DataFrame, key: str, natural_key: Sequence[str]) -> int:
     """Append the members that the dimension lacks and return their number. Stored rows are not rewritten."""
-    return table.append(_keyed_newcomers(table, members, key, natural_key))
+    return table.append(_with_next_keys(table, unseen_rows(table, members, natural_key), key, natural_key))
 
 
 @temporary_steps()
@@ -40,11 +40,12 @@ def merge_dimension(
     version: str | None = None,
 ) -> int:
     """Add new members, update known ones as ``merge.upsert`` does, and return the number of rows written."""
-    merged = _keyed_newcomers(table, members, key, natural_key)
-    if table.exists():
-        known = upsert(table.read(), members, natural_key, update_columns=update_columns, version=version, insert=False)
-        merged = known.unionByName(merged)
-    return table.replace(merged)
+    if not table.exists():
+        return table.replace(with_surrogate_keys(members, key, natural_key))
+    stored, members = table.read(), materialise(members, "members")
+    known = upsert(stored, members, natural_key, update_columns=update_columns, version=version, insert=False)
+    newcomers = _with_next_keys(table, missing_rows(stored, members, natural_key), key, natural_key)
+    return table.replace(known.unionByName(newcomers))
 
 
 def calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -63,6 +64,6 @@ def calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> Data
     )
 
 
-def _keyed_newcomers(table: StoredTable, members: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
+def _with_next_keys(table: StoredTable, newcomers: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
     greatest = table.read().agg(F.max(key)).first()[0] if table.exists() else None
-    return with_surrogate_keys(unseen_rows(table, members, natural_key), key, natural_key, after=greatest or 0)
+    return with_surrogate_keys(newcomers, key, natural_key, after=greatest or 0)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from weirhouse.operators.merge import delete_where, missing_rows, required_expression, update_where, upsert
-from weirhouse.plans.workspace import materialise
+from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.warehouse.audit import AuditLog
 from weirhouse.warehouse.stored import StoredTable
 
@@ -20,15 +20,19 @@ def delete_rows(table: StoredTable, condition: Column | str) -> int:
     return _edit(table, condition, lambda rows: delete_where(rows, condition))
 
 
-def upsert_rows(table: StoredTable, source: DataFrame, keys: Sequence[str], *, version: str | None = None) -> None:
+@temporary_steps()
+def upsert_rows(
+    table: StoredTable, source: DataFrame, keys: Sequence[str], *, version: str | None = None, batch: int | None = None
+) -> None:
     """Merge rows with unique keys into the table, creating it if it is missing. See ``merge.upsert``."""
     if not table.exists():
-        table.replace(source)
+        table.replace(source, batch)
     elif table.partition_by in keys:
+        source = materialise(source, "load")
         touched = table.partitions_of(source)
-        table.replace_partitions(upsert(table.read_partitions(touched), source, keys, version=version), touched)
+        table.replace_partitions(upsert(table.read_partitions(touched), source, keys, version=version), touched, batch)
     else:
-        table.replace(upsert(table.read(), source, keys, version=version))
+        table.replace(upsert(table.read(), source, keys, version=version), batch)
 
 
 def unseen_rows(table: StoredTable, load: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType
 
-from weirhouse.sources.filesystem import FileSystem
+from weirhouse.filesystem import FileSystem
 from weirhouse.sources.formats import PARQUET
 from weirhouse.sources.layout import gathered_by
 
