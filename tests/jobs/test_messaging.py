@@ -2,9 +2,10 @@
 
 from pathlib import Path
 
-from tests.support import Inbox, message, records, rows_of, stop_before_writing
+from tests.support import Inbox, message, records, rows_of, session_settings, stop_before_writing
 from weirhouse.jobs.messaging import bike_feeds, clicks, consumers, purchases
 from weirhouse.plans.literals import literal_table
+from weirhouse.sources.tables import BATCH_SIZE_SETTING, stream_parquet
 from weirhouse.streaming.receipts import receipts
 from weirhouse.streaming.topics import MESSAGE_SCHEMA
 
@@ -97,3 +98,13 @@ def test_progress_counts_no_message_twice(spark, folder):
     consumers.run_progress_tracker(inbox.stream, output)
     assert rows_of(consumers.positions(spark, output).read()) == [("t", 0, 3, 2, 10)]
     assert rows_of(receipts(spark, output).read(), "batch_no", "records_received") == [(0, 2), (1, 1), (2, 0)]
+
+
+def test_a_backlog_can_be_cut_into_batches(spark, folder):
+    inbox, output = Inbox(spark, folder, MESSAGE_SCHEMA), f"{folder}/progress"
+    for offset in range(3):
+        inbox.deliver(message("t", offset, None))
+    with session_settings(spark, {BATCH_SIZE_SETTING: "1"}):
+        consumers.run_progress_tracker(stream_parquet(spark, inbox.folder), output)
+    assert rows_of(consumers.positions(spark, output).read()) == [("t", 0, 3, 0, 3)]
+    assert rows_of(receipts(spark, output).read(), "records_received") == [(1,)] * 3

@@ -19,6 +19,14 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, folder):
     assert rows_of(table.read()) == [(10,), (11,)] and rows_of(before) == [(0,), (1,)]
 
 
+def test_a_reader_sees_what_another_job_has_published_since(spark, folder):
+    reader, writer = StoredTable(spark, folder), StoredTable(spark, folder)
+    for appends in (1, 3):
+        for _ in range(appends):
+            writer.append(spark.range(1))
+        assert reader.read().count() == writer.read().count()
+
+
 def test_an_empty_table_keeps_its_columns(spark, folder):
     table = StoredTable(spark, folder, partition_by="id")
     assert table.replace(spark.range(5).where("id > 9").selectExpr("id", "'x' AS s")) == 0

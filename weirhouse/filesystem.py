@@ -27,8 +27,8 @@ class FileSystem:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def entry_count(self, folder: str) -> int:
-        """The number of entries in a folder; 0 if it does not exist."""
-        return len(self._hadoop.listStatus(self._path(folder))) if self.exists(folder) else 0
+        """The number of entries in a folder."""
+        return len(self._hadoop.listStatus(self._path(folder)))
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match a glob, relative to it and sorted."""

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.columns import Schema, as_struct_type
 from weirhouse.plans.literals import literal_table
-from weirhouse.sources.tables import NO_FILE_IS_TOO_OLD
+from weirhouse.sources.tables import file_stream_options
 
 UNREADABLE = "_unreadable"
 
@@ -42,7 +42,7 @@ class FileFormat:
 
     def read_stream(self, spark: SparkSession, folder: str, schema: Schema, **options: Any) -> DataFrame:
         """Read each file that is or will be in the folder once."""
-        options = {**NO_FILE_IS_TOO_OLD, **self.read_options, **options}
+        options = {**file_stream_options(spark), **self.read_options, **options}
         return spark.readStream.load(folder, self.source, schema, **options)
 
     def write(

@@ -7,8 +7,16 @@ from weirhouse.filesystem import FileSystem
 # Below this many stored bytes per core, a table may well have fewer row groups than there are cores.
 _BYTES_TO_FILL_A_CORE = 8 * 1024 * 1024
 
-# By default a file stream silently skips files that are dated a week before the newest one, as late copies often are.
-NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+BATCH_SIZE_SETTING = "spark.weirhouse.stream.bytesPerBatch"
+
+
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """The options of every file stream. ``BATCH_SIZE_SETTING`` cuts a backlog into batches that commit one by one."""
+    # By default Spark silently skips files that are dated a week before the newest one, as late copies often are.
+    options = {"maxFileAge": "36500d"}
+    if batch_size := spark.conf.get(BATCH_SIZE_SETTING, None):
+        options["maxBytesPerTrigger"] = batch_size
+    return options
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, all_cores: bool = False) -> DataFrame:
@@ -30,7 +38,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, all_cores: bo
 
 def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder as a stream, with the schema of what it holds now."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**NO_FILE_IS_TOO_OLD)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**file_stream_options(spark))
     if FileSystem(spark, path).is_folder(path):
         return reader.parquet(path)
     # A file stream takes a folder or a glob but not a single file, so the name is written as a glob.

@@ -43,7 +43,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._partition_by = partition_by
+        self._latest = _Listing(partition_by=partition_by)
         self._files = FileSystem(spark, path)
 
     @property
@@ -127,6 +127,7 @@ class StoredTable:
         )
         draft = f"{self.path}/{name}/_listing"
         self._files.create_text(self._listing_path(after.number), json.dumps(asdict(after)), draft=draft)
+        self._latest = after
         return written
 
     def _write_folder(self, rows: DataFrame, name: str, partition_by: str | None) -> tuple[int, list[str]]:
@@ -149,11 +150,11 @@ class StoredTable:
         return rows.select(*schema.names)
 
     def _listing(self) -> _Listing:
-        # Listings are numbered from 1 without gaps, so their count names the latest.
-        number = self._files.entry_count(f"{self.path}/_published")
-        if number == 0:
-            return _Listing(partition_by=self._partition_by)
-        return _Listing(**json.loads(self._files.read_text(self._listing_path(number))))
+        if self._files.exists(self._listing_path(self._latest.number + 1)):
+            # Listings are numbered from 1 without gaps, so their count names the latest.
+            number = self._files.entry_count(f"{self.path}/_published")
+            self._latest = _Listing(**json.loads(self._files.read_text(self._listing_path(number))))
+        return self._latest
 
     def _listing_path(self, number: int) -> str:
         return f"{self.path}/_published/{number}.json"
