@@ -1,10 +1,12 @@
 import datetime as dt
 from decimal import Decimal
 
-from tests.support import at, records, rows_of, stop_before_writing
+from tests.support import assert_matches_sql, at, records, rows_of, stop_before_writing
+from weirhouse.jobs.food import expected_sql
 from weirhouse.jobs.food.tables import customer_profiles, order_patterns
-from weirhouse.jobs.food.warehouse import FoodWarehouse
+from weirhouse.jobs.food.warehouse import FoodWarehouse, load_warehouse, read_report
 from weirhouse.operators.quality import orphan_keys
+from weirhouse.sources.tables import read_table
 
 TODAY = dt.date(2025, 1, 1)
 CONTACT = """
@@ -118,3 +120,16 @@ def test_a_nightly_load_rebuilds_only_the_months_of_newly_staged_orders(spark, f
 
     assert rows_of(warehouse.fact.read(), "date_key", "order_count") == [(20240115, 2), (20240215, 1)]
     assert february and february < set(warehouse.fact.read().inputFiles())
+
+
+def test_reports_on_the_stored_warehouse_equal_those_on_staging(spark, data_dir, sql, folder):
+    staged = (read_table(spark, data_dir, name) for name in ("food_orders", "food_customers", "food_restaurants"))
+    load_warehouse(*staged, folder, TODAY)
+    statements = {
+        "cuisines": expected_sql.FOOD_CUISINE_COUNTS,
+        "cuisine-customers": expected_sql.FOOD_CUISINE_CUSTOMERS,
+        "weekdays": expected_sql.FOOD_SPEND_BY_WEEKDAY,
+        "peaks": expected_sql.FOOD_RESTAURANT_PEAK,
+    }
+    for report, statement in statements.items():
+        assert_matches_sql(read_report(spark, folder, report), sql.sql(statement))

@@ -84,15 +84,19 @@ def test_a_delivery_needs_both_data_and_a_marker(spark, folder):
 
 
 def test_sampled_orders_come_with_exactly_their_lines(spark, folder):
+    schemas = {"shelves": "shelf int", "baskets": "basket int, note string", "items": "basket int, shelf int"}
     rows = {
-        "orders": [{"o_orderkey": n} for n in range(20)],
-        "lineitem": [{"l_orderkey": n} for n in range(25) for _ in range(n % 3)],
+        "baskets": [{"basket": n} for n in range(20)],
+        "items": [{"basket": n} for n in range(25) for _ in range(n % 3)],
     }
-    for name, schema in shop_sample.SCHEMAS.items():
-        CSV.write(records(spark, schema, *rows.get(name, [])), f"{folder}/in/{name}")
-    loaded = rows_of(shop_sample.load_shop_sample(spark, f"{folder}/in", f"{folder}/out", orders=8))
+    for name, schema in schemas.items():
+        CSV.write(records(spark, schema, *rows.get(name, [{"shelf": 1}])), f"{folder}/in/{name}")
+    links = {"order_key": "baskets.basket", "line_key": "items.basket"}
+    loaded = rows_of(shop_sample.load_shop_sample(spark, f"{folder}/in", f"{folder}/out", 8, schemas=schemas, **links))
+
     assert len(loaded) == 8 and all(lines == key % 3 for key, _, lines in loaded)
-    assert spark.read.parquet(f"{folder}/out/lineitem").count() == sum(lines for *_, lines in loaded)
+    assert spark.read.parquet(f"{folder}/out/items").count() == sum(lines for *_, lines in loaded)
+    assert rows_of(spark.read.parquet(f"{folder}/out/shelves")) == [(1,)]
 
 
 def test_conversion_infers_a_schema_only_on_request_and_can_append(spark, folder):

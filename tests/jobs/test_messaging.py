@@ -75,6 +75,11 @@ def test_stations_are_passed_on_as_written(spark, folder):
     assert [path.name for path in Path(folder).glob("topic=*")] == ["topic=bikes_station_status"]
 
 
+def test_a_peek_gives_the_earliest_messages_of_its_topic(spark):
+    messages = records(spark, MESSAGE_SCHEMA, message("u", 1, "a"), *(message("t", n, None) for n in (9, 3, 5)))
+    assert rows_of(consumers.peek(messages, "t", 2), "msg_offset") == [(3,), (5,)]
+
+
 def test_a_restarted_replay_ignores_new_starting_offsets(spark, folder):
     inbox, output = Inbox(spark, folder, MESSAGE_SCHEMA), f"{folder}/replay"
     inbox.deliver(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from weirhouse import jobs
 from weirhouse.jobs.analysis.cluster_check import cluster_check
 from weirhouse.jobs.customers import master, release
-from weirhouse.jobs.food.warehouse import load_warehouse
+from weirhouse.jobs.food.warehouse import load_warehouse, read_report
 from weirhouse.jobs.loads import (
     conversion,
     daily_events,
@@ -47,6 +47,7 @@ COMMANDS = {
     "rides-daily-revenue": upkeep.start_daily_revenue,
     "rides-score-fares": fare_model.score_later_trips,
     "food-load": load_warehouse,
+    "food-report": read_report,
     "loans-stage": start_staging,
     "loans-load": load_loans,
     "loans-report": read_view,
@@ -64,16 +65,21 @@ COMMANDS = {
     "ticks-paired-metrics": tick_metrics.start_paired_metrics,
     "ticks-closed-averages": tick_metrics.start_closed_averages,
     "ticks-running-metrics": tick_metrics.start_running_metrics,
+    "ticks-hourly-bars": tick_metrics.hourly_bars,
+    "ticks-fill-gaps": ticks.fill_price_gaps,
     "coins-load": coins.load_snapshots,
     "air-quality-enrich": air_quality.start_enriching,
     "air-quality-counts": air_quality.start_minute_counts,
     "logs-decode": logs.run_log_decoder,
+    "logs-recent": logs.recent_counts,
+    "logs-binned": logs.binned_counts,
     "purchases-quarantine": purchases.start_quarantine,
     "purchases-recover": purchases.recovered_purchases,
     "purchases-high-value": purchases.start_high_value,
     "clicks-archive": clicks.archive_clicks,
     "bikes-route": bike_feeds.route_feeds,
     "bikes-availability": bike_feeds.station_availability,
+    "topic-peek": consumers.peek,
     "topic-archive": archive.start_archiving,
     "topic-fields": archive.field_history,
     "topic-replay": consumers.start_replay,

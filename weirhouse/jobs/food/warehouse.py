@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import date_key, in_interval
+from weirhouse.jobs.food import reports
 from weirhouse.jobs.food.tables import (
     PATTERN_GRAIN,
     RESTAURANT_ATTRIBUTES,
@@ -126,5 +127,21 @@ def load_warehouse(
     return warehouse.audit.read()
 
 
+def read_report(spark: SparkSession, folder: str, report: str, cuisine: str = "Italian") -> DataFrame:
+    """Answer one of the food reports from the stored warehouse: cuisines, cuisine-customers, weekdays or peaks."""
+    warehouse = FoodWarehouse(spark, folder, dt.date.today())
+    fact = warehouse.fact.read()
+    match report:
+        case "cuisines":
+            return reports.cuisine_counts(fact)
+        case "cuisine-customers":
+            return reports.cuisine_customers(fact, warehouse.customers.read(), cuisine)
+        case "weekdays":
+            return reports.spend_by_weekday(fact)
+        case "peaks":
+            return reports.restaurant_peaks(fact, warehouse.restaurants.read())
+    raise ValueError(f"No report is named {report}.")
+
+
 def _month(day_key: Column) -> Column:
     return F.floor(day_key / 100).cast("int")

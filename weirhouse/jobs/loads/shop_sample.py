@@ -1,5 +1,7 @@
 """Loading five related shop tables with a sample of the orders, for a development copy whose keys still hold."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +28,32 @@ SCHEMAS = {
 
 
 @temporary_steps()
-def load_shop_sample(spark: SparkSession, source: str, target: str, orders: int = 10_000, seed: int = 1) -> DataFrame:
-    """Load the shop's CSV folders with a random sample of orders and exactly their lines.
-
-    Parents are written before their children. Returns the loaded orders with their ``line_count``.
+def load_shop_sample(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    size: int = 10_000,
+    seed: int = 1,
+    schemas: Mapping[str, str] = SCHEMAS,
+    order_key: str = "orders.o_orderkey",
+    line_key: str = "lineitem.l_orderkey",
+) -> DataFrame:
+    """Load a shop's CSV folders with a random sample of orders and exactly their lines, parents first.
+
+    Another shop's tables are described by their ``schemas`` and by the two ``table.column`` names that link lines to
+    orders. Returns the loaded orders with their ``line_count``.
     """
+    (orders_table, parent_key), (lines_table, child_key) = order_key.split("."), line_key.split(".")
 
     def read(name: str) -> DataFrame:
-        return CSV.read(spark, f"{source}/{name}", SCHEMAS[name], strict=True)
-
-    run_for_each(spark, lambda name: PARQUET.write(read(name), f"{target}/{name}"), ["customer", "supplier", "part"])
-    sample = PARQUET.store(sample_rows(read("orders"), "o_orderkey", orders, seed=seed), f"{target}/orders")
-    of_sample = F.col("l_orderkey") == F.col("o_orderkey")
-    lines = PARQUET.store(read("lineitem").join(sample, of_sample, "left_semi"), f"{target}/lineitem")
-    require_none(orphan_keys(lines, sample, {"l_orderkey": "o_orderkey"}), "Some loaded lines have no loaded order")
-    counted = sample.join(lines.groupBy("l_orderkey").count(), of_sample, "left")
-    return counted.select("o_orderkey", "o_custkey", F.zeroifnull("count").alias("line_count"))
+        return CSV.read(spark, f"{source}/{name}", schemas[name], strict=True)
+
+    whole_tables = [name for name in schemas if name not in (orders_table, lines_table)]
+    run_for_each(spark, lambda name: PARQUET.write(read(name), f"{target}/{name}"), whole_tables)
+    orders = PARQUET.store(sample_rows(read(orders_table), parent_key, size, seed=seed), f"{target}/{orders_table}")
+    drawn = orders.select(F.col(parent_key).alias(child_key))
+    lines = PARQUET.store(read(lines_table).join(drawn, child_key, "left_semi"), f"{target}/{lines_table}")
+    require_none(orphan_keys(lines, orders, {child_key: parent_key}), "Some loaded lines have no loaded order")
+
+    counts = lines.groupBy(F.col(child_key).alias(parent_key)).agg(F.count("*").alias("line_count"))
+    return orders.join(counts, parent_key, "left").fillna({"line_count": 0})

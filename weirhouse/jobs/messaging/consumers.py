@@ -16,6 +16,11 @@ from weirhouse.streaming.topics import MESSAGE_SCHEMA, POSITION, from_offsets, s
 from weirhouse.warehouse.stored import StoredTable
 
 
+def peek(messages: DataFrame, topic: str, count: int = 10) -> DataFrame:
+    """Show the earliest messages of a topic, to see what it carries."""
+    return subscribe(messages, topic).orderBy("arrived_at", *POSITION).limit(count)
+
+
 def start_replay(
     messages: Stream, topic: str, starting_offsets: Mapping[int, int], folder: str, every: str | None = None
 ) -> StreamingQuery:
