@@ -57,7 +57,7 @@ def test_staging_resumes_with_each_event_once_in_every_table(spark, folder, stop
     area = StagingArea(spark, f"{folder}/staging")
     with stop_before_writing(stopped_at):
         area.stage(records(spark, EVENT_SCHEMA, event("E1"), event("E1")))
-    for delivery in ([event("E1"), event("E2")], [event("E2"), event("E3", day=10)]):
+    for delivery in ([event("E2")], [event("E1"), event("E2"), event("E3", day=10)]):
         JSON_LINES.write(records(spark, EVENT_SCHEMA, *delivery), f"{folder}/inbox", mode="append")
         start_staging(spark, f"{folder}/inbox", f"{folder}/staging").awaitTermination()
     assert [rows_of(table, "event_id") for table in area.read()] == [[("E1",), ("E2",), ("E3",)]] * 3

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.parsing import parse, parse_day_first_date
 from weirhouse.operators.dedup import first_per_key
-from weirhouse.operators.merge import missing_rows
-from weirhouse.plans.concurrency import run_together
+from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.streaming.json_inbox import start_json_inbox
 from weirhouse.warehouse.edits import unseen_rows
@@ -91,27 +90,18 @@ class StagingArea:
         )
 
     @temporary_steps()
-    def stage(self, events: DataFrame) -> int:
-        """Add the events that are not staged yet, however old, and return their number.
+    def stage(self, events: DataFrame) -> None:
+        """Add to each table the events that it lacks, however old they are and wherever an earlier run stopped.
 
-        The application table is written last and so says which events are done. Checking against it, rather than
-        against stream state, needs no watermark and no memory that grows with the events.
+        Checking against the tables, rather than against stream state, needs no watermark and no memory that grows
+        with the events.
         """
         distinct = first_per_key(events.dropna(subset=["event_id"]), ["event_id"], ["ingestion_ts"])
-        parts = split_events(materialise(unseen_rows(self.applications, distinct, ["event_id"]), "loan-events"))
-        load = (self.applications.last_batch or 0) + 1
-
-        def add(table: StoredTable, rows: DataFrame) -> None:
-            if table.has_batch(load):
-                # An earlier attempt at this load got this far, perhaps with other events.
-                table.append(missing_rows(table.read(), rows, ["event_id"]))
-            else:
-                table.append(rows, load)
-
-        run_together(
-            events.sparkSession, lambda: add(self.customers, parts.customers), lambda: add(self.devices, parts.devices)
+        tables = (self.customers, self.applications, self.devices)
+        parts = dict(zip(tables, split_events(materialise(distinct, "loan-events"))))
+        run_for_each(
+            events.sparkSession, lambda table: table.append(unseen_rows(table, parts[table], ["event_id"])), tables
         )
-        return self.applications.append(parts.applications, load)
 
 
 def start_staging(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:

@@ -133,9 +133,11 @@ class StoredTable:
     def _write_folder(self, rows: DataFrame, name: str, partition_by: str | None) -> tuple[int, list[str]]:
         columns = [partition_by] if partition_by else []
         if partition_by:
-            if not isinstance(rows.schema[partition_by].dataType, (DateType, IntegralType, BooleanType)):
+            data_type = rows.schema[partition_by].dataType
+            if not isinstance(data_type, (DateType, IntegralType, BooleanType)):
                 raise ValueError(f"The partition column {partition_by} must be a date, whole number or boolean.")
-            rows = gathered_by(rows, partition_by)
+            # The few folders of a boolean are not worth a shuffle.
+            rows = rows if isinstance(data_type, BooleanType) else gathered_by(rows, partition_by)
         counted = Observation()
         PARQUET.write(rows.observe(counted, F.count("*").alias("rows")), f"{self.path}/{name}", partition_by=columns)
         written = counted.get["rows"]

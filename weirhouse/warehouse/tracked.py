@@ -62,7 +62,9 @@ class TrackedTable:
 
     def _advance(self, lines: DataFrame) -> None:
         stored = self.current.read() if self.current.exists() else None
-        changes = materialise(self.tracking.changes(lines, stored), "changes")
+        # Picking the mentioned rows first lets a small load be broadcast instead of the table being shuffled.
+        mentioned = None if stored is None else stored.join(lines, self.tracking.key, "left_semi")
+        changes = materialise(self.tracking.changes(lines, mentioned), "changes")
         self.current.replace(self.tracking.next_current(changes, stored))
         if self._keep_history:
             self.history.replace_partitions(self.tracking.versions(changes, self.current.read()), [True])
