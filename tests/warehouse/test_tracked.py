@@ -63,13 +63,23 @@ def test_loads_may_arrive_in_parts(spark, folder):
 
 
 @pytest.mark.parametrize("stopped_at", ["current", "history"])
-def test_a_replay_finishes_an_interrupted_batch(spark, folder, stopped_at):
+@pytest.mark.parametrize("resumed_from", [3, 5], ids=["replayed", "not replayed"])
+def test_the_next_delivery_finishes_an_interrupted_one(spark, folder, stopped_at, resumed_from):
     feed, table = random_feed(), TrackedTable(spark, folder, TRACKING)
     lines = literal_table(spark, feed, SCHEMA)
-    table.apply(lines.where("day(loaded_at) <= 3"), batch=0)
+    table.apply(lines.where("day(loaded_at) <= 2"))
     with stop_before_writing(stopped_at):
-        table.apply(lines.where("day(loaded_at) > 3"), batch=1)
-    table.apply(lines.where("day(loaded_at) > 3"), batch=1)
+        table.apply(lines.where("day(loaded_at) IN (3, 4)"))
+    table.apply(lines.where(f"day(loaded_at) >= {resumed_from}"))
+    assert_reflects(table, feed)
+
+
+def test_a_history_that_is_switched_on_later_goes_back_to_the_first_load(spark, folder):
+    feed = random_feed()
+    lines = literal_table(spark, feed, SCHEMA)
+    TrackedTable(spark, folder, TRACKING, keep_history=False).apply(lines.where("day(loaded_at) <= 4"))
+    table = TrackedTable(spark, folder, TRACKING)
+    table.apply(lines.where("day(loaded_at) > 4"))
     assert_reflects(table, feed)
 
 

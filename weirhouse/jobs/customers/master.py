@@ -30,9 +30,11 @@ def start_customer_loads(
     """Merge each customer CSV file that lands in the inbox once into the current table and the history.
 
     Files are tracked by the checkpoint and never cleared away, so one that lands during a merge is simply next.
+    A malformed line stops the job, because skipping it could leave a customer undeleted or out of date.
     """
     table = customer_table(spark, folder, keep_history=keep_history)
-    return start_batches(CSV.read_stream(spark, inbox, FEED_SCHEMA, mode="FAILFAST"), folder, table.apply, every=every)
+    feed = CSV.read_stream(spark, inbox, FEED_SCHEMA, mode="FAILFAST")
+    return start_batches(feed, folder, lambda delivery, batch: table.apply(delivery), every=every)
 
 
 def customers_as_of(spark: SparkSession, folder: str, time: dt.datetime, inclusive: bool = True) -> DataFrame:

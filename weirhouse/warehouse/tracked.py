@@ -28,16 +28,20 @@ class TrackedTable:
         self._keep_history = keep_history or self.history.exists()
 
     @temporary_steps()
-    def apply(self, feed: DataFrame, batch: int | None = None) -> None:
-        """Apply any number of loads. If a run stops half way, applying them again finishes it."""
+    def apply(self, feed: DataFrame) -> None:
+        """Apply a delivery of any number of loads, and finish an earlier one that was stopped half way."""
         lines = materialise(self.tracking.final_lines(feed), "load")
-        in_order = self._follows_stored_loads(lines)
-        # The lines go first: once they are stored, a repeat is out of order and so rebuilds its keys.
-        self.lines.append(lines, batch)
+        received = self.lines.last_batch or 0
+        finished = (self.history if self._keep_history else self.current).last_batch or 0
+        in_order = finished == received and self._follows_stored_loads(lines)
+
+        delivery = received + 1
+        self.lines.append(lines.withColumn("delivery", F.lit(delivery)), delivery)
         if in_order:
-            self._advance(lines)
+            self._advance(lines, delivery)
         else:
-            self._rebuild(lines.select(self.tracking.key).distinct())
+            unfinished = self.lines.read().where(F.col("delivery") > finished)
+            self._rebuild(unfinished.select(self.tracking.key).distinct(), delivery)
 
     def as_of(self, time: dt.datetime, *, inclusive: bool = True) -> DataFrame:
         """The rows after all loads at or before ``time``, or strictly before it if not ``inclusive``."""
@@ -60,20 +64,20 @@ class TrackedTable:
         earliest = lines.agg(F.min("loaded_at")).first()[0]
         return earliest is None or self.lines.read().where(F.col("loaded_at") >= moment(earliest)).isEmpty()
 
-    def _advance(self, lines: DataFrame) -> None:
+    def _advance(self, lines: DataFrame, delivery: int) -> None:
         stored = self.current.read() if self.current.exists() else None
         # Picking the mentioned rows first lets a small load be broadcast instead of the table being shuffled.
         mentioned = None if stored is None else stored.join(lines, self.tracking.key, "left_semi")
         changes = materialise(self.tracking.changes(lines, mentioned), "changes")
-        self.current.replace(self.tracking.next_current(changes, stored))
+        self.current.replace(self.tracking.next_current(changes, stored), delivery)
         if self._keep_history:
-            self.history.replace_partitions(self.tracking.versions(changes, self.current.read()), [True])
+            self.history.replace_partitions(self.tracking.versions(changes, self.current.read()), [True], delivery)
 
-    def _rebuild(self, keys: DataFrame) -> None:
+    def _rebuild(self, keys: DataFrame, delivery: int) -> None:
         def replace_keys(table: StoredTable, rows: DataFrame) -> None:
             if table.exists():
                 rows = table.read().join(keys, self.tracking.key, "left_anti").unionByName(rows)
-            table.replace(rows)
+            table.replace(rows, delivery)
 
         lines = self.tracking.final_lines(self.lines.read().join(keys, self.tracking.key, "left_semi"))
         changes = materialise(self.tracking.changes(lines), "changes")
