@@ -1,4 +1,5 @@
 import datetime as dt
+import functools
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from weirhouse.warehouse import edits
 from weirhouse.warehouse.audit import AuditLog
 from weirhouse.warehouse.dimensions import calendar, extend_dimension
 from weirhouse.warehouse.stored import StoredTable
-from weirhouse.warehouse.summaries import MaintainedSummary
+from weirhouse.warehouse.summaries import refresh_summary
 
 SALES = [(None, 1), (2023, 2), (2023, 9), (2024, None), (2025, 4)]
 
@@ -50,13 +51,14 @@ def test_blank_arguments_are_refused(spark, folder, sales):
 def test_summary_follows_rows_that_move_or_vanish(spark, folder):
     base = StoredTable(spark, f"{folder}/sales", partition_by="year")
     base.replace(literal_table(spark, SALES, "year int, amount int"))
-    summary = MaintainedSummary(base, f"{folder}/summary", [F.max("amount").alias("top")])
-    summary.rebuild()
-    untouched = {path for path in summary.read().inputFiles() if "year=2024" in path}
-    summary.update({"year": "2025"}, "amount = 9")
-    summary.delete("year IS NULL")
-    assert rows_of(summary.read()) == [(2023, 2), (2024, None), (2025, 9)]
-    assert untouched and untouched < set(summary.read().inputFiles())
+    refresh = functools.partial(refresh_summary, base, f"{folder}/summary", [F.max("amount").alias("top")])
+    untouched = {path for path in refresh().inputFiles() if "year=2024" in path}
+    edits.update_rows(base, {"year": "2025"}, "amount = 9")
+    edits.delete_rows(base, "year IS NULL")
+    assert rows_of(refresh()) == [(2023, 2), (2024, None), (2025, 9)]
+    base.append(literal_table(spark, [(2023, 7)], "year int, amount int"))
+    assert rows_of(refresh()) == [(2023, 7), (2024, None), (2025, 9)]
+    assert untouched and untouched < set(refresh().inputFiles())
 
 
 def test_keys_go_on_from_the_greatest_and_never_change(spark, folder):

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, stop_before_writing
+from tests.support import plan_of, rows_of, stop_before_writing
 from weirhouse.plans.literals import literal_table
 from weirhouse.warehouse.stored import StoredTable
 
@@ -58,6 +58,7 @@ def test_untouched_partitions_keep_their_files(spark, folder):
     table.replace_partitions(table.read_partitions([None]).selectExpr("upper(s) AS s", "day"), DAYS[:2])
 
     reopened = StoredTable(spark, folder)
+    assert "PartitionFilters" in plan_of(reopened.read_partitions(DAYS[2:]))
     assert rows_of(reopened.read()) == [(None, "A"), (DAYS[2], "c")]
     assert kept and kept < set(reopened.read().inputFiles())
     assert [Path(path).name for path in reopened.unused_folders()] == [

@@ -16,6 +16,7 @@ from weirhouse.jobs.loads import (
     daily_events,
     database,
     listings,
+    order_summary,
     pageviews,
     readiness,
     route_catalog,
@@ -90,6 +91,8 @@ COMMANDS = {
     "customers-restore": master.restore_customers,
     "customers-release": release.release_customers,
     "orders-copy": staged_orders.copy_orders,
+    "orders-store": order_summary.store_orders,
+    "orders-refresh-summary": order_summary.refresh_yearly_extremes,
     "staff-load": staff.load_staff,
     "listings-reload": listings.reload_listings,
     "listings-export": listings.export_listings,

@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.warehouse.stored import StoredTable
-from weirhouse.warehouse.summaries import MaintainedSummary
+from weirhouse.warehouse.summaries import refresh_summary
 
 
-def yearly_summary(spark: SparkSession, folder: str) -> MaintainedSummary:
-    """The orders in ``folder`` with their least and greatest priority and price per year."""
+def store_orders(orders: DataFrame, folder: str) -> StoredTable:
+    """Store shop orders by year, as a table that can be corrected."""
+    table = StoredTable(orders.sparkSession, f"{folder}/orders", partition_by="order_year")
+    table.replace(orders.withColumn("order_year", F.year("o_orderdate")))
+    return table
+
+
+def refresh_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the least and greatest priority and price per year, recomputing only years whose orders have changed."""
     extremes = [
         F.min("o_orderpriority").alias("min_priority"),
         F.max("o_orderpriority").alias("max_priority"),
         F.min("o_totalprice").alias("min_price"),
         F.max("o_totalprice").alias("max_price"),
     ]
-    orders = StoredTable(spark, f"{folder}/orders", partition_by="order_year")
-    return MaintainedSummary(orders, f"{folder}/yearly_extremes", extremes)
-
-
-def store_orders_with_summary(orders: DataFrame, folder: str) -> MaintainedSummary:
-    """Store the orders by year and summarise them. Change them through the result to keep the summary right."""
-    summary = yearly_summary(orders.sparkSession, folder)
-    summary.base.replace(orders.withColumn("order_year", F.year("o_orderdate")))
-    summary.rebuild()
-    return summary
+    return refresh_summary(StoredTable(spark, f"{folder}/orders"), f"{folder}/yearly_extremes", extremes)

@@ -46,6 +46,9 @@ class StoredTable:
         self._latest = _Listing(partition_by=partition_by)
         self._files = FileSystem(spark, path)
 
+    def __repr__(self) -> str:
+        return f"StoredTable({self.path!r})"
+
     @property
     def partition_by(self) -> str | None:
         """The partition column, if any. An existing table keeps the one that it was created with."""
@@ -56,9 +59,14 @@ class StoredTable:
         """The number of the last batch written, if any."""
         return self._listing().last_batch
 
+    @property
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return self._listing().number
+
     def exists(self) -> bool:
         """Whether anything has been published, even if it has no rows."""
-        return self._listing().number > 0
+        return self.version > 0
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether this batch, or a later one, has been written."""
@@ -75,14 +83,18 @@ class StoredTable:
 
     def read_partitions(self, values: Sequence[Any]) -> DataFrame:
         """The rows whose partition value is one of ``values``, which may include ``None``."""
-        column = F.col(self.partition_by)
-        wanted = column.isin([value for value in values if value is not None])
-        return self.read().where(wanted | column.isNull() if None in values else wanted)
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return self.read().where(name.isin([_partition_name(value) for value in values]))
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values that occur in ``rows``."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def partitions_changed_since(self, version: int) -> list[str]:
+        """The values, as text, of the partitions that were written to or dropped after that version."""
+        changed = set(self._read_listing(version).folders) ^ set(self._listing().folders)
+        return sorted({folder.rpartition("=")[2] for folder in changed})
+
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add the rows."""
         return self._write(rows, batch, keep=lambda folder: True)
@@ -96,7 +108,7 @@ class StoredTable:
         column = self.partition_by
         if column is None:
             raise ValueError(f"The table at {self.path} has no partitions.")
-        dropped = {f"{column}={_NULL_PARTITION if value is None else str(value).lower()}" for value in values}
+        dropped = {f"{column}={_partition_name(value)}" for value in values}
         return self._write(rows, batch, keep=lambda folder: folder.rpartition("/")[2] not in dropped)
 
     def compact(self) -> int:
@@ -154,9 +166,17 @@ class StoredTable:
     def _listing(self) -> _Listing:
         if self._files.exists(self._listing_path(self._latest.number + 1)):
             # Listings are numbered from 1 without gaps, so their count names the latest.
-            number = self._files.entry_count(f"{self.path}/_published")
-            self._latest = _Listing(**json.loads(self._files.read_text(self._listing_path(number))))
+            self._latest = self._read_listing(self._files.entry_count(f"{self.path}/_published"))
         return self._latest
 
+    def _read_listing(self, number: int) -> _Listing:
+        return _Listing(**json.loads(self._files.read_text(self._listing_path(number))))
+
     def _listing_path(self, number: int) -> str:
         return f"{self.path}/_published/{number}.json"
+
+
+def _partition_name(value: Any) -> str:
+    if value is None:
+        return _NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)

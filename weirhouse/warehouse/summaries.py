@@ -1,13 +1,10 @@
 """Stored aggregates that are kept up to date without recomputing them from all their input."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from weirhouse.operators.merge import required_expression, update_where
 from weirhouse.plans.workspace import materialise, temporary_steps
-from weirhouse.warehouse.edits import delete_rows, update_rows
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -28,47 +25,16 @@ def accumulate(table: StoredTable, partial: DataFrame, combine: Callable[[DataFr
     table.replace_partitions(combine(table.read_partitions(touched).unionByName(partial)), touched, batch)
 
 
-@dataclass(frozen=True)
-class MaintainedSummary:
-    """A base table and a stored summary with one row per partition of the base, changed together.
+def refresh_summary(base: StoredTable, path: str, aggregates: Sequence[Column]) -> DataFrame:
+    """Bring the summary at ``path``, with one row per partition of ``base``, up to date and return it.
 
-    Extremes cannot be corrected from the changed rows alone, so the touched groups are computed again; the other
-    partitions of the base are not read. If a job stops between a change and its refresh, ``rebuild`` the summary.
+    Extremes cannot be corrected from the changed rows alone, so the partitions that have changed in any way since the
+    last refresh are summarised again. The others are not read, and one that has no rows left disappears.
     """
-
-    base: StoredTable
-    summary_path: str
-    aggregates: Sequence[Column]
-
-    def read(self) -> DataFrame:
-        """The stored summary."""
-        return self._summary.read()
-
-    def rebuild(self) -> None:
-        """Summarise the whole base table."""
-        self._summary.replace(self._summarise(self.base.read()))
-
-    def update(self, assignments: Mapping[str, Column | str], condition: Column | str) -> None:
-        """Update base rows, then refresh the groups that they leave and those that they enter."""
-        old = self.base.read().where(required_expression(condition, "condition"))
-        touched = self.base.partitions_of(old.unionByName(update_where(old, assignments, condition)))
-        update_rows(self.base, assignments, condition)
-        self.refresh(touched)
-
-    def delete(self, condition: Column | str) -> None:
-        """Delete base rows, then refresh their groups."""
-        touched = self.base.partitions_of(self.base.read().where(required_expression(condition, "condition")))
-        delete_rows(self.base, condition)
-        self.refresh(touched)
-
-    def refresh(self, groups: Sequence[object]) -> None:
-        """Compute these groups again. One that has no rows left disappears."""
-        if groups:
-            self._summary.replace_partitions(self._summarise(self.base.read_partitions(groups)), groups)
-
-    @property
-    def _summary(self) -> StoredTable:
-        return StoredTable(self.base.spark, self.summary_path, self.base.partition_by)
-
-    def _summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.base.partition_by).agg(*self.aggregates)
+    summary = StoredTable(base.spark, path, base.partition_by)
+    if not summary.exists():
+        summary.replace(base.read().groupBy(base.partition_by).agg(*aggregates), base.version)
+    elif changed := base.partitions_changed_since(summary.last_batch):
+        fresh = base.read_partitions(changed).groupBy(base.partition_by).agg(*aggregates)
+        summary.replace_partitions(fresh, changed, base.version)
+    return summary.read()
