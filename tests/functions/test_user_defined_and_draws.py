@@ -6,9 +6,8 @@ BIG = 2**62 + 1
 
 
 def test_value_function_skips_nulls(spark):
-    assert evaluate(
-        spark, value_function(lambda n: f"<{n}>", "string")("x"), [BIG, None], "bigint"
-    ) == [f"<{BIG}>", None]
+    bracketed = value_function(lambda n: f"<{n}>", "string")
+    assert evaluate(spark, bracketed("x"), [BIG, None], "bigint") == [f"<{BIG}>", None]
 
 
 def test_series_function_keeps_nulls_and_large_integers(spark):

@@ -104,6 +104,8 @@ def test_conversion_infers_a_schema_only_on_request_and_can_append(spark, folder
     arguments = (spark, f"{folder}/in", "csv", f"{folder}/out", "orc")
     with pytest.raises(ValueError, match="schema"):
         convert(*arguments)
+    with pytest.raises(ValueError, match="must not lie in the target"):
+        convert(spark, f"{folder}/in", "csv", f"{folder}/in/", "orc", infer_schema=True)
     assert convert(*arguments, infer_schema=True).dtypes == [("n", "int"), ("s", "string")]
     assert rows_of(convert(*arguments, "n int, s string", append=True)) == [(1, "x")] * 2
     assert rows_of(convert(*arguments, "n int, s string")) == [(1, "x")]

@@ -78,9 +78,8 @@ def test_landed_files_are_bounded_and_read_once(spark, folder, tick_inbox):
         ticks.start_landing(tick_inbox.stream, landing, rows_per_file=2).awaitTermination()
         ticks.start_cleaning(spark, landing, cleaned).awaitTermination()
         forget_last_commit(cleaned)
-    assert max(
-        len(path.read_text().splitlines()) for path in Path(landing).glob("year=2024/month=03/day=04/hour=15/*.csv")
-    ) == 3
+    landed_files = Path(landing).glob("year=2024/month=03/day=04/hour=15/*.csv")
+    assert max(len(path.read_text().splitlines()) for path in landed_files) == 3
     assert rows_of(ticks.read_cleaned(spark, cleaned)) == [
         (n, "A", 1.0, None, 1.5, None, None, at("2024-03-04 15:00")) for n in range(14)
     ]
@@ -98,9 +97,8 @@ def test_paired_windows_are_written_once_and_leave_no_state(spark, folder, tick_
         ticks.start_landing(tick_inbox.stream, landing).awaitTermination()
         query = tick_metrics.start_paired_metrics(spark, landing, output)
         query.awaitTermination()
-    assert rows_of(
-        tick_metrics.read_paired_metrics(spark, output), "window_start", "ma_15m", "ma_1h", "volume_sum_1h"
-    ) == [
+    written = tick_metrics.read_paired_metrics(spark, output)
+    assert rows_of(written, "window_start", "ma_15m", "ma_1h", "volume_sum_1h") == [
         (at("2024-03-04 09:50"), 1.0, 2.0, 2),
         (at("2024-03-04 10:00"), 1.0, 2.0, 2),
         (at("2024-03-04 10:10"), 3.0, 5.5, None),

@@ -54,9 +54,8 @@ def test_backfill_reaches_across_blocks_but_not_across_keys(spark, series):
 
 def test_a_mass_of_copies_is_split_over_blocks(spark):
     copies = spark.range(0, 8_000, 1, 8).select(F.lit("same").alias("key"))
-    assert max(
-        size for _, size in ordering.sorted_blocks(copies, ["key"]).groupBy(ordering.BLOCK).count().collect()
-    ) <= 2_000
+    blocks = ordering.sorted_blocks(copies, ["key"])
+    assert max(size for _, size in blocks.groupBy(ordering.BLOCK).count().collect()) <= 2_000
     assert rows_of(ordering.with_row_number(copies, "n", ["key"]), "n") == list(zip(range(1, 8_001)))
 
 

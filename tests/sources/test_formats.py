@@ -34,6 +34,15 @@ def test_fields_written_by_another_program_are_read_exactly(spark, folder):
     assert rows_of(fields, "a", "z") == sorted([*zip(texts, texts), ('5" nail', 'it"s')])
 
 
+def test_only_an_earlier_output_is_overwritten(spark, folder):
+    write_files(folder, {"mine/notes.txt": "keep", "failed/_temporary/0/x": "", "failed/part-0": ""})
+    for path in ("mine", "mine/notes.txt"):
+        with pytest.raises(FileExistsError):
+            CSV.write(spark.range(1), f"{folder}/{path}")
+    assert Path(folder, "mine/notes.txt").read_text() == "keep"
+    assert rows_of(CSV.store(spark.range(1), f"{folder}/failed")) == [(0,)]
+
+
 def test_strict_reading_fails_on_a_malformed_record(spark, folder):
     write_files(folder, {"a.csv": "n,s\n1,x\nmany,y\n"})
     assert rows_of(CSV.read(spark, folder, "n int, s string")) == [(None, "y"), (1, "x")]

@@ -29,9 +29,8 @@ def test_corrections_are_counted_and_audited(spark, folder, sales):
         edits.audited_update(spark, folder, "sales", {"amount": "concat(amount, 'x')"}, "true")
 
     assert rows_of(sales.read()) == [(2024, None), (2025, 20)]
-    assert rows_of(
-        AuditLog(spark, folder).read(), "audit_id", "job_name", "records_updated", "records_deleted", "load_status"
-    ) == [
+    trail = AuditLog(spark, folder).read()
+    assert rows_of(trail, "audit_id", "job_name", "records_updated", "records_deleted", "load_status") == [
         (1, "UPDATION_LOAD", 1, None, "SUCCESS"),
         (2, "DELETION_LOAD", None, 3, "SUCCESS"),
         (3, "DELETION_LOAD", None, 0, "SUCCESS"),

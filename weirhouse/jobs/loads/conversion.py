@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.sources.formats import FORMATS
 from weirhouse.sources.layout import gathered_by
 
@@ -29,6 +30,9 @@ def convert(
     """
     if (schema is None) != infer_schema:
         raise ValueError("Either declare a schema or ask for it to be inferred.")
+    source_path, target_path = (FileSystem(spark, path).qualified(path) + "/" for path in (source, target))
+    if source_path.startswith(target_path):
+        raise ValueError("The source must not lie in the target.")
     rows = FORMATS[source_format].read(spark, source, schema, strict=strict)
     if folders:
         rows = gathered_by(rows.withColumns({name: F.expr(value) for name, value in folders.items()}), *folders)

@@ -79,12 +79,14 @@ def format_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert(spark, f"{folder}/orc", "orc", f"{folder}/parquet", "parquet", schema, folders=by_year)
 
 
-def database_reload_export(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """The export of a customer table that was twice reloaded with the accounts in credit and given the rest."""
+def database_reload_export(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "weirhouse_customers"
+) -> DataFrame:
+    """The export of a database table that was twice dropped, loaded with the accounts in credit and given the rest."""
     url = url or configured_url(spark)
     customers = read_table(spark, data_dir, "customer")
     in_credit = is_true(F.col("c_acctbal") >= 0)
     for _ in range(2):
-        database.load_table(customers.where(in_credit), url, "customer_accounts")
-        database.load_table(customers.where(~in_credit), url, "customer_accounts", append=True)
-    return database.export(spark, url, new_run_folder(spark, "export"), "c_custkey", table="customer_accounts")
+        database.load_table(customers.where(in_credit), url, table)
+        database.load_table(customers.where(~in_credit), url, table, append=True)
+    return database.export(spark, url, new_run_folder(spark, "export"), "c_custkey", table=table)

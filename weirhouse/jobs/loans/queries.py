@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.dates import in_interval
 from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, with_score_on_day
 from weirhouse.jobs.loans.fraud import fraud_rings, start_alerts
 from weirhouse.jobs.loans.staging import split_events
@@ -82,9 +83,9 @@ def loan_score_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backlog_then_latest_day(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The events as a new warehouse takes them: all earlier days in one catch-up, then the newest daily load."""
     events = read_table(spark, data_dir, "loan_events")
-    day = F.to_date("ingestion_ts")
-    latest_day = events.agg(F.max(day)).first()[0]
-    return [events.where(day < latest_day), events.where(day == latest_day)]
+    latest_day = events.agg(F.to_date(F.max("ingestion_ts"))).first()[0]
+    is_latest = in_interval("ingestion_ts", start=latest_day)
+    return [events.where(~is_latest), events.where(is_latest)]
 
 
 def _load_star(spark: SparkSession, data_dir: str, *, with_credit: bool) -> LoanStar:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.functions.columns import Schema, as_struct_type
 from weirhouse.plans.literals import literal_table
 from weirhouse.sources.tables import file_stream_options
@@ -48,8 +49,10 @@ class FileFormat:
     def write(
         self, rows: DataFrame, folder: str, *, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: Any
     ) -> None:
-        """Write the rows; ``mode`` is ``overwrite``, ``append`` or another of Spark's save modes."""
+        """Write the rows in one of Spark's save modes. ``overwrite`` replaces an earlier output and nothing else."""
         options = {**self.write_options, "partitionOverwriteMode": "static", **options}
+        if mode == "overwrite" and options["partitionOverwriteMode"] == "static":
+            _require_earlier_output(rows.sparkSession, folder)
         rows.write.save(folder, self.source, mode, list(partition_by) or None, **options)
 
     def replace_folders(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -111,3 +114,15 @@ def read_csv_fields(
 def export_quoted(rows: DataFrame, folder: str) -> DataFrame:
     """Write CSV with a header and every field quoted, and return it as read back: null text is then empty text."""
     return QUOTED_CSV.store(rows, folder).fillna("")
+
+
+def _require_earlier_output(spark: SparkSession, folder: str) -> None:
+    """Spark deletes whatever lies at a path before it overwrites it, which a mistyped argument must not bring about."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder) or files.exists(f"{folder}/_SUCCESS"):
+        return
+    names = files.glob(folder, "*")
+    if not files.is_folder(folder) or not all(
+        name.startswith(("part-", "_temporary")) or "=" in name for name in names
+    ):
+        raise FileExistsError(f"{folder} holds something other than an earlier output and will not be replaced.")
