@@ -1,6 +1,6 @@
 """Small conversions shared by the column functions and operators."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,3 +31,11 @@ def is_true(condition: Column) -> Column:
 def quoted(name: str) -> str:
     """A name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that clashes with none of the table's own."""
+    taken = {name.lower() for name in rows.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish

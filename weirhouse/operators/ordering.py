@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.functions.columns import ColumnOrName
+from weirhouse.functions.columns import ColumnOrName, unused_name
 from weirhouse.plans.workspace import materialise
 
 BLOCK = "_block"
@@ -20,39 +20,23 @@ PLACE = "_place"
 # monotonically_increasing_id keeps the row's number within its partition in the lower 33 bits.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
-# Up to this many leading rows are found by a top-k search in each task, without sorting the table.
-_SHORT_SLICE = 1_000
-
 
 def sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``BLOCK``, which rises with ``order``, and ``PLACE``, the row's position in its block from 0.
 
     Block bounds come from a sample and differ between evaluations, so the result is stored before use.
     """
-    # Rows that tie in ``order`` are told apart by the partition they come from, so that a mass of copies is
-    # split too. Unlike a random salt, that is the same when a lost task is run again.
-    placed = (
-        rows.withColumn(BLOCK, F.spark_partition_id())
-        .repartitionByRange(*order, BLOCK)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {
-                BLOCK: F.spark_partition_id(),
-                PLACE: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK),
-            }
-        )
-    )
-    return materialise(placed, "sorted")
+    return materialise(_placed(rows, order), "sorted")
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName], *, start: int = 1) -> DataFrame:
     """Number all rows consecutively in ``order``. Rows that tie get their numbers in any order."""
-    blocks = sorted_blocks(rows, order)
-    sizes = dict(blocks.groupBy(BLOCK).count().collect()) if len(blocks.inputFiles()) > 1 else {}
-    earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
+    block, place = unused_name(rows, BLOCK), unused_name(rows, PLACE)
+    blocks = materialise(_placed(rows, order, block, place), "sorted")
+    sizes = dict(blocks.groupBy(block).count().collect())
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     first_numbers = ", ".join(f"{number}L" for number in itertools.accumulate(earlier_sizes, initial=start))
-    first_number = F.expr(f"array({first_numbers})[{BLOCK}]") if sizes else F.lit(start)
-    return blocks.withColumn(name, first_number + F.col(PLACE)).drop(BLOCK, PLACE)
+    return blocks.withColumn(name, F.expr(f"array({first_numbers})[{block}] + {place}")).drop(block, place)
 
 
 def with_group_row_number(
@@ -109,8 +93,6 @@ def slice_rows(
     """Every ``step``-th row from position ``start`` to ``stop``, with its position from 0 as ``name``."""
     if start < 0 or step < 1 or (stop is not None and stop < 0):
         raise ValueError("A slice needs positions of at least 0 and a step of at least 1.")
-    if stop is not None and stop < _SHORT_SLICE:
-        rows = rows.orderBy(*order).limit(stop + 1)
     position = F.col(name)
     wanted = (position >= start) & ((position - start) % step == 0)
     if stop is not None:
@@ -118,6 +100,22 @@ def slice_rows(
     return with_row_number(rows, name, order, start=0).where(wanted)
 
 
+def _placed(rows: DataFrame, order: Sequence[ColumnOrName], block: str = BLOCK, place: str = PLACE) -> DataFrame:
+    # Rows that tie in ``order`` are told apart by the partition they come from, so that a mass of copies is
+    # split too. Unlike a random salt, that is the same when a lost task is run again.
+    return (
+        rows.withColumn(block, F.spark_partition_id())
+        .repartitionByRange(*order, block)
+        .sortWithinPartitions(*order)
+        .withColumns(
+            {
+                block: F.spark_partition_id(),
+                place: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK),
+            }
+        )
+    )
+
+
 def _group_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Sorted blocks with the keys as one struct, ``_group``, on which null keys join like any others."""
     return sorted_blocks(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
