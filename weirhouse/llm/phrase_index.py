@@ -18,8 +18,10 @@ from weirhouse.functions.columns import ColumnOrName, as_column
 from weirhouse.llm.tables import attach, let
 from weirhouse.plans.workspace import materialise, new_run_folder
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. Java looks separators up in a table
+# only if they are listed one by one; with ranges, splitting takes many times as long.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]++"
 
 _POSTINGS = "term bigint, document bigint, position int"
 
