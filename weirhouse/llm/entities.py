@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirhouse.functions.columns import is_true
 from weirhouse.llm.tables import let
 
 # Common given names by script and gender.
@@ -51,10 +52,16 @@ _SURNAMES = rf"(?!{_TITLE}){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD})?"
 _PERSON = rf"(?=\p{{Lu}})(?:{_TITLE}|(?:{'|'.join(ALL_GIVEN_NAMES)}) ){_SURNAMES}"
 _SHAPED = "|".join([*_SHAPES.values(), _PREFIXED_SECRET, _ASSIGNED_SECRET])
 
+# What every match of the patterns above contains.
+_SIGN_OF_A_SHAPE = r"[0123456789@_K](?<=[\d@_]|AK)"
+_SIGN_OF_A_PERSON = rf" \p{{Lu}}(?<=\p{{Ll}} .|(?:{'|'.join(_TITLES)})\. .)"
+
 
 def has_entities(text: Column) -> Column:
-    """Whether the text mentions any entity. This is cheaper than listing them."""
-    return text.rlike(f"{_WORD_START}(?:{_SHAPED}|{_PERSON}){_WORD_END}")
+    """Whether the text mentions any entity; false for null. Quick looks spare most texts the full patterns."""
+    shaped = text.rlike(_SIGN_OF_A_SHAPE) & text.rlike(f"{_WORD_START}(?:{_SHAPED}){_WORD_END}")
+    person = text.rlike(_SIGN_OF_A_PERSON) & text.rlike(f"{_WORD_START}{_PERSON}{_WORD_END}")
+    return is_true(shaped | person)
 
 
 def name_words(text: Column) -> Column:

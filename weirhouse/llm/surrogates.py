@@ -52,12 +52,13 @@ def replace_entities(documents: DataFrame, key: str, *, text: str = "text", kind
     """
     changes = unused_name(documents, "changes")
     by_text = stored_result(lambda: _changes(documents, key, text), "changes")
-    marked = attach(documents, _text_key(F.col(text)), by_text, changes)
-    change = F.col(changes)
+    # Only the texts that change are joined to their changes; all others pass by without a shuffle.
+    is_affected, change = entities.has_entities(F.col(text)), F.col(changes)
+    affected = attach(documents.where(is_affected), _text_key(F.col(text)), by_text, changes)
     between = F.split(F.col(text), entities.mention_pattern(change["names"]))
-    rewritten = F.when(change.isNull(), F.col(text)).otherwise(_interleaved(between, change["replacements"]))
+    rewritten = affected.withColumn(text, _interleaved(between, change["replacements"]))
     kinds = {kinds_into: F.coalesce(change["kinds"], F.array())} if kinds_into else {}
-    return marked.withColumns({text: rewritten, **kinds}).drop(changes)
+    return stack([rewritten, documents.where(~is_affected)]).withColumns(kinds).drop(changes)
 
 
 def choose_surrogates(found: DataFrame, key: str) -> DataFrame:
