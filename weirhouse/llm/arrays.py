@@ -82,12 +82,12 @@ def utf8_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def coded_words(texts: pa.Array) -> tuple[Ragged, list[str]]:
-    """The texts split at ASCII white space, as positions in a list of the distinct words. One may be empty."""
-    split = pc.ascii_split_whitespace(texts)
+def coded_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """The texts split at ASCII white space, as positions in an array of the distinct words. One may be empty."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     coded = split.flatten().dictionary_encode()
     offsets = running_totals(pc.list_value_length(split).to_numpy())
-    return Ragged(coded.indices.to_numpy(), offsets), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Ragged(coded.indices.to_numpy(), offsets), coded.dictionary
 
 
 def chunk_slices(*columns: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:

@@ -110,7 +110,7 @@ def word_piece_count(counter: WordPieceCounter, text: ColumnOrName = "text") ->
     def compute(texts: pa.Array) -> pa.Array:
         words_in, count = regex.compile(_WORD).findall, lru_cache(None)(counter.count)
         runs, distinct_runs = coded_words(texts)
-        counts = np.array([sum(map(count, words_in(run))) for run in distinct_runs], np.int64)
+        counts = np.array([sum(map(count, words_in(run))) for run in distinct_runs.to_numpy(False)], np.int64)
         return pa.array(runs.sums(counts[runs.values]))
 
     return per_text(compute, "bigint", text, chunk_bytes=_CHUNK_BYTES)

@@ -1,8 +1,10 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +18,14 @@ from weirhouse.llm.arrays import Ragged, coded_words, per_text, ranges, running_
 # Token ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2 * 1024 * 1024
-_TEXTS_PER_CALL = 2_000
+_CHUNK_BYTES = 3 * 1024 * 1024
 
-# A task forgets the words that it has encoded when they take more than this, counting so much around each.
-_MEMORY_BYTES = 128 * 1024 * 1024
-_BYTES_AROUND_A_WORD = 130
+# A task forgets the words that it has encoded when they and their ids take more than this.
+_MEMORY_BYTES = 40 * 1024 * 1024
+
+# A call of the tokenizer costs more than a word does, so words are encoded together, each followed by a rare mark.
+_WORDS_PER_CALL = 200
+_MARK = "^"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,8 +44,7 @@ class TokenEncoder:
     definition: str = field(repr=False)
     end_id: int
     by_word: bool = False
-    _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
-    _known_bytes: int = field(default=0, init=False, repr=False)
+    _known: tuple[pa.Array, Ragged] | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def from_file(cls, path: str, end_id: int, *, by_word: bool = False) -> "TokenEncoder":
@@ -50,7 +53,7 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids without special tokens, followed by the end id."""
-        ids = self._encode_by_word(texts) if self.by_word else _as_ids(self._encode_each(texts.to_pylist()))
+        ids = self._encode_by_word(texts) if self.by_word else self._encode_each(texts.to_pylist())
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
     @cached_property
@@ -62,23 +65,31 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in batch], pa.list_(pa.uint32()))
-            encoded += _as_binary(Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())).to_numpy(False).tolist()
-        return encoded
+    @cached_property
+    def _mark_ids(self) -> np.ndarray:
+        return self._encode_each([_MARK]).values
+
+    def _encode_each(self, texts: Sequence[str]) -> Ragged:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        return _chained([Ragged(own, np.array([0, len(own)])) for own in ids])
+
+    def _encode_words(self, words: Sequence[str]) -> Ragged:
+        ids = self._encode_each([f" {_MARK} ".join([*words, ""])]).values
+        marks = np.flatnonzero(ids == self._mark_ids[0]) if len(self._mark_ids) == 1 else ()
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return Ragged(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
         words, distinct_words = coded_words(texts)
-        new_words = [word for word in distinct_words if word not in self._known]
-        new_ids = self._encode_each(new_words)
-        self._known.update(zip(new_words, new_ids, strict=True))
-        self._known_bytes += sum(map(len, new_words + new_ids)) + _BYTES_AROUND_A_WORD * len(new_words)
-        ids = _as_ids(list(map(self._known.get, distinct_words))).take(words.values)
+        known_words, known_ids = self._known or (distinct_words[:0], _chained([]))
+        coded = pa.concat_arrays([known_words, distinct_words]).dictionary_encode()
+        new_words = coded.dictionary[len(known_words) :].to_numpy(zero_copy_only=False)
+        all_ids = _chained([known_ids, *map(self._encode_words, batched(new_words, _WORDS_PER_CALL))])
+        held_bytes = coded.dictionary.nbytes + all_ids.values.nbytes + all_ids.offsets.nbytes
+        self._known = (coded.dictionary, all_ids) if held_bytes <= _MEMORY_BYTES else None
+        ids = all_ids.take(coded.indices[len(known_words) :].to_numpy()).take(words.values)
         return Ragged(ids.values, ids.offsets[words.offsets])
 
 
@@ -109,9 +120,9 @@ def token_pieces(
     )
 
 
-def _as_ids(encoded: list[bytes]) -> Ragged:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return Ragged(np.frombuffer(b"".join(encoded), ID_TYPE), running_totals(sizes // ID_TYPE.itemsize))
+def _chained(parts: Sequence[Ragged]) -> Ragged:
+    values = np.concatenate([np.empty(0, ID_TYPE), *(part.values for part in parts)])
+    return Ragged(values, np.cumsum(np.concatenate([[0], *(part.lengths for part in parts)])))
 
 
 def _as_binary(ids: Ragged) -> pa.Array:
