@@ -35,7 +35,7 @@ def sequence_lengths(packed, capacity: int) -> list[int]:
     return list(filled.values())
 
 
-PARTS = ["a", "B", "Σ", "İ", "é", "́", "'s", "'", "1", "^", "😀", "<|endoftext|>", *" \t\n\x0b\x1c\x85  "]
+PARTS = ["a", "B", "Σ", "İ", "é", "́", "'s", "'", "1", ".", "😀", "<|endoftext|>", *" \t\n\x0b\x1c\x85  "]
 
 
 @settings(deadline=None, database=None)

@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -9,11 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weirhouse.llm.arrays import Ragged, coded_words, per_text, ranges, running_totals
+from weirhouse.llm.arrays import Ragged, coded_words, per_text, ranges, running_totals, utf8_bytes
 
 # Token ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -23,9 +25,8 @@ _CHUNK_BYTES = 3 * 1024 * 1024
 # A task forgets the words that it has encoded when they and their ids take more than this.
 _MEMORY_BYTES = 40 * 1024 * 1024
 
-# A call of the tokenizer costs more than a word does, so words are encoded together, each followed by a rare mark.
+# A call of the tokenizer costs more than a word does, so plain words are encoded together.
 _WORDS_PER_CALL = 200
-_MARK = "^"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,8 +38,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """The JSON ``definition`` of a tokenizer and the id that ends each document.
 
-    ``by_word`` is for tokenizers that drop white space, where a word's ids do not depend on its neighbours. Each task
-    then encodes a word only once, which is several times faster.
+    ``by_word`` is for tokenizers that drop white space, split punctuation from letters and mark the last token of a
+    word, so that a word's ids do not depend on its neighbours. Each task then encodes a word only once, which is
+    several times faster.
     """
 
     definition: str = field(repr=False)
@@ -66,32 +68,50 @@ class TokenEncoder:
         return tokenizer
 
     @cached_property
-    def _mark_ids(self) -> np.ndarray:
-        return self._encode_each([_MARK]).values
+    def _ends_a_word(self) -> np.ndarray:
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("This tokenizer does not mark the ends of words, so it cannot encode by word.")
+        flags = np.zeros(max(vocabulary.values()) + 1, bool)
+        flags[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+        return flags
 
     def _encode_each(self, texts: Sequence[str]) -> Ragged:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return _chained([Ragged(own, np.array([0, len(own)])) for own in ids])
+        ids = pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()), size=len(texts))
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64))
 
-    def _encode_words(self, words: Sequence[str]) -> Ragged:
-        ids = self._encode_each([f" {_MARK} ".join([*words, ""])]).values
-        marks = np.flatnonzero(ids == self._mark_ids[0]) if len(self._mark_ids) == 1 else ()
-        if len(marks) != len(words):
-            return self._encode_each(words)
-        return Ragged(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+    def _encode_plain_words(self, words: Sequence[str]) -> Ragged:
+        ids = self._encode_each([" ".join(words)]).values
+        stops = np.flatnonzero(self._ends_a_word[ids]) + 1
+        return Ragged(ids, np.append(0, stops)) if len(stops) == len(words) else self._encode_each(words)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        is_plain, words = (values.to_numpy(zero_copy_only=False) for values in (pc.utf8_is_alpha(words), words))
+        plain = map(self._encode_plain_words, batched(words[is_plain], _WORDS_PER_CALL))
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return _chained([self._encode_each(words[~is_plain]), *plain]).take(places)
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
-        words, distinct_words = coded_words(texts)
+        words, distinct_words = coded_words(self._with_loose_punctuation(texts))
         known_words, known_ids = self._known or (distinct_words[:0], _chained([]))
         coded = pa.concat_arrays([known_words, distinct_words]).dictionary_encode()
-        new_words = coded.dictionary[len(known_words) :].to_numpy(zero_copy_only=False)
-        all_ids = _chained([known_ids, *map(self._encode_words, batched(new_words, _WORDS_PER_CALL))])
+        all_ids = _chained([known_ids, self._encode_words(coded.dictionary[len(known_words) :])])
         held_bytes = coded.dictionary.nbytes + all_ids.values.nbytes + all_ids.offsets.nbytes
         self._known = (coded.dictionary, all_ids) if held_bytes <= _MEMORY_BYTES else None
         ids = all_ids.take(coded.indices[len(known_words) :].to_numpy()).take(words.values)
         return Ragged(ids.values, ids.offsets[words.offsets])
 
+    def _with_loose_punctuation(self, texts: pa.Array) -> pa.Array:
+        """A space between a letter and a mark after it, which leaves fewer distinct words. Added tokens stay whole."""
+        reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        is_mark = bytes(chr(byte) in string.punctuation and chr(byte) not in reserved for byte in range(256))
+        data = utf8_bytes(texts)
+        marks = np.flatnonzero(np.frombuffer(data.values[1:].tobytes().translate(is_mark), bool)) + 1
+        marks = marks[np.isin(data.values[marks - 1], list(string.ascii_letters.encode()))]
+        spaced = Ragged(np.insert(data.values, marks, ord(" ")), data.offsets + np.searchsorted(marks, data.offsets))
+        return _as_binary(spaced).view(pa.string())
+
 
 def token_pieces(
     documents: DataFrame, encoder: TokenEncoder, max_length: int, *, doc_id: str = "doc_id", text: str = "text"
@@ -125,6 +145,6 @@ def _chained(parts: Sequence[Ragged]) -> Ragged:
     return Ragged(values, np.cumsum(np.concatenate([[0], *(part.lengths for part in parts)])))
 
 
-def _as_binary(ids: Ragged) -> pa.Array:
-    offsets, values = (ids.offsets * ID_TYPE.itemsize).astype(np.int32), ids.values.astype(ID_TYPE, copy=False)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def _as_binary(lists: Ragged) -> pa.Array:
+    offsets = (lists.offsets * lists.values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(lists.values)])
