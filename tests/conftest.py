@@ -44,6 +44,8 @@ def folder(tmp_path: Path) -> str:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample tables. ``TEST_DATA_SET`` chooses another subfolder of ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 

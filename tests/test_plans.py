@@ -29,6 +29,13 @@ def test_materialised_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_working_tables_leave_the_callers_session_alone(spark):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    materialise(plain.range(1))
+    assert plain.conf.getAll == before
+
+
 def test_only_the_steps_made_inside_a_temporary_block_are_removed(spark):
     def is_stored(rows) -> bool:
         return all(FileSystem(spark, path).exists(path) for path in rows.inputFiles())

@@ -33,6 +33,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value: object) -> str:
+    """A value as a SQL string, whatever characters it holds."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that clashes with none of the table's own."""
     taken = {name.lower() for name in rows.columns}

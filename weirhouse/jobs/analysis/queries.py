@@ -168,7 +168,7 @@ def range_join_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of every word and character in the documents."""
-    return vocabulary.count_tokens(read_table(spark, data_dir, "documents", all_cores=True), "text")
+    return vocabulary.count_tokens(read_table(spark, data_dir, "documents"), "text")
 
 
 def keyed_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:

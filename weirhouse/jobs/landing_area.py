@@ -9,5 +9,5 @@ from weirhouse.sources.tables import read_table
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str) -> WholeFiles:
     """The files of one folder, in the shape that ``read_whole_files`` gives for a real one."""
-    files = read_table(spark, data_dir, "landed_files", all_cores=True)
+    files = read_table(spark, data_dir, "landed_files")
     return files.where(F.col("folder") == folder).select("file_path", "landed_at", "file_text")

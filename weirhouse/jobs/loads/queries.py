@@ -70,7 +70,7 @@ def daily_user_events(spark: SparkSession, data_dir: str, rerun_day: dt.date = d
 
 def format_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The food orders after a trip through CSV, JSON lines and ORC into Parquet folders by year."""
-    orders, folder = read_table(spark, data_dir, "food_orders", all_cores=True), new_run_folder(spark, "formats")
+    orders, folder = read_table(spark, data_dir, "food_orders"), new_run_folder(spark, "formats")
     schema = orders.schema.toDDL()
     CSV.write(orders, f"{folder}/csv")
     for source, target in itertools.pairwise(["csv", "json", "orc"]):

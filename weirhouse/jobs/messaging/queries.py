@@ -32,14 +32,14 @@ def purchase_high_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived clicks, one row per attribute."""
     folder = new_run_folder(spark, "clicks")
-    messages = read_table(spark, data_dir, "topic_messages", all_cores=True)
+    messages = read_table(spark, data_dir, "topic_messages")
     clicks.archive_clicks(messages, f"{folder}/archive", f"{folder}/rejects")
     return clicks.click_attributes(spark, f"{folder}/archive")
 
 
 def click_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every click attribute, per visitor."""
-    return clicks.visitor_profiles(read_table(spark, data_dir, "topic_messages", all_cores=True))
+    return clicks.visitor_profiles(read_table(spark, data_dir, "topic_messages"))
 
 
 def bike_feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def topic_hourly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields each topic has carried, with which kinds of value and when."""
-    return archive.field_history(read_table(spark, data_dir, "topic_messages", all_cores=True))
+    return archive.field_history(read_table(spark, data_dir, "topic_messages"))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages", all_cores=True)
+    return stream_table(spark, data_dir, "topic_messages")

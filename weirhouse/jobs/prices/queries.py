@@ -82,7 +82,7 @@ def coin_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages", all_cores=True)
+    return stream_table(spark, data_dir, "topic_messages")
 
 
 def _land_bars(spark: SparkSession, data_dir: str, folder: str) -> str:

@@ -23,7 +23,7 @@ def air_quality_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_quality_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mean and peak of every parameter at every location."""
-    messages = read_table(spark, data_dir, "topic_messages", all_cores=True)
+    messages = read_table(spark, data_dir, "topic_messages")
     return air_quality.daily_levels(air_quality.enriched_readings(messages))
 
 
@@ -45,4 +45,4 @@ def log_binned_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages", all_cores=True)
+    return stream_table(spark, data_dir, "topic_messages")

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.filesystem import FileSystem
-from weirhouse.session import runs_on_one_machine, tune_for_one_machine
+from weirhouse.session import runs_on_one_machine
 
 _temporary_steps: ContextVar[list[tuple[FileSystem, str]] | None] = ContextVar("temporary_steps", default=None)
 
@@ -28,11 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """Prepare the session for a run that writes files, and name an unused folder for them."""
-    tune_for_one_machine(spark)
+    """The name of an unused folder for the files of a run."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_step_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of an unused folder that an enclosing ``temporary_steps`` removes."""
+    folder = new_run_folder(spark, purpose)
+    if (steps := _temporary_steps.get()) is not None:
+        steps.append((FileSystem(spark, folder), folder))
+    return folder
+
+
 def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read them from there.
 
@@ -40,9 +47,7 @@ def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
     the optimizer the real size of the result.
     """
     spark = rows.sparkSession
-    folder = new_run_folder(spark, purpose)
-    if (steps := _temporary_steps.get()) is not None:
-        steps.append((FileSystem(spark, folder), folder))
+    folder = new_step_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

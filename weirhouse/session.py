@@ -14,8 +14,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a join's hot keys even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON that repeats a field is still JSON; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -26,7 +24,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_where_unset(spark, _SQL_DEFAULTS)
-    tune_for_one_machine(spark)
+    _tune_for_one_machine(spark)
     return spark
 
 
@@ -40,7 +38,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
-def tune_for_one_machine(spark: SparkSession) -> None:
+def _tune_for_one_machine(spark: SparkSession) -> None:
     """Fill in settings that suit a single machine; a cluster is left alone.
 
     On a local disk, Spark's default checkpoint writer starts a process for every rename and adds checksums to those
