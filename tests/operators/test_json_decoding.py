@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 from weirhouse.operators.json_decoding import decode_array, decode_keyed_rows, decode_object, decode_variant
 from weirhouse.plans.literals import literal_table
 
@@ -75,5 +75,20 @@ def test_labelled_records_become_rows(texts):
 
 def test_filters_do_not_parse_the_text_again(spark):
     source = spark.range(3).select(F.col("id").cast("string").alias("text"))
-    decoded = decode_object(source, "text", "a int, b string").where("a > 1 AND b IS NOT NULL")
-    assert plan_of(decoded).count("parseJson") == 1
+    decoded = decode_object(source, "text", "a int, b string")
+    filtered = decoded.where("a > 1 AND b IS NOT NULL")
+    assert plan_of(filtered).count("parseJson") == plan_of(decoded.select("a")).count("parseJson")
+    assert plan_of(filtered).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("session_allows_repeats", ["false", "true"])
+def test_of_repeated_keys_the_last_counts_in_any_session(spark, texts, session_allows_repeats):
+    valid = [
+        '{"a": 1, "note": "x", "note": "y"}',
+        r'{"a": {"a": 1, "a": [{"b": 1, "b": 2}]}, "s": "}\"a\":{", "\u0061" : {"b": ":", "": 0, "b": 3}}',
+        '[{"a": 1, "a": 2, "a": 3}, {"a": 4}]',
+    ]
+    invalid = ['{"a": oops, "a": 1}', '{"a": 1 "a": 2}', '{"a": 1, "a": 2', '{"a": 1, "a": 2}}']
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": session_allows_repeats}):
+        decoded = rows_of(decode_variant(texts(*valid, *invalid), "text", "value").select("text", F.to_json("value")))
+    assert {text: json.loads(value) for text, value in decoded if value} == {text: json.loads(text) for text in valid}

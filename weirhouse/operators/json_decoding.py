@@ -9,13 +9,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirhouse.functions.columns import Schema, as_struct_type, quoted
+from weirhouse.functions.columns import Schema, as_struct_type, quoted, sql_literal
 from weirhouse.functions.parsing import parse
 
 # The parser stops after one value, so a text is parsed as ``[text, marker]``: the marker is the second
 # element only if the text is exactly one JSON value.
 _END_MARKER = "end of the JSON text"
 
+# A string with the colon that makes it a key, a brace, or what lies between them.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"{}]++|.'
+
+# Whether Spark parses an object that repeats a key depends on a session setting, so a text that it refuses gets a
+# second try: if it parses with all keys made distinct, it is parsed without the members that a later one overrides.
+# To find those, the tokens are read backwards with the keys seen in each open object, innermost first.
+_PARSED_WITH_REPEATS = """
+transform(array(regexp_extract_all({text}, {token}, 0)), tokens -> CASE
+    WHEN try_parse_json(array_join(
+        transform(tokens, (token, i) -> if(token LIKE '"%:', concat('"', i, ' ', substr(token, 2)), token)), ''
+    )) IS NOT NULL
+    THEN aggregate(
+        sequence(size(tokens) - 1, 0),
+        CAST((array(), array()) AS struct<open: array<struct<keys: array<string>, next: int>>, cut: array<int>>),
+        (scan, i) -> CASE
+            WHEN tokens[i] = '}}' THEN (array((array('') AS keys, i AS next)) || scan.open AS open, scan.cut AS cut)
+            WHEN tokens[i] = '{{' THEN ({outer} AS open, scan.cut AS cut)
+            WHEN tokens[i] LIKE '"%:' THEN (
+                array((array_append(scan.open[0].keys, {key}) AS keys, i AS next)) || {outer} AS open,
+                if(array_contains(scan.open[0].keys, {key}), scan.cut || sequence(i, scan.open[0].next - 1), scan.cut)
+                    AS cut
+            )
+            ELSE scan
+        END,
+        scan -> try_parse_json(array_join(
+            transform(array_except(sequence(0, size(tokens) - 1), scan.cut), kept -> tokens[kept]), ''
+        ))
+    )
+END)[0]
+"""
+
 _TEXT_TYPES = (T.StringType, T.DateType, T.TimestampNTZType)
 
 
@@ -70,8 +101,25 @@ def json_kind(value: Column) -> Column:
     return F.when(name.isin("bigint", "decimal", "double"), "number").when(name == "void", "null").otherwise(name)
 
 
+def whole_json_sql(column: str) -> str:
+    """SQL for what ``decode_variant`` gives, for use in a view."""
+    value = f"if(try_variant_get(enclosed, '$[1]', 'string') = '{_END_MARKER}', variant_get(enclosed, '$[0]'), NULL)"
+    return f"transform(array({_enclosed_sql(column)}), enclosed -> {value})[0]"
+
+
+def _enclosed_sql(column: str) -> str:
+    text = f"""concat('[', {quoted(column)}, ',"{_END_MARKER}"]')"""
+    with_repeats = _PARSED_WITH_REPEATS.format(
+        text=text,
+        token=sql_literal(_TOKEN),
+        key="to_json(parse_json(left(tokens[i], length(tokens[i]) - 1)))",
+        outer="slice(scan.open, 2, size(scan.open))",
+    )
+    return f"coalesce(try_parse_json({text}), {with_repeats})"
+
+
 def _parse(rows: DataFrame, column: str, declared: T.DataType, into: str) -> DataFrame:
-    enclosed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f',"{_END_MARKER}"]')))
+    enclosed = F.expr(_enclosed_sql(column))
     is_whole = F.try_variant_get(into, "$[1]", "string") == _END_MARKER
     value = F.when(is_whole, F.try_variant_get(into, "$[0]", _unchecked_type(declared)))
     # Filters cannot be pushed below a generator, where each mention of a field would parse the text again.
