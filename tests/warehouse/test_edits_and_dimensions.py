@@ -8,7 +8,8 @@ from tests.support import plan_of, rows_of, session_settings
 from weirhouse.plans.literals import literal_table
 from weirhouse.warehouse import edits
 from weirhouse.warehouse.audit import AuditLog
-from weirhouse.warehouse.dimensions import calendar, extend_dimension
+from weirhouse.warehouse.bucketed import BUCKETS_SETTING, BucketedTable
+from weirhouse.warehouse.dimensions import calendar, extend_dimension, merge_dimension
 from weirhouse.warehouse.stored import StoredTable
 from weirhouse.warehouse.summaries import refresh_summary
 
@@ -52,12 +53,25 @@ def test_summary_follows_rows_that_move_or_vanish(spark, folder):
     base.replace(literal_table(spark, SALES, "year int, amount int"))
     refresh = functools.partial(refresh_summary, base, f"{folder}/summary", [F.max("amount").alias("top")])
     untouched = {path for path in refresh().inputFiles() if "year=2024" in path}
-    edits.update_rows(base, {"year": "2025"}, "amount = 9")
-    edits.delete_rows(base, "year IS NULL")
-    assert rows_of(refresh()) == [(2023, 2), (2024, None), (2025, 9)]
-    base.append(literal_table(spark, [(2023, 7)], "year int, amount int"))
-    assert rows_of(refresh()) == [(2023, 7), (2024, None), (2025, 9)]
-    assert untouched and untouched < set(refresh().inputFiles())
+    moved = edits.update_rows(base, {"year": "2025"}, "amount = 9")
+    assert moved == (1, {2023, 2025})
+    assert rows_of(refresh(moved.partitions)) == [(None, 1), (2023, 2), (2024, None), (2025, 9)]
+    summary = refresh(edits.delete_rows(base, "year IS NULL").partitions)
+    assert rows_of(summary) == [(2023, 2), (2024, None), (2025, 9)]
+    assert untouched and untouched < set(summary.inputFiles())
+
+
+def test_a_merge_rewrites_only_the_bucket_of_a_member_that_changes(spark, folder):
+    members = spark.range(200).withColumn("name", F.lit("old"))
+    with session_settings(spark, {BUCKETS_SETTING: "5"}):
+        merge_dimension(BucketedTable(spark, folder, "id"), members, "key")
+    table = BucketedTable(spark, folder, "id")
+    before = set(table.read().inputFiles())
+    load = literal_table(spark, [(7, "new"), (8, "old"), (9, "old"), (-1, "added")], "id bigint, name string")
+    assert merge_dimension(table, load, "key") == 4
+    assert len(before) == 5 and len(before - set(table.read().inputFiles())) == 1
+    assert table.read().count() == 201
+    assert rows_of(table.read().where("name != 'old'")) == [(8, 7, "new"), (201, -1, "added")]
 
 
 def test_keys_go_on_from_the_greatest_and_never_change(spark, folder):

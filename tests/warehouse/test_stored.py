@@ -1,10 +1,14 @@
 import datetime as dt
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tests.support import plan_of, rows_of, stop_before_writing
+from tests.support import rows_of, stop_before_writing, write_files
+from weirhouse.filesystem import FileSystem
 from weirhouse.plans.literals import literal_table
+from weirhouse.warehouse.edits import compact_table
+from weirhouse.warehouse.pointer import Pointer
 from weirhouse.warehouse.stored import StoredTable
 
 DAYS = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
@@ -21,7 +25,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, folder):
 
 def test_a_reader_sees_what_another_job_has_published_since(spark, folder):
     reader, writer = StoredTable(spark, folder), StoredTable(spark, folder)
-    for appends in (1, 3):
+    for appends in (1, 3, 6):
         for _ in range(appends):
             writer.append(spark.range(1))
         assert reader.read().count() == writer.read().count()
@@ -36,9 +40,9 @@ def test_an_empty_table_keeps_its_columns(spark, folder):
 def test_a_batch_is_taken_once_even_after_compaction(spark, folder):
     table = StoredTable(spark, folder)
     assert [table.append(spark.range(1), batch) for batch in (0, 0, 1)] == [1, 0, 1]
-    assert table.compact() == 2
+    assert len(compact_table(spark, folder)) == 2
     assert table.append(spark.range(1), 1) == 0
-    assert len(table.unused_folders()) == 2
+    assert table.read().count() == 2 and len(table.folders) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
@@ -58,13 +62,17 @@ def test_untouched_partitions_keep_their_files(spark, folder):
     table.replace_partitions(table.read_partitions([None]).selectExpr("upper(s) AS s", "day"), DAYS[:2])
 
     reopened = StoredTable(spark, folder)
-    assert "PartitionFilters" in plan_of(reopened.read_partitions(DAYS[2:]))
+    assert set(reopened.read_partitions(DAYS[2:]).inputFiles()) == kept
     assert rows_of(reopened.read()) == [(None, "A"), (DAYS[2], "c")]
     assert kept and kept < set(reopened.read().inputFiles())
-    assert [Path(path).name for path in reopened.unused_folders()] == [
-        "day=2024-01-01",
-        "day=__HIVE_DEFAULT_PARTITION__",
-    ]
+    assert [Path(path).name for path in reopened.folders] == ["day=2024-01-02", "day=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_the_last_of_many_notes_is_found_with_few_probes(spark, folder):
+    write_files(folder, {f"_published/{number}.json": str(number) for number in range(1, 1_001)})
+    with mock.patch.object(FileSystem, "exists", autospec=True, side_effect=FileSystem.exists) as probe:
+        assert Pointer(spark, folder).get() == 1_000
+    assert probe.call_count <= 21
 
 
 def test_rows_of_another_shape_are_refused(spark, folder):

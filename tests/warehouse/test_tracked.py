@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -74,6 +75,24 @@ def test_the_next_delivery_finishes_an_interrupted_one(spark, folder, stopped_at
     assert_reflects(table, feed)
 
 
+@pytest.mark.parametrize(("loaded_on", "history_buckets"), [(9, 1), (2, 1), (3, 2)], ids=["next", "late", "in parts"])
+def test_one_line_rewrites_only_its_own_buckets_and_a_replay_nothing(spark, folder, loaded_on, history_buckets):
+    feed = [(day(number), key, key, f"city {number}", False) for key in range(100) for number in (1, 3)]
+    table = TrackedTable(spark, folder, TRACKING)
+    table.apply(literal_table(spark, feed, SCHEMA))
+    current, history = (set(part.read().inputFiles()) for part in (table.current, table.history))
+
+    line = (day(loaded_on), 999, 7, "city 1" if loaded_on == 3 else "moved", False)
+    table.apply(literal_table(spark, [line], SCHEMA))
+    assert_reflects(table, [*feed, line])
+    assert len(current) == 8 and len(current - set(table.current.read().inputFiles())) == (loaded_on != 2)
+    assert len(history) == 16 and len(history - set(table.history.read().inputFiles())) == history_buckets
+
+    written = set(Path(folder).rglob("*"))
+    table.apply(literal_table(spark, [*feed, line], SCHEMA))
+    assert set(Path(folder).rglob("*")) == written
+
+
 def test_a_history_that_is_switched_on_later_goes_back_to_the_first_load(spark, folder):
     feed = random_feed()
     lines = literal_table(spark, feed, SCHEMA)

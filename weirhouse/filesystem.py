@@ -22,14 +22,6 @@ class FileSystem:
         """Whether the path is a folder rather than a file."""
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
-    def entry_count(self, folder: str) -> int:
-        """The number of entries in a folder."""
-        return len(self._hadoop.listStatus(self._path(folder)))
-
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match a glob, relative to it and sorted."""
         prefix = self.qualified(folder) + "/"

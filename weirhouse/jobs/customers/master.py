@@ -37,6 +37,11 @@ def start_customer_loads(
     return start_batches(feed, folder, lambda delivery, batch: table.apply(delivery), every=every)
 
 
+def apply_delivery(delivery: DataFrame, folder: str) -> None:
+    """Apply one delivery of customer lines to the stored tables, even if it is late, partial or sent twice."""
+    customer_table(delivery.sparkSession, folder).apply(delivery)
+
+
 def customers_as_of(spark: SparkSession, folder: str, time: dt.datetime, inclusive: bool = True) -> DataFrame:
     """Read the customer table as it was at a time, or just before it."""
     return customer_table(spark, folder).as_of(time, inclusive=inclusive)

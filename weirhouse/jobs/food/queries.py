@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirhouse.jobs.food import reports
 from weirhouse.jobs.food.tables import PATTERN_GRAIN, latest_customers, latest_restaurants, order_patterns
@@ -69,7 +70,9 @@ def food_cuisine_customers(spark: SparkSession, data_dir: str, cuisine: str = "I
     """The order patterns of one cuisine with their customers."""
     orders, customers, restaurants = _staging(spark, data_dir)
     contacts = latest_customers(customers, "email", "city")
-    return reports.cuisine_customers(_patterns(orders, customers, restaurants), contacts, cuisine)
+    chosen = latest_restaurants(restaurants, "cuisine_type").where(F.col("cuisine_type") == cuisine)
+    patterns = order_patterns(orders.join(chosen, "restaurant_id", "left_semi"), contacts.select("customer_id"), chosen)
+    return reports.cuisine_customers(patterns, contacts, cuisine)
 
 
 def food_spend_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

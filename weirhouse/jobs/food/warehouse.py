@@ -21,6 +21,7 @@ from weirhouse.jobs.food.tables import (
 )
 from weirhouse.plans.concurrency import run_together
 from weirhouse.warehouse.audit import AuditLog, RowCounts
+from weirhouse.warehouse.bucketed import BucketedTable
 from weirhouse.warehouse.dimensions import calendar, merge_dimension
 from weirhouse.warehouse.stored import StoredTable
 
@@ -48,8 +49,8 @@ class FoodWarehouse:
     def __init__(self, spark: SparkSession, folder: str, today: dt.date) -> None:
         self.folder = folder
         self.dates = StoredTable(spark, f"{folder}/dim_date")
-        self.customers = StoredTable(spark, f"{folder}/dim_customers")
-        self.restaurants = StoredTable(spark, f"{folder}/dim_restaurants")
+        self.customers = BucketedTable(spark, f"{folder}/dim_customers", "customer_id")
+        self.restaurants = BucketedTable(spark, f"{folder}/dim_restaurants", "restaurant_id")
         self.fact = StoredTable(spark, f"{folder}/{FACT}", partition_by="order_month")
         self.audit = AuditLog(spark, folder, today)
         self._spark = spark
@@ -63,13 +64,13 @@ class FoodWarehouse:
         """Write the customer dimension."""
         with self._audited("stg_orders", "dim_customers") as counts:
             profiles = customer_profiles(customers, orders, self._today)
-            counts.inserted = merge_dimension(self.customers, profiles, "customer_key", ["customer_id"])
+            counts.inserted = merge_dimension(self.customers, profiles, "customer_key")
 
     def load_restaurants(self, restaurants: DataFrame) -> None:
         """Write the restaurant dimension."""
         with self._audited("stg_restaurants", "dim_restaurants") as counts:
             latest = latest_restaurants(restaurants, *RESTAURANT_ATTRIBUTES)
-            counts.inserted = merge_dimension(self.restaurants, latest, "restaurant_key", ["restaurant_id"])
+            counts.inserted = merge_dimension(self.restaurants, latest, "restaurant_key")
 
     def load_fact(self, orders: DataFrame, since: dt.date | None = None) -> None:
         """Write the order patterns with the keys of the stored dimensions, in monthly partitions.

@@ -1,5 +1,7 @@
 """Shop orders stored together with a yearly summary of their extremes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ def store_orders(orders: DataFrame, folder: str) -> StoredTable:
     return table
 
 
-def refresh_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the least and greatest priority and price per year, recomputing only years whose orders have changed."""
+def refresh_yearly_extremes(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Store the least and greatest priority and price per year, recomputing only the given years, if any."""
     extremes = [
         F.min("o_orderpriority").alias("min_priority"),
         F.max("o_orderpriority").alias("max_priority"),
         F.min("o_totalprice").alias("min_price"),
         F.max("o_totalprice").alias("max_price"),
     ]
-    return refresh_summary(StoredTable(spark, f"{folder}/orders"), f"{folder}/yearly_extremes", extremes)
+    return refresh_summary(StoredTable(spark, f"{folder}/orders"), f"{folder}/yearly_extremes", extremes, years)

@@ -64,14 +64,11 @@ class Tracking:
             )
         )
 
-    def next_current(self, changes: DataFrame, current: DataFrame | None = None) -> DataFrame:
-        """The current table after the changes (type 1). Only a real change restamps a row."""
-        changed = changes.where(F.col("is_latest") & F.col("after").isNotNull()).select(
+    def current_rows(self, changes: DataFrame) -> DataFrame:
+        """The current rows of the changed keys (type 1). Only a real change restamps a row."""
+        return changes.where(F.col("is_latest") & F.col("after").isNotNull()).select(
             self.key, "after.*", F.col("loaded_at").alias("update_timestamp")
         )
-        if current is None:
-            return changed
-        return current.join(changes.select(self.key), self.key, "left_anti").unionByName(changed)
 
     def change_feed(self, changes: DataFrame) -> DataFrame:
         """The changes as INSERT and DELETE rows. An update is one of each, with ``is_update`` set."""
@@ -86,8 +83,8 @@ class Tracking:
             .select("loaded_at", self.key, "action", "is_update", "values.*")
         )
 
-    def versions(self, changes: DataFrame, next_current: DataFrame) -> DataFrame:
-        """The versions that the changes close and all versions that are open after them (type 2)."""
+    def versions(self, changes: DataFrame, current: DataFrame) -> DataFrame:
+        """The versions that the changes close and the open versions of the ``current`` rows (type 2)."""
         closed = changes.where(F.col("before").isNotNull()).select(
             self.key,
             "before.*",
@@ -95,7 +92,7 @@ class Tracking:
             F.col("loaded_at").alias("end_time"),
             F.lit(False).alias("is_current"),
         )
-        still_open = next_current.withColumnRenamed("update_timestamp", "start_time").withColumns(
+        still_open = current.withColumnRenamed("update_timestamp", "start_time").withColumns(
             {"end_time": moment(END_OF_TIME), "is_current": F.lit(True)}
         )
         return closed.unionByName(still_open)

@@ -7,13 +7,14 @@ stored key never changes. All functions expect one row per natural key, without
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import date_key, day_name
 from weirhouse.operators.merge import missing_rows, upsert
 from weirhouse.operators.ordering import with_row_number
 from weirhouse.plans.workspace import materialise, temporary_steps
+from weirhouse.warehouse.bucketed import BucketedTable
 from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
@@ -31,27 +32,42 @@ def extend_dimension(table: StoredTable, members: DataFrame, key: str, natural_k
 
 @temporary_steps()
 def merge_dimension(
-    table: StoredTable,
+    table: BucketedTable,
     members: DataFrame,
     key: str,
-    natural_key: Sequence[str],
     *,
     update_columns: Sequence[str] | None = None,
     version: str | None = None,
 ) -> int:
-    """Add new members, update known ones as ``merge.upsert`` does, and return the number of rows written."""
+    """Add new members, update known ones as ``merge.upsert`` does, and return the number of both.
+
+    Only the buckets in which a known member really changes are rewritten.
+    """
     if not table.exists():
-        return table.replace(with_surrogate_keys(members, key, natural_key))
-    stored, members = table.read(), materialise(members, "members")
-    known = upsert(stored, members, natural_key, update_columns=update_columns, version=version, insert=False)
-    newcomers = _with_next_keys(table, missing_rows(stored, members, natural_key), key, natural_key)
-    return table.replace(known.unionByName(newcomers))
+        return table.append(with_surrogate_keys(members, key, [table.key]))
+    members = materialise(members, "members")
+    stored = materialise(table.read_keys(members), "known-members")
+    known = upsert(stored, members, [table.key], update_columns=update_columns, version=version, insert=False)
+    newcomers = _with_next_keys(table, missing_rows(stored, members, [table.key]), key, [table.key])
+    table.exchange(stored, known.unionByName(newcomers))
+    return members.count()
 
 
 def calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The date dimension: one row per day, with ISO 8601 weeks and English names."""
-    day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
-    return spark.range(0, (last_day - first_day).days + 1, numPartitions=1).select(
+    days = spark.range(0, (last_day - first_day).days + 1, numPartitions=1)
+    return _described(days, F.date_add(F.lit(first_day), F.col("id").cast("int")))
+
+
+def calendar_of_years(years: DataFrame) -> DataFrame:
+    """The rows of ``calendar`` for every day of each value of the column ``year``."""
+    first_day, last_day = (F.make_date("year", F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+    days = years.select("year").distinct().select(F.explode(F.sequence(first_day, last_day)).alias("date"))
+    return _described(days, F.col("date"))
+
+
+def _described(days: DataFrame, day: Column) -> DataFrame:
+    return days.select(
         date_key(day).alias("date_key"),
         day.alias("full_date"),
         F.dayofmonth(day).alias("day"),
@@ -64,6 +80,8 @@ def calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> Data
     )
 
 
-def _with_next_keys(table: StoredTable, newcomers: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
+def _with_next_keys(
+    table: StoredTable | BucketedTable, newcomers: DataFrame, key: str, natural_key: Sequence[str]
+) -> DataFrame:
     greatest = table.read().agg(F.max(key)).first()[0] if table.exists() else None
     return with_surrogate_keys(newcomers, key, natural_key, after=greatest or 0)

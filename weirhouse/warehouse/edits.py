@@ -1,22 +1,31 @@
 """UPDATE, DELETE and MERGE on stored tables. Only the partitions that hold affected rows are rewritten."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from weirhouse.filesystem import FileSystem
 from weirhouse.operators.merge import delete_where, missing_rows, required_expression, update_where, upsert
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.warehouse.audit import AuditLog
 from weirhouse.warehouse.stored import StoredTable
 
 
-def update_rows(table: StoredTable, assignments: Mapping[str, Column | str], condition: Column | str) -> int:
-    """Assign expressions where the condition is true, and return the number of such rows."""
+class Edit(NamedTuple):
+    """How many rows an edit has met, and the values of the partitions that they have left or entered."""
+
+    rows: int
+    partitions: set[Any]
+
+
+def update_rows(table: StoredTable, assignments: Mapping[str, Column | str], condition: Column | str) -> Edit:
+    """Assign expressions where the condition is true."""
     return _edit(table, condition, lambda rows: update_where(rows, assignments, condition))
 
 
-def delete_rows(table: StoredTable, condition: Column | str) -> int:
-    """Delete the rows for which the condition is true, and return their number."""
+def delete_rows(table: StoredTable, condition: Column | str) -> Edit:
+    """Delete the rows for which the condition is true."""
     return _edit(table, condition, lambda rows: delete_where(rows, condition))
 
 
@@ -39,12 +48,14 @@ def unseen_rows(table: StoredTable, load: DataFrame, keys: Sequence[str]) -> Dat
     """The rows of a load whose key the table lacks: what an insert-only merge adds.
 
     An anti join alone would shuffle every stored key for every load. The load is stored first instead, so that Spark
-    knows its size: a small one is broadcast, and the table's keys are only scanned.
+    knows its size: a small one is broadcast, and the table's keys are only scanned. Of a partitioned table only the
+    load's own partitions are, so a key must always come with the same partition value.
     """
     if not table.exists():
         return load
     load = materialise(load, "load")
-    known = table.read().join(load.select(*keys), list(keys), "left_semi")
+    stored = table.read_partitions(table.partitions_of(load)) if table.partition_by else table.read()
+    known = stored.join(load.select(*keys), list(keys), "left_semi")
     return missing_rows(known, load, keys)
 
 
@@ -54,7 +65,7 @@ def audited_update(
     """Correct a warehouse table by SQL assignments and a SQL condition, and record that in the audit log."""
     target = _named_table(spark, warehouse, table)
     with AuditLog(spark, warehouse).record("UPDATION_LOAD", None, table) as counts:
-        counts.updated = update_rows(target, assignments, condition)
+        counts.updated = update_rows(target, assignments, condition).rows
     return counts.updated
 
 
@@ -62,15 +73,16 @@ def audited_delete(spark: SparkSession, warehouse: str, table: str, condition: s
     """Delete from a warehouse table by a SQL condition, and record that in the audit log."""
     target = _named_table(spark, warehouse, table)
     with AuditLog(spark, warehouse).record("DELETION_LOAD", None, table) as counts:
-        counts.deleted = delete_rows(target, condition)
+        counts.deleted = delete_rows(target, condition).rows
     return counts.deleted
 
 
 def compact_table(spark: SparkSession, path: str) -> list[str]:
     """Rewrite a stored table as one folder, and return the folders that it no longer uses."""
     table = StoredTable(spark, path)
-    table.compact()
-    return table.unused_folders()
+    table.replace(table.read())
+    in_use = {folder.partition("/")[0] for folder in table.folders}
+    return [f"{path}/{folder}" for folder in FileSystem(spark, path).glob(path, "_write=*") if folder not in in_use]
 
 
 def _named_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
@@ -79,15 +91,15 @@ def _named_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{warehouse}/{name}")
 
 
-def _edit(table: StoredTable, condition: Column | str, change: Callable[[DataFrame], DataFrame]) -> int:
+def _edit(table: StoredTable, condition: Column | str, change: Callable[[DataFrame], DataFrame]) -> Edit:
     rows = table.read()
     changed_table = change(rows)
     matching = rows.where(required_expression(condition, "condition"))
     if table.partition_by is None:
         if matches := matching.count():
             table.replace(changed_table)
-        return matches
+        return Edit(matches, set())
     matches_by_partition = dict(matching.groupBy(table.partition_by).count().collect())
     if touched := list(matches_by_partition):
         table.replace_partitions(change(table.read_partitions(touched)), touched)
-    return sum(matches_by_partition.values())
+    return Edit(sum(matches_by_partition.values()), {*touched, *table.partitions_of(change(matching))})

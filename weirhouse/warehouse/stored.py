@@ -5,7 +5,6 @@ change is written to a new subfolder and then published by one small file that l
 has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -17,15 +16,12 @@ from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType
 
 from weirhouse.filesystem import FileSystem
 from weirhouse.sources.formats import PARQUET
-from weirhouse.sources.layout import gathered_by
-
-# What Spark calls the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from weirhouse.sources.layout import NULL_FOLDER, gathered_by
+from weirhouse.warehouse.pointer import Pointer
 
 
 @dataclass(frozen=True)
 class _Listing:
-    number: int = 0
     schema: dict[str, Any] | None = None
     partition_by: str | None = None
     folders: Sequence[str] = ()
@@ -43,8 +39,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._latest = _Listing(partition_by=partition_by)
-        self._files = FileSystem(spark, path)
+        self._unwritten = _Listing(partition_by=partition_by)
+        self._pointer = Pointer(spark, path)
 
     def __repr__(self) -> str:
         return f"StoredTable({self.path!r})"
@@ -60,13 +56,13 @@ class StoredTable:
         return self._listing().last_batch
 
     @property
-    def version(self) -> int:
-        """The number of changes published so far."""
-        return self._listing().number
+    def folders(self) -> list[str]:
+        """The subfolders that hold the rows."""
+        return list(self._listing().folders)
 
     def exists(self) -> bool:
         """Whether anything has been published, even if it has no rows."""
-        return self.version > 0
+        return self._listing().schema is not None
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether this batch, or a later one, has been written."""
@@ -74,27 +70,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned DataFrame."""
-        listing = self._listing()
-        if listing.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(listing.schema).toNullable()
-        paths = [f"{self.path}/{folder}" for folder in listing.folders]
-        return PARQUET.read(self.spark, paths, schema, basePath=self.path).select(*schema.names)
+        return self._read(self._listing(), lambda folder: True)
 
-    def read_partitions(self, values: Sequence[Any]) -> DataFrame:
-        """The rows whose partition value is one of ``values``, which may include ``None``."""
-        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return self.read().where(name.isin([_partition_name(value) for value in values]))
+    def read_partitions(self, values: Iterable[Any]) -> DataFrame:
+        """The rows whose partition value is one of ``values``, which may include ``None``. No other is listed."""
+        return self._read(self._listing(), self._is_among(values))
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values that occur in ``rows``."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def partitions_changed_since(self, version: int) -> list[str]:
-        """The values, as text, of the partitions that were written to or dropped after that version."""
-        changed = set(self._read_listing(version).folders) ^ set(self._listing().folders)
-        return sorted({folder.rpartition("=")[2] for folder in changed})
-
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add the rows."""
         return self._write(rows, batch, keep=lambda folder: True)
@@ -105,21 +90,22 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[Any], batch: int | None = None) -> int:
         """Drop the partitions with these values and add the rows, whichever partitions they belong to."""
+        is_dropped = self._is_among(values)
+        return self._write(rows, batch, keep=lambda folder: not is_dropped(folder))
+
+    def _is_among(self, values: Iterable[Any]) -> Callable[[str], bool]:
         column = self.partition_by
         if column is None:
             raise ValueError(f"The table at {self.path} has no partitions.")
-        dropped = {f"{column}={_partition_name(value)}" for value in values}
-        return self._write(rows, batch, keep=lambda folder: folder.rpartition("/")[2] not in dropped)
+        names = {f"{column}={_partition_name(value)}" for value in values}
+        return lambda folder: folder.rpartition("/")[2] in names
 
-    def compact(self) -> int:
-        """Rewrite the many small folders of frequent appends as one."""
-        return self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes. They may be removed while no job is using the table."""
-        listing = self._listing()
-        written = self._files.glob(self.path, "_write=*/*=*" if listing.partition_by else "_write=*")
-        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(listing.folders))]
+    def _read(self, listing: _Listing, wanted: Callable[[str], bool]) -> DataFrame:
+        if listing.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        schema = StructType.fromJson(listing.schema).toNullable()
+        paths = [f"{self.path}/{folder}" for folder in listing.folders if wanted(folder)]
+        return PARQUET.read(self.spark, paths, schema, basePath=self.path).select(*schema.names)
 
     def _write(self, rows: DataFrame, batch: int | None, keep: Callable[[str], bool]) -> int:
         if self.has_batch(batch):
@@ -128,18 +114,15 @@ class StoredTable:
         kept = [folder for folder in before.folders if keep(folder)]
         if kept:
             rows = self._conformed(rows, StructType.fromJson(before.schema))
-        name = f"_write={before.number + 1}-{uuid.uuid4().hex}"
+        name = f"_write=w{uuid.uuid4().hex}"
         written, added = self._write_folder(rows, name, before.partition_by)
         after = _Listing(
-            number=before.number + 1,
             schema=rows.schema.jsonValue(),
             partition_by=before.partition_by,
             folders=kept + added,
             last_batch=before.last_batch if batch is None else batch,
         )
-        draft = f"{self.path}/{name}/_listing"
-        self._files.create_text(self._listing_path(after.number), json.dumps(asdict(after)), draft=draft)
-        self._latest = after
+        self._pointer.set(asdict(after))
         return written
 
     def _write_folder(self, rows: DataFrame, name: str, partition_by: str | None) -> tuple[int, list[str]]:
@@ -155,7 +138,7 @@ class StoredTable:
         written = counted.get["rows"]
         if not written:
             return 0, []
-        return written, self._files.glob(self.path, f"{name}/*=*") if partition_by else [name]
+        return written, FileSystem(self.spark, self.path).glob(self.path, f"{name}/*=*") if partition_by else [name]
 
     def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
         expected = {field.name: field.dataType.simpleString() for field in schema}
@@ -164,19 +147,11 @@ class StoredTable:
         return rows.select(*schema.names)
 
     def _listing(self) -> _Listing:
-        if self._files.exists(self._listing_path(self._latest.number + 1)):
-            # Listings are numbered from 1 without gaps, so their count names the latest.
-            self._latest = self._read_listing(self._files.entry_count(f"{self.path}/_published"))
-        return self._latest
-
-    def _read_listing(self, number: int) -> _Listing:
-        return _Listing(**json.loads(self._files.read_text(self._listing_path(number))))
-
-    def _listing_path(self, number: int) -> str:
-        return f"{self.path}/_published/{number}.json"
+        published = self._pointer.get()
+        return _Listing(**published) if published else self._unwritten
 
 
 def _partition_name(value: Any) -> str:
     if value is None:
-        return _NULL_PARTITION
+        return NULL_FOLDER
     return str(value).lower() if isinstance(value, bool) else str(value)

@@ -1,6 +1,7 @@
 """Stored aggregates that are kept up to date without recomputing them from all their input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
@@ -25,16 +26,17 @@ def accumulate(table: StoredTable, partial: DataFrame, combine: Callable[[DataFr
     table.replace_partitions(combine(table.read_partitions(touched).unionByName(partial)), touched, batch)
 
 
-def refresh_summary(base: StoredTable, path: str, aggregates: Sequence[Column]) -> DataFrame:
+def refresh_summary(
+    base: StoredTable, path: str, aggregates: Sequence[Column], touched: Collection[Any] | None = None
+) -> DataFrame:
     """Bring the summary at ``path``, with one row per partition of ``base``, up to date and return it.
 
-    Extremes cannot be corrected from the changed rows alone, so the partitions that have changed in any way since the
-    last refresh are summarised again. The others are not read, and one that has no rows left disappears.
+    Extremes cannot be corrected from the changed rows alone, so the partitions that an edit has ``touched``, or else
+    all, are summarised again. The others are not read, and one that has no rows left disappears.
     """
     summary = StoredTable(base.spark, path, base.partition_by)
-    if not summary.exists():
-        summary.replace(base.read().groupBy(base.partition_by).agg(*aggregates), base.version)
-    elif changed := base.partitions_changed_since(summary.last_batch):
-        fresh = base.read_partitions(changed).groupBy(base.partition_by).agg(*aggregates)
-        summary.replace_partitions(fresh, changed, base.version)
+    if touched is None or not summary.exists():
+        summary.replace(base.read().groupBy(base.partition_by).agg(*aggregates))
+    else:
+        summary.replace_partitions(base.read_partitions(touched).groupBy(base.partition_by).agg(*aggregates), touched)
     return summary.read()

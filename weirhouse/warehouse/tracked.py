@@ -6,42 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import moment
-from weirhouse.operators.history import Tracking, as_of
+from weirhouse.operators.history import END_OF_TIME, Tracking, as_of
 from weirhouse.plans.workspace import materialise, temporary_steps
-from weirhouse.warehouse.stored import StoredTable
+from weirhouse.warehouse.bucketed import BucketedTable
 
 
 class TrackedTable:
     """The tables ``lines``, ``current`` and ``history`` in one folder.
 
     Loads normally arrive in order: they are compared with the current table, and closed versions are never
-    touched again. ``lines`` keeps what each load said, so that a load which arrives late, in parts or twice can be
-    put in its place by rebuilding just the keys that it mentions. Either way the outcome is that of applying all
-    loads in order.
+    touched again. ``lines`` keeps what each load said, so that a load which arrives late or in parts can be put in
+    its place by rebuilding just the keys that it mentions. Either way the outcome is that of applying all loads in
+    order. All three tables are bucketed by the key, and only the buckets in which a row changes are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tracking: Tracking, *, keep_history: bool = True) -> None:
         self.tracking = tracking
-        self.lines = StoredTable(spark, f"{folder}/lines")
-        self.current = StoredTable(spark, f"{folder}/current")
-        self.history = StoredTable(spark, f"{folder}/history", partition_by="is_current")
+        self.lines = BucketedTable(spark, f"{folder}/lines", tracking.key)
+        self.current = BucketedTable(spark, f"{folder}/current", tracking.key)
+        self.history = BucketedTable(spark, f"{folder}/history", tracking.key, apart="is_current")
         self._keep_history = keep_history or self.history.exists()
 
     @temporary_steps()
     def apply(self, feed: DataFrame) -> None:
-        """Apply a delivery of any number of loads, and finish an earlier one that was stopped half way."""
+        """Apply a delivery of any number of loads, and finish an earlier one that was stopped half way.
+
+        A delivery that is replayed or sent again writes nothing.
+        """
         lines = materialise(self.tracking.final_lines(feed), "load")
         received = self.lines.last_batch or 0
         finished = (self.history if self._keep_history else self.current).last_batch or 0
-        in_order = finished == received and self._follows_stored_loads(lines)
+        in_order = finished == received
+        if received and not (overlap := self._stored_lines_since(lines)).isEmpty():
+            lines, in_order = materialise(lines.subtract(overlap), "load"), False
+        if received and finished == received and lines.isEmpty():
+            return
 
         delivery = received + 1
         self.lines.append(lines.withColumn("delivery", F.lit(delivery)), delivery)
-        if in_order:
+        if in_order and received:
             self._advance(lines, delivery)
+        elif finished == received:
+            self._rebuild(lines, delivery)
         else:
-            unfinished = self.lines.read().where(F.col("delivery") > finished)
-            self._rebuild(unfinished.select(self.tracking.key).distinct(), delivery)
+            self._rebuild(materialise(self.lines.read().where(F.col("delivery") > finished), "unfinished"), delivery)
 
     def as_of(self, time: dt.datetime, *, inclusive: bool = True) -> DataFrame:
         """The rows after all loads at or before ``time``, or strictly before it if not ``inclusive``."""
@@ -58,30 +66,28 @@ class TrackedTable:
             raise ValueError(f"A restore at {loaded_at} would precede the load of {latest}.")
         self.apply(self.tracking.difference_as_load(self.as_of(loaded_at), self.as_of(to), loaded_at))
 
-    def _follows_stored_loads(self, lines: DataFrame) -> bool:
-        if not self.lines.exists():
-            return True
-        earliest = lines.agg(F.min("loaded_at")).first()[0]
-        return earliest is None or self.lines.read().where(F.col("loaded_at") >= moment(earliest)).isEmpty()
+    def _stored_lines_since(self, lines: DataFrame) -> DataFrame:
+        """The stored lines of these keys that are not older than all of the new ones."""
+        earliest = lines.agg(F.min("loaded_at")).first()[0] or END_OF_TIME
+        return self.lines.read_keys(lines).where(F.col("loaded_at") >= moment(earliest)).select(*lines.columns)
 
     def _advance(self, lines: DataFrame, delivery: int) -> None:
-        stored = self.current.read() if self.current.exists() else None
-        # Picking the mentioned rows first lets a small load be broadcast instead of the table being shuffled.
-        mentioned = None if stored is None else stored.join(lines, self.tracking.key, "left_semi")
-        changes = materialise(self.tracking.changes(lines, mentioned), "changes")
-        self.current.replace(self.tracking.next_current(changes, stored), delivery)
+        changes = materialise(self.tracking.changes(lines, self.current.read_keys(lines)), "changes")
+        current = self.tracking.current_rows(changes)
+        self.current.exchange(self.current.read_keys(changes), current, delivery)
         if self._keep_history:
-            self.history.replace_partitions(self.tracking.versions(changes, self.current.read()), [True], delivery)
+            were_open = self.history.read_keys(changes).where("is_current")
+            self.history.exchange(were_open, self.tracking.versions(changes, current), delivery)
 
     def _rebuild(self, keys: DataFrame, delivery: int) -> None:
-        def replace_keys(table: StoredTable, rows: DataFrame) -> None:
+        def replace_keys(table: BucketedTable, rows: DataFrame) -> None:
             if table.exists():
-                rows = table.read().join(keys, self.tracking.key, "left_anti").unionByName(rows)
-            table.replace(rows, delivery)
+                table.exchange(table.read_keys(keys), rows, delivery)
+            else:
+                table.append(rows, delivery)
 
-        lines = self.tracking.final_lines(self.lines.read().join(keys, self.tracking.key, "left_semi"))
-        changes = materialise(self.tracking.changes(lines), "changes")
-        current = self.tracking.next_current(changes)
+        changes = materialise(self.tracking.changes(self.tracking.final_lines(self.lines.read_keys(keys))), "changes")
+        current = self.tracking.current_rows(changes)
         replace_keys(self.current, current)
         if self._keep_history:
             replace_keys(self.history, self.tracking.versions(changes, current))
