@@ -20,11 +20,13 @@ def test_listings_with_another_number_of_fields_are_left_out(spark, folder):
     write_files(
         folder, {"in/a.csv": f'h\n900000000000000271," a ""b"",\nc",many{rest}\n,,{rest}\n1,short\n1,long,,{rest}\n'}
     )
+    write_files(folder, {"in/_b.csv": f"h\n5,hidden,{rest}\n"})
     for _ in range(2):
         listings.reload_listings(spark, f"{folder}/in", f"{folder}/table")
     export = listings.export_listings(spark, f"{folder}/table", f"{folder}/export")
     assert rows_of(export, "id", "name", "host_id", "license") == [
         (None, "", None, ""),
+        (5, "hidden", None, ""),
         (900000000000000271, ' a "b",\nc', None, ""),
     ]
 
@@ -50,6 +52,14 @@ def test_the_last_well_formed_line_of_an_hour_counts(spark, folder):
     ]
 
 
+def test_hidden_and_late_dumps_count_without_adding_rows(spark, folder):
+    dumps, table = f"{folder}/dumps", f"{folder}/table"
+    for name, views in (("_first", 5), ("late", 6)):
+        write_files(dumps, {f"2024-05-06-05/{name}.gz": gzip.compress(f"en Fig {views} 0\n".encode())})
+        pageviews.load_pageviews(spark, dumps, table, ["Fig"])
+        assert rows_of(StoredTable(spark, table).read(), "views") == [(views,)]
+
+
 def test_a_rerun_replaces_its_own_days_only(spark, folder):
     times = ["2024-01-14 23:59:59", "2024-01-15", "2024-01-15", "2024-01-16"]
     events = literal_table(

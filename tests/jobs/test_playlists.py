@@ -62,3 +62,12 @@ def test_files_are_moved_only_after_their_outputs_and_survive_any_stop(spark, fo
     ]
     songs = CSV.read(spark, f"{output}/songs", None)
     assert rows_of(songs, "song_id", "run_date") == [("s1", dt.date(2024, 5, 6)), ("s2", dt.date(2024, 5, 8))]
+
+
+def test_a_hidden_file_is_processed_even_if_nothing_else_arrives(spark, folder):
+    inbox, output, archive = (f"{folder}/{name}" for name in ("inbox", "output", "archive"))
+    for name in ("_a.json", ".b.json"):
+        write_files(inbox, {name: '{"items": [], "items": [{}]}'})
+        start_ingest(spark, inbox, output, archive).awaitTermination()
+    outcomes = file_outcomes(spark, inbox, output, archive)
+    assert rows_of(outcomes) == [(".b.json", "archived", 1), ("_a.json", "archived", 1)]

@@ -7,7 +7,7 @@ from tests.support import rows_of, write_files
 from weirhouse.plans.literals import literal_table
 from weirhouse.sources.files import list_files, move_files, read_whole_files, write_whole_files
 
-FILES = {"a+b 100%.txt": "one\ntwo\n", "deep/er/#x&y=1.json": "é", "top.csv": "x"}
+FILES = {"a+b 100%.txt": "one\ntwo\n", "deep/er/#x&y=1.json": "é", "top.csv": "x", "_a/b/c/d/e/.f": "hidden"}
 
 
 def test_files_keep_their_names_and_text(spark, folder):

@@ -29,6 +29,13 @@ def test_each_file_is_loaded_once_even_if_it_is_older_than_loaded_ones(folder, t
     assert target.copy_from(stage) == 1
 
 
+def test_files_with_hidden_names_are_loaded_but_bookkeeping_is_not(folder, target):
+    names = ["_a.csv", ".b.csv", "_day=1/c.csv", "_late/-d.csv", "e.csv"]
+    write_files(f"{folder}/stage", dict.fromkeys([*names, "_temporary/f.csv", "_SUCCESS"], "h,h\nx,1\n"))
+    assert [target.copy_from(f"{folder}/stage") for _ in range(2)] == [5, 0]
+    assert rows_of(target.rows.read(), "file_path") == sorted(zip(names))
+
+
 @pytest.mark.parametrize("stopped_at", ["rows", "rejects"])
 def test_an_interrupted_load_is_finished_before_the_next(folder, target, stopped_at):
     stage = f"{folder}/stage"

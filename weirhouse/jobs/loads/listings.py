@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import as_struct_type
 from weirhouse.functions.parsing import parse_columns
+from weirhouse.plans.workspace import temporary_steps
+from weirhouse.sources.files import scan_all_files
 from weirhouse.sources.formats import CSV, PARQUET, UNREADABLE, export_quoted, read_csv_fields
 
 LISTING_SCHEMA = """
@@ -15,10 +17,12 @@ LISTING_SCHEMA = """
 """
 
 
+@temporary_steps()
 def reload_listings(spark: SparkSession, source: str, table: str) -> None:
     """Replace the listings table by the records with all eighteen fields; missing text becomes empty text."""
     types = {column.name: column.dataType.simpleString() for column in as_struct_type(LISTING_SCHEMA)}
-    records = read_csv_fields(spark, source, list(types), CSV.with_options(recursiveFileLookup=True))
+    file_format = CSV.with_options(recursiveFileLookup=True)
+    records = scan_all_files(spark, source, lambda folder, _: read_csv_fields(spark, folder, list(types), file_format))
     complete = records.where(F.col(UNREADABLE).isNull()).select(*types)
     PARQUET.write(parse_columns(complete, types).fillna(""), table)
 

@@ -5,52 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.filesystem import FileSystem
 from weirhouse.functions.parsing import parse
-from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.literals import literal_table
-from weirhouse.sources.files import relative_path
+from weirhouse.plans.workspace import materialise, temporary_steps
+from weirhouse.sources.files import holds_data, list_files, relative_path, with_hidden_files
 from weirhouse.sources.formats import TEXT
+from weirhouse.warehouse.edits import unseen_rows, upsert_rows
 from weirhouse.warehouse.stored import StoredTable
 
 _COUNT_SCHEMA = "view_hour timestamp_ntz, page_title string, views bigint"
+_KEY = ["view_hour", "page_title"]
 
 
+@temporary_steps()
 def load_pageviews(spark: SparkSession, dumps: str, table: str, titles: Sequence[str], domain: str = "en") -> int:
-    """Append the views of the watched titles for every hour that the table lacks, and return the rows added.
+    """Append the views of the watched titles for every hour that the table lacks, and return the rows written.
 
     Dumps may be gzip or plain text. Of several lines for a title in one hour the last counts, and without any it has
-    0 views. Only the folders of hours with something missing are read.
+    0 views. A stored hour is corrected when more of its dumps have landed; the folders of the others are not read.
     """
-    stored = StoredTable(spark, table)
-    folders = literal_table(spark, zip(FileSystem(spark, dumps).glob(dumps, "????-??-??-??")), "folder string")
-    wanted = folders.select(
-        "folder",
-        _hour_of(F.col("folder")).alias("view_hour"),
-        F.explode(F.lit(sorted(set(titles))).cast("array<string>")).alias("page_title"),
-    ).dropna()
-    if stored.exists():
-        wanted = missing_rows(stored.read(), wanted, ["view_hour", "page_title"])
+    stored, counted = StoredTable(spark, table), StoredTable(spark, f"{table}/counted_dumps")
+    files = list_files(spark, dumps).where(F.col("file_path").contains("/"))
+    files = materialise(files.withColumn("folder", F.substring_index("file_path", "/", 1)), "dumps")
+    hours = files.groupBy("folder").agg(F.sum("file_size").alias("bytes"))
+    watched = F.explode(F.lit(sorted(set(titles))).cast("array<string>")).alias("page_title")
+    wanted = hours.select("*", _hour_of(F.col("folder")).alias("view_hour"), watched).dropna()
+    wanted = materialise(unseen_rows(counted, wanted, [*_KEY, "bytes"]), "hours")
+
     due = [folder for (folder,) in wanted.select("folder").distinct().collect()]
-    found = _last_counts(spark, dumps, due, titles, domain) if due else literal_table(spark, [], _COUNT_SCHEMA)
-    counts = wanted.join(found, ["view_hour", "page_title"], "left")
-    return stored.append(counts.select("view_hour", "page_title", F.zeroifnull("views").alias("views")))
+    found = _last_counts(files, dumps, due, titles, domain) if due else literal_table(spark, [], _COUNT_SCHEMA)
+    counts = wanted.join(found, _KEY, "left").select(*_KEY, F.zeroifnull("views").alias("views"))
+    if stored.exists() and not stored.read().join(wanted, _KEY, "left_semi").isEmpty():
+        upsert_rows(stored, counts, _KEY)
+    else:
+        stored.append(counts)
+    return counted.append(wanted)
 
 
-def _last_counts(
-    spark: SparkSession, dumps: str, folders: Sequence[str], titles: Sequence[str], domain: str
-) -> DataFrame:
-    lines = TEXT.read(spark, [f"{dumps}/{folder}" for folder in folders], "value string", recursiveFileLookup=True)
-    fields = F.col("fields")
-    matches = (
-        lines.where(F.substring_index("value", " ", 2).isin([f"{domain} {title}" for title in titles]))
-        .select(
+def _last_counts(files: DataFrame, dumps: str, folders: list[str], titles: Sequence[str], domain: str) -> DataFrame:
+    spark, fields = files.sparkSession, F.col("fields")
+
+    def scan(path: str | list[str], file_path: Column) -> DataFrame:
+        lines = TEXT.read(spark, path, "value string", recursiveFileLookup=True)
+        return lines.where(F.substring_index("value", " ", 2).isin([f"{domain} {title}" for title in titles])).select(
             F.split("value", " ").alias("fields"),
-            F.regexp_replace(relative_path(spark, dumps), r"\.gz\z", "").alias("file_path"),
+            F.regexp_replace(file_path, r"\.gz\z", "").alias("file_path"),
             # A file is read in blocks, and within a block the ids rise line by line.
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
         )
+
+    visible = scan([f"{dumps}/{folder}" for folder in folders], relative_path(spark, dumps))
+    matches = (
+        with_hidden_files(visible, files.where(holds_data() & F.col("folder").isin(folders)), dumps, scan)
         .withColumn("views", F.when(F.size(fields) == 4, parse(F.get(fields, 2), "bigint")))
         .where(F.col("views").isNotNull())
     )

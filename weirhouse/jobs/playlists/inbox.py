@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,10 @@ from weirhouse.jobs.playlists.normalise import PLAYLIST_SUFFIX, TABLES, decode_p
 from weirhouse.operators.combine import stack
 from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import materialise
-from weirhouse.sources.files import list_files, move_files, relative_path
+from weirhouse.sources.files import is_hidden, list_files, move_files, relative_path, with_hidden_files
 from weirhouse.sources.formats import TEXT
 from weirhouse.streaming.sinks import start_batches
+from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
 
@@ -34,20 +35,25 @@ def start_ingest(
     after the ledger has it just finishes the moves, since some of its files may be gone.
     """
     ledger = _ledger(spark, output)
+    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{PLAYLIST_SUFFIX}"}
 
-    def ingest(files: DataFrame, batch: int) -> None:
+    def ingest(streamed: DataFrame, batch: int) -> None:
         if not ledger.has_batch(batch):
-            playlists = materialise(decode_playlists(files.union(_empty_files(files.sparkSession, inbox))), "playlists")
+            files = _with_overlooked_files(streamed.dropna(), inbox, ledger)
+            playlists = materialise(decode_playlists(files), "playlists")
+            if playlists.isEmpty():
+                return
             day = _date_of_run(spark, output, batch, run_date)
             run_for_each(spark, lambda table: store_table(playlists, table, output, day, batch), TABLES)
             ledger.append(_ledger_rows(playlists, batch), batch)
         done = ledger.read().where(F.col("run_no") == batch)
         move_files(done.withColumn("target_path", F.concat_ws("/", "outcome", "file_path")), inbox, archive)
 
-    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{PLAYLIST_SUFFIX}"}
     landed = TEXT.read_stream(spark, inbox, "value string", **options)
     files = landed.select(relative_path(spark, inbox).alias("file_path"), F.col("value").alias("file_text"))
-    return start_batches(files, output, ingest, every=every)
+    # A hidden file starts no batch by itself, so a row of nulls starts one on every trigger.
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
+    return start_batches(stack([files, ticks]), output, ingest, every=every)
 
 
 def file_outcomes(spark: SparkSession, inbox: str, output: str, archive: str) -> DataFrame:
@@ -63,9 +69,19 @@ def file_outcomes(spark: SparkSession, inbox: str, output: str, archive: str) ->
     return stack([unmoved, moved.join(counts, "file_path", "left")])
 
 
-def _empty_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A file of no bytes starts a batch but gives no row, so it would never be set aside."""
-    return list_files(spark, inbox).where(F.col("file_size") == 0).select("file_path", F.lit("").alias("file_text"))
+def _with_overlooked_files(streamed: DataFrame, inbox: str, ledger: StoredTable) -> DataFrame:
+    """Add the files for which a file stream gives no row: empty and hidden ones."""
+    spark = streamed.sparkSession
+
+    def scan(folder: str, file_path: Column) -> DataFrame:
+        files = TEXT.read(spark, folder, "value string", wholetext=True, recursiveFileLookup=True)
+        return files.select(file_path, "value").toDF(*streamed.columns)
+
+    is_empty = F.col("file_size") == 0
+    listed = list_files(spark, inbox).where(F.col("file_path").endswith(PLAYLIST_SUFFIX) & (is_empty | is_hidden()))
+    waiting = materialise(unseen_rows(ledger, listed, ["file_path"]), "overlooked")
+    empty = waiting.where(is_empty).select("file_path", F.lit(""))
+    return with_hidden_files(streamed.union(empty), waiting.where(~is_empty), inbox, scan)
 
 
 def _ledger(spark: SparkSession, output: str) -> StoredTable:

@@ -2,11 +2,17 @@
 
 Paths in the tables are relative to the folder. Tasks reach the files through ``pyarrow.fs``, which covers shared
 mounts, HDFS and the common object stores.
+
+Spark's readers silently skip *hidden* files: those with a name in their path that starts with ``_`` or ``.``. Where
+other systems choose the names, such files are copied under plain ones and read from there.
 """
 
+import io
+import itertools
+import os
 import posixpath
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Annotated, Any
 from urllib.parse import quote
 
@@ -15,49 +21,129 @@ from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirhouse.filesystem import FileSystem
+from weirhouse.functions.columns import as_struct_type
 from weirhouse.plans.literals import literal_table
+from weirhouse.plans.workspace import new_step_folder
 
 # Tasks get this module's helpers with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WholeFiles = Annotated[DataFrame, "one row per file: file_path, landed_at, file_text"]
+Record = dict[str, Any]
+
+# Reads a folder, given the column that holds the path of each row's file.
+Scan = Callable[[str, Column], DataFrame]
 
 _ENTRY_SCHEMA = "file_path string, file_size bigint, modified_second bigint, is_folder boolean"
 
+# The folders of so many levels are dealt out anew among the tasks. Deeper ones are opened where they are found.
+_DEALT_LEVELS = 3
+_ROWS_PER_BATCH = 5_000
+_MAX_LINE_BYTES = 1024 * 1024
+
+_HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))"
+
+# What Spark and Hadoop leave beside data: markers, checksums, logs and unfinished writes.
+_BOOKKEEPING = r"(?:\A|/)(?:_SUCCESS\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/|\.spark-staging)|\._COPYING_\z"
+
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """In a scan of ``folder``, the path of each row's file below it."""
+def is_hidden() -> Column:
+    """Whether Spark's readers would skip the file at ``file_path``."""
+    return F.col("file_path").rlike(_HIDDEN)
+
+
+def holds_data() -> Column:
+    """Whether a listed file has contents and is not part of a writer's bookkeeping."""
+    return (F.col("file_size") > 0) & ~F.col("file_path").rlike(_BOOKKEEPING)
+
+
+def relative_path_sql(spark: SparkSession, folder: str, *, of_copies: bool = False) -> str:
+    """In a scan of ``folder``, the SQL for the path of each row's file below it, or for that of its original."""
     prefix = FileSystem(spark, folder).qualified(folder)
     # Spark reports paths as URIs, in which a plus is a plus and not an encoded space.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/"), F.lit(len(prefix) + 2))
+    decoded = "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^([^/]+):///', '$1:/')"
+    path = f"substr({decoded}, {len(prefix) + 2})"
+    return f"regexp_replace({path}, '(^|/)-', '$1')" if of_copies else path
+
+
+def relative_path(spark: SparkSession, folder: str, *, of_copies: bool = False) -> Column:
+    """``relative_path_sql`` as a column."""
+    return F.expr(relative_path_sql(spark, folder, of_copies=of_copies))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``file_size`` and epoch ``modified_second`` of all files, empty and hidden ones too."""
+    root = FileSystem(spark, folder).qualified(folder)
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        return _map_records(entries, lambda rows: _open_folders(rows, *_locate(root), recursive), _ENTRY_SCHEMA)
+
+    entries = literal_table(spark, [("", None, None, True)], _ENTRY_SCHEMA)
+    for _ in range(_DEALT_LEVELS):
+        entries = _dealt_out(opened(entries, recursive=False))
+    return opened(entries, recursive=True).drop("is_folder")
+
+
+def copy_hidden_files(files: DataFrame, folder: str, copies: str) -> bool:
+    """Copy the listed hidden files of ``folder`` into a new folder under plain names; tell whether there were any."""
+    source, target = (FileSystem(files.sparkSession, path).qualified(path) for path in (folder, copies))
+
+    def copy(rows: Iterator[Record]) -> None:
+        (source_store, source_base), (target_store, target_base) = _locate(source), _locate(target)
+        for row in rows:
+            arrow_fs.copy_files(
+                _inside(source_base, row["file_path"]),
+                _prepared(target_store, target_base, "-" + row["file_path"].replace("/", "/-")),
+                source_filesystem=source_store,
+                destination_filesystem=target_store,
+            )
+
+    _on_executors(files.where(is_hidden()).select("file_path"), copy)
+    return FileSystem(files.sparkSession, copies).exists(copies)
+
+
+def with_hidden_files(rows: DataFrame, files: DataFrame, folder: str, scan: Scan) -> DataFrame:
+    """The rows together with what ``scan`` reads from the listed hidden files of ``folder``."""
+    spark = files.sparkSession
+    copies = new_step_folder(spark, "hidden-files")
+    if not copy_hidden_files(files, folder, copies):
+        return rows
+    return rows.unionByName(scan(copies, relative_path(spark, copies, of_copies=True)))
+
+
+def scan_all_files(spark: SparkSession, folder: str, scan: Scan) -> DataFrame:
+    """What ``scan`` reads from every file under the folder that holds data, hidden or not."""
+    files = list_files(spark, folder).where(holds_data())
+    return with_hidden_files(scan(folder, relative_path(spark, folder)), files, folder, scan)
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> WholeFiles:
-    """The text of every non-empty file under the folder, with its modification time as ``landed_at``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    """The text of every file with data, and as ``landed_at`` when it was changed or, if hidden, copied."""
     landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
-    return files.select(
-        relative_path(spark, folder).alias("file_path"), landed_at.alias("landed_at"), F.col("value").alias("file_text")
-    )
 
+    def scan(path: str, file_path: Column) -> DataFrame:
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        return files.select(file_path, landed_at, "value").toDF("file_path", "landed_at", "file_text")
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``file_size`` and epoch ``modified_second`` of all files; subfolders are walked in parallel.
+    return scan_all_files(spark, folder, scan)
 
-    Spark's own sources leave out empty files and names such as ``_SUCCESS``. This listing has them.
-    """
-    root = FileSystem(spark, folder).qualified(folder)
-    top = literal_table(spark, [("", None, None, True)], _ENTRY_SCHEMA)
-    return (
-        top.mapInArrow(lambda entries: _open_folders(entries, root, recursive=False), _ENTRY_SCHEMA)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(lambda entries: _open_folders(entries, root, recursive=True), _ENTRY_SCHEMA)
-        .where(~F.col("is_folder"))
-        .drop("is_folder")
-    )
+
+def first_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The ``file_path`` and the first ``line`` that is not blank of each listed file, which is read no further."""
+    root = FileSystem(files.sparkSession, folder).qualified(folder)
+
+    def read(rows: Iterator[Record]) -> Iterator[Record]:
+        store, base = _locate(root)
+        for row in rows:
+            with io.BufferedReader(store.open_input_stream(_inside(base, row["file_path"]))) as stream:
+                while (line := stream.readline(_MAX_LINE_BYTES)).isspace():
+                    continue
+            yield {**row, "line": line.decode("utf-8-sig", "replace").rstrip("\r\n")}
+
+    return _map_records(_dealt_out(files.select("file_path")), read, "file_path string, line string")
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
@@ -66,7 +152,7 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
     target.make_folder(folder)
     root = target.qualified(folder)
 
-    def write(rows: Iterator[dict[str, Any]]) -> None:
+    def write(rows: Iterator[Record]) -> None:
         store, base = _locate(root)
         for row in rows:
             with store.open_output_stream(_prepared(store, base, row["file_path"])) as stream:
@@ -79,7 +165,7 @@ def move_files(files: DataFrame, source_folder: str, target_folder: str) -> None
     """Move each ``file_path`` to its ``target_path`` in another folder of the store, unless it has gone already."""
     source, target = (FileSystem(files.sparkSession, path).qualified(path) for path in (source_folder, target_folder))
 
-    def move(rows: Iterator[dict[str, Any]]) -> None:
+    def move(rows: Iterator[Record]) -> None:
         (store, source_base), (_, target_base) = _locate(source), _locate(target)
         for row in rows:
             path = _inside(source_base, row["file_path"])
@@ -89,34 +175,54 @@ def move_files(files: DataFrame, source_folder: str, target_folder: str) -> None
     _on_executors(files.select("file_path", "target_path"), move)
 
 
-def _on_executors(files: DataFrame, action: Callable[[Iterator[dict[str, Any]]], None]) -> None:
-    """Run an action that is safe to repeat over all rows, spread by path because the cost is per file."""
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Spread by path, because the cost is per file."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
+def _map_records(rows: DataFrame, change: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(as_struct_type(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        action(row for batch in batches for row in batch.to_pylist())
-        yield from ()
+        changed = change(row for batch in batches for row in batch.to_pylist())
+        for some in itertools.batched(changed, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
 
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
-    spread.mapInArrow(run, "file_path string").write.format("noop").mode("append").save()
+def _on_executors(files: DataFrame, action: Callable[[Iterator[Record]], None]) -> None:
+    """Run an action that is safe to repeat over all rows."""
+    done = _map_records(_dealt_out(files), lambda rows: action(rows) or (), "file_path string")
+    done.write.format("noop").mode("append").save()
 
 
-def _open_folders(entries: Iterator[pa.RecordBatch], root: str, *, recursive: bool) -> Iterator[pa.RecordBatch]:
+def _open_folders(
+    entries: Iterable[Record], store: arrow_fs.FileSystem, base: str, recursive: bool
+) -> Iterator[Record]:
     """Pass files through and replace each folder by what it holds."""
-    store, base = _locate(root)
-    for batch in entries:
-        for entry in (row for row in batch.to_pylist() if row["is_folder"]):
-            folder = arrow_fs.FileSelector(_inside(base, entry["file_path"]), allow_not_found=True, recursive=recursive)
-            yield pa.RecordBatch.from_pylist([_entry(info, base) for info in store.get_file_info(folder)], batch.schema)
-        yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
-
-
-def _entry(info: arrow_fs.FileInfo, base: str) -> dict[str, Any]:
-    return {
-        "file_path": info.path.removeprefix(f"{base}/"),
-        "file_size": info.size,
-        "modified_second": info.mtime_ns // 10**9 if info.is_file else None,
-        "is_folder": not info.is_file,
-    }
+    for entry in entries:
+        if not entry["is_folder"]:
+            yield entry
+            continue
+        children = _children(store, base, entry["file_path"])
+        yield from _open_folders(children, store, base, recursive) if recursive else children
+
+
+def _children(store: arrow_fs.FileSystem, base: str, folder: str) -> Iterator[Record]:
+    """A mounted folder is read entry by entry; other stores give one folder's entries at once."""
+    path = _inside(base, folder)
+    if isinstance(store, arrow_fs.LocalFileSystem) and os.path.isdir(path):
+        found = (store.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        found = store.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    for info in found:
+        yield {
+            "file_path": info.path.removeprefix(f"{base}/"),
+            "file_size": info.size,
+            "modified_second": info.mtime_ns // 10**9 if info.is_file else None,
+            "is_folder": not info.is_file,
+        }
 
 
 def _locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import Schema, as_struct_type
@@ -11,7 +11,7 @@ from weirhouse.functions.parsing import parse
 from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import materialise, temporary_steps
-from weirhouse.sources.files import list_files, relative_path
+from weirhouse.sources.files import holds_data, list_files, relative_path, with_hidden_files
 from weirhouse.sources.formats import CSV, UNREADABLE, FileFormat, read_csv_fields
 from weirhouse.warehouse.stored import StoredTable
 
@@ -62,7 +62,7 @@ class CopyTarget:
         return added + self._load(stage, last_load + 1)
 
     def _new_files(self, stage: str, files: Sequence[str] | None, pattern: str | None) -> DataFrame:
-        staged = list_files(self._spark, stage).where(F.col("file_size") > 0)
+        staged = list_files(self._spark, stage).where(holds_data())
         if files is not None:
             staged = staged.where(F.col("file_path").isin(list(files)))
         if pattern is not None:
@@ -84,21 +84,21 @@ class CopyTarget:
     def _checked_records(self, stage: str, claimed: DataFrame) -> DataFrame:
         schema = as_struct_type(self._format.schema)
         file_format = self._format.file_format.with_options(recursiveFileLookup=True)
-        fields = read_csv_fields(self._spark, stage, schema.names, file_format, self._format.null_tokens)
         typed = {column.name: parse(column.name, column.dataType.simpleString()) for column in schema}
         reason = F.when(F.col(UNREADABLE).isNotNull(), f"not {len(typed)} fields")
         for name, value in typed.items():
             reason = reason.when(F.col(name).isNotNull() & value.isNull(), f"unreadable {name}")
         record = F.coalesce(UNREADABLE, F.to_json(F.struct(*schema.names)))
-        # This filter is applied to the listing, so files from before the oldest new one are not even opened.
-        oldest = claimed.agg(F.min("modified_second")).first()[0]
-        return (
-            fields.where(F.unix_seconds("_metadata.file_modification_time") >= oldest)
-            .select(
-                relative_path(self._spark, stage).alias("file_path"),
+
+        def scan(folder: str, file_path: Column, oldest: int | None = 0) -> DataFrame:
+            fields = read_csv_fields(self._spark, folder, schema.names, file_format, self._format.null_tokens)
+            # This filter is applied to the listing, so files from before the oldest new one are not even opened.
+            return fields.where(F.unix_seconds("_metadata.file_modification_time") >= oldest).select(
+                file_path.alias("file_path"),
                 *(value.alias(name) for name, value in typed.items()),
                 reason.alias("reason"),
                 F.when(reason.isNotNull(), record).alias("record"),
             )
-            .join(claimed, "file_path", "left_semi")
-        )
+
+        visible = scan(stage, relative_path(self._spark, stage), claimed.agg(F.min("modified_second")).first()[0])
+        return with_hidden_files(visible.join(claimed, "file_path", "left_semi"), claimed, stage, scan)
