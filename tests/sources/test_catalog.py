@@ -50,6 +50,41 @@ def test_crawler_registers_each_folder_and_follows_changes(spark, folder, databa
     ]
 
 
+def test_crawler_binds_each_file_by_its_own_header_and_counts_what_it_cannot_read(spark, folder, database):
+    # The short, long and cut-off records are made up for the test.
+    files = {
+        "day=1/large.csv": 'id,amount\n1,10\n2,\n\nshort\n3,30,long\n"4",40\n',
+        "day=1/added.csv": "id,tax,amount\n7,1,70\n",
+        "day=2/_reordered.csv": "AMOUNT;ID\n80.5;8\n",
+        "day=2/empty.csv": "id,amount\n",
+        "day=2/other.json": '{"id": 9, "id": 10}\n\n{"id": 11}\n{"id": "cut\n',
+        "shallow.csv": "id\n12\n",
+    }
+    write_files(f"{folder}/lake/sales", files)
+    assert rows_of(crawl(spark, f"{folder}/lake", database), "table_name", "data_files", "row_count", "unreadable") == [
+        ("sales", 4, 5, 2),
+        ("sales_csv", 1, 1, 0),
+        ("sales_json", 1, 2, 1),
+    ]
+    sales = spark.table(f"{database}.sales")
+    assert rows_of(sales, "id", "amount", "tax", "day") == [
+        (1, 10, None, "1"),
+        (2, None, None, "1"),
+        (4, 40, None, "1"),
+        (7, 70, 1, "1"),
+        (8, 80.5, None, "2"),
+    ]
+    assert sales.count() == 5 and rows_of(sales.where("day = '2'"), "id") == [(8,)]
+    assert rows_of(spark.table(f"{database}.sales_json")) == [(10, "2"), (11, "2")]
+
+
+def test_a_filter_on_a_crawled_partition_opens_no_other_file(spark, folder, database):
+    write_files(folder, {f"lake/sales/day={day}/a.csv.gz": gzip.compress(b"id\n1\n") for day in (1, 2)})
+    crawl(spark, f"{folder}/lake", database)
+    write_files(folder, {"lake/sales/day=2/a.csv.gz": "deliberately corrupted"})
+    assert rows_of(spark.table(f"{database}.sales").where("day = '1'")) == [(1, "1")]
+
+
 def test_routes_of_both_formats_are_counted_and_their_files_stay(spark, folder, database):
     files = {
         "json/a.json": '{"origin": "A", "destination": "B", "trips": 2}\n{"destination": "", "trips": 3}\n',

@@ -1,59 +1,35 @@
 """Catalog tables over files that already lie in the lake. Tables are named as in SQL, quoted where needed."""
 
-import itertools
-from collections.abc import Iterable, Mapping, Sequence
-
 from pyspark.sql import SparkSession
 
 from weirhouse.filesystem import FileSystem
-from weirhouse.functions.columns import Schema, as_struct_type, quoted
+from weirhouse.functions.columns import Schema, as_struct_type, quoted, sql_literal
 from weirhouse.sources.formats import FileFormat
 
-_PARTITIONS_PER_STATEMENT = 1_000
-
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a database that keeps its managed tables in ``folder``, unless it exists."""
-    location = _literal(FileSystem(spark, folder).qualified(folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {_location(spark, folder)}")
 
 
 def declare_external_table(
-    spark: SparkSession,
-    table: str,
-    folder: str,
-    file_format: FileFormat,
-    schema: Schema,
-    partition_by: Sequence[str] = (),
+    spark: SparkSession, table: str, folder: str, file_format: FileFormat, schema: Schema
 ) -> None:
-    """Create or redefine a table over the files in ``folder``. Partition columns are text and not in ``schema``."""
+    """Create or redefine a table over the files in ``folder``."""
     drop_external_table(spark, table)
-    options = ", ".join(f"{_literal(name)} {_literal(value)}" for name, value in file_format.read_options.items())
-    partitions = ", ".join(f"{quoted(name)} string" for name in partition_by)
+    options = ", ".join(f"{sql_literal(name)} {sql_literal(value)}" for name, value in file_format.read_options.items())
     clauses = [
-        f"CREATE TABLE {table} ({as_struct_type(schema).toDDL()}) USING {file_format.source}",
+        f"CREATE TABLE {table} ({as_struct_type(schema).toNullable().toDDL()}) USING {file_format.source}",
         f"OPTIONS ({options})" if options else "",
-        f"PARTITIONED BY ({partitions})" if partitions else "",
-        f"LOCATION {_literal(FileSystem(spark, folder).qualified(folder))}",
+        _location(spark, folder),
     ]
     spark.sql(" ".join(clauses))
 
 
-def add_partitions(spark: SparkSession, table: str, partitions: Iterable[tuple[Mapping[str, str], str]]) -> None:
-    """Register partitions, each given by its column values and its folder, unless the table knows them."""
-    clauses = (
-        f"PARTITION ({', '.join(f'{quoted(name)} = {_literal(value)}' for name, value in values.items())})"
-        f" LOCATION {_literal(folder)}"
-        for values, folder in partitions
-    )
-    while some := list(itertools.islice(clauses, _PARTITIONS_PER_STATEMENT)):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(some)}")
-
-
-def declare_view_of_files(spark: SparkSession, view: str, table: str, name_pattern: str) -> None:
-    """Create or redefine a view of those files of a table whose names match a regular expression."""
+def declare_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create or redefine a view."""
     drop_external_table(spark, view)
-    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table} WHERE _metadata.file_name RLIKE {_literal(name_pattern)}")
+    spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
 def drop_external_table(spark: SparkSession, table: str) -> None:
@@ -66,5 +42,5 @@ def drop_external_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP {kind} {table}")
 
 
-def _literal(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, folder: str) -> str:
+    return f"LOCATION {sql_literal(FileSystem(spark, folder).qualified(folder))}"

@@ -1,26 +1,24 @@
-"""Discovering the tables in a lake: each top-level folder's format, schema and partitions go into the catalog."""
+"""Discovering the tables in a lake: each top-level folder's formats, columns and partitions go into the catalog."""
 
 import re
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirhouse.filesystem import FileSystem
 from weirhouse.functions.columns import quoted
 from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.literals import literal_table
 from weirhouse.plans.workspace import materialise, temporary_steps
-from weirhouse.sources import inference
-from weirhouse.sources.catalog import add_partitions, declare_external_table, declare_view_of_files
-from weirhouse.sources.files import list_files
-from weirhouse.sources.formats import FORMATS, JSON_DOCUMENTS, JSON_LINES, QUOTED_CSV, TEXT, FileFormat
+from weirhouse.sources.catalog import declare_view
+from weirhouse.sources.files import copy_hidden_files, holds_data, is_hidden, list_files
+from weirhouse.sources.lake_formats import READERS, FileSet, Reading
 
-# Names of data files. Markers, hidden files and unfinished uploads such as x.json.tmp do not match.
-_DATA_FILE = r"(?:\A|/)[^_./][^/]*\.(csv|tsv|txt|json|jsonl|parquet|orc|avro)(?:\.gz)?\z"
+# Data files lie in folders with plain names. Markers and unfinished uploads such as x.json.tmp do not match.
+_DATA_FILE = rf"\A(?:[^_./][^/]*/)+[^/]*\.({'|'.join(READERS)})(?:\.gz)?\z"
 
 _REPORT_SCHEMA = """
     database string, table_name string, folder string, file_format string, columns string, partition_columns string,
@@ -28,161 +26,116 @@ _REPORT_SCHEMA = """
 """
 
 
-class _Report(NamedTuple):
-    database: str
-    table_name: str
-    folder: str
-    file_format: str
-    columns: str
-    partition_columns: str
-    partitions: int
-    data_files: int
-    skipped_files: int
-    row_count: int
-    unreadable: int
-    action: str
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What most data files of a folder have in common."""
+class _Layout(NamedTuple):
+    """The files of a folder that share an extension and the ``levels`` of subfolders, each ``name=`` or empty."""
 
     folder: str
     extension: str
-    partition_columns: list[str]
+    levels: list[str]
     partitions: int
-    largest_file: str
     data_files: int
-    all_files: int
+    hidden_files: int
+    skipped_files: int
+    table_name: str
+
+    @property
+    def partition_columns(self) -> dict[str, str]:
+        """The SQL of each level's value by its name."""
+        columns = {}
+        for depth, level in enumerate(self.levels):
+            value = f"substr(split_part(file_path, '/', {depth + 1}), {len(level) + 1})"
+            decoded = f"coalesce(try_url_decode(replace({value}, '+', '%2B')), {value})"
+            columns[level[:-1] or f"partition_{depth}"] = decoded if level else value
+        return columns
 
     @property
-    def name_pattern(self) -> str:
-        return f"*.{{{self.extension},{self.extension}.gz}}"
+    def path_pattern(self) -> str:
+        """What the paths of these files look like below the folder."""
+        return "^" + "".join(f"{re.escape(level)}[^/]*/" if level else "[^/=]*/" for level in self.levels) + "[^/]*$"
 
 
 @temporary_steps()
 def crawl(spark: SparkSession, lake: str, database: str) -> DataFrame:
-    """Register or update an external table in ``database`` for each folder with data, and report on each.
+    """Register or update a view in ``database`` for each folder and kind of data file in it, and report on each.
 
-    Subfolders become partitions: ``name=value`` gives the column's name, and other levels are called
-    ``partition_0``, ``partition_1`` and so on. Spark reads every file of a partition, unfinished uploads too, so such
-    a table gets the suffix ``_files`` and the plain name goes to a view of its data files.
+    Every file is looked at. A folder's commonest kind gets its name, and others add their extension. Subfolders become
+    columns on which a filter skips files: ``name=value`` gives the name, and other levels are ``partition_0`` and so
+    on. CSV is bound by each file's own header, so a new CSV file appears with the next crawl. Malformed records are
+    left out and counted as ``unreadable``. The views read through helper tables that have ``__`` in their names.
 
     ``action`` is ``created``, ``updated`` if the columns have changed since the last crawl, ``refreshed`` if they have
-    not, or ``skipped`` if no record could be read.
+    not, or ``skipped`` if no column was found.
     """
     lake = FileSystem(spark, lake).qualified(lake)
     files = materialise(_classified(list_files(spark, lake)), "lake-files")
-    report = run_for_each(spark, lambda layout: _crawl_folder(files, lake, database, layout), _layouts(files))
+    report = run_for_each(spark, lambda layout: _crawl_layout(files, lake, database, layout), list(_layouts(files)))
     return literal_table(spark, report, _REPORT_SCHEMA)
 
 
 def _classified(files: DataFrame) -> DataFrame:
     parts = F.split("file_path", "/")
-    levels = F.slice(parts, 2, F.size(parts) - 2)
-    names = F.transform(
-        levels,
-        lambda level, depth: F.when(level.contains("="), F.substring_index(level, "=", 1)).otherwise(
-            F.concat(F.lit("partition_"), depth)
-        ),
-    )
-    is_visible = ~F.col("file_path").rlike(r"(\A|/)[_.]")
+    subfolders = F.slice(parts, 2, F.size(parts) - 2)
     extension = F.nullif(F.regexp_extract("file_path", _DATA_FILE, 1), F.lit(""))
     return files.where(F.size(parts) > 1).select(
-        F.struct("file_size", "file_path").alias("file"),
         parts[0].alias("folder"),
-        F.when(is_visible & (F.col("file_size") > 0), extension).alias("extension"),
-        levels.alias("levels"),
-        names.alias("partition_columns"),
-    )
-
-
-def _layouts(files: DataFrame) -> list[_Layout]:
-    variants = files.groupBy("folder", "extension", "partition_columns").agg(
-        F.count_distinct(F.when(F.size("levels") > 0, F.col("levels"))).alias("partitions"),
-        F.count("*").alias("data_files"),
-        F.max("file")["file_path"].alias("largest_file"),
-    )
-    variant = F.struct("data_files", "extension", "partition_columns", "partitions", "largest_file")
-    commonest = variants.groupBy("folder").agg(
-        F.max(F.when(F.col("extension").isNotNull(), variant)).alias("layout"), F.sum("data_files").alias("all_files")
-    )
-    found = commonest.where(F.col("layout").isNotNull()).select("folder", "layout.*", "all_files")
-    return [_Layout(**row.asDict()) for row in found.collect()]
-
-
-def _crawl_folder(files: DataFrame, lake: str, database: str, layout: _Layout) -> _Report:
-    name = re.sub(r"\W|\A(?=\d)", "_", layout.folder.lower(), flags=re.ASCII)
-    label, file_format, contents = _infer(files.sparkSession, lake, layout)
-    schema = StructType([column for column in contents.schema if column.name not in layout.partition_columns])
-    table = f"{quoted(database)}.{name}"
-    action = _register(files, lake, table, layout, file_format, schema) if schema.fields else "skipped"
-    return _Report(
-        database=database,
-        table_name=name,
-        folder=layout.folder,
-        file_format=label,
-        columns=", ".join(column.simpleString() for column in schema),
-        partition_columns=", ".join(layout.partition_columns),
-        partitions=layout.partitions,
-        data_files=layout.data_files,
-        skipped_files=layout.all_files - layout.data_files,
-        row_count=contents.records,
-        unreadable=contents.unreadable,
-        action=action,
+        F.split("file_path", "/", 2)[1].alias("file_path"),
+        F.when(holds_data(), extension).alias("extension"),
+        F.when(F.size(subfolders) > 0, subfolders).alias("partition"),
+        F.transform(subfolders, lambda name: F.regexp_extract(name, "^[^=]*=", 0)).alias("levels"),
     )
 
 
-def _register(
-    files: DataFrame, lake: str, table: str, layout: _Layout, file_format: FileFormat, schema: StructType
-) -> str:
-    """Declare the table and tell how that changed the catalog."""
-    spark, path = files.sparkSession, f"{lake}/{layout.folder}"
-    known_columns = spark.table(table).dtypes if spark.catalog.tableExists(table) else None
-    if layout.partition_columns:
-        all_files = f"{table}_files"
-        declare_external_table(spark, all_files, path, file_format, schema, layout.partition_columns)
-        _register_partitions(files, all_files, path, layout)
-        declare_view_of_files(spark, table, all_files, rf"\.{layout.extension}(\.gz)?$")
-    else:
-        declare_external_table(spark, table, path, file_format.with_options(pathGlobFilter=layout.name_pattern), schema)
-    if known_columns is None:
-        return "created"
-    return "refreshed" if known_columns == spark.table(table).dtypes else "updated"
-
-
-def _register_partitions(files: DataFrame, table: str, path: str, layout: _Layout) -> None:
-    fitting = files.where(
+def _layouts(files: DataFrame) -> Iterator[_Layout]:
+    counts = [F.count_distinct("partition"), F.count("*").alias("files"), F.count_if(is_hidden())]
+    kind = ["folder", "extension", "levels"]
+    kinds = files.groupBy(*kind).agg(*counts).orderBy(F.desc("files"), *kind).collect()
+    skipped, names = {}, set()
+    for found in (found for found in kinds if not found.extension):
+        skipped[found.folder] = skipped.get(found.folder, 0) + found.files
+    for found in (found for found in kinds if found.extension):
+        name = re.sub(r"\W|\A(?=\d)", "_", found.folder.lower(), flags=re.ASCII)
+        while name in names:
+            name += f"_{found.extension}"
+        names.add(name)
+        yield _Layout(*found, skipped.pop(found.folder, 0), name)
+
+
+def _crawl_layout(all_files: DataFrame, lake: str, database: str, layout: _Layout) -> tuple:
+    spark, folder, view = all_files.sparkSession, f"{lake}/{layout.folder}", f"{quoted(database)}.{layout.table_name}"
+    files = all_files.where(
         (F.col("folder") == layout.folder)
         & (F.col("extension") == layout.extension)
-        & (F.col("partition_columns") == F.lit(layout.partition_columns))
+        & (F.col("levels") == F.lit(layout.levels).cast("array<string>"))
     )
-
-    def partition(levels: list[str]) -> tuple[dict[str, str], str]:
-        values = (unquote(level.partition("=")[2]) if "=" in level else level for level in levels)
-        return dict(zip(layout.partition_columns, values)), "/".join([path, *levels])
-
-    folders = fitting.select("levels").distinct().toLocalIterator()
-    add_partitions(files.sparkSession, table, (partition(folder.levels) for folder in folders))
-
-
-def _infer(spark: SparkSession, lake: str, layout: _Layout) -> tuple[str, FileFormat, inference.Contents]:
-    """The name of a folder's format, its definition, and what all its data files hold."""
-    path, data_files = f"{lake}/{layout.folder}", {"recursiveFileLookup": True, "pathGlobFilter": layout.name_pattern}
-    if layout.extension in ("parquet", "orc", "avro"):
-        rows = FORMATS[layout.extension].read(spark, path, None, mergeSchema=True, **data_files)
-        return layout.extension, FORMATS[layout.extension], inference.Contents(rows.schema, rows.count())
-
-    if layout.extension in ("json", "jsonl"):
-        by_line = inference.json_contents(TEXT.read(spark, path, "value string", **data_files))
-        if by_line.records > by_line.unreadable:
-            return "json lines", JSON_LINES, by_line
-        documents = TEXT.read(spark, path, "value string", wholetext=True, **data_files)
-        return "json documents", JSON_DOCUMENTS, inference.json_contents(documents)
-
-    delimiter = inference.likeliest_delimiter(TEXT.read(spark, f"{lake}/{layout.largest_file}", "value string"))
-    label, file_format = "csv", QUOTED_CSV.with_options(sep=delimiter)
-    if layout.extension == "txt":
-        label, file_format = "delimited text", file_format.with_options(header=False, multiLine=False, quote="")
-    header = file_format.read(spark, f"{lake}/{layout.largest_file}", None, inferSchema=False, multiLine=False).schema
-    return label, file_format, inference.delimited_contents(file_format.read(spark, path, header, **data_files))
+    own_folder = f"{spark.catalog.getDatabase(quoted(database)).locationUri}/crawl-{uuid.uuid4().hex}"
+    copies = f"{own_folder}/hidden" if layout.hidden_files else None
+    if copies:
+        copy_hidden_files(files, folder, copies)
+    file_set = FileSet(files, folder, copies, layout.extension, layout.path_pattern, view, own_folder)
+    before = _columns_of(spark, view)
+    reading = READERS[layout.extension](file_set)
+    after = _register(spark, view, reading, layout) if reading.columns else []
+    columns = ", ".join(f"{name}:{kind}" for name, kind in after if name not in layout.partition_columns)
+    records = spark.sql(f"SELECT count(record), count(*) - count(record) FROM ({reading.records})").first()
+    described = layout.table_name, layout.folder, reading.label, columns, ", ".join(layout.partition_columns)
+    file_counts = layout.partitions, layout.data_files, layout.skipped_files
+    return database, *described, *file_counts, *records, _action(before, after)
+
+
+def _register(spark: SparkSession, view: str, reading: Reading, layout: _Layout) -> list[tuple[str, str]]:
+    columns = {**reading.columns, **layout.partition_columns}
+    selected = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
+    declare_view(spark, view, f"SELECT {selected} FROM ({reading.records}) WHERE record IS NOT NULL")
+    return _columns_of(spark, view)
+
+
+def _columns_of(spark: SparkSession, view: str) -> list[tuple[str, str]]:
+    return spark.table(view).dtypes if spark.catalog.tableExists(view) else []
+
+
+def _action(before: list, after: list) -> str:
+    if not after:
+        return "skipped"
+    if not before:
+        return "created"
+    return "refreshed" if before == after else "updated"

@@ -4,61 +4,55 @@ Spark's own inference for records that span lines handles the files one by one,
 """
 
 import re
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirhouse.functions.columns import as_struct_type, quoted
 from weirhouse.functions.parsing import parse
-from weirhouse.operators.json_decoding import decode_variant, is_json_object
+from weirhouse.operators.csv_records import split_fields
 
-_DELIMITERS = (",", "\t", "|", ";", " ")
+_DELIMITERS = (",", "\t", "|", ";")
 
 # The types that a text column is tried as, narrowest first.
 _TEXT_CANDIDATES = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz")
 
 
-class Contents(NamedTuple):
-    """The columns of some files, their number of readable records, and the number of texts that gave none."""
+def header_of(line: Column) -> Column:
+    """The ``delimiter`` that cuts a header line into the most ``names``, and those, trimmed and in lower case."""
 
-    schema: T.StructType
-    records: int
-    unreadable: int = 0
+    def cut(rank: int, delimiter: str) -> Column:
+        names = F.transform(split_fields(line, delimiter), lambda name: F.lower(F.trim(name)))
+        merit = F.struct(F.size(names).alias("names"), F.lit(-rank).alias("rank"))
+        return F.struct(merit.alias("merit"), F.lit(delimiter).alias("delimiter"), names.alias("names"))
 
+    return F.greatest(*(cut(*ranked) for ranked in enumerate(_DELIMITERS)))
 
-def likeliest_delimiter(lines: DataFrame) -> str:
-    """The delimiter that cuts the most lines, in the column ``value``, into the same number of fields."""
-    fields = F.array(*(F.size(F.split("value", re.escape(delimiter))) for delimiter in _DELIMITERS))
+
+def likeliest_cut(lines: DataFrame) -> tuple[str, int]:
+    """The delimiter that cuts the most lines, in the column ``value``, into the same number of fields; and that."""
+    delimiters = (*_DELIMITERS, " ")
+    fields = F.array(*(F.size(F.split("value", re.escape(delimiter))) for delimiter in delimiters))
     cuts = lines.select(F.posexplode(fields).alias("delimiter", "fields")).where(F.col("fields") > 1)
-    best = cuts.groupBy("delimiter", "fields").count().orderBy(F.desc("count"), "delimiter").first()
-    return _DELIMITERS[best["delimiter"] if best else 0]
+    best = cuts.groupBy("delimiter", "fields").count().orderBy(F.desc("count"), "delimiter", "fields").first()
+    return (delimiters[best["delimiter"]], best["fields"]) if best else (delimiters[0], 1)
 
 
-def json_contents(texts: DataFrame) -> Contents:
-    """The merged fields of the JSON objects, or arrays of objects, in the column ``value``."""
-    documents = decode_variant(texts.where(F.trim("value") != ""), "value", "document")
-    elements = F.coalesce(F.try_variant_get("document", "$", "array<variant>"), F.array("document"))
-    candidates = documents.select(F.explode(elements).alias("candidate"))
-    record = F.when(is_json_object(F.col("candidate")), F.col("candidate"))
-    merged, records, total = candidates.agg(F.schema_of_variant_agg(record), F.count(record), F.count("*")).first()
-    schema = _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if records else T.StructType()
-    return Contents(schema, records, total - records)
+def json_columns(records: DataFrame) -> T.StructType:
+    """The merged fields of the JSON objects in the variant column ``record``."""
+    merged, found = records.agg(F.schema_of_variant_agg("record"), F.count("record")).first()
+    return _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if found else T.StructType()
 
 
-def delimited_contents(text_fields: DataFrame) -> Contents:
-    """For columns of text, the narrowest type of each that loses nothing, not even the leading zero of a code."""
+def text_columns(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For arrays of text in ``record``, the narrowest type of each place that loses nothing, not even leading zeros."""
     text = F.col("text")
-    cells = text_fields.select(F.posexplode(F.array("*")).alias("position", "text")).groupBy("position", "text").count()
-    fits = [
-        F.when(text.isNotNull(), parse(text, kind).isNotNull() & ~text.rlike(r"\A0\d")) for kind in _TEXT_CANDIDATES
-    ]
+    cells = records.select(F.posexplode("record").alias("position", "text")).dropna().distinct()
+    fits = [parse(text, kind).isNotNull() & ~text.rlike(r"\A0\d") for kind in _TEXT_CANDIDATES]
     narrowest = F.coalesce(*(F.when(F.bool_and(fit), kind) for kind, fit in zip(_TEXT_CANDIDATES, fits)))
-    found = cells.groupBy("position").agg(narrowest.alias("type"), F.sum("count").alias("records")).collect()
-    types = {column.position: column.type for column in found}
-    columns = (f"{quoted(name)} {types.get(position) or 'string'}" for position, name in enumerate(text_fields.columns))
-    return Contents(as_struct_type(", ".join(columns)), found[0].records if found else 0)
+    types = dict(cells.groupBy("position").agg(narrowest).collect())
+    return {name: types.get(position) or "string" for position, name in enumerate(names)}
 
 
 def _readable(inferred: T.DataType) -> T.DataType:
