@@ -2,8 +2,8 @@ import base64
 import json
 from pathlib import Path
 
-from tests.support import Inbox, at, forget_last_commit, message, records, rows_of
-from weirhouse.jobs.sensors import air_quality, logs
+from tests.support import Inbox, at, forget_last_commit, message, records, rows_of, write_files
+from weirhouse.jobs.sensors import air_quality, logs, publishing
 from weirhouse.streaming.receipts import receipts
 from weirhouse.streaming.topics import MESSAGE_SCHEMA
 
@@ -64,3 +64,30 @@ def test_counts_are_taken_from_well_formed_json_only(spark):
     recent = rows_of(logs.recent_counts(entries), "msg_offset", "window_end", "record_count")
     assert [row[1:] for row in recent] == list(payloads.values())
     assert rows_of(logs.binned_counts(entries)) == [(at("2024-03-01"), 10, 1, 6.0)]
+
+
+def test_measurement_files_are_published_by_name_and_in_order(spark, folder):
+    # The short, long and unclosed records are made up for the test.
+    files = {
+        "in_b.csv": 'unit,extra,location_id\r\n" a,""b""\n",x,7,surplus\r\n\r\n"open,x,7\r\nppm,x,\r\n,x,7\r\nppm\r\n',
+        "in_a.csv": "location_id,UNIT,provider\n7\n8,ppm,P",
+        "in_c.csv": "location_id\n",
+        "draft.csv": "location_id\n7\n",
+    }
+    write_files(f"{folder}/files", files)
+    assert publishing.publish_measurements(spark, f"{folder}/files", "in_", f"{folder}/messages") == (3, 7, 4, 3)
+    messages = publishing.read_measurement_messages(spark, f"{folder}/messages")
+    assert rows_of(messages, "msg_key", "sequence_no", "file_path", "record_no", "unit", "provider") == [
+        ("7", 1, "in_a.csv", 1, "", None),
+        ("7", 2, "in_b.csv", 1, ' a,"b"\n', ""),
+        ("7", 3, "in_b.csv", 4, "", ""),
+        ("8", 1, "in_a.csv", 2, "", "P"),
+    ]
+    assert {tuple(json.loads(row.msg_value)) for row in messages.collect()} == {tuple(air_quality.READING_FIELDS)}
+
+
+def test_daily_levels_count_a_resent_measurement_once(spark):
+    measured = [("01T10", "1"), ("01T10", "1"), ("01T23", "4"), ("01T12", "n/a"), ("02T00", "9")]
+    sent = [reading(0, {"datetimeUtc": f"2024-03-{hour}:00:00Z", "value_of_AQI": value}) for hour, value in measured]
+    levels = air_quality.daily_levels(air_quality.enriched_readings(records(spark, MESSAGE_SCHEMA, *sent)))
+    assert [row[4:] for row in rows_of(levels)] == [(2, 2.5, 4.0), (1, 9.0, 9.0)]

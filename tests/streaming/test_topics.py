@@ -1,7 +1,20 @@
+import json
+from unittest import mock
+
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from tests.support import at, rows_of
 from weirhouse.functions.columns import as_struct_type
 from weirhouse.sources.formats import PARQUET
-from weirhouse.streaming.topics import MESSAGE_SCHEMA, encode_messages, from_kafka_records, read_published
+from weirhouse.streaming.topics import (
+    MESSAGE_SCHEMA,
+    encode_messages,
+    from_kafka_records,
+    kafka_source_options,
+    read_published,
+    send_messages,
+)
 
 
 def test_broker_records_become_messages(spark):
@@ -23,3 +36,19 @@ def test_a_key_stays_in_one_partition_and_headers_survive(spark, folder):
     assert rows_of(published, "id", "msg_value") == [(n, f'{{"n":{n}}}') for n in range(60)]
     placements = set(rows_of(published, "msg_key", "partition"))
     assert len(placements) == 20 and {partition for _, partition in placements} == {0, 1, 2}
+
+
+def test_a_broker_is_asked_to_seek_and_to_keep_the_order(spark):
+    assert kafka_source_options("kafka://a:1,b:2/x,y") == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "subscribe": "x,y",
+        "startingOffsets": "earliest",
+    }
+    assert kafka_source_options("kafka://a:1/x@98,,0")["startingOffsets"] == '{"x": {"0": 98, "1": -2, "2": 0}}'
+
+    messages = encode_messages(spark.range(12, 0, -1), "t", {"n": "id"}, key=F.lit("k"), partitions=3, headers=["id"])
+    with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
+        send_messages(messages, "kafka://a:1", numbered_by="id")
+    assert {"format": "kafka", "kafka.bootstrap.servers": "a:1"}.items() <= save.call_args.kwargs.items()
+    sent = save.call_args.args[0]._df.collect()
+    assert [json.loads(message.value)["n"] for message in sent] == list(range(1, 13))

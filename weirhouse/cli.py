@@ -1,7 +1,7 @@
 """The command line. Each command is a job function, and its options are that function's parameters.
 
 A table is given as the path of a Parquet file or folder, or of a stored table. A stream is given as the path of a
-Parquet folder, or as ``kafka://SERVERS/TOPICS``. Whole files are given as their folder.
+Parquet folder, or as ``kafka://SERVERS/TOPICS`` with an optional ``@OFFSETS``. Whole files are given as their folder.
 """
 
 import argparse
@@ -23,7 +23,7 @@ from weirhouse.sources.files import WholeFiles, read_whole_files
 from weirhouse.sources.formats import PARQUET
 from weirhouse.sources.tables import stream_parquet
 from weirhouse.streaming.sinks import Stream
-from weirhouse.streaming.topics import read_kafka
+from weirhouse.streaming.topics import BROKER_PREFIX, read_kafka
 from weirhouse.warehouse.stored import StoredTable
 
 log = logging.getLogger("weirhouse")
@@ -123,8 +123,8 @@ def _resolve(spark: SparkSession, kind: Any, value: Any) -> Any:
         return stored.read() if stored.exists() else spark.read.parquet(value)
     if kind == WholeFiles:
         return read_whole_files(spark, value)
-    if kind == Stream and value.startswith("kafka://"):
-        return read_kafka(spark, *value.removeprefix("kafka://").split("/", 1))
+    if kind == Stream and value.startswith(BROKER_PREFIX):
+        return read_kafka(spark, value)
     return stream_parquet(spark, value) if kind == Stream else value
 
 

@@ -4,6 +4,7 @@ Consumers take any DataFrame with the columns of ``MESSAGE_SCHEMA``, whether it
 Producers write the columns that Spark's Kafka sink expects, so their output can go to either.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.columns import ColumnOrName, Schema, as_column
 from weirhouse.functions.dates import from_instant
 from weirhouse.operators.json_decoding import decode_object
+from weirhouse.sources.formats import PARQUET
 from weirhouse.streaming.sinks import Stream
 
 MESSAGE_SCHEMA = """
@@ -21,19 +23,32 @@ MESSAGE_SCHEMA = """
 # What identifies a message within its topic.
 POSITION = ("partition_no", "msg_offset")
 
+BROKER_PREFIX = "kafka://"
 
-def read_kafka(spark: SparkSession, servers: str, topics: str) -> Stream:
-    """The comma-separated topics from their earliest offsets. This needs Spark's Kafka connector package."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topics,
-        "startingOffsets": "earliest",
-        # Cuts the offset range of a busy partition into pieces, which one task would otherwise read alone.
-        "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
-    }
+# The offset that stands for the beginning of a partition.
+_EARLIEST = -2
+
+
+def read_kafka(spark: SparkSession, address: str) -> Stream:
+    """The messages at an address that ``kafka_source_options`` takes. This needs Spark's Kafka connector package."""
+    # Cuts the offset range of a busy partition into pieces, which one task would otherwise read alone.
+    options = {**kafka_source_options(address), "minPartitions": spark.conf.get("spark.sql.shuffle.partitions")}
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def kafka_source_options(address: str) -> dict[str, str]:
+    """How to read ``kafka://SERVERS/TOPICS`` from the beginning, or ``kafka://SERVERS/TOPIC@OFFSETS`` from there.
+
+    The offsets are listed for all partitions in order, and an empty one is the earliest: ``@98,,`` seeks in the first
+    of three. The broker then never sends the earlier messages.
+    """
+    servers, _, rest = address.removeprefix(BROKER_PREFIX).partition("/")
+    topics, seeks, offsets = rest.partition("@")
+    by_partition = {number: int(offset or _EARLIEST) for number, offset in enumerate(offsets.split(","))}
+    start = json.dumps({topics: by_partition}) if seeks else "earliest"
+    return {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": start}
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(
@@ -79,14 +94,16 @@ def encode_messages(
     key: ColumnOrName,
     partitions: int,
     headers: Sequence[str] = (),
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """One message per row: a UTF-8 key, a JSON object of ``fields`` and the ``headers`` columns as text.
 
     The partition is a hash of the key, so all messages of a key stay together. It is only a column: no rows are
-    moved, and a hot key is still written by many tasks.
+    moved, and a hot key is still written by many tasks. Null fields are left out unless ``keep_nulls`` is set.
     """
     key_bytes = _utf8(as_column(key))
-    value = F.to_json(F.struct(*(as_column(column).alias(name) for name, column in fields.items())))
+    named = F.struct(*(as_column(column).alias(name) for name, column in fields.items()))
+    value = F.to_json(named, {"ignoreNullFields": not keep_nulls})
     entries = F.array(*(F.struct(F.lit(name), _utf8(F.col(name))) for name in headers))
     return rows.select(
         F.lit(topic).alias("topic"),
@@ -97,18 +114,39 @@ def encode_messages(
     )
 
 
+def send_messages(messages: DataFrame, destination: str, *, numbered_by: str | None = None) -> None:
+    """Append encoded messages to the broker at ``kafka://SERVERS``, or to a folder by topic and partition.
+
+    With ``numbered_by``, each key's messages go in the order of that header. A broker knows only the order of arrival,
+    so there one task feeds each partition. In a folder a hot key spans several files, whose names are in order.
+    """
+    to_broker = destination.startswith(BROKER_PREFIX)
+    if numbered_by:
+        order = ["topic", "partition", "key", _header(numbered_by, "bigint")]
+        dealt = messages.repartition("topic", "partition") if to_broker else messages.repartitionByRange(*order)
+        messages = dealt.sortWithinPartitions(*order)
+    if to_broker:
+        options = {"kafka.bootstrap.servers": destination.removeprefix(BROKER_PREFIX), "kafka.enable.idempotence": True}
+        messages.write.save(format="kafka", mode="append", **options)
+    else:
+        PARQUET.write(messages, destination, mode="append", partition_by=["topic", "partition"])
+
+
 def read_published(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Messages stored as Parquet by a producer, with key and value as text and the headers as typed columns."""
     schema = "topic string, partition int, key binary, value binary, headers array<struct<key: string, value: binary>>"
-    header_values = F.map_from_entries("headers")
     return spark.read.schema(schema).parquet(folder).select(
         "topic",
         "partition",
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        *(header_values[name].cast("string").cast(kind).alias(name) for name, kind in (headers or {}).items()),
+        *(_header(name, kind).alias(name) for name, kind in (headers or {}).items()),
     )
 
 
+def _header(name: str, kind: str) -> Column:
+    return F.map_from_entries("headers")[name].cast("string").cast(kind)
+
+
 def _utf8(value: Column) -> Column:
     return value.cast("string").cast("binary")
