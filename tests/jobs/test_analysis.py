@@ -1,5 +1,7 @@
+from pathlib import Path
+
 from tests.support import plan_of, rows_of
-from weirhouse.jobs.analysis import queries, vocabulary
+from weirhouse.jobs.analysis import products, queries, vocabulary
 from weirhouse.jobs.analysis.cluster_check import cluster_check
 from weirhouse.plans.literals import literal_table
 
@@ -32,3 +34,9 @@ def test_search_conditions_reach_the_scan(spark, data_dir):
     plan = plan_of(queries.order_search(spark, data_dir))
     assert "In(payment_method, [Card,Wallet])" in plan and "GreaterThanOrEqual(total_amount,20.00)" in plan
     assert "payment_status" not in plan
+
+
+def test_every_product_name_gets_a_folder(spark, folder, many_tasks):
+    stored = products.store_by_name(spark.range(1_100).selectExpr("id", "concat('name ', id) AS p_name"), folder)
+    assert len(list(Path(folder).glob("p_name=name *"))) == 1_100
+    assert rows_of(stored.where("p_name = 'name 1099'")) == [(1_099, "name 1099")]

@@ -1,14 +1,17 @@
 import datetime as dt
 import json
+import re
 import statistics
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tests.support import Inbox, at, forget_last_commit, message, rows_of
+from tests.support import Inbox, at, forget_last_commit, message, plan_of, records, rows_of, stop_before_writing
 from weirhouse.jobs.prices import bars, coins, tick_metrics, ticks
 from weirhouse.plans.literals import literal_table
-from weirhouse.sources.formats import CSV
+from weirhouse.sources.formats import CSV, FileFormat
+from weirhouse.sources.tables import stream_parquet
 from weirhouse.streaming.topics import MESSAGE_SCHEMA
 from weirhouse.warehouse.stored import StoredTable
 
@@ -69,6 +72,48 @@ def test_a_run_date_without_bars_is_reported_and_gets_no_output(spark, folder, c
         bars.read_daily_metrics(spark, metrics, [SECOND])
 
 
+def test_every_symbol_gets_a_folder_in_one_write_and_a_filter_skips_the_others(spark, folder):
+    inbox = Inbox(spark, folder, MESSAGE_SCHEMA)
+    inbox.deliver(bar(300, SECOND), *(bar(number, FIRST, symbol=f"S{number}") for number in range(300)))
+    with mock.patch.object(FileFormat, "write", autospec=True, side_effect=FileFormat.write) as write:
+        bars.run_price_job(inbox.stream, folder)
+    assert sum("/metrics" in call.args[2] for call in write.call_args_list) == 1
+    assert len(list(Path(folder).glob("metrics/run_date=*/symbol=*"))) == 301
+
+    chosen = bars.read_daily_metrics(spark, f"{folder}/metrics", [FIRST, SECOND]).where("symbol = 'S7'")
+    assert rows_of(chosen, "msg_offset") == [(7,)] and re.search("PartitionFilters: .*symbol.*S7", plan_of(chosen))
+
+
+def test_landed_files_do_not_multiply_with_the_tasks_that_read_the_input(spark, folder, tick_inbox):
+    for tick_id in range(4):
+        tick_inbox.deliver(tick("10:00:00", tick_id=tick_id))
+    ticks.start_landing(tick_inbox.stream, f"{folder}/ticks").awaitTermination()
+    assert len(list(Path(folder).glob("ticks/**/*.csv"))) == 1
+
+    records(spark, MESSAGE_SCHEMA, *(bar(offset, FIRST) for offset in range(8))).write.parquet(f"{folder}/messages")
+    messages = stream_parquet(spark, f"{folder}/messages")
+    bars.start_landing(messages, f"{folder}/bars", f"{folder}/rejects").awaitTermination()
+    assert len(list(Path(folder).glob("bars/**/*.csv"))) == 1
+
+
+def test_a_tick_without_a_price_still_counts_for_the_hourly_volume(spark):
+    trades = [("10:00", None, 1), ("10:10", 3.0, 2), ("10:20", 2.0, None), ("10:30", None, 4), ("11:00", None, 8)]
+    rows = [(0, "A", at(f"2024-03-04 {clock}"), *rest) for clock, *rest in [*trades, ("13:00", 5.0, 16)]]
+    schema = "tick_id bigint, symbol string, tick_time timestamp_ntz, price double, volume bigint"
+    assert [row[2:] for row in rows_of(tick_metrics.hourly_bars(literal_table(spark, rows, schema)))] == [
+        (3.0, 3.0, 2.0, 2.0, 7, None),
+        (None, None, None, None, 8, 2.0),
+        (5.0, 5.0, 5.0, 5.0, 16, 2.0),
+    ]
+
+
+def test_running_windows_reach_across_midnight(spark, folder, tick_inbox):
+    tick_inbox.deliver(tick("23:58:00", 1.0), {**tick("", 3.0), "tick_time": "2024-03-05 00:02:00"})
+    tick_metrics.start_running_metrics(ticks.typed_ticks(tick_inbox.stream), f"{folder}/panes").awaitTermination()
+    windows = tick_metrics.read_running_metrics(spark, f"{folder}/panes")
+    assert [ma for *_, ma in rows_of(windows, "window_size", "window_start", "ma")] == [1, 2, 2, 3, 1, *[2] * 5, 3]
+
+
 def test_landed_files_are_bounded_and_read_once(spark, folder, tick_inbox):
     landing, cleaned = f"{folder}/landing", f"{folder}/cleaned"
     for first_id in (0, 7):
@@ -143,8 +188,11 @@ def test_coins_are_ranked_after_rejects_are_removed_and_loaded_once(spark, folde
         return {"id": "c", "symbol": "c", "name": name, "market_cap": cap}
 
     snapshot = json.dumps([coin("unvalued", None), coin(None, 99), coin("z", 5), coin("a", 5), coin("big", 7.5)])
-    rows = [("a", at("2024-05-06"), snapshot), ("b", at("2024-05-06"), '{"error": "busy"}')]
+    texts = {"a": snapshot, "b": '{"error": "busy"}', "c": json.dumps([coin(None, 1)])}
+    rows = [(path, at("2024-05-06"), text) for path, text in texts.items()]
     files = literal_table(spark, rows, "file_path string, landed_at timestamp_ntz, file_text string")
-    assert [coins.load_snapshots(files, folder, top=3) for _ in range(2)] == [3, 0]
+    with stop_before_writing("history"):
+        coins.load_snapshots(files, folder, top=3)
+    assert [coins.load_snapshots(files, folder, top=3) for _ in range(3)] == [3, 0, 0]
     assert rows_of(coins.coin_history(spark, folder).read(), "rank_no", "name") == [(1, "big"), (2, "z"), (3, "a")]
-    assert rows_of(CSV.read(spark, f"{folder}/rejected", None), "file_path", "position") == [("a", 1)]
+    assert rows_of(CSV.read(spark, f"{folder}/rejected", None), "file_path", "position") == [("a", 1), ("c", 0)]

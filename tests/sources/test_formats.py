@@ -4,11 +4,19 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, plan_of, rows_of, write_files
 from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV, FORMATS, JSON_DOCUMENTS, export_quoted, read_csv_fields
-from weirhouse.sources.layout import CLUSTER_KEY, write_by_value, write_chunks, write_clustered
+from weirhouse.sources.layout import (
+    CLUSTER_KEY,
+    NULL_FOLDER,
+    as_folder_name,
+    from_folder_name,
+    write_chunks,
+    write_clustered,
+)
 
 # Every text of up to three of the characters that trouble CSV, and the usual spellings of null.
 AWKWARD_TEXTS = [
@@ -75,12 +83,12 @@ def test_clustered_files_overlap_only_at_their_ends_and_split_a_hot_key(spark, f
     assert f"EqualTo({CLUSTER_KEY},4)" in plan_of(stored.where(f"{CLUSTER_KEY} = 4"))
 
 
-def test_rare_values_share_a_folder_and_no_row_is_lost(spark, folder):
-    table = literal_table(spark, zip(["a/b"] * 3 + ["c"] * 2 + ["rare", "", None]), "name string")
-    write_by_value(table, folder, "name", own_folders=2)
-    stored = spark.read.parquet(folder)
-    assert rows_of(stored, "name") == rows_of(table)
-    assert dict(rows_of(stored)) == {"a/b": "a/b", "c": "c", "rare": None, "": None, None: None}
+def test_every_text_gets_a_folder_of_its_own_and_comes_back_unchanged(spark, folder):
+    table = literal_table(spark, zip(["a/b", " 007 ", "", "~", "~~", NULL_FOLDER, None]), "name string")
+    named = table.select(as_folder_name("name").alias("name"), F.col("name").alias("original"))
+    stored = FORMATS["parquet"].store(named, folder, partition_by=["name"])
+    assert len(list(Path(folder).glob("name=*"))) == table.count()
+    assert rows_of(stored.select(from_folder_name("name"), "original")) == rows_of(table.select("name", "name"))
 
 
 def test_chunks_are_consecutive_and_only_the_last_is_shorter(spark, many_tasks, folder):

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from weirhouse.functions.columns import is_true
 from weirhouse.operators.ordering import with_row_number
 from weirhouse.sources.formats import PARQUET
-from weirhouse.sources.layout import write_by_value
+from weirhouse.sources.layout import as_folder_name, from_folder_name, gathered_by
 
 
-def store_by_name(products: DataFrame, folder: str, name_folders: int = 1_000) -> DataFrame:
-    """Write the products into folders by name and return them from there."""
-    write_by_value(products, folder, "p_name", name_folders)
-    return PARQUET.read(products.sparkSession, folder, products.schema).select(*products.columns)
+def store_by_name(products: DataFrame, folder: str) -> DataFrame:
+    """Write the products into a folder for each name and return them from there."""
+    arranged = gathered_by(products.withColumn("p_name", as_folder_name("p_name")), "p_name")
+    return PARQUET.store(arranged, folder, partition_by=["p_name"]).withColumn("p_name", from_folder_name("p_name"))
 
 
 def price_report(products: DataFrame, discount_rate: float = 0.1) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from weirhouse.filesystem import FileSystem
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
-from weirhouse.plans.concurrency import run_for_each
-from weirhouse.plans.workspace import cached
+from weirhouse.plans.workspace import cached, materialise, temporary_steps
 from weirhouse.sources.formats import CSV, PARQUET
-from weirhouse.sources.layout import with_time_folders, write_by_value
+from weirhouse.sources.layout import as_folder_name, from_folder_name, gathered_by, with_time_folders
 from weirhouse.streaming.sinks import Stream, start_batches
 from weirhouse.streaming.topics import POSITION, decode_topic
 from weirhouse.warehouse.edits import upsert_rows
@@ -36,9 +35,10 @@ METRICS = ["daily_open", "daily_high", "daily_low", "daily_close", "daily_volume
 _LANDED_SCHEMA = f"partition_no int, msg_offset bigint, arrived_at timestamp_ntz, {BAR_SCHEMA}"
 _METRICS_SCHEMA = f"""
     {_LANDED_SCHEMA}, daily_open double, daily_high double, daily_low double, daily_close double,
-    daily_volume bigint, daily_change double, run_date date, symbol_folder string
+    daily_volume bigint, daily_change double, run_date date
 """
 _DAY_FOLDERS = ["year", "month", "day"]
+_METRICS_FOLDERS = ["run_date", "symbol"]
 
 
 def start_landing(messages: Stream, landing: str, rejects: str, every: str | None = None) -> StreamingQuery:
@@ -52,7 +52,8 @@ def start_landing(messages: Stream, landing: str, rejects: str, every: str | Non
     def land(delivery: DataFrame, batch: int) -> None:
         with cached(delivery):
             bars = with_time_folders(delivery.where(is_bar).drop("msg_value"), "batch_date", _DAY_FOLDERS)
-            CSV.replace_folders(bars.withColumn("delivery", F.lit(batch)), landing, [*_DAY_FOLDERS, "delivery"])
+            arranged = gathered_by(bars, *_DAY_FOLDERS).withColumn("delivery", F.lit(batch))
+            CSV.replace_folders(arranged, landing, [*_DAY_FOLDERS, "delivery"])
             if refused := unusable.append(delivery.where(~is_bar).select(*POSITION, "msg_value"), batch):
                 log.warning("%d unusable bar messages were set aside in %s.", refused, rejects)
 
@@ -80,12 +81,12 @@ def landed_dates(spark: SparkSession, landing: str) -> dict[dt.date, int]:
 
 
 def with_daily_metrics(bars: DataFrame) -> DataFrame:
-    """Add to each bar of one batch the open, high, low, close, volume and change of its symbol and date.
+    """Add to each bar the open, high, low, close, volume and change of its batch, symbol and date.
 
     An aggregate that is joined back takes the place of a window, so a heavily resent symbol is not sorted in one task.
     """
-    arrival = F.struct("arrived_at", *POSITION)
-    days = bars.groupBy("symbol", "date").agg(
+    group, arrival = ["batch_date", "symbol", "date"], F.struct("arrived_at", *POSITION)
+    days = bars.groupBy(*group).agg(
         F.min_by("open", arrival).alias("daily_open"),
         F.max("high").alias("daily_high"),
         F.min("low").alias("daily_low"),
@@ -93,28 +94,31 @@ def with_daily_metrics(bars: DataFrame) -> DataFrame:
         F.sum("volume").alias("daily_volume"),
     )
     change = F.try_divide(F.col("daily_close") - F.col("daily_open"), "daily_open") * 100
-    return join_skewed(bars, days.withColumn("daily_change", change), ["symbol", "date"])
+    return join_skewed(bars, days.withColumn("daily_change", change), group)
 
 
-def store_daily_metrics(
-    spark: SparkSession, landing: str, metrics: str, run_dates: Sequence[dt.date], symbol_folders: int = 256
-) -> list[dt.date]:
-    """Add daily metrics to the landed bars of these run dates, replacing only those dates' output.
+@temporary_steps()
+def store_daily_metrics(spark: SparkSession, landing: str, metrics: str, run_dates: Sequence[dt.date]) -> list[dt.date]:
+    """Add daily metrics to the landed bars of these run dates, and return the dates that had data.
 
-    Returns the dates that had data. Within a run date, up to ``symbol_folders`` symbols get a folder each.
+    All dates go through one write, into a folder for each run date and symbol. No other folder is touched.
     """
-
-    def process(run_date: dt.date) -> bool:
-        source = f"{landing}/year={run_date.year:04}/month={run_date.month:02}/day={run_date.day:02}"
-        if not FileSystem(spark, source).exists(source):
-            log.warning("No bars have landed for the run date %s.", run_date)
-            return False
-        bars = with_daily_metrics(CSV.read(spark, source, _LANDED_SCHEMA, strict=True, recursiveFileLookup=True))
-        write_by_value(bars, _run_folder(metrics, run_date), "symbol", symbol_folders)
-        return True
-
-    wanted = sorted(set(run_dates))
-    return [run_date for run_date, had_data in zip(wanted, run_for_each(spark, process, wanted)) if had_data]
+    landed = landed_dates(spark, landing)
+    for run_date in sorted(set(run_dates) - landed.keys()):
+        log.warning("No bars have landed for the run date %s.", run_date)
+    with_data = sorted(landed.keys() & run_dates)
+    if not with_data:
+        return []
+
+    sources = [f"{landing}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in with_data]
+    bars = materialise(CSV.read(spark, sources, _LANDED_SCHEMA, strict=True, recursiveFileLookup=True), "bars")
+    rows = with_daily_metrics(bars).withColumns({"run_date": F.col("batch_date"), "symbol": as_folder_name("symbol")})
+    PARQUET.replace_folders(gathered_by(rows, *_METRICS_FOLDERS), metrics, _METRICS_FOLDERS)
+    files = FileSystem(spark, metrics)
+    for marker in (f"{_run_folder(metrics, run_date)}/_SUCCESS" for run_date in with_data):
+        if not files.exists(marker):
+            files.create_text(marker, "", draft=f"{marker}.draft")
+    return with_data
 
 
 def read_daily_metrics(spark: SparkSession, metrics: str, run_dates: Sequence[dt.date]) -> DataFrame:
@@ -123,7 +127,8 @@ def read_daily_metrics(spark: SparkSession, metrics: str, run_dates: Sequence[dt
     files = FileSystem(spark, metrics)
     if unfinished := [folder for folder in folders if not files.exists(f"{folder}/_SUCCESS")]:
         raise FileNotFoundError(f"There are no finished metrics in {', '.join(unfinished)}.")
-    return PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics).drop("symbol_folder")
+    stored = PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics)
+    return stored.withColumn("symbol", from_folder_name("symbol"))
 
 
 def load_daily_prices(metrics: DataFrame, table: StoredTable, delivery: int | None = None) -> None:
@@ -148,7 +153,7 @@ def run_price_job(messages: Stream, folder: str, run_dates: Sequence[dt.date] |
         loaded = table.last_batch
         landed = landed_dates(spark, landing)
         pending = {day: delivery for day, delivery in landed.items() if loaded is None or delivery > loaded}
-    with_data = store_daily_metrics(spark, landing, metrics, run_dates or list(pending), symbol_folders=0)
+    with_data = store_daily_metrics(spark, landing, metrics, run_dates or list(pending))
     load_daily_prices(read_daily_metrics(spark, metrics, with_data), table, max(pending.values(), default=None))
     return table.read()
 

@@ -24,16 +24,28 @@ def coin_history(spark: SparkSession, folder: str) -> StoredTable:
 
 @temporary_steps()
 def load_snapshots(files: WholeFiles, folder: str, top: int = 10) -> int:
-    """Append the largest coins of every snapshot that the history lacks, and return the number of rows added.
+    """Append the largest coins of every snapshot not loaded before, and return the number of rows added.
 
     Each load also leaves its rows under ``transformed/`` and the entries that it refused under ``rejected/``, as CSV.
+    It first claims its files in a ledger, by their paths alone, so that each is looked at once and an interrupted load
+    is finished before the next.
     """
     history = coin_history(files.sparkSession, folder)
-    new_files = unseen_rows(history, files, ["file_path"])
-    snapshots = materialise(decode_array(new_files, "file_text", COIN_SCHEMA, "coins").drop("file_text"), "coins")
-    load = (history.last_batch or 0) + 1
-    CSV.write(rejected_entries(snapshots), f"{folder}/rejected/load={load}")
-    return history.append(CSV.store(largest_coins(snapshots, top), f"{folder}/transformed/load={load}"), load)
+    ledger = StoredTable(files.sparkSession, f"{folder}/loaded_files")
+
+    def finish(load: int) -> int:
+        claimed = files.join(ledger.read().where(F.col("load") == load), "file_path", "left_semi")
+        snapshots = materialise(decode_array(claimed, "file_text", COIN_SCHEMA, "coins").drop("file_text"), "coins")
+        CSV.write(rejected_entries(snapshots), f"{folder}/rejected/load={load}")
+        return history.append(CSV.store(largest_coins(snapshots, top), f"{folder}/transformed/load={load}"), load)
+
+    last = ledger.last_batch or 0
+    added = finish(last) if last and not history.has_batch(last) else 0
+    new_paths = unseen_rows(ledger, files.select("file_path"), ["file_path"])
+    if last and new_paths.isEmpty():
+        return added
+    ledger.append(new_paths.withColumn("load", F.lit(last + 1)), last + 1)
+    return added + finish(last + 1)
 
 
 def largest_coins(snapshots: DataFrame, top: int) -> DataFrame:

@@ -88,13 +88,15 @@ STOCK_STREAM_METRICS = f"""
 """
 
 STOCK_HOURLY_BARS = f"""
-    SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bar_start) AS previous_close
-    FROM (
-        SELECT symbol, date_trunc('hour', tick_time) AS bar_start, first(price ORDER BY tick_time, tick_id) AS open,
-            max(price) AS high, min(price) AS low, last(price ORDER BY tick_time, tick_id) AS close,
-            sum(volume)::BIGINT AS volume
-        FROM ({STOCK_TICK_INGEST}) WHERE tick_time IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2
+    WITH bars AS (
+        SELECT symbol, date_trunc('hour', tick_time) AS bar_start, sum(volume)::BIGINT AS volume,
+            list(price ORDER BY tick_time, tick_id) FILTER (price IS NOT NULL) AS prices
+        FROM ({STOCK_TICK_INGEST}) WHERE tick_time IS NOT NULL GROUP BY 1, 2
     )
+    SELECT b.symbol, b.bar_start, b.prices[1] AS open, list_max(b.prices) AS high, list_min(b.prices) AS low,
+        b.prices[-1] AS close, b.volume, earlier.prices[-1] AS previous_close
+    FROM bars b ASOF LEFT JOIN (FROM bars WHERE prices IS NOT NULL) earlier
+    ON b.symbol = earlier.symbol AND b.bar_start > earlier.bar_start
 """
 
 PRICE_BACKFILL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.dates import hour_start
 from weirhouse.jobs.prices.ticks import stream_landed
-from weirhouse.operators.combine import stack
+from weirhouse.operators.combine import stack_labelled
 from weirhouse.sources.formats import PARQUET
 from weirhouse.streaming.sinks import Stream, start_batches, start_file_sink
 from weirhouse.streaming.windows import window_start, windowed
@@ -111,13 +111,19 @@ def start_running_metrics(ticks: Stream, folder: str, every: str | None = None)
 
 
 def read_running_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics of every short and long window that holds a tick, the newest included."""
-    panes = StoredTable(spark, folder).read()
-    in_windows = stack(
-        panes.withColumns({"window_size": F.lit(label), "window": F.window("pane_start", *sliding)})
-        for label, sliding in WINDOWS.items()
-    )
-    return _pooled(in_windows, ["symbol", "window_size", "window"]).select(
+    """The metrics of every short and long window that holds a tick, the newest included.
+
+    A pane is sent once to each day on which one of its windows starts, and only there copied into them.
+    """
+    first_day = F.to_date(F.expr(f"pane_start - INTERVAL {LONG.size}"))
+    start_days = F.explode(F.array_distinct(F.array(first_day, "day")))
+    panes = StoredTable(spark, folder).read().withColumn("day", start_days).repartition("symbol", "day")
+
+    def pooled(sliding: Sliding) -> DataFrame:
+        in_windows = panes.withColumn("window", F.explode(_windows_around("pane_start", sliding)))
+        return _pooled(in_windows.where(F.to_date("window.start") == F.col("day")), ["symbol", "day", "window"])
+
+    return stack_labelled("window_size", {label: pooled(sliding) for label, sliding in WINDOWS.items()}).select(
         "symbol",
         "window_size",
         F.col("window.start").alias("window_start"),
@@ -130,17 +136,30 @@ def read_running_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_bars(ticks: DataFrame) -> DataFrame:
-    """Open, high, low, close and volume per symbol and hour with a price, and the close of its previous such hour."""
-    trade = F.struct("tick_time", "tick_id")
-    priced = ticks.dropna(subset=["tick_time", "price"])
-    bars = priced.groupBy("symbol", hour_start("tick_time").alias("bar_start")).agg(
+    """Open, high, low, close and volume per symbol and hour with ticks, and the last close before that hour.
+
+    A tick without a price still counts for the volume.
+    """
+    trade = F.when(F.col("price").isNotNull(), F.struct("tick_time", "tick_id"))
+    bars = ticks.dropna(subset=["tick_time"]).groupBy("symbol", hour_start("tick_time").alias("bar_start")).agg(
         F.min_by("price", trade).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", trade).alias("close"),
         F.sum("volume").alias("volume"),
     )
-    return bars.withColumn("previous_close", F.lag("close").over(Window.partitionBy("symbol").orderBy("bar_start")))
+    earlier = Window.partitionBy("symbol").orderBy("bar_start").rowsBetween(Window.unboundedPreceding, -1)
+    return bars.withColumn("previous_close", F.last("close", ignorenulls=True).over(earlier))
+
+
+def _windows_around(time: str, sliding: Sliding) -> Column:
+    """The sliding windows that hold a time. Exploding them keeps the rows' partitioning, which ``window`` does not."""
+    size, slide = (F.expr(f"INTERVAL {length}").cast("interval second") for length in sliding)
+    midnight = F.to_date(time).cast("timestamp_ntz")
+    latest = midnight + F.call_function("div", F.col(time) - midnight, slide) * slide
+    steps = F.sequence(F.lit(0), F.call_function("div", size, slide) - 1)
+    starts = F.transform(steps, lambda step: latest - step * slide)
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + size).alias("end")))
 
 
 def _closing_windows(ticks: DataFrame, sliding: Sliding, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -8,9 +8,9 @@ from weirhouse.functions.columns import as_struct_type
 from weirhouse.functions.parsing import parse
 from weirhouse.operators.ordering import backfill
 from weirhouse.sources.formats import CSV, PARQUET
-from weirhouse.sources.layout import with_time_folders
+from weirhouse.sources.layout import gathered_by, with_time_folders
 from weirhouse.streaming.sinks import Stream, start_file_sink
-from weirhouse.streaming.topics import encode_messages, read_published
+from weirhouse.streaming.topics import encode_messages, read_published, send_messages
 
 TOPIC = "price_ticks"
 RAW_TICK_SCHEMA = """
@@ -35,12 +35,15 @@ _MESSAGE_SCHEMA = "symbol string, price double, change double, percent_change st
 _HOUR_FOLDERS = ["year", "month", "day", "hour"]
 
 
-def publish_ticks(raw_ticks: DataFrame, folder: str, partitions: int = 3) -> None:
-    """Write price ticks as JSON messages keyed by symbol, unvalidated, with their ``tick_id`` as a header."""
+def publish_ticks(raw_ticks: DataFrame, destination: str, partitions: int = 3) -> None:
+    """Send price ticks as JSON messages keyed by symbol, unvalidated, with their ``tick_id`` as a header.
+
+    The destination is a message folder or ``kafka://SERVERS``.
+    """
     messages = encode_messages(
         raw_ticks, TOPIC, MESSAGE_FIELDS, key="symbol", partitions=partitions, headers=("tick_id",)
     )
-    PARQUET.write(messages, folder, mode="append", partition_by=["topic", "partition"])
+    send_messages(messages, destination)
 
 
 def read_published_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +61,7 @@ def start_landing(
         *as_struct_type(RAW_TICK_SCHEMA).names, *_HOUR_FOLDERS
     )
     bounded = CSV.with_options(maxRecordsPerFile=rows_per_file)
-    return start_file_sink(rows, landing, bounded, partition_by=_HOUR_FOLDERS, every=every)
+    return start_file_sink(gathered_by(rows, *_HOUR_FOLDERS), landing, bounded, partition_by=_HOUR_FOLDERS, every=every)
 
 
 def stream_landed(spark: SparkSession, landing: str) -> Stream:

@@ -13,6 +13,9 @@ from weirhouse.sources.formats import CSV, PARQUET
 
 CLUSTER_KEY = "cluster_key"
 
+# What Spark calls the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows arranged for writing into folders by ``columns``.
@@ -23,16 +26,14 @@ def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def write_by_value(rows: DataFrame, folder: str, column: str, own_folders: int) -> None:
-    """Write Parquet into a folder ``<column>_folder=VALUE`` for each value of a text column.
+def as_folder_name(text: ColumnOrName) -> Column:
+    """A text as a partition value. Spark would store two texts as null, so those and any like them get a ``~``."""
+    return F.regexp_replace(text, rf"\A(?=~*(?:{NULL_FOLDER})?\z)", "~")
 
-    A long tail of rare values would give countless tiny files, so only the ``own_folders`` most frequent values get
-    one; all others share the folder of null, sorted by value. The column itself stays in the rows.
-    """
-    name = f"{column}_folder"
-    frequent = rows.groupBy(column).count().orderBy(F.desc("count"), column).limit(own_folders)
-    placed = rows.join(frequent.select(column, F.col(column).alias(name)), column, "left").select(*rows.columns, name)
-    PARQUET.write(gathered_by(placed, name).sortWithinPartitions(name, column), folder, partition_by=[name])
+
+def from_folder_name(value: ColumnOrName) -> Column:
+    """The text that ``as_folder_name`` was given. A filter on it skips folders just as one on the value does."""
+    return F.regexp_replace(value, rf"\A~(?=~*(?:{NULL_FOLDER})?\z)", "")
 
 
 def with_time_folders(rows: DataFrame, time: ColumnOrName, folders: Sequence[str]) -> DataFrame:
