@@ -1,12 +1,13 @@
 """All applicants, scores and addresses here are made up for the tests."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from tests.support import Inbox, at, forget_last_commit, records, rows_of, stop_before_writing, write_files
 from weirhouse.jobs.loans import fraud
-from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles
+from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, with_score_on_day
 from weirhouse.jobs.loans.staging import EVENT_SCHEMA, StagingArea, split_events, start_staging
 from weirhouse.jobs.loans.star import LoanStar, load_loans
 from weirhouse.jobs.loans.views import create_views
@@ -109,6 +110,40 @@ def test_the_load_uses_the_latest_report_and_adds_no_application_twice(spark, fo
     assert rows_of(spark.sql("SELECT * FROM risky_application_count")) == [(1,)]
 
 
+def test_a_view_stays_bound_to_its_own_star_and_days_are_added_once(spark, folder):
+    staged = split_events(records(spark, EVENT_SCHEMA, {**event("E1"), "event_ts": "2024-02-29 10:00:00"}, event("E2")))
+    risky, other = LoanStar(spark, f"{folder}/a"), LoanStar(spark, f"{folder}/b")
+    for star, score in ((risky, 500), (risky, 500), (other, 800)):
+        star.load(staged, records(spark, BUREAU_SCHEMA, report(1, score)))
+    create_views(risky, "fraud_case_count", "risky_application_count", "applications_by_day")
+    create_views(other, "applications_by_device", "applications_by_age_group", "active_loans_by_report")
+
+    assert rows_of(spark.table("fraud_case_count")) == [(2, 2)]
+    assert rows_of(spark.table("risky_application_count")) == [(2,)]
+    days = spark.table("applications_by_day")
+    assert days.count() == 366 and rows_of(days.where("application_count > 0")) == [
+        (20240229, dt.date(2024, 2, 29), 29, 2, "February", 1, 2024, "Thursday", 1, 1)
+    ]
+
+
+def test_a_batch_is_checked_against_its_own_days_only(spark, folder):
+    area = StagingArea(spark, folder)
+    area.stage(records(spark, EVENT_SCHEMA, event("E1", 24), event("E2", 25)))
+    for path in Path(folder).glob("*/*/ingested_on=2024-12-24/*.parquet"):
+        path.write_text("deliberately corrupted")
+    area.stage(records(spark, EVENT_SCHEMA, event("E2", 25), event("E3", 25)))
+    assert rows_of(area.devices.read_partitions([dt.date(2024, 12, 25)]), "event_id") == [("E2",), ("E3",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        area.devices.read().collect()
+
+
+def test_an_application_gets_the_score_that_was_in_force_on_its_day(spark):
+    profiles = credit_profiles(records(spark, BUREAU_SCHEMA, report(1, 500, reported=2), report(2, 700, reported=4)))
+    days = [("CUST1", dt.date(2024, 12, day)) for day in range(1, 6)]
+    scored = with_score_on_day(literal_table(spark, days, "customer_id string, applied_on date"), profiles)
+    assert [score for _, score in rows_of(scored, "applied_on", "credit_score")] == [None, 500, 500, 700, 700]
+
+
 def test_a_redelivered_or_replayed_event_raises_no_second_alert(spark, folder):
     inbox, output = Inbox(spark, folder, EVENT_SCHEMA), f"{folder}/alerts"
     lines = records(spark, BUREAU_SCHEMA, report(1, 500))

@@ -1,3 +1,4 @@
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -60,6 +61,16 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_rows_without_a_key_are_spread_over_the_tasks_of_a_left_join(spark, many_tasks):
+    rows = spark.range(800).selectExpr("id", "if(id < 10, id, NULL) AS key")
+    other = spark.range(6).selectExpr("nullif(id, 5) AS key", "'found' AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = combine.left_join_sparse(rows, other, "key", "id")
+        placed = rows_of(joined.selectExpr("id", "value", "spark_partition_id()"))
+    assert [row[:2] for row in placed] == [(n, "found" if n < 5 else None) for n in range(800)]
+    assert max(Counter(task for *_, task in placed).values()) < 200
+
+
 def test_skew_proof_full_join_equals_the_plain_one(spark):
     left = literal_table(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "id int, l string")
     right = literal_table(spark, [(1, "x"), (1, "y"), (3, "z"), (3, "z"), (None, "w")], "id int, r string")

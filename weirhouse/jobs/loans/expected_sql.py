@@ -48,6 +48,20 @@ LOAN_DIM_DEVICE_WITHOUT_KEYS = f"""
     FROM devices
 """
 
+LOAN_DIM_DATE = f"""
+    {LOAN_TABLES}, dated AS (
+        SELECT ({parsed("event_ts", "TIMESTAMP")})::DATE AS full_date, fraud_flag FROM judged
+    ), days AS (
+        SELECT unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY))::DATE AS full_date
+        FROM (SELECT DISTINCT year(full_date) AS y FROM dated)
+    )
+    SELECT strftime(full_date, '%Y%m%d')::INTEGER AS date_key, full_date, day(full_date) AS day_number,
+        month(full_date) AS month_number, monthname(full_date) AS month_name, quarter(full_date) AS quarter_number,
+        year(full_date) AS year_number, dayname(full_date) AS day_of_week,
+        count(fraud_flag) AS application_count, count(*) FILTER (fraud_flag) AS fraud_count
+    FROM days LEFT JOIN dated USING (full_date) GROUP BY full_date
+"""
+
 LOAN_BY_DEVICE = f"""
     {LOAN_TABLES}
     SELECT first_device_type AS device_type, count(*) AS applications FROM judged WHERE device_id IS NOT NULL GROUP BY 1

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.columns import is_true
 from weirhouse.jobs.loans.credit import credit_profiles, latest_profiles
-from weirhouse.operators.combine import join_skewed
+from weirhouse.jobs.loans.staging import LOAD_DAY
+from weirhouse.operators.combine import join_skewed, left_join_sparse
 from weirhouse.operators.components import component_roots
 from weirhouse.plans.workspace import materialise
 from weirhouse.streaming.sinks import Stream, start_batches
@@ -16,6 +17,8 @@ from weirhouse.warehouse.stored import StoredTable
 LOWEST_TRUSTED_SCORE = 600
 HIGHEST_TRUSTED_AMOUNT = 1_000_000
 
+ALERT_COLUMNS = ["event_id", "application_id", "customer_id", "credit_score", "requested_amount", "fraud_reason"]
+
 
 def with_fraud_flags(applications: DataFrame) -> DataFrame:
     """Add ``fraud_flag`` and ``fraud_reason`` from the score, amount, channel and device type.
@@ -36,7 +39,7 @@ def with_fraud_flags(applications: DataFrame) -> DataFrame:
 def start_alerts(events: Stream, bureau_lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append one alert per suspicious application to a stored table, using the reports known at the start."""
     scores = materialise(latest_profiles(credit_profiles(bureau_lines), "credit_score"), "credit-scores")
-    stored = StoredTable(events.sparkSession, folder)
+    stored = StoredTable(events.sparkSession, folder, LOAD_DAY)
     applications = events.select(
         "event_id",
         "application.application_id",
@@ -44,13 +47,14 @@ def start_alerts(events: Stream, bureau_lines: DataFrame, folder: str, every: st
         "application.channel",
         "customer.customer_id",
         "device.device_type",
+        F.to_date("ingestion_ts").alias(LOAD_DAY),
     ).where(F.col("application_id").isNotNull())
 
     def raise_alerts(delivery: DataFrame, batch: int) -> None:
         alerts = (
-            with_fraud_flags(delivery.join(scores, "customer_id", "left"))
+            with_fraud_flags(left_join_sparse(delivery, scores, "customer_id", "event_id"))
             .where("fraud_flag")
-            .select("event_id", "application_id", "customer_id", "credit_score", "requested_amount", "fraud_reason")
+            .select(*ALERT_COLUMNS, LOAD_DAY)
             .dropDuplicates(["event_id"])
         )
         stored.append(unseen_rows(stored, alerts, ["event_id"]), batch)

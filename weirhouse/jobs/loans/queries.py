@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import in_interval
-from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, with_score_on_day
+from weirhouse.jobs.loans.credit import credit_profiles, with_score_on_day
 from weirhouse.jobs.loans.fraud import fraud_rings, start_alerts
-from weirhouse.jobs.loans.staging import split_events
+from weirhouse.jobs.loans.staging import LOAD_DAY, split_events
 from weirhouse.jobs.loans.star import LoanStar
 from weirhouse.jobs.loans.views import create_views, read_view
 from weirhouse.plans.concurrency import run_together
-from weirhouse.plans.literals import literal_table
 from weirhouse.plans.workspace import new_run_folder
 from weirhouse.sources.tables import read_table, stream_table
 from weirhouse.warehouse.stored import StoredTable
@@ -32,14 +31,19 @@ def loan_dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.devices.read()
 
 
+def loan_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with each day's applications and fraud cases."""
+    return read_view(spark, _load_star(spark, data_dir).folder, "applications_by_day")
+
+
 def loan_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per device type."""
-    return read_view(spark, _load_star(spark, data_dir, with_credit=False).folder, "applications_by_device")
+    return read_view(spark, _load_star(spark, data_dir).folder, "applications_by_device")
 
 
 def loan_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per age group of the applicant."""
-    return read_view(spark, _load_star(spark, data_dir, with_credit=False).folder, "applications_by_age_group")
+    return read_view(spark, _load_star(spark, data_dir).folder, "applications_by_age_group")
 
 
 def loan_active_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def loan_active_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the numbers of all, of fraud-flagged and of risky applications."""
-    star = _load_star(spark, data_dir, with_credit=True)
+    star = _load_star(spark, data_dir)
     flagged, risky = create_views(star, "fraud_case_count", "risky_application_count")
     return flagged.withColumn("risky_loans", risky.scalar())
 
@@ -65,7 +69,7 @@ def loan_fraud_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "loan-alerts")
     events = stream_table(spark, data_dir, "loan_events")
     start_alerts(events, read_table(spark, data_dir, "credit_reports"), folder).awaitTermination()
-    return StoredTable(spark, folder).read()
+    return StoredTable(spark, folder).read().drop(LOAD_DAY)
 
 
 def loan_fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +92,7 @@ def _backlog_then_latest_day(spark: SparkSession, data_dir: str) -> list[DataFra
     return [events.where(~is_latest), events.where(is_latest)]
 
 
-def _load_star(spark: SparkSession, data_dir: str, *, with_credit: bool) -> LoanStar:
-    lines = read_table(spark, data_dir, "credit_reports") if with_credit else literal_table(spark, [], BUREAU_SCHEMA)
+def _load_star(spark: SparkSession, data_dir: str) -> LoanStar:
     star = LoanStar(spark, new_run_folder(spark, "loans"))
-    star.load(split_events(read_table(spark, data_dir, "loan_events")), lines)
+    star.load(split_events(read_table(spark, data_dir, "loan_events")), read_table(spark, data_dir, "credit_reports"))
     return star

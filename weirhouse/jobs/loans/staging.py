@@ -33,6 +33,9 @@ EVENT_SCHEMA = """
     ingestion_ts timestamp_ntz
 """
 
+# The date of ``ingestion_ts``. A redelivery is an exact copy, so it need only be looked for among that day's events.
+LOAD_DAY = "ingested_on"
+
 # The fields that are staged as decimals, rounded half up.
 _DECIMALS = {
     "annual_income": "decimal(18,2)",
@@ -44,7 +47,7 @@ _DECIMALS = {
 
 
 class Staged(NamedTuple):
-    """The three staging tables. Each has a row for every event, with its ``event_id`` and ``ingestion_ts``."""
+    """The three staging tables. Each has a row for every event, with its ``event_id`` and when it was ingested."""
 
     customers: DataFrame
     applications: DataFrame
@@ -53,10 +56,10 @@ class Staged(NamedTuple):
 
 def split_events(events: DataFrame) -> Staged:
     """The typed parts of each event. Dates, times and amounts that cannot be read become null."""
-    events = events.withColumn("event_ts", parse("event_ts", "timestamp_ntz"))
+    events = events.withColumns({"event_ts": parse("event_ts", "timestamp_ntz"), LOAD_DAY: F.to_date("ingestion_ts")})
 
     def part(*fields: str) -> DataFrame:
-        rows = events.select("event_id", "ingestion_ts", *fields)
+        rows = events.select("event_id", "ingestion_ts", LOAD_DAY, *fields)
         return rows.withColumns(
             {name: F.col(name).try_cast(_DECIMALS[name]) for name in rows.columns if name in _DECIMALS}
         )
@@ -74,9 +77,9 @@ class StagingArea:
     """The stored staging tables in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.customers = StoredTable(spark, f"{folder}/stg_customer")
-        self.applications = StoredTable(spark, f"{folder}/stg_loan_application")
-        self.devices = StoredTable(spark, f"{folder}/stg_application_device")
+        self.customers = StoredTable(spark, f"{folder}/stg_customer", LOAD_DAY)
+        self.applications = StoredTable(spark, f"{folder}/stg_loan_application", LOAD_DAY)
+        self.devices = StoredTable(spark, f"{folder}/stg_application_device", LOAD_DAY)
 
     def read(self) -> Staged:
         """Everything staged so far."""
@@ -85,9 +88,9 @@ class StagingArea:
     def side_by_side(self) -> DataFrame:
         """One row per staged event with its fields from all three tables."""
         customers, applications, devices = self.read()
-        return customers.join(applications.drop("ingestion_ts", "customer_id", "device_id"), "event_id").join(
-            devices.drop("ingestion_ts", "application_id"), "event_id"
-        )
+        applications = applications.drop("ingestion_ts", LOAD_DAY, "customer_id", "device_id")
+        devices = devices.drop("ingestion_ts", LOAD_DAY, "application_id")
+        return customers.join(applications, "event_id").join(devices, "event_id")
 
     @temporary_steps()
     def stage(self, events: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The loan star schema: customer, device and credit dimensions around a fact of applications.
+"""The loan star schema: customer, device, credit and date dimensions around a fact of applications.
 
 Each date of ``ingestion_ts`` is one load. Every step takes any number of loads at once and has the effect of applying
 them in order, so catching up on a backlog costs one merge. Repeating a step changes nothing.
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from weirhouse.functions.dates import calendar_years, date_key, in_interval
 from weirhouse.jobs.loans.credit import credit_profiles, latest_profiles, read_bureau_files
 from weirhouse.jobs.loans.fraud import with_fraud_flags
-from weirhouse.jobs.loans.staging import Staged, StagingArea
-from weirhouse.operators.combine import join_skewed
+from weirhouse.jobs.loans.staging import LOAD_DAY, Staged, StagingArea
+from weirhouse.operators.combine import left_join_sparse
 from weirhouse.operators.dedup import first_per_key
 from weirhouse.plans.concurrency import run_together
 from weirhouse.plans.workspace import temporary_steps
-from weirhouse.warehouse.dimensions import extend_dimension, merge_dimension
+from weirhouse.warehouse.bucketed import BucketedTable
+from weirhouse.warehouse.dimensions import calendar_of_years, extend_dimension, merge_dimension
 from weirhouse.warehouse.edits import unseen_rows
 from weirhouse.warehouse.stored import StoredTable
 
@@ -40,6 +41,18 @@ CHANGING_ATTRIBUTES = ["full_name", "age", "city", "state", "annual_income", "ky
 
 DEVICE_ATTRIBUTES = ["application_id", "device_type", "os_version", "browser", "ip_address", "latitude", "longitude"]
 
+# The columns of the date dimension and those of the calendar that they hold.
+DATE_ATTRIBUTES = {
+    "date_key": "date_key",
+    "full_date": "full_date",
+    "day_number": "day",
+    "month_number": "month",
+    "month_name": "month_name",
+    "quarter_number": "quarter",
+    "year_number": "year",
+    "day_of_week": "day_name",
+}
+
 APPLICATION_IDS = ["event_id", "application_id"]
 LOAN_TERMS = ["date_key", "requested_amount", "tenure_months", "interest_rate"]
 FLAGS = ["fraud_flag", "fraud_reason"]
@@ -51,10 +64,11 @@ class LoanStar:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.customers = StoredTable(spark, f"{folder}/dim_customer")
+        self.customers = BucketedTable(spark, f"{folder}/dim_customer", "customer_id")
         self.devices = StoredTable(spark, f"{folder}/dim_device")
         self.credit = StoredTable(spark, f"{folder}/dim_credit_profile")
-        self.fact = StoredTable(spark, f"{folder}/fact_loan_application")
+        self.dates = StoredTable(spark, f"{folder}/dim_date")
+        self.fact = StoredTable(spark, f"{folder}/fact_loan_application", LOAD_DAY)
 
     def merge_customers(self, staged_customers: DataFrame) -> None:
         """Add new customers and update known ones in place, unless the dimension reflects a later event.
@@ -81,12 +95,7 @@ class LoanStar:
             .select("customer_id", *CUSTOMER_ATTRIBUTES, "effective_to", "is_current", "last_event")
         )
         merge_dimension(
-            self.customers,
-            members,
-            "customer_key",
-            ["customer_id"],
-            update_columns=CHANGING_ATTRIBUTES,
-            version="last_event",
+            self.customers, members, "customer_key", update_columns=CHANGING_ATTRIBUTES, version="last_event"
         )
 
     def add_devices(self, staged_devices: DataFrame) -> int:
@@ -100,13 +109,21 @@ class LoanStar:
         members = credit_profiles(bureau_lines)
         return extend_dimension(self.credit, members, "credit_key", ["customer_id", "report_date"])
 
+    @temporary_steps()
+    def add_calendar_years(self, staged_applications: DataFrame) -> int:
+        """Add the days of each unseen year in which an application is dated, and return their number."""
+        dated = staged_applications.dropna(subset=["application_id", "application_ts"])
+        days = calendar_of_years(dated.select(F.year("application_ts").alias("year")))
+        members = days.select(*(F.col(source).alias(name) for name, source in DATE_ATTRIBUTES.items()))
+        return self.dates.append(unseen_rows(self.dates, members, ["date_key"]))
+
     @temporary_steps()
     def add_applications(self, staged_applications: DataFrame) -> int:
         """Add the applications that the fact lacks, judged by the stored dimensions, and return their number."""
         applications = (
             staged_applications.dropna(subset=["application_id"])
             .withColumn("date_key", date_key("application_ts"))
-            .select(*APPLICATION_IDS, "customer_id", "device_id", "channel", *LOAN_TERMS)
+            .select(*APPLICATION_IDS, "customer_id", "device_id", "channel", *LOAN_TERMS, LOAD_DAY)
             .dropDuplicates(["event_id"])
         )
         applications = unseen_rows(self.fact, applications, ["event_id"])
@@ -114,19 +131,20 @@ class LoanStar:
         scores = latest_profiles(self.credit.read(), "credit_key", "credit_score")
         applicants = self.customers.read().select("customer_id", "customer_key").join(scores, "customer_id", "left")
         devices = self.devices.read().select("device_id", "device_key", "device_type")
-        applications = join_skewed(applications, applicants, ["customer_id"], "left")
-        applications = join_skewed(applications, devices, ["device_id"], "left")
+        applications = left_join_sparse(applications, applicants, "customer_id", "event_id")
+        applications = left_join_sparse(applications, devices, "device_id", "event_id")
 
-        keys = ["customer_key", "device_key", "credit_key"]
-        return self.fact.append(with_fraud_flags(applications).select(*APPLICATION_IDS, *keys, *LOAN_TERMS, *FLAGS))
+        columns = [*APPLICATION_IDS, "customer_key", "device_key", "credit_key", *LOAN_TERMS, *FLAGS, LOAD_DAY]
+        return self.fact.append(with_fraud_flags(applications).select(*columns))
 
     def load(self, staged: Staged, bureau_lines: DataFrame) -> int:
-        """Bring the three dimensions and then the fact up to date; return the number of new applications."""
+        """Bring the four dimensions and then the fact up to date; return the number of new applications."""
         run_together(
             self.spark,
             lambda: self.merge_customers(staged.customers),
             lambda: self.add_devices(staged.devices),
             lambda: self.add_credit_reports(bureau_lines),
+            lambda: self.add_calendar_years(staged.applications),
         )
         return self.add_applications(staged.applications)
 

@@ -8,21 +8,27 @@ from weirhouse.jobs.loans.star import LoanStar
 VIEWS = {
     "applications_by_device": """
         SELECT device_type, sum(applications) AS applications
-        FROM (SELECT device_key, count(*) AS applications FROM loan_fact GROUP BY device_key)
-        JOIN loan_devices USING (device_key)
+        FROM (SELECT device_key, count(*) AS applications FROM {fact} GROUP BY device_key)
+        JOIN {devices} USING (device_key)
         GROUP BY device_type
     """,
     "active_loans_by_report": """
         SELECT customer_id, report_date, full_name, active_loans
-        FROM loan_credit JOIN loan_customers USING (customer_id)
+        FROM {credit} JOIN {customers} USING (customer_id)
     """,
     "fraud_case_count": """
-        SELECT count(*) AS applications, count_if(fraud_flag) AS fraud_cases FROM loan_fact
+        SELECT count(*) AS applications, count_if(fraud_flag) AS fraud_cases FROM {fact}
     """,
     "risky_application_count": """
         SELECT coalesce(sum(applications), 0) AS risky_loans
-        FROM (SELECT credit_key, count(*) AS applications FROM loan_fact GROUP BY credit_key)
-        WHERE credit_key IN (SELECT credit_key FROM loan_credit WHERE credit_score_band = 'Risky')
+        FROM (SELECT credit_key, count(*) AS applications FROM {fact} GROUP BY credit_key)
+        WHERE credit_key IN (SELECT credit_key FROM {credit} WHERE credit_score_band = 'Risky')
+    """,
+    "applications_by_day": """
+        SELECT days.*, zeroifnull(applications) AS application_count, zeroifnull(frauds) AS fraud_count
+        FROM {dates} AS days
+        LEFT JOIN (SELECT date_key, count(*) AS applications, count_if(fraud_flag) AS frauds FROM {fact} GROUP BY ALL)
+        USING (date_key)
     """,
     # The last group takes everybody else, which includes minors and applicants of unknown age.
     "applications_by_age_group": """
@@ -33,27 +39,31 @@ VIEWS = {
                 ELSE 'Senior Citizens'
             END AS age_group,
             sum(applications) AS applications
-        FROM (SELECT customer_key, count(*) AS applications FROM loan_fact GROUP BY customer_key)
-        JOIN loan_customers USING (customer_key)
+        FROM (SELECT customer_key, count(*) AS applications FROM {fact} GROUP BY customer_key)
+        JOIN {customers} USING (customer_key)
         GROUP BY age_group
     """,
 }
 
 
 def create_views(star: LoanStar, *names: str) -> list[DataFrame]:
-    """Register the named views, or all, in the session over the star as it is now, and return them."""
+    """Register the named views, or all, in the session and return them.
+
+    Each is bound to this star as it is now, so no view of another star and no later load changes it.
+    """
     tables = {
-        "loan_fact": star.fact,
-        "loan_customers": star.customers,
-        "loan_devices": star.devices,
-        "loan_credit": star.credit,
+        "fact": star.fact,
+        "customers": star.customers,
+        "devices": star.devices,
+        "credit": star.credit,
+        "dates": star.dates,
     }
-    for name, table in tables.items():
-        if table.exists():
-            table.read().createOrReplaceTempView(name)
+    views = []
     for name in names or VIEWS:
-        star.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {VIEWS[name]}")
-    return [star.spark.table(name) for name in names or VIEWS]
+        used = {role: table.read() for role, table in tables.items() if f"{{{role}}}" in VIEWS[name]}
+        views.append(star.spark.sql(VIEWS[name], **used))
+        views[-1].createOrReplaceTempView(name)
+    return views
 
 
 def read_view(spark: SparkSession, folder: str, view: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.ordering import with_row_number
@@ -19,7 +19,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def stack_labelled(label: str, tables: Mapping[Any, DataFrame]) -> DataFrame:
     """The tables stacked, with each one's name in a first column called ``label``."""
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
@@ -42,6 +42,16 @@ def join_skewed(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return skewed.join(other.coalesce(_UNLIMITED_PARTITIONS), list(keys), how)
 
 
+def left_join_sparse(rows: DataFrame, other: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A skewed left join on a key that is often null. Such rows match nothing and are spread by their ``row_id``."""
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.withColumn("_salt", F.when(F.col(key).isNull(), salt).otherwise(0))
+
+    joined = join_skewed(salted(rows, F.hash(row_id)), salted(other, F.lit(1)), [key, "_salt"], "left")
+    return joined.drop("_salt")
+
+
 def full_join_skewed(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join for a left side with hot keys.
 
