@@ -1,13 +1,16 @@
 import datetime as dt
 import os
+import uuid
+from unittest import mock
 
 import pytest
 
 from tests.support import Inbox, at, forget_last_commit, records, rows_of, write_files
-from weirhouse.jobs.rides import models, refine, star, upkeep
+from weirhouse.jobs.rides import lakehouse, models, refine, star, upkeep
 from weirhouse.jobs.rides.fare_model import score_later_trips
 from weirhouse.jobs.rides.refine import TRIP_SCHEMA
-from weirhouse.sources.formats import CSV
+from weirhouse.operators.quality import count_violations
+from weirhouse.sources.formats import CSV, FileFormat
 
 ROUTE = {"pickup_borough": "North", "pickup_location": "Mill", "dropoff_borough": "South", "dropoff_location": "Pier"}
 
@@ -64,6 +67,51 @@ def test_star_counts_every_trip_and_a_rerun_replaces_it(spark, folder):
     assert rows_of(failed, "test_name", "failures") == [("revenue_not_negative", 1), ("revenue_not_null", 1)]
 
 
+def test_a_rerun_that_stops_between_dimensions_and_fact_leaves_revenue_with_its_vendor(spark, folder):
+    old, new = trip(vendor_id=2, total_amount=10.0), trip(vendor_id=1, total_amount=1.0)
+    keys = rows_of(star.load_star(records(spark, TRIP_SCHEMA, old), folder).dim_vendor)
+    write = FileFormat.write
+
+    def write_or_stop(file_format: FileFormat, rows, target: str, **options) -> None:
+        if target.endswith("fact_trips"):
+            raise OSError("stopped by the test")
+        write(file_format, rows, target, **options)
+
+    with mock.patch.object(FileFormat, "write", write_or_stop), pytest.raises(OSError, match="stopped"):
+        star.load_star(records(spark, TRIP_SCHEMA, old, new), folder)
+    assert rows_of(models.revenue_by_vendor(star.RideStar.read(spark, folder))) == [(2, 10.0, 1)]
+    assert set(keys) < set(rows_of(star.load_star(records(spark, TRIP_SCHEMA, old, new), folder).dim_vendor))
+
+
+def test_the_lakehouse_runs_before_any_trip_and_a_rerun_changes_nothing(spark, folder):
+    database, layers = f"test_{uuid.uuid4().hex}", []
+    for delivery in ([], [trip(total_amount=3.0), trip(vendor_id=None, total_amount=-1.0)], []):
+        refine.land_trips(records(spark, TRIP_SCHEMA, *delivery), f"{folder}/raw")
+        tests = lakehouse.run_lakehouse(spark, f"{folder}/raw", f"{folder}/lake", database)
+        layers.append({name: tuple(rest) for name, *rest in rows_of(lakehouse.reconcile_layers(spark, database))})
+    assert set(layers[0].values()) == {(0, None)} and layers[1] == layers[2]
+    assert layers[2]["refined_trips"] == layers[2]["fact_trips"] == (2, 2.0)
+    assert (layers[2]["dim_vendor"], layers[2]["ride_revenue_by_vendor"]) == ((1, None), (1, 3.0))
+    assert rows_of(tests.where("NOT passed"), "test_name") == [("revenue_not_negative",)]
+
+
+def test_each_plausibility_rule_at_its_boundary(spark):
+    pickup = at("2024-01-01 08:00")
+    plausible = trip(dropoff_datetime=pickup, event_time=at("2024-01-02 08:00"), trip_distance=0.1, total_amount=0.0)
+    faults = {
+        "vendor_known": {"vendor_id": None},
+        "places_known": {"dropoff_location": None},
+        "ends_after_start": {"pickup_datetime": at("2024-01-01 08:00:01")},
+        "distance_positive": {"trip_distance": 0.0},
+        "amount_not_negative": {"total_amount": -0.01},
+        "sent_within_a_day": {"event_time": at("2024-01-02 08:00:01")},
+    }
+    expected = {name: times for times, name in enumerate(faults, start=1)}
+    trips = [plausible | faults[name] for name, times in expected.items() for _ in range(times)]
+    counted = count_violations(records(spark, TRIP_SCHEMA, plausible, *trips), refine.TRIP_FAULTS)
+    assert dict(rows_of(counted, "test_name", "failures")) == expected
+
+
 def test_late_trips_correct_only_their_day_and_a_replay_counts_nothing_twice(spark, folder):
     inbox, output = Inbox(spark, folder, TRIP_SCHEMA), f"{folder}/totals"
     table = upkeep.daily_revenue_table(spark, output)

@@ -32,8 +32,8 @@ from weirhouse.jobs.marketplace import layers
 from weirhouse.jobs.messaging import archive, bike_feeds, clicks, consumers, purchases
 from weirhouse.jobs.playlists.inbox import start_ingest
 from weirhouse.jobs.prices import bars, coins, tick_metrics, ticks
-from weirhouse.jobs.rides import codes, fare_model, models, refine, star, upkeep
-from weirhouse.jobs.sensors import air_quality, logs
+from weirhouse.jobs.rides import codes, fare_model, lakehouse, models, refine, star, upkeep
+from weirhouse.jobs.sensors import air_quality, logs, publishing
 from weirhouse.operators import profiling, quality
 from weirhouse.sources import crawler, layout
 from weirhouse.warehouse import edits
@@ -44,7 +44,10 @@ COMMANDS = {
     "rides-load-star": star.load_star_from_files,
     "rides-build-models": models.build_models,
     "rides-test-models": models.check_models,
-    "rides-publish-codes": codes.publish_payment_codes,
+    "rides-publish-codes": codes.publish_codes,
+    "rides-by-vendor-and-rate": codes.totals_by_vendor_and_rate,
+    "rides-run": lakehouse.run_lakehouse,
+    "rides-reconcile": lakehouse.reconcile_layers,
     "rides-daily-revenue": upkeep.start_daily_revenue,
     "rides-score-fares": fare_model.score_later_trips,
     "food-load": load_warehouse,
@@ -69,6 +72,7 @@ COMMANDS = {
     "ticks-hourly-bars": tick_metrics.hourly_bars,
     "ticks-fill-gaps": ticks.fill_price_gaps,
     "coins-load": coins.load_snapshots,
+    "air-quality-publish": publishing.publish_measurements,
     "air-quality-enrich": air_quality.start_enriching,
     "air-quality-counts": air_quality.start_minute_counts,
     "logs-decode": logs.run_log_decoder,
@@ -86,6 +90,7 @@ COMMANDS = {
     "topic-replay": consumers.start_replay,
     "topic-progress": consumers.run_progress_tracker,
     "customers-load": master.start_customer_loads,
+    "customers-apply": master.apply_delivery,
     "customers-load-summary": master.load_summary,
     "customers-as-of": master.customers_as_of,
     "customers-restore": master.restore_customers,

@@ -1,26 +1,79 @@
-"""The static payment code table."""
+"""The static code tables of taxi trip records: payment types, vendors and rates."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.combine import look_up
+from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import JSON_LINES
 
-# The payment codes of taxi trip records.
-PAYMENT_CODES = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknown", 6: "Voided trip"}
-NO_PAYMENT_CODE = 0
 
-_CODE_SCHEMA = "payment_type_id int, description string"
+class CodeTable(NamedTuple):
+    """The codes and meanings that are published in the subfolder ``name``."""
+
+    name: str
+    schema: str
+    meanings: Mapping[int, str]
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The table as the program holds it."""
+        return literal_table(spark, self.meanings.items(), self.schema)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table as it was published."""
+        return JSON_LINES.read(spark, f"{folder}/{self.name}", self.schema, strict=True)
+
+
+# The codes of taxi trip records.
+PAYMENT_TYPES = CodeTable(
+    "payment_types",
+    "payment_type_id int, description string",
+    {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknown", 6: "Voided trip"},
+)
+VENDORS = CodeTable(
+    "vendors",
+    "vendor_id bigint, vendor_name string",
+    {1: "Creative Mobile Technologies", 2: "VeriFone"},
+)
+RATES = CodeTable(
+    "rates",
+    "rate_code_id int, rate_description string",
+    {1: "Standard rate", 2: "JFK", 3: "Newark", 4: "Nassau/Westchester", 5: "Negotiated fare", 6: "Group ride"},
+)
+NO_CODE = 0
 
+# The rate code for each name of a rate in trip messages.
+_RATE_CODES = {"Standard": 1, "Airfield": 2, "Out of town": 4, "Negotiated": 5, "Group ride": 6}
 
-def publish_payment_codes(spark: SparkSession, folder: str) -> None:
-    """Write the payment code table as JSON records."""
-    JSON_LINES.write(literal_table(spark, PAYMENT_CODES.items(), _CODE_SCHEMA).coalesce(1), folder)
+
+def publish_codes(spark: SparkSession, folder: str) -> None:
+    """Write the payment, vendor and rate code tables as JSON records."""
+
+    def publish(table: CodeTable) -> None:
+        JSON_LINES.write(table.rows(spark).coalesce(1), f"{folder}/{table.name}")
+
+    run_for_each(spark, publish, (PAYMENT_TYPES, VENDORS, RATES))
 
 
 def with_payment_code(trips: DataFrame, folder: str) -> DataFrame:
     """Add ``payment_type_id`` from the published table, by exact description."""
-    published = JSON_LINES.read(trips.sparkSession, folder, _CODE_SCHEMA, strict=True)
-    codes = published.select("payment_type_id", F.col("description").alias("payment_type"))
-    return look_up(trips, codes, "payment_type", "payment_type_id", NO_PAYMENT_CODE)
+    codes = PAYMENT_TYPES.read(trips.sparkSession, folder).withColumnRenamed("description", "payment_type")
+    return look_up(trips, codes, "payment_type", "payment_type_id", NO_CODE)
+
+
+def totals_by_vendor_and_rate(trips: DataFrame, vendors: DataFrame, folder: str) -> DataFrame:
+    """Report trips, revenue and tolls per vendor and rate, named by the vendor dimension and the published rates."""
+    rate = F.coalesce(*(F.when(F.col("rate_code") == name, code) for name, code in _RATE_CODES.items()), F.lit(NO_CODE))
+    totals = trips.groupBy("vendor_id", rate.alias("rate_code_id")).agg(
+        F.count("*").alias("total_trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.sum("tolls_amount").alias("total_tolls"),
+    )
+    named = look_up(totals, vendors, "vendor_id", "vendor_name")
+    return look_up(named, RATES.read(trips.sparkSession, folder), "rate_code_id", "rate_description").select(
+        "vendor_id", "vendor_name", "rate_code_id", "rate_description", "total_trips", "total_revenue", "total_tolls"
+    )

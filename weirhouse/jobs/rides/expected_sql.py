@@ -1,7 +1,5 @@
 """The results of the ride queries in DuckDB SQL, computed straight from the trips."""
 
-from weirhouse.jobs.rides.refine import TRIP_FAULTS
-
 _LOCATED = "(pickup_borough || pickup_location || dropoff_borough || dropoff_location) IS NOT NULL"
 
 DAILY_TRIP_TOTALS = f"""
@@ -74,7 +72,26 @@ RIDE_FARE_MODEL = """
     FROM usable WHERE NOT is_earlier
 """
 
-RIDE_RULE_VIOLATIONS = " UNION ALL ".join(
-    f"SELECT '{name}' AS test_name, count(*) AS failures, count(*) = 0 AS passed FROM ride_trips WHERE {is_bad}"
-    for name, is_bad in TRIP_FAULTS.items()
-)
+RIDE_RULE_VIOLATIONS = """
+    SELECT test_name, failures, failures = 0 AS passed
+    FROM (
+        SELECT count(*) - count(vendor_id) AS vendor_known,
+            count(*) - count(pickup_location || dropoff_location) AS places_known,
+            count(*) FILTER (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime) < 0) AS ends_after_start,
+            count(trip_distance) - count(*) FILTER (trip_distance > 0) AS distance_positive,
+            count(*) FILTER (sign(total_amount) = -1) AS amount_not_negative,
+            count(*) FILTER (epoch_us(event_time) - epoch_us(dropoff_datetime) > 86400e6) AS sent_within_a_day
+        FROM ride_trips
+    ) UNPIVOT (failures FOR test_name IN (*))
+"""
+
+RIDE_VENDOR_RATE_CODES = """
+    SELECT vendor_id, CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone' END vendor_name,
+        coalesce(id, 0) AS rate_code_id, rate_description,
+        count(*) AS total_trips, sum(total_amount) AS total_revenue, sum(tolls_amount) AS total_tolls
+    FROM ride_trips LEFT JOIN (VALUES
+        ('Standard', 1, 'Standard rate'), ('Airfield', 2, 'JFK'), ('Out of town', 4, 'Nassau/Westchester'),
+        ('Negotiated', 5, 'Negotiated fare'), ('Group ride', 6, 'Group ride')
+    ) AS rates(rate_code, id, rate_description) USING (rate_code)
+    GROUP BY ALL
+"""

@@ -56,7 +56,7 @@ def build_models(spark: SparkSession, star: str, models: str, only: str | None =
 
 def check_models(spark: SparkSession, star: str, models: str, only: str | None = None) -> DataFrame:
     """Run all data tests, or only the named one, on the stored ride fact and vendor revenue model."""
-    fact = spark.read.parquet(f"{star}/fact_trips")
+    fact = RideStar.read(spark, star).fact_trips
     revenue = spark.read.parquet(f"{models}/revenue_by_vendor")
     checks = {
         "vendor_id_not_null": missing_values(revenue, ["vendor_id"]),

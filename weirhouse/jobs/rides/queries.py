@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.jobs.rides.codes import publish_payment_codes, with_payment_code
+from weirhouse.jobs.rides.codes import VENDORS, publish_codes, totals_by_vendor_and_rate, with_payment_code
 from weirhouse.jobs.rides.fare_model import score_later_trips
 from weirhouse.jobs.rides.models import build_model, check_models
 from weirhouse.jobs.rides.refine import TRIP_FAULTS
@@ -43,11 +43,19 @@ def ride_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the code of its payment type."""
-    folder = new_run_folder(spark, "payment-codes")
-    publish_payment_codes(spark, folder)
+    folder = new_run_folder(spark, "ride-codes")
+    publish_codes(spark, folder)
     return with_payment_code(read_table(spark, data_dir, "ride_trips").select("trip_id", "payment_type"), folder)
 
 
+def ride_vendor_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and tolls per named vendor and rate."""
+    folder, trips = new_run_folder(spark, "rides"), read_table(spark, data_dir, "ride_trips")
+    publish_codes(spark, f"{folder}/codes")
+    star = load_star(trips, f"{folder}/star", VENDORS.read(spark, f"{folder}/codes"))
+    return totals_by_vendor_and_rate(trips, star.dim_vendor, f"{folder}/codes")
+
+
 def ride_fare_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 2, 15)) -> DataFrame:
     """The trips from ``cutoff`` on, with the fare that the earlier ones lead one to expect."""
     return score_later_trips(read_table(spark, data_dir, "ride_trips"), cutoff)

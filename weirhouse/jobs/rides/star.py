@@ -1,15 +1,22 @@
-"""The ride star schema: vendor, payment and location dimensions around a daily trip fact."""
+"""The ride star schema: vendor, payment and location dimensions around a daily trip fact.
 
-from dataclasses import dataclass, fields
+A load writes all four tables into a folder of its own and publishes them together, so a stopped one changes nothing.
+A key is a hash of its natural values, so it also means the same in every load.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.jobs.rides.codes import VENDORS
 from weirhouse.jobs.rides.refine import REFINED_PATTERN, read_refined
 from weirhouse.plans.concurrency import run_for_each
 from weirhouse.plans.workspace import materialise, temporary_steps
 from weirhouse.sources.formats import PARQUET
-from weirhouse.warehouse.dimensions import with_surrogate_keys
+from weirhouse.warehouse.pointer import Pointer
 
 LOCATION = ["pickup_borough", "pickup_location", "dropoff_borough", "dropoff_location"]
 MEASURES = ["total_trips", "total_revenue", "avg_distance", "avg_fare", "total_tips", "total_tolls"]
@@ -21,6 +28,7 @@ DIMENSIONS = {
     "dim_location": ("location_key", LOCATION),
 }
 KEYS = [key for key, _ in DIMENSIONS.values()]
+TABLES = [*DIMENSIONS, "fact_trips"]
 
 
 @dataclass(frozen=True)
@@ -34,8 +42,9 @@ class RideStar:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RideStar":
-        """The star that was loaded into ``folder``."""
-        return cls(**{table.name: spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)})
+        """The star that was last loaded into ``folder``."""
+        load = published_load(spark, folder)
+        return cls(*(spark.read.parquet(f"{load}/{name}") for name in TABLES))
 
     def resolved_fact(self) -> DataFrame:
         """The fact with the natural values behind its keys."""
@@ -47,26 +56,30 @@ class RideStar:
         )
 
 
+def published_load(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the four tables of the last finished load."""
+    name = Pointer(spark, folder).get()
+    if name is None:
+        raise FileNotFoundError(f"No ride star has been loaded into {folder}.")
+    return f"{folder}/{name}"
+
+
 @temporary_steps()
-def load_star(trips: DataFrame, folder: str) -> RideStar:
+def load_star(trips: DataFrame, folder: str, vendor_names: DataFrame | None = None) -> RideStar:
     """Replace the star in ``folder``. Every trip counts; one without a vendor, payment or place gets a null key.
 
-    The trips are read once and reduced to the fact's grain before anything is joined, so a busy place weighs no more
-    than a quiet one. The fact takes its keys from the dimensions as they were written.
+    The trips are read once and reduced to the fact's grain, so a busy place weighs no more than a quiet one. Vendors
+    are named from a table like ``codes.VENDORS``, and those that it lacks stay unnamed.
     """
-    totals = materialise(_daily_totals(trips), "trip-totals")
-
-    def store_dimension(name: str) -> DataFrame:
-        key, natural_key = DIMENSIONS[name]
-        members = totals.select(*natural_key).dropna().distinct()
-        return PARQUET.store(with_surrogate_keys(members, key, natural_key), f"{folder}/{name}")
-
-    dimensions = dict(zip(DIMENSIONS, run_for_each(trips.sparkSession, store_dimension, DIMENSIONS)))
-    fact = totals
-    for name, (_, natural_key) in DIMENSIONS.items():
-        fact = fact.join(dimensions[name], natural_key, "left")
-    fact = fact.select(*KEYS, "trip_date", *MEASURES)
-    return RideStar(**dimensions, fact_trips=PARQUET.store(fact, f"{folder}/fact_trips"))
+    spark, load = trips.sparkSession, f"load-{uuid.uuid4().hex}"
+    keys = {key: F.when(_all_known(names), F.xxhash64(*names)) for key, names in DIMENSIONS.values()}
+    totals = materialise(_daily_totals(trips).withColumns(keys), "trip-totals")
+    tables = {name: _members(totals, *DIMENSIONS[name]) for name in DIMENSIONS}
+    tables["dim_vendor"] = tables["dim_vendor"].join(vendor_names or VENDORS.rows(spark), "vendor_id", "left")
+    tables["fact_trips"] = totals.select(*KEYS, "trip_date", *MEASURES)
+    stored = run_for_each(spark, lambda name: PARQUET.store(tables[name], f"{folder}/{load}/{name}"), TABLES)
+    Pointer(spark, folder).set(load)
+    return RideStar(*stored)
 
 
 def load_star_from_files(
@@ -77,9 +90,20 @@ def load_star_from_files(
     return dict(zip(tables, run_for_each(spark, lambda table: table.count(), tables.values())))
 
 
+def _all_known(names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
+def _members(totals: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
+    """A row per key. The load fails in the unlikely case that two members have the same hash."""
+    values = F.struct(*natural_key)
+    clash = F.raise_error(f"Two members have the same {key}.")
+    member = F.when(F.min(values) == F.max(values), F.min(values)).otherwise(clash)
+    return totals.dropna(subset=[key]).groupBy(key).agg(member.alias("member")).select(key, "member.*")
+
+
 def _daily_totals(trips: DataFrame) -> DataFrame:
-    is_located = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LOCATION))
-    location = [F.when(is_located, F.col(name)).alias(name) for name in LOCATION]
+    location = [F.when(_all_known(LOCATION), F.col(name)).alias(name) for name in LOCATION]
     return trips.groupBy("vendor_id", "payment_type", *location, F.to_date("pickup_datetime").alias("trip_date")).agg(
         F.count("*").alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
