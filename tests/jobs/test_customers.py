@@ -1,7 +1,9 @@
 """All people and their details here are made up for the tests."""
 
+import datetime as dt
+
 from tests.support import at, forget_last_commit, records, rows_of, write_files
-from weirhouse.jobs.customers import master
+from weirhouse.jobs.customers import contacts, master
 from weirhouse.jobs.customers.cleanup import standardise
 from weirhouse.jobs.customers.release import PUBLIC, release_customers
 
@@ -47,6 +49,8 @@ def test_change_feed_tells_an_update_from_a_return(spark):
         (5, "DELETE", False, "A"),
         (6, "INSERT", False, "A"),
     ]
+    summary = rows_of(master.load_summary(records(spark, master.FEED_SCHEMA, *lines)))
+    assert [row[2:] for row in summary] == [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 0), (0, 0, 1), (1, 0, 0)]
 
 
 def test_an_unknown_role_sees_what_the_public_sees(spark):
@@ -69,3 +73,18 @@ def test_empty_text_gives_empty_lists_and_null_gives_null(spark):
         (2, None, "000012", [], 0, None, ""),
         (3, *[None] * 6),
     ]
+
+
+def test_the_directory_fills_defaults_and_labels_only_active_contacts(spark):
+    today, shared = dt.date(2025, 1, 1), "state string, load_timestamp timestamp_ntz"
+    person = {"customer_id": 7, "first_name": " Ann ", "city": "Mill", "registration_date": dt.date(2020, 2, 29)}
+    place = {"restaurant_id": 7, "restaurant_name": "Pier", "is_active": False}
+    restaurants = records(spark, f"restaurant_id bigint, restaurant_name string, is_active boolean, {shared}", place)
+    listed = contacts.directory(records(spark, f"{CUSTOMER_SCHEMA}, {shared}", person), restaurants, today)
+    assert rows_of(listed, "contact_id", "name", "is_active", "listed_on") == [
+        ("C0000000007", "Ann", True, dt.date(2020, 2, 29)),
+        ("R0000000007", "Pier", False, today),
+    ]
+    assert rows_of(contacts.anniversary_labels(listed, today, width=3)) == [
+        ("C0000000007", dt.date(2025, 2, 28), "+----+\n|Ann |\n|MILL|\n+----+")
+    ]

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from tests.support import assert_matches_sql, at, records, rows_of, stop_before_writing
 from weirhouse.jobs.food import expected_sql
+from weirhouse.jobs.food.reports import rolling_sales
 from weirhouse.jobs.food.tables import customer_profiles, order_patterns
 from weirhouse.jobs.food.warehouse import FoodWarehouse, load_warehouse, read_report
 from weirhouse.operators.quality import orphan_keys
@@ -133,3 +134,9 @@ def test_reports_on_the_stored_warehouse_equal_those_on_staging(spark, data_dir,
     }
     for report, statement in statements.items():
         assert_matches_sql(read_report(spark, folder, report), sql.sql(statement))
+
+
+def test_a_rolling_week_holds_its_own_day_and_the_six_before(spark):
+    sales = [(1, "1"), (1, "2"), (7, "10"), (8, "100"), (20, None)]
+    orders = records(spark, ORDERS, *(order(amount=total, order_date=at(f"2024-01-{day:02}")) for day, total in sales))
+    assert [row[1:] for row in rows_of(rolling_sales(orders))] == [(3, 3), (10, 13), (100, 110), (None, None)]

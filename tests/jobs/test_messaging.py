@@ -1,9 +1,10 @@
 """All users, addresses and broken messages here are made up for the tests."""
 
+import json
 from pathlib import Path
 
-from tests.support import Inbox, message, records, rows_of, session_settings, stop_before_writing
-from weirhouse.jobs.messaging import bike_feeds, clicks, consumers, purchases
+from tests.support import Inbox, at, message, records, rows_of, session_settings, stop_before_writing
+from weirhouse.jobs.messaging import archive, bike_feeds, clicks, consumers, purchases
 from weirhouse.plans.literals import literal_table
 from weirhouse.sources.tables import BATCH_SIZE_SETTING, stream_parquet
 from weirhouse.streaming.receipts import receipts
@@ -22,6 +23,7 @@ def test_each_purchase_ends_in_exactly_one_output(spark, folder):
         purchase(3, amount="5"),
         purchase(4, username=7, currency=None),
         message(purchases.TOPIC, 5, None),
+        message(purchases.TOPIC, 6, '{"username": "u", "currency": "EUR", "amount": 30, "note": 1, "note": 2}'),
     )
     with stop_before_writing("quarantine"):
         purchases.start_quarantine(inbox.stream, output).awaitTermination()
@@ -32,7 +34,9 @@ def test_each_purchase_ends_in_exactly_one_output(spark, folder):
         (3, "missing_amount", None),
         (4, "missing_username", None),
         (5, "unreadable", None),
+        (6, "accepted", "EUR"),
     ]
+    assert rows_of(purchases.recovered_purchases(spark, output)) == [(0, 2, "", "EUR", 5.0)]
 
 
 def test_high_value_stream_runs_on_and_excludes_the_threshold(spark, folder):
@@ -113,3 +117,39 @@ def test_a_backlog_can_be_cut_into_batches(spark, folder):
         consumers.run_progress_tracker(stream_parquet(spark, inbox.folder), output)
     assert rows_of(consumers.positions(spark, output).read()) == [("t", 0, 3, 0, 3)]
     assert rows_of(receipts(spark, output).read(), "records_received") == [(1,)] * 3
+
+
+def test_a_visitors_profile_has_the_latest_record_of_each_label(spark):
+    def click(offset: int, email: str | None, **contents: str) -> dict:
+        attributes = {label: {"element": "a", "content": content} for label, content in contents.items()}
+        return message(clicks.TOPIC, offset, {"email": email, "attributes": attributes})
+
+    sent = [click(2, "v", top="new"), click(1, "v", top="old", side="s"), click(3, None, top="anonymous")]
+    profiles = clicks.visitor_profiles(records(spark, MESSAGE_SCHEMA, *sent))
+    assert rows_of(profiles) == [("v", "side", 1, "a", "s"), ("v", "top", 2, "a", "new")]
+
+
+def test_availability_joins_the_latest_feed_of_each_kind(spark):
+    feeds = [
+        ("information/a", 6, {"station_id": "1", "name": "Mill", "capacity": 9}),
+        ("status/b", 6, {"station_id": "1", "num_bikes_available": 1, "num_docks_available": 8}),
+        ("status/a", 7, {"station_id": "1", "num_bikes_available": 4}),
+    ]
+    rows = [
+        (f"bike_feeds/{path}", at(f"2024-05-0{day}"), json.dumps({"data": {"stations": [station]}}))
+        for path, day, station in feeds
+    ]
+    files = literal_table(spark, rows, "file_path string, landed_at timestamp_ntz, file_text string")
+    assert rows_of(bike_feeds.station_availability(files)) == [("1", "Mill", 9, 4, None, at("2024-05-07"))]
+
+
+def test_the_archive_is_by_hour_and_shows_when_a_field_changed_its_kind(spark, folder):
+    inbox = Inbox(spark, folder, MESSAGE_SCHEMA)
+    inbox.deliver(message("t", 0, {"n": 1}), message("t", 3_599, {"n": 2.5}), message("t", 3_600, {"n": "3"}))
+    archive.start_archiving(inbox.stream, f"{folder}/archive").awaitTermination()
+    archived = archive.read_archive(spark, f"{folder}/archive")
+    assert rows_of(archived, "msg_offset", "hour") == [(0, 0), (3_599, 0), (3_600, 1)]
+    assert rows_of(archive.field_history(archived)) == [
+        ("t", "n", "number", 2, at("2024-03-01 00:00"), at("2024-03-01 00:59:59")),
+        ("t", "n", "string", 1, at("2024-03-01 01:00"), at("2024-03-01 01:00")),
+    ]

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from weirhouse.operators import profiling, quality
@@ -52,6 +53,11 @@ def test_histogram_has_every_bin(spark, values, counts):
     assert rows_of(bins, "bin_no", "value_count") == list(enumerate(counts))
 
 
+def test_means_of_all_numeric_columns_skip_nulls(spark):
+    rows = literal_table(spark, [("a", 1, 0.5), ("A", 2, None), (None, None, None)], "s string, n int, x double")
+    assert rows_of(profiling.numeric_means(rows, {"key": F.upper("s")})) == [(None, 1, None, None), ("A", 2, 1.5, 0.5)]
+
+
 def test_frequencies_of_columns_of_different_types(spark):
     table = literal_table(spark, [(7, ""), (7, "b"), (None, "b"), (3, "B")], "n int, s string")
     expected = [("n", "3", 1, 2), ("n", "7", 2, 1), ("s", "", 1, 2), ("s", "B", 1, 3), ("s", "b", 2, 1)]

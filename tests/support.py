@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -126,6 +126,15 @@ def assert_matches_sql(result: DataFrame, expected: duckdb.DuckDBPyRelation, *,
     assert_same_rows(rows_of(result, *expected.columns), expected.fetchall())
 
 
+def run_query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """A query's result, which must have the columns and types that ``result_columns.txt`` declares, in order."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    declared = dict(line.split(": ") for line in lines)
+    result = query(spark, data_dir)
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == declared[query.__name__]
+    return result
+
+
 def assert_keys_match(result: DataFrame, key: str, *natural_key: str) -> None:
     """Surrogate and natural keys correspond one to one, and only a null natural key has a null surrogate."""
     pairs = {(row[0], row[1:]) for row in rows_of(result, key, *natural_key)}

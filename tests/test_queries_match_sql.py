@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_query
 from weirhouse.jobs.commands import find_queries
 
 
@@ -18,4 +18,4 @@ def _queries_with_sql() -> Iterator:
 
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
 def test_query_matches_sql(spark, data_dir, sql, query, statement):
-    assert_matches_sql(query(spark, data_dir), sql.sql(statement))
+    assert_matches_sql(run_query(query, spark, data_dir), sql.sql(statement))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_keys_match, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_keys_match, assert_matches_sql, assert_same_rows, rows_of, run_query
 from weirhouse.jobs.analysis import queries as analysis
 from weirhouse.jobs.customers import queries as customers
 from weirhouse.jobs.food import expected_sql as food_sql
@@ -32,21 +32,22 @@ from weirhouse.jobs.prices import queries as prices
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_table_with_surrogate_keys(spark, data_dir, sql, query, statement, entities):
-    result = query(spark, data_dir)
+    result = run_query(query, spark, data_dir)
     assert_matches_sql(result, sql.sql(statement), ignore=[f"{entity}_key" for entity in entities])
     for entity in entities:
         assert_keys_match(result, f"{entity}_key", f"{entity}_id")
 
 
 def test_audit_trail_of_the_food_load(spark, data_dir, sql):
-    audit = food.food_warehouse_load(spark, data_dir)
+    audit = run_query(food.food_warehouse_load, spark, data_dir)
     times = ["load_start_time", "load_end_time"]
     assert_matches_sql(audit, sql.sql(food_sql.FOOD_WAREHOUSE_LOAD_WITHOUT_TIMES), ignore=times)
     assert all(start <= end for start, end in rows_of(audit, *times))
 
 
 def test_the_stored_customer_history_passes_its_data_tests(spark, data_dir):
-    assert rows_of(customers.customer_history_check(spark, data_dir), "failures", "passed") == [(0, True)] * 5
+    outcome = run_query(customers.customer_history_check, spark, data_dir)
+    assert rows_of(outcome, "failures", "passed") == [(0, True)] * 5
 
 
 def test_fraud_rings_equal_a_graph_search(spark, data_dir, sql):
@@ -65,11 +66,11 @@ def test_fraud_rings_equal_a_graph_search(spark, data_dir, sql):
             members += [node for node in frontier if isinstance(node, str)]
             frontier = set().union(*(neighbours[node] for node in frontier)) - seen
         expected += [(member, first, len(members)) for member in members]
-    assert_same_rows(rows_of(loans.loan_fraud_rings(spark, data_dir)), expected)
+    assert_same_rows(rows_of(run_query(loans.loan_fraud_rings, spark, data_dir)), expected)
 
 
 def test_published_ticks_decode_to_their_input(spark, data_dir, sql):
-    messages = prices.stock_tick_publish(spark, data_dir)
+    messages = run_query(prices.stock_tick_publish, spark, data_dir)
     assert_matches_sql(messages, sql.sql(prices_sql.STOCK_TICK_PUBLISH_WITHOUT_VALUE), ignore=["msg_value"])
     names = ("symbol", "price", "change", "percent_change", "volume", "timestamp")
     columns = ("msg_key", "price", "price_change", "change_percent", "volume", "tick_time")
@@ -78,7 +79,7 @@ def test_published_ticks_decode_to_their_input(spark, data_dir, sql):
 
 
 def test_station_messages_hold_their_whole_element(spark, data_dir, sql):
-    messages = messaging.bike_feed_route(spark, data_dir)
+    messages = run_query(messaging.bike_feed_route, spark, data_dir)
     assert_matches_sql(messages, sql.sql(messaging_sql.BIKE_FEED_ROUTE_WITHOUT_VALUE), ignore=["msg_value"])
     texts = dict(sql.sql("SELECT file_path, file_text FROM landed_files WHERE folder = 'bike_feeds'").fetchall())
     for path, position, value in rows_of(messages, "file_path", "station_no", "msg_value"):
@@ -86,8 +87,8 @@ def test_station_messages_hold_their_whole_element(spark, data_dir, sql):
 
 
 def test_estimated_row_counts_are_close_and_repeatable(spark, data_dir, sql):
-    estimates = rows_of(analysis.approx_row_count(spark, data_dir))
-    assert len(estimates) == 3 and estimates == rows_of(analysis.approx_row_count(spark, data_dir))
+    estimates = rows_of(run_query(analysis.approx_row_count, spark, data_dir))
+    assert len(estimates) == 3 and estimates == rows_of(run_query(analysis.approx_row_count, spark, data_dir))
     for table, sampled, estimate, low, high in estimates:
         actual = len(sql.table(table))
         assert estimate == 10 * sampled and 0 <= low <= estimate <= high
@@ -98,7 +99,7 @@ def test_estimated_row_counts_are_close_and_repeatable(spark, data_dir, sql):
 def test_approximate_quartiles_are_fares_of_nearly_the_right_rank(spark, data_dir, sql):
     priced = sql.table("ride_trips").filter("fare_amount IS NOT NULL")
     fares = dict(priced.aggregate("pickup_location, list_sort(list(fare_amount))").fetchall())
-    result = rows_of(analysis.approx_fare_quartiles(spark, data_dir))
+    result = rows_of(run_query(analysis.approx_fare_quartiles, spark, data_dir))
     assert {place: count for place, count, *_ in result} == {place: len(values) for place, values in fares.items()}
     for place, count, *quartiles in result:
         for fraction, value in zip((0.25, 0.5, 0.75), quartiles):
@@ -110,7 +111,7 @@ def test_routing_isolates_the_busiest_places_and_evens_out_the_rest(spark, data_
     trips = dict(sql.sql("SELECT pickup_location, count(*) FROM ride_trips GROUP BY 1").fetchall())
     hot = sorted(trips.keys() - {None}, key=lambda place: (-trips[place], place))[:2]
     by_place, by_bucket = Counter(), Counter()
-    for bucket, place, count in rows_of(analysis.hot_key_routing(spark, data_dir)):
+    for bucket, place, count in rows_of(run_query(analysis.hot_key_routing, spark, data_dir)):
         assert (bucket == 0) == (place in hot)
         by_place[place] += count
         by_bucket[bucket] += count
@@ -119,7 +120,7 @@ def test_routing_isolates_the_busiest_places_and_evens_out_the_rest(spark, data_
 
 
 def test_random_columns_follow_their_distributions_independently(spark, data_dir, sql):
-    result = analysis.random_columns(spark, data_dir)
+    result = run_query(analysis.random_columns, spark, data_dir)
     assert rows_of(result, "o_orderkey") == sorted(sql.sql("SELECT o_orderkey FROM orders").fetchall())
     draws = np.array(
         result.selectExpr("uniform_value", "normal_value", "int_value", "unix_date(random_date)").collect()
