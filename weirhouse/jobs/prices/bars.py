@@ -17,7 +17,7 @@ from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
 from weirhouse.plans.workspace import cached, materialise, temporary_steps
 from weirhouse.sources.formats import CSV, PARQUET
-from weirhouse.sources.layout import as_folder_name, from_folder_name, gathered_by, with_time_folders
+from weirhouse.sources.layout import as_folder_name, dealt_by_range, from_folder_name, gathered_by, with_time_folders
 from weirhouse.streaming.sinks import Stream, start_batches
 from weirhouse.streaming.topics import POSITION, decode_topic
 from weirhouse.warehouse.edits import upsert_rows
@@ -113,7 +113,7 @@ def store_daily_metrics(spark: SparkSession, landing: str, metrics: str, run_dat
     sources = [f"{landing}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in with_data]
     bars = materialise(CSV.read(spark, sources, _LANDED_SCHEMA, strict=True, recursiveFileLookup=True), "bars")
     rows = with_daily_metrics(bars).withColumns({"run_date": F.col("batch_date"), "symbol": as_folder_name("symbol")})
-    PARQUET.replace_folders(gathered_by(rows, *_METRICS_FOLDERS), metrics, _METRICS_FOLDERS)
+    PARQUET.replace_folders(dealt_by_range(rows, *_METRICS_FOLDERS), metrics, _METRICS_FOLDERS)
     files = FileSystem(spark, metrics)
     for marker in (f"{_run_folder(metrics, run_date)}/_SUCCESS" for run_date in with_data):
         if not files.exists(marker):

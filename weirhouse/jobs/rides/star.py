@@ -75,7 +75,8 @@ def load_star(trips: DataFrame, folder: str, vendor_names: DataFrame | None = No
     keys = {key: F.when(_all_known(names), F.xxhash64(*names)) for key, names in DIMENSIONS.values()}
     totals = materialise(_daily_totals(trips).withColumns(keys), "trip-totals")
     tables = {name: _members(totals, *DIMENSIONS[name]) for name in DIMENSIONS}
-    tables["dim_vendor"] = tables["dim_vendor"].join(vendor_names or VENDORS.rows(spark), "vendor_id", "left")
+    vendor_names = VENDORS.rows(spark) if vendor_names is None else vendor_names
+    tables["dim_vendor"] = tables["dim_vendor"].join(vendor_names, "vendor_id", "left")
     tables["fact_trips"] = totals.select(*KEYS, "trip_date", *MEASURES)
     stored = run_for_each(spark, lambda name: PARQUET.store(tables[name], f"{folder}/{load}/{name}"), TABLES)
     Pointer(spark, folder).set(load)

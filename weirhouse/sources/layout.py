@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.columns import ColumnOrName, as_expression
+from weirhouse.functions.columns import ColumnOrName, as_expression, unused_name
 from weirhouse.operators.ordering import with_row_number
 from weirhouse.plans.workspace import temporary_steps
 from weirhouse.sources.formats import CSV, PARQUET
@@ -26,6 +26,17 @@ def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def dealt_by_range(rows: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """The rows in ranges of ``columns`` for so many tasks, by default one per shuffle partition.
+
+    This suits writing very many folders: their cost is per file, while ``gathered_by`` sizes its tasks by bytes alone.
+    A hot value spreads over several tasks.
+    """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    origin = unused_name(rows, "origin")
+    return rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(tasks, *columns, origin).drop(origin)
+
+
 def as_folder_name(text: ColumnOrName) -> Column:
     """A text as a partition value. Spark would store two texts as null, so those and any like them get a ``~``."""
     return F.regexp_replace(text, rf"\A(?=~*(?:{NULL_FOLDER})?\z)", "~")
@@ -50,14 +61,8 @@ def write_clustered(rows: DataFrame, folder: str, key: Column | str, files: int
     The key is stored as ``CLUSTER_KEY``, so that a filter on it skips files by their statistics. There are up to
     ``files`` of them, by default one per shuffle partition, and a hot key spreads over several.
     """
-    files = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (
-        rows.withColumns({CLUSTER_KEY: as_expression(key), "_origin": F.spark_partition_id()})
-        .repartitionByRange(files, CLUSTER_KEY, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(CLUSTER_KEY)
-    )
-    return PARQUET.store(clustered, folder)
+    clustered = dealt_by_range(rows.withColumn(CLUSTER_KEY, as_expression(key)), CLUSTER_KEY, tasks=files)
+    return PARQUET.store(clustered.sortWithinPartitions(CLUSTER_KEY), folder)
 
 
 @temporary_steps()
