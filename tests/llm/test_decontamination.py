@@ -18,7 +18,7 @@ from tests.llm.support import (
 from tests.support import plan_of, rows_of, session_settings
 from weirhouse.llm.decontamination import Contamination, drop_contaminated, with_contamination
 from weirhouse.llm.phrase_index import PhraseIndex, words_of
-from weirhouse.llm.queries import benchmark_contamination
+from weirhouse.llm.queries import benchmark_contamination, benchmark_near_matches
 from weirhouse.plans.literals import literal_table
 
 
@@ -110,6 +110,24 @@ def test_proximity_matches_do_not_depend_on_how_the_lists_are_read(spark, rarest
     assert matches == [(0, 0, 1, 4, True), (1, 0, 1, 4, False), (2, 0, 0, 4, False)]
 
 
+def test_near_matches_in_the_sample_corpus_equal_a_search_around_each_rarest_word(spark, data_dir, sql, sample_texts):
+    texts = {doc_id: words(text) for doc_id, text in sample_texts.items()}
+    places = defaultdict(list)
+    for doc_id, own in texts.items():
+        for position, word in enumerate(own):
+            places[word].append((doc_id, position))
+    expected = []
+    for item_id, item in ((item_id, words(text)) for item_id, text in sql.table("benchmark").fetchall()):
+        for window in {tuple(item[start : start + 13]) for start in range(max(len(item) - 12, bool(item)))}:
+            lead = window.index(min(window, key=lambda word: len(places[word])))
+            for doc_id, position in places[window[lead]]:
+                own, start = texts[doc_id], position - lead
+                if all(word in own[max(at - 2, 0) : max(at + 3, 0)] for at, word in enumerate(window, start)):
+                    exact = start >= 0 and tuple(own[start : start + len(window)]) == window
+                    expected.append((doc_id, item_id, start, len(window), exact))
+    assert rows_of(benchmark_near_matches(spark, data_dir)) == sorted(expected)
+
+
 def test_a_stored_index_has_a_posting_per_word_and_can_be_reopened(spark, folder):
     table = corpus(spark, ["a b a", "b", None])
     assert PhraseIndex.build(table, f"{folder}/index").postings.count() == 4

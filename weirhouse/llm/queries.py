@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.decontamination import with_contamination
+from weirhouse.llm.decontamination import Contamination, benchmark_windows, with_contamination
 from weirhouse.llm.fingerprints import alike_documents
 from weirhouse.llm.licenses import LicenseScanner, license_matches
 from weirhouse.llm.line_dedup import drop_boilerplate_lines
@@ -20,6 +20,7 @@ from weirhouse.sources.tables import read_table
 
 SHARDS = 8
 SEQUENCE_LENGTH = 4096
+PROXIMITY = 2
 
 SURROGATE_KEY_SETTING = "spark.weirhouse.surrogates.secret"
 
@@ -84,6 +85,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a document has a window of a benchmark item, exactly or with words slightly out of place."""
+    windows = benchmark_windows(read_table(spark, data_dir, "benchmark"), Contamination.window)
+    index = PhraseIndex.build(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    matches = index.with_matches(windows, slop=PROXIMITY).select("doc_id", F.inline("matches"))
+    return matches.withColumnRenamed("label", "item_id")
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of greedy word pieces under a vocabulary of 32,000."""
     counter = WordPieceCounter.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
