@@ -12,6 +12,8 @@ from weirhouse.functions.columns import ColumnOrName
 from weirhouse.llm.arrays import per_text, rows_as_lists
 from weirhouse.llm.boosting import Boosting, Forest, fit_forest
 from weirhouse.llm.text_statistics import STATISTICS, text_statistics
+from weirhouse.operators.sampling import sample_rows
+from weirhouse.plans.workspace import materialise, temporary_steps
 
 LEAST_SCORE = 0.3
 MAX_EXAMPLES = 50_000
@@ -22,6 +24,7 @@ def is_held_out(doc_id: str = "doc_id", *, folds: int = 5) -> Column:
     return (F.crc32(F.col(doc_id).cast("string")) % folds).eqNullSafe(0)
 
 
+@temporary_steps()
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -40,7 +43,7 @@ def fit_quality_model(
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("id"))
     named = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     labelled = known.agg(F.min(F.col(label).cast("double")).alias("label")).join(named, "id", "left_semi")
-    sample = labelled.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    sample = sample_rows(materialise(labelled, "labels"), "id", max_examples, seed=boosting.seed)
     statistics = per_text(lambda texts: rows_as_lists(text_statistics(texts)), "array<float>", "text")
     measured = named.join(F.broadcast(sample), "id").select("id", "label", statistics.alias("statistics"))
     examples = measured.groupBy("id", "label").agg(F.min("statistics").alias("statistics")).toArrow().sort_by("id")
