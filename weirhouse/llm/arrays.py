@@ -102,9 +102,13 @@ def per_text(
 ) -> Column:
     """The value that ``compute`` gives each row. It gets a chunk of each text column, with null as empty text."""
 
-    def by_chunks(*columns: pa.Array) -> pa.Array:
-        chunks = chunk_slices(*columns, chunk_bytes=chunk_bytes)
-        return pa.concat_arrays([compute(*(column[rows].fill_null("") for column in columns)) for rows in chunks])
+    def by_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunk_slices(*columns, chunk_bytes=chunk_bytes):
+                yield compute(*(column[rows].fill_null("") for column in columns))
+        # The worker lives on after this task, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # Marking it keeps Spark from copying the call into the filters that it pushes down, which would run it twice.
     function = F.arrow_udf(by_chunks, result_type).asNondeterministic()
