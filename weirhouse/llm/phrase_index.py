@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import ColumnOrName, as_column
 from weirhouse.llm.tables import attach, let
+from weirhouse.operators.combine import join_skewed
 from weirhouse.plans.workspace import materialise, new_run_folder
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. Java looks separators up in a table
@@ -110,7 +111,7 @@ class PhraseIndex:
         terms = phrases.select("*", F.posexplode(F.transform("words", lambda x: F.xxhash64(x))).alias("offset", "term"))
         counts = self.postings.join(share(terms.select("term").distinct()), "term", "left_semi").groupBy("term").count()
         by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "offset", "term")))
-        ranked = terms.join(counts, "term", "left").groupBy("label", "words").agg(by_rarity.alias("ranked"))
+        ranked = join_skewed(terms, counts, ["term"], "left").groupBy("label", "words").agg(by_rarity.alias("ranked"))
         first = F.col("ranked")[0]
         gaps = F.transform(
             F.slice("ranked", 1, rarest),
