@@ -27,7 +27,7 @@ def words(text: str | None) -> list[str]:
 
 
 def by_sliding(texts: dict, items: list[tuple], window: int = 13) -> list[tuple]:
-    """Each document's id, words, hit words, items and verdict, from trying every window at every position."""
+    """Each document's id, words, hit words, items and outcome, from trying every window at every position."""
     items_of = defaultdict(set)
     for item_id, text in items:
         own = words(text)
@@ -90,8 +90,8 @@ def test_sample_corpus_equals_a_sliding_search(spark, data_dir, sql, sample_text
         "struct<doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean>"
     )
     assert rows_of(result) == [
-        (*counts, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), verdict)
-        for *counts, found, verdict in by_sliding(sample_texts, sql.table("benchmark").fetchall())
+        (*counts, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), outcome)
+        for *counts, found, outcome in by_sliding(sample_texts, sql.table("benchmark").fetchall())
     ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.columns import ColumnOrName, as_column
 from weirhouse.llm.tables import attach, let
 from weirhouse.operators.combine import join_skewed
-from weirhouse.plans.workspace import materialise, new_run_folder
+from weirhouse.plans.workspace import materialise, new_step_folder
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. Java looks separators up in a table
 # only if they are listed one by one; with ranges, splitting takes many times as long.
@@ -60,7 +60,7 @@ class PhraseIndex:
         cls, documents: DataFrame, folder: str | None = None, *, doc_id: str = "doc_id", text: str = "text"
     ) -> "PhraseIndex":
         """Index every word of every document into a new ``folder``, by default one in the shared working folder."""
-        index = cls(documents, folder or new_run_folder(documents.sparkSession, "postings"), doc_id, text)
+        index = cls(documents, folder or new_step_folder(documents.sparkSession, "postings"), doc_id, text)
         keyed = documents.select(index._document_key().alias("document"), F.col(text).alias("text"))
         words = keyed.select("document", F.posexplode(_written_words("text")).alias("position", "word"))
         postings = words.select(F.xxhash64(_folded(F.col("word"))).alias("term"), "document", "position")
