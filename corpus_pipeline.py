@@ -4,6 +4,8 @@ Each stage takes a session, all that the stage before it kept, and the folder wi
 tables. All but the last return the columns that they were given, and an empty table passes through every one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from weirhouse.llm.near_dedup import drop_near_duplicates
 from weirhouse.llm.phrase_index import PhraseIndex
 from weirhouse.llm.quality import drop_low_quality, fit_quality_model, is_held_out
 from weirhouse.llm.queries import packing_manifest
-from weirhouse.plans.workspace import materialise
+from weirhouse.llm.tables import stored_result
 from weirhouse.sources.tables import read_table
 
 
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each one's result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        docs = stored_result(partial(stage, spark, docs, sf_dir), name)
     return docs
