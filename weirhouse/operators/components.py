@@ -40,6 +40,21 @@ def component_roots(edges: DataFrame, *, edges_in_memory: int = 1_000_000) -> Da
         links = _small_star(_large_star(links))
 
 
+def as_stars(links: pa.Table) -> pa.Table:
+    """The components of links between ``node`` and ``root`` that a task holds, each node pointing at the smallest."""
+    labels = pc.unique(pa.chunked_array(links["node"].chunks + links["root"].chunks)).sort()
+    one_end, other_end = (pc.index_in(links[side], labels).to_numpy() for side in ("node", "root"))
+    nodes = np.arange(len(labels))
+    root = nodes.copy()
+    while (root[one_end] != root[other_end]).any():
+        ends = root[one_end], root[other_end]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    linked = root != nodes
+    return pa.table([labels.take(nodes[linked]), labels.take(root[linked])], schema=links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its smallest neighbour."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
@@ -64,7 +79,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _collapse_within_tasks(links: DataFrame, edges_in_memory: int) -> DataFrame:
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_in_memory):
-            yield from _as_stars(chunk).to_batches()
+            yield from as_stars(chunk).to_batches()
 
     # A rebalance brings neighbours together but splits the links of a hub over several tasks.
     return links.hint("rebalance", "root").mapInArrow(collapse, links.schema)
@@ -80,18 +95,3 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
             held = held.slice(size)
     if held is not None and held.num_rows:
         yield held
-
-
-def _as_stars(links: pa.Table) -> pa.Table:
-    """The same components with every node linked straight to the smallest one."""
-    labels = pc.unique(pa.chunked_array(links["node"].chunks + links["root"].chunks)).sort()
-    one_end, other_end = (pc.index_in(links[side], labels).to_numpy() for side in ("node", "root"))
-    nodes = np.arange(len(labels))
-    root = nodes.copy()
-    while (root[one_end] != root[other_end]).any():
-        ends = root[one_end], root[other_end]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-    linked = root != nodes
-    return pa.table([labels.take(nodes[linked]), labels.take(root[linked])], schema=links.schema)
