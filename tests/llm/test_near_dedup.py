@@ -12,7 +12,8 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import rows_of
-from weirhouse.llm.linking import Similarity, similarity_classes
+from weirhouse.llm.exact_search import Similarity
+from weirhouse.llm.linking import similarity_classes
 from weirhouse.llm.near_dedup import TensoredBands, drop_near_duplicates, near_duplicate_classes
 from weirhouse.llm.queries import near_duplicates
 

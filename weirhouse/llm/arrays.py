@@ -23,6 +23,11 @@ class Ragged:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> "Ragged":
+        """The lists of an Arrow array of numbers without nulls."""
+        return cls(lists.flatten().to_numpy(), running_totals(pc.list_value_length(lists).to_numpy()))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import ColumnOrName
 from weirhouse.llm.arrays import per_text
-from weirhouse.llm.linking import Similarity, similarity_classes
+from weirhouse.llm.exact_search import Similarity
+from weirhouse.llm.linking import similarity_classes
 from weirhouse.llm.shingles import minhashes, shingles_of, split_words
 
 PERMUTATIONS = 128

@@ -6,21 +6,20 @@ A bucket is never expanded into its pairs or gathered in one task:
 2. Each bucket's members are compared with its most typical one only. The confirmed links form the classes, which
    settles a group of near copies of any size in linear work.
 3. A bucket whose other members are left in different classes, as when they merely share a passage, may still hide a
-   link. Its members go through an exact search with the prefix and position filters of Xiao et al., "Efficient
-   Similarity Joins for Near Duplicate Detection" (2008), which looks only between classes.
+   link. Its members go through ``exact_search``, which looks only between classes.
 
 So two similar documents that meet in any bucket always end in one class.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import Ragged, per_text, rows_as_lists
+from weirhouse.llm.arrays import per_text, rows_as_lists
+from weirhouse.llm.exact_search import Similarity, links_between_classes
 from weirhouse.llm.shingles import band_hashes, minhashes, mix, shingle_sets
 from weirhouse.llm.tables import attach, stored_result
 from weirhouse.operators.combine import join_skewed
@@ -34,22 +33,6 @@ _SET = ["set_sum", "set_check"]
 _TIE_BITS = 40
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are similar if they share at least ``percent`` of the union of their shingles of ``width`` words."""
-
-    width: int = 5
-    percent: int = 75
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100.")
-
-    def is_met(self, shared: Column, one_size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes with so many shingles in common are similar."""
-        return 100 * shared >= self.percent * (one_size + other_size - shared)
-
-
 def similarity_classes(
     documents: DataFrame, rule: Similarity, *, bands: int, rows: int, bucket_keys: Callable[[Column], Column]
 ) -> DataFrame:
@@ -119,8 +102,7 @@ def _link_members(members: DataFrame, documents: DataFrame, rule: Similarity) ->
     classed = _with_class(members.select("bucket", "doc_id"), roots)
     mixed = classed.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed")
     unsettled = join_skewed(classed, mixed, ["bucket"], "left_semi").select("doc_id", "class").distinct()
-    candidates = _candidates_between_classes(texts.join(unsettled, "doc_id"), rule)
-    further = materialise(_confirmed(candidates, texts, rule), "links")
+    further = materialise(links_between_classes(texts.join(unsettled, "doc_id"), rule), "links")
     return roots if further.isEmpty() else component_roots(roots.union(further))
 
 
@@ -140,48 +122,3 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFram
     with_texts = join_skewed(join_skewed(pairs, texts, ["doc_id"]), texts.toDF("other_id", "other_text"), ["other_id"])
     sized = with_texts.withColumn("sizes", per_text(overlap, "array<bigint>", "text", "other_text"))
     return sized.where(rule.is_met(*(F.col("sizes")[place] for place in range(3)))).select("doc_id", "other_id")
-
-
-def _candidates_between_classes(documents: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs from different classes, among them every similar one.
-
-    With all sets in one order, the overlap of two is at most what each has ``left`` from their first common shingle
-    on. That gives every shingle of a document a ``reach``: the greatest size of a set that it can be the first to
-    link with. A document is held against a summary of each other class before it meets any of its members.
-    """
-    reach = F.expr(f"left * {100 + rule.percent} div {rule.percent} - size")
-    entries = _rarest_bridges(documents, rule).withColumn("reach", reach).drop("left")
-    smaller = entries.where(F.col("size") <= F.col("reach")).withColumnsRenamed(
-        {"doc_id": "other_id", "class": "other_class", "size": "other_size", "reach": "other_reach"}
-    )
-    summaries = smaller.groupBy("shingle", "other_class").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    in_reach = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
-    hopeful = join_skewed(entries, summaries, ["shingle"]).where(in_reach & (F.col("class") != F.col("other_class")))
-    pairs = hopeful.drop("other_size", "other_reach").join(smaller, ["shingle", "other_class"]).where(in_reach)
-    return materialise(pairs.select("doc_id", "other_id").distinct(), "candidates")
-
-
-def _rarest_bridges(documents: DataFrame, rule: Similarity) -> DataFrame:
-    """Of each set's shingles that another class has too, rarest first, those with enough ``left`` for a link."""
-    width = rule.width
-
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, width)
-        return Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()
-
-    sets = materialise(documents.select("doc_id", "class", per_text(shingles, "array<bigint>", "text").alias("set")))
-    size = F.size("set").cast("bigint").alias("size")
-    listed = sets.select("doc_id", "class", size, "set").withColumn("shingle", F.explode("set")).drop("set")
-    bridges = (
-        listed.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("class") != F.max("class")).alias("is_bridge"))
-        .where("is_bridge")
-    )
-    ordered = join_skewed(listed, bridges, ["shingle"]).groupBy("doc_id", "class", "size").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)["shingle"].alias("commonest_first")
-    )
-    placed = ordered.select("doc_id", "class", "size", F.posexplode("commonest_first").alias("commoner", "shingle"))
-    entries = placed.withColumn("left", F.col("commoner").cast("bigint") + 1).drop("commoner")
-    return materialise(entries.where(100 * F.col("left") >= rule.percent * F.col("size")), "prefixes")

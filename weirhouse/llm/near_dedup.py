@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import unused_name
-from weirhouse.llm.linking import Similarity, similarity_classes
+from weirhouse.llm.exact_search import Similarity
+from weirhouse.llm.linking import similarity_classes
 
 
 @dataclass(frozen=True)
