@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 from weirhouse.operators import ordering
 from weirhouse.operators.dedup import first_per_key, last_per_key
 from weirhouse.plans.literals import literal_table
@@ -42,8 +42,10 @@ def test_numbers_restart_for_each_key(spark, series):
     assert rows_of(numbered, "position", "n") == sorted(expected)
 
 
-def test_backfill_reaches_across_blocks_but_not_across_keys(spark, series):
-    filled = ordering.backfill(literal_table(spark, series, SCHEMA), "value", "filled", ["key"], ["position"])
+@pytest.mark.parametrize("rows_per_batch", ["3", "10000"])
+def test_backfill_reaches_across_blocks_but_not_across_keys(spark, series, rows_per_batch):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
+        filled = ordering.backfill(literal_table(spark, series, SCHEMA), "value", "filled", ["key"], ["position"])
     expected = [
         (row[1], next((value for *_, value in rows[place:] if value is not None), None))
         for rows in groups(series)
@@ -52,6 +54,13 @@ def test_backfill_reaches_across_blocks_but_not_across_keys(spark, series):
     assert rows_of(filled, "position", "filled") == sorted(expected)
 
 
+def test_backfill_puts_null_positions_first_and_keeps_other_columns(spark):
+    rows = literal_table(spark, [("a", None, None), ("a", 1, 7), ("a", 2, None)], SCHEMA)
+    filled = ordering.backfill(rows.withColumn("_block", F.lit("own")), "value", "filled", ["key"], ["position"])
+    assert rows_of(filled) == [("a", None, None, "own", 7), ("a", 1, 7, "own", 7), ("a", 2, None, "own", None)]
+    assert ordering.backfill(rows.limit(0), "value", "filled", ["key"], ["position"]).collect() == []
+
+
 def test_a_mass_of_copies_is_split_over_blocks(spark):
     copies = spark.range(0, 8_000, 1, 8).select(F.lit("same").alias("key"))
     blocks = ordering.sorted_blocks(copies, ["key"])

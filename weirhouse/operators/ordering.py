@@ -6,14 +6,21 @@ row per block across them. A hot group simply spans several blocks.
 """
 
 import itertools
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import ColumnOrName, unused_name
 from weirhouse.plans.workspace import materialise
 
+# Tasks get this module's helpers with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOCK = "_block"
 PLACE = "_place"
 
@@ -57,21 +64,22 @@ def with_group_row_number(
 def backfill(
     rows: DataFrame, column: str, into: str, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Add ``into``: the row's own value of ``column``, else its key's next non-null one in ``order``."""
-    blocks = _group_blocks(rows, keys, order)
-    first_known = F.min_by(column, F.when(F.col(column).isNotNull(), F.col(PLACE)))
-    later_blocks = Window.partitionBy("_group").orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``into``: the row's own value of ``column``, else its key's next non-null one in ``order``.
+
+    Blocks are filled as they come out of the sort. Only the gaps that reach a block's edge are shuffled again.
+    """
+    block, place, group, carry = (unused_name(rows, wish) for wish in (BLOCK, PLACE, "_group", "_carried"))
+    backwards = _placed(rows.withColumn(into, F.col(column)), [*keys, *map(F.desc, order)], block, place)
+    filled = backwards.mapInArrow(lambda batches: _filled_from_above(batches, into, keys), backwards.schema)
+    blocks = materialise(filled, "filled").withColumn(group, F.struct(*keys))
+    blocks_above = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocks.groupBy("_group", BLOCK)
-        .agg(first_known.alias("_carried"))
-        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(later_blocks))
-    )
-    # Running backwards lets the frame grow a row at a time; a frame that looks ahead is rescanned per row.
-    rest_of_block = (
-        Window.partitionBy("_group", BLOCK).orderBy(F.desc(PLACE)).rowsBetween(Window.unboundedPreceding, 0)
+        blocks.groupBy(group, block)
+        .agg(F.max_by(into, place).alias(carry))
+        .withColumn(carry, F.last(carry, ignorenulls=True).over(blocks_above))
     )
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(rest_of_block), "_carried")
-    return blocks.join(carried, ["_group", BLOCK]).select(*rows.columns, filled.alias(into))
+    gaps = blocks.where(F.col(into).isNull()).join(carried, [group, block]).withColumn(into, F.col(carry))
+    return blocks.where(F.col(into).isNotNull()).unionByName(gaps.drop(carry)).drop(block, place, group)
 
 
 def top_ranked(rows: DataFrame, name: str, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -119,3 +127,17 @@ def _placed(rows: DataFrame, order: Sequence[ColumnOrName], block: str = BLOCK,
 def _group_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Sorted blocks with the keys as one struct, ``_group``, on which null keys join like any others."""
     return sorted_blocks(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
+
+
+def _filled_from_above(batches: Iterator[pa.RecordBatch], column: str, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Replace each null of a sorted block's ``column`` by the nearest value above it that has the same keys."""
+    last_row = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*last_row, batch])
+        keeps_own = rows[column].is_valid().to_numpy(zero_copy_only=False)
+        for key in keys:
+            keeps_own[1:] |= np.diff(rows[key].dictionary_encode("encode").indices) != 0
+        sources = np.maximum.accumulate(np.where(keeps_own, np.arange(len(rows)), 0))
+        rows = rows.set_column(rows.schema.get_field_index(column), rows.field(column), rows[column].take(sources))
+        yield rows.slice(len(last_row))
+        last_row = [rows.slice(len(rows) - 1)]
