@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import Inbox, at, forget_last_commit, records, rows_of, stop_before_writing, write_files
 from weirhouse.jobs.loans import fraud
-from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, with_score_on_day
+from weirhouse.jobs.loans.credit import BUREAU_SCHEMA, credit_profiles, read_bureau_files, with_score_on_day
 from weirhouse.jobs.loans.staging import EVENT_SCHEMA, StagingArea, split_events, start_staging
 from weirhouse.jobs.loans.star import LoanStar, load_loans
 from weirhouse.jobs.loans.views import create_views
@@ -168,3 +168,12 @@ def test_rings_follow_chains_but_not_empty_values_or_anonymous_events(spark):
     ]
     expected = [(who, "a", 3) for who in "abc"] + [(who, who, 1) for who in "def"]
     assert rows_of(fraud.fraud_rings(records(spark, EVENT_SCHEMA, *events))) == expected
+
+
+def test_bureau_files_are_read_whatever_their_names(spark, folder):
+    header = "line_id,customer_id,credit_score,total_accounts,active_loans,past_defaults,enquiries,bureau,report_date"
+    names = ["loaded_on=2024-12-01/a.csv", "loaded_on=2024-12-01/_b.csv", "loaded_on=2024-12-02/.c.csv"]
+    files = {name: f"{header}\n{line},CUST_1,700,1,1,0,0,X,2024-11-30\n" for line, name in enumerate(names)}
+    write_files(folder, {**files, "_README": "not a report", "loaded_on=2024-12-02/_SUCCESS": "done"})
+    first, second = dt.date(2024, 12, 1), dt.date(2024, 12, 2)
+    assert rows_of(read_bureau_files(spark, folder), "line_id", "loaded_on") == [(0, first), (1, first), (2, second)]

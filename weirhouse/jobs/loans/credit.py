@@ -1,21 +1,30 @@
 """Credit bureau reports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import first_per_key, last_per_key
+from weirhouse.sources.files import holds_data, list_files, with_hidden_files
 from weirhouse.sources.formats import CSV
 
-BUREAU_SCHEMA = """
+_LINE_SCHEMA = """
     line_id bigint, customer_id string, credit_score int, total_accounts int, active_loans int, past_defaults int,
-    enquiries_last_6m int, bureau_source string, report_date date, loaded_on date
+    enquiries_last_6m int, bureau_source string, report_date date
 """
+BUREAU_SCHEMA = f"{_LINE_SCHEMA}, loaded_on date"
 
 
 def read_bureau_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the bureaus' CSV files, which lie in daily folders ``loaded_on=yyyy-MM-dd``."""
-    return CSV.read(spark, folder, BUREAU_SCHEMA, strict=True)
+    """The lines of the bureaus' CSV files, whatever their names, in daily folders ``loaded_on=yyyy-MM-dd``."""
+
+    def scan(copies: str, file_path: Column) -> DataFrame:
+        lines = CSV.read(spark, copies, _LINE_SCHEMA, strict=True, recursiveFileLookup=True)
+        return lines.withColumn("loaded_on", F.regexp_extract(file_path, "^loaded_on=([^/]*)/", 1).try_cast("date"))
+
+    visible = CSV.read(spark, folder, BUREAU_SCHEMA, strict=True)
+    daily_files = list_files(spark, folder).where(holds_data() & F.col("file_path").startswith("loaded_on="))
+    return with_hidden_files(visible, daily_files, folder, scan)
 
 
 def credit_profiles(lines: DataFrame) -> DataFrame:
