@@ -17,17 +17,29 @@ from weirhouse.llm.tables import attach, let, stored_result
 from weirhouse.operators.combine import join_skewed, stack
 from weirhouse.plans.workspace import materialise
 
-# A character that matches one of these classes is replaced by one from the alphabet beside it.
+# A character is replaced by one from the alphabet beside the first of these classes that it matches.
 _DIGITS = {r"\d": "0123456789"}
 _HEX_DIGITS = {**_DIGITS, "[a-f]": "abcdef"}
+_LATIN_CONSONANTS = "bcdfghjklmnprstvwz"
 _LETTERS_AND_DIGITS = {
     **_DIGITS,
+    "[aeiouà-æè-ïò-öù-ü]": "aeiou",
+    r"\p{IsLatin}": _LATIN_CONSONANTS,
     "[аеёиоуыэюя]": "аеиоу",
     r"\p{IsCyrillic}": "бвгдзклмнпрст",
     "[αάεέηήιίοόυύωώ]": "αεηιο",
     r"\p{IsGreek}": "βγδκλμνπρτφχ",
-    "[aeiouà-æè-ïò-öù-ü]": "aeiou",
-    r"\p{L}": "bcdfghjklmnprstvwz",
+    r"\p{IsArmenian}": "աբգդեիլկմնոստր",
+    r"\p{IsGeorgian}": "აბგდეიკლმნორს",
+    r"\p{IsHebrew}": "אבגדהוילמנרשת",
+    r"\p{IsArabic}": "ابتحدرسعلمنوي",
+    r"[\p{IsDevanagari}&&\p{L}]": "कगजतदनपबमरलवस",
+    r"[\p{IsThai}&&\p{L}]": "กคชดตทนบพมรลวส",
+    r"\p{IsHan}": "安东芳国海华建金林明平山文云",
+    r"\p{IsHiragana}": "あかきこさしたとなはまみゆり",
+    r"\p{IsKatakana}": "アカキコサシタトナハマミユリ",
+    r"\p{IsHangul}": "경미민서성수영우은정준지현호",
+    r"\p{L}": _LATIN_CONSONANTS,
 }
 
 # What a surrogate keeps of the original, as it tells the type or the gender but not the person.
