@@ -24,14 +24,51 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Forms of address that stand before a name.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# The last word of a street's name.
+_STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
+
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 
+_HEX = r"\p{XDigit}"
+_IPV4 = rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
+# Only global, private and link-local addresses that have a digit, so that names in code such as feed::add stay.
+_IPV6 = (
+    rf"(?={_HEX}{{4}}:)(?=[a-fA-F:]{{0,38}}+\d)(?i:[23]...|f[cd]..|fe80)"
+    rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
+)
+_IBANS = [rf"(?:{'|'.join(codes.split())})\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items()]
+
 # What each kind of entity looks like, in the order in which they are tried.
 _SHAPES = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "ip_address": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ip_address": f"{_IPV4}|{_IPV6}",
+    "mac_address": (
+        rf"(?={_HEX}{{2}}[:-])(?=[a-fA-F:-]{{0,16}}+\d)(?<!\b{_HEX}{{2}}[:-])"
+        rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]{_HEX}{{2}}\b)"
+    ),
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})",
+    "street_address": rf"[1-9]\d{{0,4}}[A-Za-z]? (?:{_NAME_WORD} ){{1,3}}?(?:{'|'.join(_STREET_TYPES)})",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "phone": (
@@ -80,7 +117,7 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """``email``, ``ip_address``, ``national_id``, ``card``, ``phone``, ``secret`` or ``name``."""
+    """The kind whose shape the mention has, such as ``email`` or ``iban``; otherwise ``secret`` or ``name``."""
     shapes = {**_SHAPES, "secret": rf"{_PREFIXED_SECRET}|\D*+\d.*"}
     kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes.items())
     return F.coalesce(*kinds, F.lit("name"))
@@ -91,11 +128,17 @@ def is_number(kind: Column) -> Column:
     return kind.isin("national_id", "card", "phone")
 
 
+def is_code(kind: Column) -> Column:
+    """Whether entities of this kind are nothing but their letters and digits, however those are grouped."""
+    return kind.isin("iban", "mac_address")
+
+
 def identity_of(mention: Column, kind: Column) -> Column:
-    """What all mentions of one entity have in common: no case, no grouping of digits and no country code."""
+    """What all mentions of one entity have in common: no case, no grouping and no dialling code."""
     digits = F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)|\D", "")
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(is_number(kind), digits)
+        .when(is_code(kind), F.lower(F.regexp_replace(mention, r"\W", "")))
         .otherwise(F.lower(mention))
     )

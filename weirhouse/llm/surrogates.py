@@ -44,15 +44,18 @@ _LETTERS_AND_DIGITS = {
 
 # What a surrogate keeps of the original, as it tells the type or the gender but not the person.
 _KEPT_START = r"^(?:akia|gh[pousr]_)"
-_KEPT_NAME_END = r"(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|ος|ης|ας|ου|sk[ia]|ová|dóttir|sson)$"
+_KEPT_NAME_END = r"(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|ος|ης|ας|ου|sk[ia]|ová|dóttir|sson|[ao]|[ая]|[αη])$"
 _KEPT_EMAIL_END = r"\.\p{L}+$"
+_KEPT_STREET_END = r" \p{L}+$"
 
 # How many values are drawn in each pass for an entity that has no surrogate yet.
 _DRAWS = (1, 8, 64, 64)
 
 
 def replace_entities(documents: DataFrame, key: str, *, text: str = "text", kinds_into: str | None = None) -> DataFrame:
-    """Replace names, e-mail and IPv4 addresses, phone, card and national id numbers and credentials in ``text``.
+    """Replace the personal data and credentials in ``text``.
+
+    That is names; street, e-mail, IP and MAC addresses; and phone, card, bank account and national id numbers.
 
     A surrogate keeps its mention's case and separators. It differs from the original and from every other entity of
     the corpus, except that common given names trade places within their script and gender. If a form is so short
@@ -147,9 +150,14 @@ def _drawn(kind: Column, identity: Column, seed: Column) -> Column:
     """A random identity of the same kind and form."""
     is_hex = identity.rlike("^[0-9a-f-]++$")
     number = _scrambled(identity, seed, _DIGITS, start="^.")
+    account = _scrambled(identity, seed, _LETTERS_AND_DIGITS, start="^..")
+    street = _scrambled(identity, seed, _LETTERS_AND_DIGITS, start="^.", end=_KEPT_STREET_END)
     return (
         F.when(kind == "card", let(number, _with_check_digit))
         .when(entities.is_number(kind), number)
+        .when(kind == "iban", let(account, _with_iban_check_digits))
+        .when(kind == "street_address", street)
+        .when((kind == "ip_address") & identity.contains(":"), _scrambled(identity, seed, _HEX_DIGITS, start="^.{4}"))
         .when(kind == "ip_address", _drawn_address(identity, seed))
         .when(kind == "email", _scrambled(identity, seed, _LETTERS_AND_DIGITS, end=_KEPT_EMAIL_END))
         .when(kind == "name", _scrambled(identity, seed, _LETTERS_AND_DIGITS, end=_KEPT_NAME_END))
@@ -200,20 +208,33 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 
+def _with_iban_check_digits(account: Column) -> Column:
+    """The bank account number with the two digits after its country set by the modulo 97 rule."""
+
+    def carried(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    country, domestic = F.left(account, F.lit(2)), F.substr(account, F.lit(5))
+    remainder = F.aggregate(F.split(F.concat(domestic, country, F.lit("00")), ""), F.lit(0), carried)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), domestic)
+
+
 def _written_like(mention: Column, surrogate: Column, kind: Column) -> Column:
     """The surrogate with the mention's country code and separators, or in its case."""
     digits = F.regexp_replace(mention, r"\D", "")
     country_code = F.left(digits, F.length(digits) - F.length(surrogate))
     grouped = _interleaved(F.split(mention, r"\d"), F.split(F.concat(country_code, surrogate), ""))
+    separated = _interleaved(F.split(mention, r"\w"), F.split(surrogate, ""))
+    spelled = F.when(entities.is_code(kind), separated).otherwise(surrogate)
     cased = F.zip_with(
         F.split(mention, ""),
-        F.split(surrogate, ""),
+        F.split(spelled, ""),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     return (
         F.when(surrogate.startswith("["), surrogate)
         .when(entities.is_number(kind), grouped)
-        .when(mention == F.upper(mention), F.upper(surrogate))
+        .when(mention == F.upper(mention), F.upper(spelled))
         .otherwise(F.array_join(cased, ""))
     )
 
