@@ -84,6 +84,19 @@ def test_every_symbol_gets_a_folder_in_one_write_and_a_filter_skips_the_others(s
     assert rows_of(chosen, "msg_offset") == [(7,)] and re.search("PartitionFilters: .*symbol.*S7", plan_of(chosen))
 
 
+def test_the_load_leaves_the_symbol_folders_to_the_executors_and_a_rerun_replaces_its_date(spark, folder):
+    inbox, symbols = Inbox(spark, folder, MESSAGE_SCHEMA), ["", "A/B", "a"]
+    inbox.deliver(bar(9, SECOND), *(bar(offset, FIRST, symbol=symbol) for offset, symbol in enumerate(symbols)))
+    with mock.patch.object(FileFormat, "read", autospec=True, side_effect=FileFormat.read) as read:
+        table = bars.run_price_job(inbox.stream, folder)
+    assert not any("/metrics" in str(call.args[2]) for call in read.call_args_list)
+    assert rows_of(table, "symbol") == [("",), ("A",), ("A/B",), ("a",)]
+
+    bars.store_daily_metrics(spark, f"{folder}/landing", f"{folder}/metrics", [FIRST])
+    assert rows_of(spark.read.parquet(f"{folder}/metrics"), "msg_offset") == [(0,), (1,), (2,), (9,)]
+    assert [path.name for path in Path(folder).glob("metrics/_*/*/*")] == [f"run_date={FIRST}"]
+
+
 def test_landed_files_do_not_multiply_with_the_tasks_that_read_the_input(spark, folder, tick_inbox):
     for tick_id in range(4):
         tick_inbox.deliver(tick("10:00:00", tick_id=tick_id))

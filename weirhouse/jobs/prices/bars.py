@@ -6,6 +6,7 @@ batch that mentions a day wins.
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from weirhouse.operators.combine import join_skewed
 from weirhouse.operators.dedup import last_per_key
 from weirhouse.plans.workspace import cached, materialise, temporary_steps
 from weirhouse.sources.formats import CSV, PARQUET
-from weirhouse.sources.layout import as_folder_name, dealt_by_range, from_folder_name, gathered_by, with_time_folders
+from weirhouse.sources.layout import as_folder_name, from_folder_name, gathered_by, with_time_folders
+from weirhouse.sources.small_folders import read_small_folders, write_small_folders
 from weirhouse.streaming.sinks import Stream, start_batches
 from weirhouse.streaming.topics import POSITION, decode_topic
 from weirhouse.warehouse.edits import upsert_rows
@@ -101,7 +103,8 @@ def with_daily_metrics(bars: DataFrame) -> DataFrame:
 def store_daily_metrics(spark: SparkSession, landing: str, metrics: str, run_dates: Sequence[dt.date]) -> list[dt.date]:
     """Add daily metrics to the landed bars of these run dates, and return the dates that had data.
 
-    All dates go through one write, into a folder for each run date and symbol. No other folder is touched.
+    All dates go through one write, into a folder for each run date and symbol. Each date is then put in place whole,
+    and its earlier output, if any, is kept under ``_replaced``. No other date is touched.
     """
     landed = landed_dates(spark, landing)
     for run_date in sorted(set(run_dates) - landed.keys()):
@@ -113,21 +116,34 @@ def store_daily_metrics(spark: SparkSession, landing: str, metrics: str, run_dat
     sources = [f"{landing}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in with_data]
     bars = materialise(CSV.read(spark, sources, _LANDED_SCHEMA, strict=True, recursiveFileLookup=True), "bars")
     rows = with_daily_metrics(bars).withColumns({"run_date": F.col("batch_date"), "symbol": as_folder_name("symbol")})
-    PARQUET.replace_folders(dealt_by_range(rows, *_METRICS_FOLDERS), metrics, _METRICS_FOLDERS)
-    files = FileSystem(spark, metrics)
-    for marker in (f"{_run_folder(metrics, run_date)}/_SUCCESS" for run_date in with_data):
-        if not files.exists(marker):
-            files.create_text(marker, "", draft=f"{marker}.draft")
+    files, attempt = FileSystem(spark, metrics), uuid.uuid4().hex
+    draft = f"{metrics}/_draft-{attempt}"
+    try:
+        write_small_folders(rows, draft, _METRICS_FOLDERS)
+        for name in map(_run_name, with_data):
+            _publish(files, f"{draft}/{name}", f"{metrics}/{name}", f"{metrics}/_replaced/{attempt}/{name}")
+    finally:
+        files.remove(draft)
     return with_data
 
 
-def read_daily_metrics(spark: SparkSession, metrics: str, run_dates: Sequence[dt.date]) -> DataFrame:
-    """The bars of these run dates with their metrics. It is an error if a date's output is missing or unfinished."""
-    folders = [_run_folder(metrics, run_date) for run_date in run_dates]
+def read_daily_metrics(
+    spark: SparkSession, metrics: str, run_dates: Sequence[dt.date], *, in_bulk: bool = False
+) -> DataFrame:
+    """The bars of these run dates with their metrics. It is an error if a date's output is missing or unfinished.
+
+    A filter on ``symbol`` skips the other folders. ``in_bulk`` reads the same files without that, but lists them on the
+    executors and is much faster where all symbols are wanted.
+    """
+    names = [_run_name(run_date) for run_date in run_dates]
+    folders = [f"{metrics}/{name}" for name in names]
     files = FileSystem(spark, metrics)
     if unfinished := [folder for folder in folders if not files.exists(f"{folder}/_SUCCESS")]:
         raise FileNotFoundError(f"There are no finished metrics in {', '.join(unfinished)}.")
-    stored = PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics)
+    if in_bulk:
+        stored = read_small_folders(spark, metrics, names, _METRICS_SCHEMA, _METRICS_FOLDERS)
+    else:
+        stored = PARQUET.read(spark, folders, _METRICS_SCHEMA, basePath=metrics)
     return stored.withColumn("symbol", from_folder_name("symbol"))
 
 
@@ -154,9 +170,18 @@ def run_price_job(messages: Stream, folder: str, run_dates: Sequence[dt.date] |
         landed = landed_dates(spark, landing)
         pending = {day: delivery for day, delivery in landed.items() if loaded is None or delivery > loaded}
     with_data = store_daily_metrics(spark, landing, metrics, run_dates or list(pending))
-    load_daily_prices(read_daily_metrics(spark, metrics, with_data), table, max(pending.values(), default=None))
+    stored = read_daily_metrics(spark, metrics, with_data, in_bulk=True)
+    load_daily_prices(stored, table, max(pending.values(), default=None))
     return table.read()
 
 
-def _run_folder(metrics: str, run_date: dt.date) -> str:
-    return f"{metrics}/run_date={run_date}"
+def _publish(files: FileSystem, draft: str, target: str, replaced: str) -> None:
+    files.create_text(f"{draft}/_SUCCESS", "", draft=f"{draft}/_SUCCESS.draft")
+    if files.exists(target):
+        files.make_folder(replaced.rpartition("/")[0])
+        files.rename(target, replaced)
+    files.rename(draft, target)
+
+
+def _run_name(run_date: dt.date) -> str:
+    return f"run_date={run_date}"

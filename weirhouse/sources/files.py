@@ -12,7 +12,7 @@ import itertools
 import os
 import posixpath
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Annotated, Any
 from urllib.parse import quote
 
@@ -74,14 +74,17 @@ def relative_path(spark: SparkSession, folder: str, *, of_copies: bool = False)
     return F.expr(relative_path_sql(spark, folder, of_copies=of_copies))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``file_size`` and epoch ``modified_second`` of all files, empty and hidden ones too."""
+def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    """``file_path``, ``file_size`` and epoch ``modified_second`` of all files, empty and hidden ones too.
+
+    If ``subfolders`` are given, only those are opened.
+    """
     root = FileSystem(spark, folder).qualified(folder)
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        return _map_records(entries, lambda rows: _open_folders(rows, *_locate(root), recursive), _ENTRY_SCHEMA)
+        return _map_records(entries, lambda rows: _open_folders(rows, *locate(root), recursive), _ENTRY_SCHEMA)
 
-    entries = literal_table(spark, [("", None, None, True)], _ENTRY_SCHEMA)
+    entries = literal_table(spark, [(subfolder, None, None, True) for subfolder in subfolders], _ENTRY_SCHEMA)
     for _ in range(_DEALT_LEVELS):
         entries = _dealt_out(opened(entries, recursive=False))
     return opened(entries, recursive=True).drop("is_folder")
@@ -92,11 +95,11 @@ def copy_hidden_files(files: DataFrame, folder: str, copies: str) -> bool:
     source, target = (FileSystem(files.sparkSession, path).qualified(path) for path in (folder, copies))
 
     def copy(rows: Iterator[Record]) -> None:
-        (source_store, source_base), (target_store, target_base) = _locate(source), _locate(target)
+        (source_store, source_base), (target_store, target_base) = locate(source), locate(target)
         for row in rows:
             arrow_fs.copy_files(
-                _inside(source_base, row["file_path"]),
-                _prepared(target_store, target_base, "-" + row["file_path"].replace("/", "/-")),
+                inside(source_base, row["file_path"]),
+                prepared(target_store, target_base, "-" + row["file_path"].replace("/", "/-")),
                 source_filesystem=source_store,
                 destination_filesystem=target_store,
             )
@@ -136,9 +139,9 @@ def first_lines(files: DataFrame, folder: str) -> DataFrame:
     root = FileSystem(files.sparkSession, folder).qualified(folder)
 
     def read(rows: Iterator[Record]) -> Iterator[Record]:
-        store, base = _locate(root)
+        store, base = locate(root)
         for row in rows:
-            with io.BufferedReader(store.open_input_stream(_inside(base, row["file_path"]))) as stream:
+            with io.BufferedReader(store.open_input_stream(inside(base, row["file_path"]))) as stream:
                 while (line := stream.readline(_MAX_LINE_BYTES)).isspace():
                     continue
             yield {**row, "line": line.decode("utf-8-sig", "replace").rstrip("\r\n")}
@@ -153,9 +156,9 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
     root = target.qualified(folder)
 
     def write(rows: Iterator[Record]) -> None:
-        store, base = _locate(root)
+        store, base = locate(root)
         for row in rows:
-            with store.open_output_stream(_prepared(store, base, row["file_path"])) as stream:
+            with store.open_output_stream(prepared(store, base, row["file_path"])) as stream:
                 stream.write(row["file_text"].encode())
 
     _on_executors(files.select("file_path", "file_text"), write)
@@ -166,11 +169,11 @@ def move_files(files: DataFrame, source_folder: str, target_folder: str) -> None
     source, target = (FileSystem(files.sparkSession, path).qualified(path) for path in (source_folder, target_folder))
 
     def move(rows: Iterator[Record]) -> None:
-        (store, source_base), (_, target_base) = _locate(source), _locate(target)
+        (store, source_base), (_, target_base) = locate(source), locate(target)
         for row in rows:
-            path = _inside(source_base, row["file_path"])
+            path = inside(source_base, row["file_path"])
             if store.get_file_info(path).is_file:
-                store.move(path, _prepared(store, target_base, row["target_path"]))
+                store.move(path, prepared(store, target_base, row["target_path"]))
 
     _on_executors(files.select("file_path", "target_path"), move)
 
@@ -211,7 +214,7 @@ def _open_folders(
 
 def _children(store: arrow_fs.FileSystem, base: str, folder: str) -> Iterator[Record]:
     """A mounted folder is read entry by entry; other stores give one folder's entries at once."""
-    path = _inside(base, folder)
+    path = inside(base, folder)
     if isinstance(store, arrow_fs.LocalFileSystem) and os.path.isdir(path):
         found = (store.get_file_info(entry.path) for entry in os.scandir(path))
     else:
@@ -225,21 +228,23 @@ def _children(store: arrow_fs.FileSystem, base: str, folder: str) -> Iterator[Re
         }
 
 
-def _locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+def locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The store through which a task reaches a path, and the path within that store."""
     scheme, _, rest = qualified_path.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def _inside(base: str, relative: str) -> str:
+def inside(base: str, relative: str) -> str:
+    """The full path of an entry, which must lie below ``base``."""
     if relative.startswith("/") or ".." in relative.split("/"):
         raise ValueError(f"The path {relative!r} leads out of its folder.")
     return f"{base}/{relative}".rstrip("/")
 
 
-def _prepared(store: arrow_fs.FileSystem, base: str, relative: str) -> str:
+def prepared(store: arrow_fs.FileSystem, base: str, relative: str) -> str:
     """The full path of a file that is about to be written, with its folder made."""
-    path = _inside(base, relative)
+    path = inside(base, relative)
     store.create_dir(posixpath.dirname(path))
     return path
