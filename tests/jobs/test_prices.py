@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from tests.support import Inbox, at, forget_last_commit, message, plan_of, records, rows_of, stop_before_writing
-from weirhouse.jobs.prices import bars, coins, tick_metrics, ticks
+from weirhouse.jobs.prices import bars, coins, queries, tick_metrics, ticks
 from weirhouse.plans.literals import literal_table
 from weirhouse.sources.formats import CSV, FileFormat
 from weirhouse.sources.tables import stream_parquet
@@ -97,6 +97,18 @@ def test_the_load_leaves_the_symbol_folders_to_the_executors_and_a_rerun_replace
     assert [path.name for path in Path(folder).glob("metrics/_*/*/*")] == [f"run_date={FIRST}"]
 
 
+def test_all_daily_metrics_are_returned_without_the_session_listing_their_files(spark, folder):
+    messages = (bar(number, FIRST, symbol=f"S{number % 2}", volume=number) for number in range(3))
+    records(spark, MESSAGE_SCHEMA, *messages).write.parquet(f"{folder}/topic_messages.parquet")
+    metrics = queries.stock_daily_metrics(spark, folder)
+    assert metrics.inputFiles() == []
+    assert rows_of(metrics, "msg_offset", "run_date", "symbol", "daily_volume") == [
+        (0, FIRST, "S0", 2),
+        (1, FIRST, "S1", 1),
+        (2, FIRST, "S0", 2),
+    ]
+
+
 def test_landed_files_do_not_multiply_with_the_tasks_that_read_the_input(spark, folder, tick_inbox):
     for tick_id in range(4):
         tick_inbox.deliver(tick("10:00:00", tick_id=tick_id))

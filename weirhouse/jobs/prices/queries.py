@@ -22,7 +22,7 @@ def stock_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "bars")
     landing, metrics = _land_bars(spark, data_dir, folder), f"{folder}/metrics"
     run_dates = bars.store_daily_metrics(spark, landing, metrics, list(bars.landed_dates(spark, landing)))
-    stored = bars.read_daily_metrics(spark, metrics, run_dates)
+    stored = bars.read_daily_metrics(spark, metrics, run_dates, in_bulk=True)
     return stored.select(*POSITION, "run_date", "symbol", "date", *bars.METRICS)
 
 
