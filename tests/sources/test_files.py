@@ -1,7 +1,9 @@
 import gzip
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, write_files
 from weirhouse.plans.literals import literal_table
@@ -21,6 +23,18 @@ def test_a_gz_name_is_compressed(spark, folder):
     assert gzip.decompress(Path(folder, "a.gz").read_bytes()) == b"text"
 
 
+def test_a_task_gets_a_bounded_share_of_the_texts_however_few_cores_there_are(spark, folder):
+    files = spark.range(400).selectExpr("concat(id, '.gz') AS file_path", "repeat('x', 100000) AS file_text")
+    with (
+        mock.patch.object(type(spark.sparkContext), "defaultParallelism", 1),
+        mock.patch.object(type(files), "mapInArrow", autospec=True, side_effect=type(files).mapInArrow) as in_python,
+    ):
+        write_whole_files(files, folder)
+    shares = in_python.call_args.args[0].groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("file_text")))
+    assert max(size for _, size in shares.collect()) < 12_000_000
+    assert [len(gzip.decompress(path.read_bytes())) for path in Path(folder).iterdir()] == [100_000] * 400
+
+
 def test_a_path_cannot_lead_out_of_the_folder(spark, folder):
     with pytest.raises(Exception, match="leads out of its folder"):
         write_whole_files(literal_table(spark, [("../a", "")], "file_path string, file_text string"), f"{folder}/in")

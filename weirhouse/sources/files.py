@@ -9,6 +9,7 @@ other systems choose the names, such files are copied under plain ones and read
 
 import io
 import itertools
+import math
 import os
 import posixpath
 import sys
@@ -42,6 +43,7 @@ _ENTRY_SCHEMA = "file_path string, file_size bigint, modified_second bigint, is_
 # The folders of so many levels are dealt out anew among the tasks. Deeper ones are opened where they are found.
 _DEALT_LEVELS = 3
 _ROWS_PER_BATCH = 5_000
+_TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 _MAX_LINE_BYTES = 1024 * 1024
 
 _HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))"
@@ -150,7 +152,10 @@ def first_lines(files: DataFrame, folder: str) -> DataFrame:
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``file_text`` at its ``file_path``, compressed if the name ends in ``.gz``."""
+    """Write each row's ``file_text`` at its ``file_path``, compressed if the name ends in ``.gz``.
+
+    A task gets thousands of rows at once, so the texts are measured first and dealt out a few megabytes to a task.
+    """
     target = FileSystem(files.sparkSession, folder)
     target.make_folder(folder)
     root = target.qualified(folder)
@@ -161,7 +166,8 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
             with store.open_output_stream(prepared(store, base, row["file_path"])) as stream:
                 stream.write(row["file_text"].encode())
 
-    _on_executors(files.select("file_path", "file_text"), write)
+    text_bytes = files.agg(F.sum(F.octet_length("file_text"))).first()[0] or 0
+    _on_executors(files.select("file_path", "file_text"), write, math.ceil(text_bytes / _TEXT_BYTES_PER_TASK))
 
 
 def move_files(files: DataFrame, source_folder: str, target_folder: str) -> None:
@@ -178,9 +184,9 @@ def move_files(files: DataFrame, source_folder: str, target_folder: str) -> None
     _on_executors(files.select("file_path", "target_path"), move)
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
+def _dealt_out(files: DataFrame, min_tasks: int = 1) -> DataFrame:
     """Spread by path, because the cost is per file."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return files.repartition(max(min_tasks, files.sparkSession.sparkContext.defaultParallelism), "file_path")
 
 
 def _map_records(rows: DataFrame, change: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
@@ -194,9 +200,9 @@ def _map_records(rows: DataFrame, change: Callable[[Iterator[Record]], Iterable[
     return rows.mapInArrow(run, schema)
 
 
-def _on_executors(files: DataFrame, action: Callable[[Iterator[Record]], None]) -> None:
+def _on_executors(files: DataFrame, action: Callable[[Iterator[Record]], None], min_tasks: int = 1) -> None:
     """Run an action that is safe to repeat over all rows."""
-    done = _map_records(_dealt_out(files), lambda rows: action(rows) or (), "file_path string")
+    done = _map_records(_dealt_out(files, min_tasks), lambda rows: action(rows) or (), "file_path string")
     done.write.format("noop").mode("append").save()
 
 
