@@ -1,10 +1,11 @@
 import gzip
+import re
 import uuid
 from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, write_files
+from tests.support import plan_of, rows_of, write_files
 from weirhouse.jobs.loads.route_catalog import import_routes, top_destinations
 from weirhouse.sources.catalog import create_database, drop_external_table
 from weirhouse.sources.crawler import crawl
@@ -78,6 +79,31 @@ def test_crawler_binds_each_file_by_its_own_header_and_counts_what_it_cannot_rea
     assert rows_of(spark.table(f"{database}.sales_json")) == [(10, "2"), (11, "2")]
 
 
+def test_a_long_file_with_a_narrower_header_keeps_every_record(spark, folder, database):
+    records = "\r\n".join(f'"one, ""two""\nthree",{number}' + "\r\n" * (number % 2) for number in range(30_001))
+    write_files(f"{folder}/lake/notes", {"narrow.csv": f"note,id\r\n{records}", "wide.csv": "note,id,extra\n"})
+    assert rows_of(crawl(spark, f"{folder}/lake", database), "row_count", "unreadable") == [(30_001, 0)]
+    assert sorted(row.id for row in spark.table(f"{database}.notes").collect()) == list(range(30_001))
+
+
+def test_headers_of_any_width_share_one_scan(spark, folder, database):
+    # The short and long records are made up for the test.
+    files = {
+        "one.csv": "a\n1\n1,\n",
+        "two.csv": "b,a\n,2\nshort\n1,2,3\n1,2,3,4\n",
+        "four.csv": 'a,b,c,d\n3,"x\ny",,\n4,,,5\n1,2\n1,2,3,4,\n',
+    }
+    write_files(f"{folder}/lake/sales", files)
+    write_files(f"{folder}/lake/unnamed", {"a.csv": ",\n1,2\n3\n"})
+    assert rows_of(crawl(spark, f"{folder}/lake", database), "table_name", "columns", "row_count", "unreadable") == [
+        ("sales", "a:int, b:string, c:string, d:int", 4, 6),
+        ("unnamed", "", 1, 1),
+    ]
+    sales = spark.table(f"{database}.sales")
+    assert len(re.findall(r"\(\d+\) Scan csv", plan_of(sales))) == 1
+    assert rows_of(sales, "a", "b", "d") == [(1, None, None), (2, None, None), (3, "x\ny", None), (4, None, 5)]
+
+
 def test_a_filter_on_a_crawled_partition_opens_no_other_file(spark, folder, database):
     write_files(folder, {f"lake/sales/day={day}/a.csv.gz": gzip.compress(b"id\n1\n") for day in (1, 2)})
     crawl(spark, f"{folder}/lake", database)

@@ -1,5 +1,6 @@
 """Discovering the tables in a lake: each top-level folder's formats, columns and partitions go into the catalog."""
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,11 @@ from weirhouse.sources.lake_formats import READERS, FileSet, Reading
 # Data files lie in folders with plain names. Markers and unfinished uploads such as x.json.tmp do not match.
 _DATA_FILE = rf"\A(?:[^_./][^/]*/)+[^/]*\.({'|'.join(READERS)})(?:\.gz)?\z"
 
+# Spark reckons 4 MB for opening a file, so that a lake of small files would take a task for every handful of them.
+_BYTES_PER_TASK = 16 * 1024 * 1024
+_OPENING_BYTES = 16 * 1024
+_MAX_TASKS = 2**31 - 1
+
 _REPORT_SCHEMA = """
     database string, table_name string, folder string, file_format string, columns string, partition_columns string,
     partitions bigint, data_files bigint, skipped_files bigint, row_count bigint, unreadable bigint, action string
@@ -35,6 +41,7 @@ class _Layout(NamedTuple):
     partitions: int
     data_files: int
     hidden_files: int
+    largest_file: int
     skipped_files: int
     table_name: str
 
@@ -53,6 +60,11 @@ class _Layout(NamedTuple):
         """What the paths of these files look like below the folder."""
         return "^" + "".join(f"{re.escape(level)}[^/]*/" if level else "[^/=]*/" for level in self.levels) + "[^/]*$"
 
+    def scan_tasks(self, cores: int) -> int:
+        """Enough tasks for all cores, and to bound even the one that gets the largest files."""
+        needed = math.ceil(self.data_files * (self.largest_file + _OPENING_BYTES) / _BYTES_PER_TASK)
+        return min(max(needed, cores), _MAX_TASKS)
+
 
 @temporary_steps()
 def crawl(spark: SparkSession, lake: str, database: str) -> DataFrame:
@@ -79,6 +91,7 @@ def _classified(files: DataFrame) -> DataFrame:
     return files.where(F.size(parts) > 1).select(
         parts[0].alias("folder"),
         F.split("file_path", "/", 2)[1].alias("file_path"),
+        "file_size",
         F.when(holds_data(), extension).alias("extension"),
         F.when(F.size(subfolders) > 0, subfolders).alias("partition"),
         F.transform(subfolders, lambda name: F.regexp_extract(name, "^[^=]*=", 0)).alias("levels"),
@@ -86,7 +99,7 @@ def _classified(files: DataFrame) -> DataFrame:
 
 
 def _layouts(files: DataFrame) -> Iterator[_Layout]:
-    counts = [F.count_distinct("partition"), F.count("*").alias("files"), F.count_if(is_hidden())]
+    counts = [F.count_distinct("partition"), F.count("*").alias("files"), F.count_if(is_hidden()), F.max("file_size")]
     kind = ["folder", "extension", "levels"]
     kinds = files.groupBy(*kind).agg(*counts).orderBy(F.desc("files"), *kind).collect()
     skipped, names = {}, set()
@@ -111,15 +124,15 @@ def _crawl_layout(all_files: DataFrame, lake: str, database: str, layout: _Layou
     copies = f"{own_folder}/hidden" if layout.hidden_files else None
     if copies:
         copy_hidden_files(files, folder, copies)
-    file_set = FileSet(files, folder, copies, layout.extension, layout.path_pattern, view, own_folder)
+    tasks = layout.scan_tasks(spark.sparkContext.defaultParallelism)
+    file_set = FileSet(files, folder, copies, layout.extension, layout.path_pattern, view, own_folder, tasks)
     before = _columns_of(spark, view)
     reading = READERS[layout.extension](file_set)
     after = _register(spark, view, reading, layout) if reading.columns else []
     columns = ", ".join(f"{name}:{kind}" for name, kind in after if name not in layout.partition_columns)
-    records = spark.sql(f"SELECT count(record), count(*) - count(record) FROM ({reading.records})").first()
     described = layout.table_name, layout.folder, reading.label, columns, ", ".join(layout.partition_columns)
     file_counts = layout.partitions, layout.data_files, layout.skipped_files
-    return database, *described, *file_counts, *records, _action(before, after)
+    return database, *described, *file_counts, *reading.counts, _action(before, after)
 
 
 def _register(spark: SparkSession, view: str, reading: Reading, layout: _Layout) -> list[tuple[str, str]]:

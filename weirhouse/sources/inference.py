@@ -5,6 +5,7 @@ Spark's own inference for records that span lines handles the files one by one,
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,18 @@ _DELIMITERS = (",", "\t", "|", ";")
 _TEXT_CANDIDATES = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz")
 
 
+class Counts(NamedTuple):
+    """How many records could be read, and how many could not."""
+
+    readable: int
+    unreadable: int
+
+
+def count_records(records: DataFrame) -> Counts:
+    """The counts of the column ``record``, which is null if unreadable."""
+    return Counts(*records.agg(F.count("record"), F.count("*") - F.count("record")).first())
+
+
 def header_of(line: Column) -> Column:
     """The ``delimiter`` that cuts a header line into the most ``names``, and those, trimmed and in lower case."""
 
@@ -45,14 +58,22 @@ def json_columns(records: DataFrame) -> T.StructType:
     return _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if found else T.StructType()
 
 
-def text_columns(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """For arrays of text in ``record``, the narrowest type of each place that loses nothing, not even leading zeros."""
-    text = F.col("text")
-    cells = records.select(F.posexplode("record").alias("position", "text")).dropna().distinct()
+def text_columns(records: DataFrame, names: Sequence[str]) -> tuple[dict[str, str], Counts]:
+    """For arrays of text in ``record``, the narrowest type of each place that loses nothing, not even leading zeros.
+
+    The records are counted in the same pass.
+    """
+    text, record = F.col("text"), F.col("record").cast("array<string>")
+    cells = records.select(record.isNotNull().alias("is_readable"), F.posexplode_outer(record).alias("place", "text"))
+    values = cells.groupBy(*cells.columns).count()
     fits = [parse(text, kind).isNotNull() & ~text.rlike(r"\A0\d") for kind in _TEXT_CANDIDATES]
-    narrowest = F.coalesce(*(F.when(F.bool_and(fit), kind) for kind, fit in zip(_TEXT_CANDIDATES, fits)))
-    types = dict(cells.groupBy("position").agg(narrowest).collect())
-    return {name: types.get(position) or "string" for position, name in enumerate(names)}
+    all_fit = [F.bool_and(F.when(text.isNotNull(), fit)) for fit in fits]
+    narrowest = F.coalesce(*(F.when(fit, kind) for kind, fit in zip(_TEXT_CANDIDATES, all_fit)))
+    places = values.groupBy("is_readable", "place").agg(narrowest, F.sum("count")).collect()
+    types = {place: kind for _, place, kind, _ in places}
+    found = {is_readable: number for is_readable, _, _, number in places}
+    counts = Counts(found.get(True, 0), found.get(False, 0))
+    return {name: types.get(place) or "string" for place, name in enumerate(names)}, counts
 
 
 def _readable(inferred: T.DataType) -> T.DataType:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.columns import Schema, quoted, sql_literal
 from weirhouse.operators.json_decoding import whole_json_sql
@@ -14,13 +15,17 @@ from weirhouse.sources.catalog import declare_external_table
 from weirhouse.sources.files import first_lines, relative_path_sql
 from weirhouse.sources.formats import FORMATS, PARQUET, QUOTED_CSV, TEXT, UNREADABLE, FileFormat, with_unreadable
 
+# The parser takes a new buffer for every file, by default of a million characters.
+_DELIMITED = QUOTED_CSV.with_options(inputBufferSize=128 * 1024)
+
 
 class Reading(NamedTuple):
-    """A query of ``file_path`` and ``record``, which is null if unreadable, and the SQL of each column by name."""
+    """A query of ``file_path`` and ``record``, null if unreadable; the SQL of each column by name; and the counts."""
 
     label: str
     records: str
     columns: Mapping[str, str]
+    counts: inference.Counts
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,7 @@ class FileSet:
     """The ``files`` under ``folder`` that have one ``extension`` and whose paths match one ``path_pattern``.
 
     ``copies`` is the folder with those of them that are hidden, if any. Helper tables are named after ``table``, and
-    what they need stored goes into ``own_folder``.
+    what they need stored goes into ``own_folder``. A scan of the files takes no more than so many ``tasks``.
     """
 
     files: DataFrame
@@ -38,6 +43,7 @@ class FileSet:
     path_pattern: str
     table: str
     own_folder: str
+    tasks: int
 
     @property
     def spark(self) -> SparkSession:
@@ -57,7 +63,8 @@ class FileSet:
             declare_external_table(self.spark, table, folder, self.restricted(file_format), schema)
             path = relative_path_sql(self.spark, folder, of_copies=folder == self.copies)
             fits = f"{path} RLIKE {sql_literal(self.path_pattern)}"
-            queries.append(f"SELECT {path} AS file_path, {selected} FROM {table} WHERE {fits}")
+            scan = f"SELECT /*+ COALESCE({self.tasks}) */ {path} AS file_path, {selected}"
+            queries.append(f"{scan} FROM {table} WHERE {fits}")
         return " UNION ALL ".join(queries)
 
 
@@ -65,7 +72,8 @@ def _typed_files(files: FileSet) -> Reading:
     file_format, folders = FORMATS[files.extension], list(filter(None, [files.folder, files.copies]))
     schema = files.restricted(file_format).read(files.spark, folders, None, mergeSchema=True).schema
     records = files.declare("files", file_format, schema, "struct(*) AS record")
-    return Reading(files.extension, records, {name: f"record.{quoted(name)}" for name in schema.names})
+    columns = {name: f"record.{quoted(name)}" for name in schema.names}
+    return Reading(files.extension, records, columns, inference.count_records(files.spark.sql(records)))
 
 
 def _json(files: FileSet) -> Reading:
@@ -85,11 +93,15 @@ def _json(files: FileSet) -> Reading:
         label, records = "json documents", objects(TEXT.with_options(wholetext=True))
     schema = inference.json_columns(files.spark.sql(records))
     typed = f"SELECT file_path, try_cast(record AS struct<{schema.toDDL()}>) AS record FROM ({records})"
-    return Reading(label, typed, {name: f"record.{quoted(name)}" for name in schema.names})
+    columns = {name: f"record.{quoted(name)}" for name in schema.names}
+    return Reading(label, typed, columns, inference.count_records(files.spark.sql(typed)))
 
 
 def _with_headers(files: FileSet) -> Reading:
-    """Each file's header is stored, and its fields are bound to the columns by name, whatever their case or order."""
+    """Each file's header is stored, and its fields are bound to the columns by name, whatever their case or order.
+
+    There is one scan for each delimiter, as wide as its widest header, however often the columns have changed.
+    """
     lines = first_lines(files.files, files.folder).withColumn("header", inference.header_of(F.col("line")))
     stored = f"{files.own_folder}/headers"
     headers = PARQUET.store(lines.select("file_path", "header.delimiter", "header.names"), stored)
@@ -98,38 +110,55 @@ def _with_headers(files: FileSet) -> Reading:
     named = headers.select(F.posexplode("names").alias("place", "name")).where(F.col("name") != "")
     names = [name for name, _ in named.groupBy("name").avg("place").orderBy("avg(place)", "name").collect()]
     by_name = ", ".join(f"get(fields, int(array_position(names, {sql_literal(name)})) - 1)" for name in names)
-    shapes = sorted(headers.select("delimiter", F.size("names")).distinct().collect())
+    shapes = sorted(headers.groupBy("delimiter").agg(F.sort_array(F.collect_set(F.size("names")))).collect())
     queries = [
         f"""
-            SELECT file_path, if(fields IS NULL, NULL, array({by_name})) AS record
-            FROM ({_fields(files, f"shape_{number}", QUOTED_CSV.with_options(sep=delimiter), width)})
+            SELECT file_path, if({_fits_header(delimiter, widths)}, array({by_name}), NULL) AS record
+            FROM ({_fields(files, f"shape_{number}", _DELIMITED.with_options(sep=delimiter), widths[-1])})
             JOIN {files.table}__headers USING (file_path)
-            WHERE delimiter = {sql_literal(delimiter)} AND size(names) = {width}
+            WHERE delimiter = {sql_literal(delimiter)}
         """
-        for number, (delimiter, width) in enumerate(shapes)
+        for number, (delimiter, widths) in enumerate(shapes)
     ]
     return _typed_text(files.spark, "csv", " UNION ALL ".join(queries), names)
 
 
 def _without_headers(files: FileSet) -> Reading:
     delimiter, width = inference.likeliest_cut(files.spark.sql(files.declare("text", TEXT, "value string", "value")))
-    file_format = QUOTED_CSV.with_options(sep=delimiter, header=False, multiLine=False, quote="")
-    records = f"SELECT file_path, fields AS record FROM ({_fields(files, 'text', file_format, width)})"
+    file_format = _DELIMITED.with_options(sep=delimiter, header=False, multiLine=False, quote="")
+    fields = _fields(files, "text", file_format, width)
+    records = f"SELECT file_path, if(misfit IS NULL, fields, NULL) AS record FROM ({fields})"
     return _typed_text(files.spark, "delimited text", records, [f"_c{place}" for place in range(width)])
 
 
 def _fields(files: FileSet, suffix: str, file_format: FileFormat, width: int) -> str:
-    """A query of each record's ``fields``, or null if it has another number of them."""
-    names = [f"field_{place}" for place in range(width)]
-    schema = with_unreadable(", ".join(f"{name} string" for name in names))
+    """A query of each record's first ``width`` ``fields``, and of its text as ``misfit`` if it has more or fewer."""
+    schema = _text_fields(width)
     # Spark counts a record's fields only if it reads them all, which a generator keeps it from optimising away.
-    fields = f"explode(array(if({UNREADABLE} IS NULL, array({', '.join(names)}), NULL))) AS fields"
+    fields = f"inline(array(struct(array({', '.join(schema.names[:width])}), {UNREADABLE}))) AS (fields, misfit)"
     return files.declare(suffix, file_format, schema, fields)
 
 
+def _fits_header(delimiter: str, widths: Sequence[int]) -> str:
+    """SQL for whether a record that was read with the last of ``widths`` has as many fields as its file's ``names``."""
+    options = _DELIMITED.with_options(sep=delimiter).read_options
+    settings = ", ".join(sql_literal(part) for option in options.items() for part in option)
+
+    def fits(width: int) -> str:
+        parsed = rf"from_csv(btrim(misfit, '\r\n'), {sql_literal(_text_fields(width).toDDL())}, map({settings}))"
+        return "misfit IS NULL" if width == widths[-1] else f"misfit IS NOT NULL AND {parsed}.{UNREADABLE} IS NULL"
+
+    return f"CASE size(names) {' '.join(f'WHEN {width} THEN {fits(width)}' for width in widths)} END"
+
+
+def _text_fields(width: int) -> StructType:
+    return with_unreadable(", ".join(f"field_{place} string" for place in range(width)))
+
+
 def _typed_text(spark: SparkSession, label: str, records: str, names: Sequence[str]) -> Reading:
-    types = inference.text_columns(spark.sql(records), names) if names else {}
-    return Reading(label, records, {name: f"try_cast(record[{n}] AS {types[name]})" for n, name in enumerate(names)})
+    types, counts = inference.text_columns(spark.sql(records), names)
+    columns = {name: f"try_cast(record[{place}] AS {types[name]})" for place, name in enumerate(names)}
+    return Reading(label, records, columns, counts)
 
 
 READERS: dict[str, Callable[[FileSet], Reading]] = {
