@@ -2,6 +2,7 @@ import gzip
 import re
 import uuid
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -104,6 +105,24 @@ def test_headers_of_any_width_share_one_scan(spark, folder, database):
     assert rows_of(sales, "a", "b", "d") == [(1, None, None), (2, None, None), (3, "x\ny", None), (4, None, 5)]
 
 
+# The cut-off and stray records are made up for the test.
+@pytest.mark.parametrize(
+    ("files", "label", "passes"),
+    [
+        ({"a.json": ' \t{"n": 1}\t\r\n[{"n": 2}, {}]\n{"n": \n7\n'}, "json lines", 1),
+        ({"a.json": '\n[\n{"n": 1},\n{"n": 2},\n7,\n{}\n]\r\n', "b.json": '{\n"n": {}'}, "json documents", 2),
+    ],
+)
+def test_json_is_typed_and_counted_in_one_pass(spark, folder, database, files, label, passes):
+    write_files(f"{folder}/lake/events", files)
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collect:
+        report = crawl(spark, f"{folder}/lake", database)
+    assert sum("Scan text" in plan_of(call.args[0]) for call in collect.call_args_list) == passes
+    assert rows_of(report, "file_format", "columns", "row_count", "unreadable") == [(label, "n:bigint", 3, 2)]
+    assert spark.table(f"{database}.events").count() == 3
+
+
 def test_a_filter_on_a_crawled_partition_opens_no_other_file(spark, folder, database):
     write_files(folder, {f"lake/sales/day={day}/a.csv.gz": gzip.compress(b"id\n1\n") for day in (1, 2)})
     crawl(spark, f"{folder}/lake", database)

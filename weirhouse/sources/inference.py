@@ -52,10 +52,11 @@ def likeliest_cut(lines: DataFrame) -> tuple[str, int]:
     return (delimiters[best["delimiter"]], best["fields"]) if best else (delimiters[0], 1)
 
 
-def json_columns(records: DataFrame) -> T.StructType:
-    """The merged fields of the JSON objects in the variant column ``record``."""
-    merged, found = records.agg(F.schema_of_variant_agg("record"), F.count("record")).first()
-    return _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if found else T.StructType()
+def json_columns(records: DataFrame) -> tuple[T.StructType, Counts]:
+    """The merged fields of the JSON objects in the variant column ``record``, which are counted in the same pass."""
+    merged, found, total = records.agg(F.schema_of_variant_agg("record"), F.count("record"), F.count("*")).first()
+    schema = _readable(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if found else T.StructType()
+    return schema, Counts(found, total - found)
 
 
 def text_columns(records: DataFrame, names: Sequence[str]) -> tuple[dict[str, str], Counts]:

@@ -78,23 +78,26 @@ def _typed_files(files: FileSet) -> Reading:
 
 def _json(files: FileSet) -> Reading:
     """Files are read by line if most lines are objects or arrays of objects, and otherwise as whole documents."""
+    # Failing to parse is slow, and nearly every line of an indented document would.
+    trimmed = r"btrim(value, ' \t\r\n')"
+    is_enclosed = f"left({trimmed}, 1) || right({trimmed}, 1) IN ('{{}}', '[]')"
 
     def objects(file_format: FileFormat) -> str:
         return f"""
             SELECT file_path, if(try_variant_get(element, '$', 'struct<>') IS NULL, NULL, element) AS record
             FROM ({files.declare("text", file_format, "value string", "value")})
-            LATERAL VIEW explode(array({whole_json_sql("value")})) AS document
+            LATERAL VIEW explode(array(if({is_enclosed}, {whole_json_sql("value")}, NULL))) AS document
             LATERAL VIEW explode(coalesce(try_variant_get(document, '$', 'array<variant>'), array(document))) AS element
             WHERE trim(value) != ''
         """
 
     label, records = "json lines", objects(TEXT)
-    if not files.spark.sql(f"SELECT 2 * count(record) > count(*) FROM ({records})").first()[0]:
+    schema, counts = inference.json_columns(files.spark.sql(records))
+    if counts.readable <= counts.unreadable:
         label, records = "json documents", objects(TEXT.with_options(wholetext=True))
-    schema = inference.json_columns(files.spark.sql(records))
+        schema, counts = inference.json_columns(files.spark.sql(records))
     typed = f"SELECT file_path, try_cast(record AS struct<{schema.toDDL()}>) AS record FROM ({records})"
-    columns = {name: f"record.{quoted(name)}" for name in schema.names}
-    return Reading(label, typed, columns, inference.count_records(files.spark.sql(typed)))
+    return Reading(label, typed, {name: f"record.{quoted(name)}" for name in schema.names}, counts)
 
 
 def _with_headers(files: FileSet) -> Reading:
